@@ -1,5 +1,7 @@
 """The reasons for which a job refuses to go on."""
 
+from pyspark.sql import DataFrame
+
 
 class OfferScoreError(Exception):
     """Base of every error that this library raises on purpose."""
@@ -27,3 +29,10 @@ class UnknownJobError(OfferScoreError):
 
 class ConfigurationError(OfferScoreError):
     """The Spark session lacks a setting that the library needs."""
+
+
+def require_rows(rows: DataFrame, what: str) -> DataFrame:
+    """Pass a frame on, or stop if it has no rows. ``what`` names it in the message."""
+    if rows.isEmpty():
+        raise EmptyInputError(f"found no rows in {what}")
+    return rows

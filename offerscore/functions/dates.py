@@ -36,6 +36,16 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def since(instant: str, day: date) -> Column:
+    """Whether a timestamp column falls on the UTC day or later; Parquet can prune by it."""
+    return F.col(instant) >= utc_moment(day)
+
+
+def until(instant: str, day: date) -> Column:
+    """Whether a timestamp column falls on the UTC day or earlier; Parquet can prune by it."""
+    return F.col(instant) < utc_moment(day + ONE_DAY)
+
+
 @dataclass(frozen=True)
 class DaySpan:
     """The UTC days from ``first`` to ``last``, both included."""
@@ -43,10 +53,12 @@ class DaySpan:
     first: date
     last: date
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     def covers(self, instant: str) -> Column:
-        """Whether a timestamp column falls in the span, in a form that Parquet can prune by."""
-        start, end = utc_moment(self.first), utc_moment(self.last + ONE_DAY)
-        return (F.col(instant) >= start) & (F.col(instant) < end)
+        """Whether a timestamp column falls in the span."""
+        return since(instant, self.first) & until(instant, self.last)
 
     def includes(self, day: str) -> Column:
         """Whether a date column falls in the span."""
@@ -76,4 +88,5 @@ def catalog_history(run_date: date) -> DaySpan:
 
 
 def following_week(run_date: date) -> DaySpan:
+    """The seven days after the run date, by which a run's scores are judged."""
     return DaySpan(run_date + ONE_DAY, run_date + ONE_DAY * 7)

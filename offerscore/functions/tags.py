@@ -16,12 +16,6 @@ def standard_tag(tag: Column | str) -> Column:
     return F.translate(F.lower(tag), REPLACED, REPLACEMENTS)
 
 
-def standard_tag_set(tags: Column | str) -> Column:
-    """The distinct standard forms of a list of raw tags, sorted and without nulls."""
-    standard = F.transform(F.array_compact(tags), lambda tag: standard_tag(tag))
-    return F.sort_array(F.array_distinct(standard))
-
-
 def collect_tag_set(tag: Column | str) -> Column:
     """Aggregate raw tags into their sorted set of standard forms."""
     return F.sort_array(F.collect_set(standard_tag(tag)))

@@ -1,7 +1,7 @@
-"""Matrix arithmetic on Arrow batches of profiles.
+"""Matrix arithmetic on Arrow batches.
 
-Users times clusters times tags is a dense matrix product, which Spark has no built-in for.
-Spark partitions the users; these kernels multiply one batch of them at a time.
+Users times clusters times tags is a dense matrix product, which Spark SQL has no operator for.
+Spark partitions the rows; these kernels multiply one batch of them at a time.
 """
 
 import sys
@@ -34,6 +34,18 @@ def to_matrix(profiles: pa.MapArray, tags: pa.Array) -> np.ndarray:
     return matrix
 
 
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One Arrow list per line."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def chunks(lines: int, width: int) -> Iterator[slice]:
+    """Cut lines of the given width into runs that stay within the working size."""
+    step = max(1, WORKING_CELLS // max(1, width))
+    return (slice(start, start + step) for start in range(0, lines, step))
+
+
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances, points by centres.
 
@@ -55,21 +67,35 @@ def inverse_distances(squared: np.ndarray) -> np.ndarray:
 
 
 def smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each line's ``count`` smallest values (or all), in no order."""
+    """The columns of each line's ``count`` smallest values (or of all), smallest first."""
     count = min(count, values.shape[1])
-    return np.argpartition(values, count - 1, axis=1)[:, :count]
-
-
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """One Arrow list per line."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def chunks(lines: int, width: int) -> Iterator[slice]:
-    """Cut lines of the given width into runs that stay within the working size."""
-    step = max(1, WORKING_CELLS // max(1, width))
-    return (slice(start, start + step) for start in range(0, lines, step))
+    columns = np.argpartition(values, count - 1, axis=1)[:, :count]
+    order = np.take_along_axis(values, columns, axis=1).argsort(axis=1)
+    return np.take_along_axis(columns, order, axis=1)
+
+
+def nearest_profiles(
+    probes: pa.MapArray, others: pa.MapArray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each probe's ``count`` closest others, as row numbers of both and the exact distance."""
+    tags = pa.concat_arrays([probes.keys, others.keys]).unique()
+    targets = to_matrix(others, tags)
+    columns = np.zeros((len(probes), min(count, len(others))), dtype=np.int64)
+    gaps = np.zeros(columns.shape)
+    for part in chunks(len(probes) if len(others) else 0, max(len(others), count * len(tags))):
+        points = to_matrix(probes[part], tags)
+        columns[part] = smallest(squared_distances(points, targets), count)
+        gaps[part] = np.linalg.norm(points[:, None] - targets[columns[part]], axis=2)
+    return np.indices(columns.shape)[0].ravel(), columns.ravel(), gaps.ravel()
+
+
+def set_cosines(sets: pa.ListArray, lines: slice, columns: np.ndarray) -> np.ndarray:
+    """The cosines between two selections from a short list of non-empty sets."""
+    members = sets.flatten().dictionary_encode()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    has = np.zeros((len(sets), len(members.dictionary)), dtype=np.float32)
+    has[np.repeat(np.arange(len(sets)), sizes), members.indices.to_numpy()] = 1
+    return has[lines] @ has[columns].T / np.sqrt(np.outer(sizes[lines], sizes[columns]))
 
 
 class Centroids(NamedTuple):
@@ -83,3 +109,20 @@ class Centroids(NamedTuple):
         """The squared distances to all centroids, for one run of profiles at a time."""
         for part in chunks(len(profiles), max(self.points.shape)):
             yield part, squared_distances(to_matrix(profiles[part], self.tags), self.points)
+
+    def member_totals(self, profiles: pa.MapArray) -> np.ndarray:
+        """One line per centroid: the sum of the profiles nearest to it, then their number."""
+        totals = np.zeros((len(self.ids), len(self.tags) + 1))
+        for part in chunks(len(profiles), max(self.points.shape)):
+            points = to_matrix(profiles[part], self.tags)
+            nearest = squared_distances(points, self.points).argmin(axis=1)
+            lines, columns = np.nonzero(points)
+            np.add.at(totals, (nearest[lines], columns), points[lines, columns])
+            np.add.at(totals[:, -1], nearest, 1)
+        return totals
+
+    def to_table(self) -> pa.Table:
+        """One row per coordinate, with ``cluster_id``, ``tag`` and ``weight``."""
+        lines, columns = np.indices(self.points.shape).reshape(2, -1)
+        values = [self.ids[lines], self.tags.take(columns), self.points.ravel()]
+        return pa.table(values, names=["cluster_id", "tag", "weight"])

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from offerscore.functions.clicks import is_click, is_complete, is_impression
 from offerscore.functions.dates import micros
 from offerscore.functions.ids import USER_OFFER
-from offerscore.primitives.staging import checkpoint
-from offerscore.primitives.timeline import look_ahead
+from offerscore.primitives.staging import checkpoint, measure
+from offerscore.primitives.timeline import look_ahead, slot_start
 
 # A click belongs to an impression from the same instant up to this much earlier.
-CLICK_REACH = timedelta(minutes=30)
+CLICK_REACH = micros(timedelta(minutes=30))
 
 
 def attribute_clicks(events: DataFrame) -> DataFrame:
@@ -21,15 +21,16 @@ def attribute_clicks(events: DataFrame) -> DataFrame:
     Impressions of the same instant are told apart by the greater id.
     """
     complete = events.where(is_complete())
+    columns = ["event_id", *USER_OFFER, "created_at"]
+    clicks = checkpoint(complete.where(is_click()).select(*columns).distinct())
+    impressions = possibly_clicked(complete.where(is_impression()).select(*columns), clicks)
+
     # With time and ids negated, the latest impression is the first one ahead of the click.
-    at = -F.unix_micros("created_at")
-    clicks = complete.where(is_click()).select("event_id", *USER_OFFER, at.alias("at"))
-    mark = F.struct(at.alias("at"), F.bitwise_not("event_id").alias("id"))
-    impressions = complete.where(is_impression()).select(
-        *USER_OFFER, at.alias("at"), mark.alias("mark")
-    )
-    found = look_ahead(checkpoint(clicks.distinct()), impressions, USER_OFFER, micros(CLICK_REACH))
-    return found.select(
+    at = (-F.unix_micros("created_at")).alias("at")
+    mark = F.struct(at, F.bitwise_not("event_id").alias("id")).alias("mark")
+    probes = clicks.select("*", at)
+    found = look_ahead(probes, impressions.select(*USER_OFFER, at, mark), USER_OFFER, CLICK_REACH)
+    return probes.join(found, [*USER_OFFER, "at"], "left").select(
         F.col("event_id").alias("click_id"),
         *USER_OFFER,
         F.bitwise_not("first_mark.id").alias("impression_id"),
@@ -43,15 +44,24 @@ def impression_outcomes(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     Both inputs must be free of copies. One click may count for several impressions.
     """
     at = F.unix_micros("created_at").alias("at")
-    found = look_ahead(
-        impressions.select("event_id", *USER_OFFER, at),
-        clicks.select(*USER_OFFER, at, F.col("created_at").alias("mark")),
-        USER_OFFER,
-        micros(CLICK_REACH),
-    )
-    return found.select(
+    probes = impressions.select("event_id", *USER_OFFER, "created_at", at)
+    marks = clicks.select(*USER_OFFER, at, F.col("created_at").alias("mark"))
+    found = look_ahead(possibly_clicked(probes, clicks), marks, USER_OFFER, CLICK_REACH)
+    return probes.join(found, [*USER_OFFER, "at"], "left").select(
         F.col("event_id").alias("impression_id"),
         *USER_OFFER,
-        F.col("marks").alias("clicks"),
+        F.coalesce("marks", F.lit(0)).alias("clicks"),
         F.col("first_mark").alias("first_click_at"),
     )
+
+
+def possibly_clicked(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The impressions in the time slot of a click of their user and offer, or in the one before.
+
+    Most impressions have no click anywhere near, and this spares them the exact matching.
+    """
+    slot = slot_start(F.unix_micros("created_at"), CLICK_REACH)
+    reached = clicks.select(*USER_OFFER, F.explode(F.array(slot, slot - CLICK_REACH)).alias("slot"))
+    slots = measure(reached.distinct()).for_join()
+    near = impressions.withColumn("slot", slot).join(slots, [*USER_OFFER, "slot"], "left_semi")
+    return near.select(*impressions.columns)

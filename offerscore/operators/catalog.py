@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.functions.columns import all_present
+from offerscore.functions.dates import CATALOG_HISTORY_DAYS, DaySpan
 from offerscore.functions.ids import CONTENT, content_id
-from offerscore.functions.tags import collect_tag_set
+from offerscore.functions.tags import collect_tag_set, standard_tag
 from offerscore.primitives.ordering import number_rows
-from offerscore.primitives.staging import checkpoint
+from offerscore.primitives.staging import checkpoint, measure
+
+
+def replace_days(stored: DataFrame, ingested: DataFrame) -> DataFrame:
+    """The snapshot history in which every ingested day stands in for the stored one."""
+    ingested = checkpoint(ingested)
+    days = measure(ingested.select("snapshot_date").distinct())
+    return stored.join(days.for_join(), "snapshot_date", "left_anti").unionByName(ingested)
 
 
 def earliest_versions(snapshots: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -25,6 +33,14 @@ def earliest_versions(snapshots: DataFrame, per: Sequence[str] = ()) -> DataFram
     )
 
 
+def past_contents_by_date(snapshots: DataFrame, run_dates: DaySpan) -> DataFrame:
+    """For each ``exec_date`` of the span, the earliest versions in its own catalog history."""
+    first = F.greatest(F.date_add("snapshot_date", 1), F.lit(run_dates.first))
+    last = F.least(F.date_add("snapshot_date", CATALOG_HISTORY_DAYS), F.lit(run_dates.last))
+    dated = snapshots.where(first <= last).withColumn("exec_date", F.explode(F.sequence(first, last)))
+    return earliest_versions(dated, per=["exec_date"])
+
+
 def content_tags(contents: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``offer_tags``, raw; a null or empty list gives one null tag."""
     return contents.select(*per, *CONTENT, F.explode_outer("offer_tags").alias("tag"))
@@ -37,6 +53,18 @@ def tag_sets(tags: DataFrame) -> DataFrame:
     return sets.select(content_id(), "tags")
 
 
+def tag_spellings(contents: DataFrame) -> DataFrame:
+    """Each raw tag in ``offer_tags`` with its standard form, its uses and the form's spellings."""
+    tags = contents.select(F.explode_outer("offer_tags").alias("tag")).where(F.isnotnull("tag"))
+    raw = checkpoint(
+        tags.groupBy("tag")
+        .agg(F.count("*").alias("uses"))
+        .withColumn("standard_tag", standard_tag("tag"))
+    )
+    forms = measure(raw.groupBy("standard_tag").agg(F.count("*").alias("spellings")))
+    return raw.join(forms.for_join(), "standard_tag").select("tag", "standard_tag", "uses", "spellings")
+
+
 def version_history(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken run of snapshots in which a content keeps the same standard tags.
 

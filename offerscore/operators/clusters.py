@@ -1,13 +1,13 @@
-"""Users against the centroids of a model: nearest cluster, distances, weighted sums.
+"""Users against the centroids of a model: the nearest cluster, and the distance to each.
 
 Each operator has two ways to the same result. A model within the matrix limit travels to the
-tasks, which multiply batches of profiles by it, so that nothing of the size users times
-clusters is ever shuffled. A larger model is joined to the profiles by tag.
+tasks, which multiply batches of profiles by it. A larger model is joined to the profiles by tag.
 
 The operators take frames with ``user_id`` and ``profile``, and pass other columns through.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
@@ -16,14 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.columns import nested_literal
-from offerscore.functions.vectors import Centroids, inverse_distances, to_lists
-from offerscore.operators.model import ClusterModel, matrix_fits
+from offerscore.functions.vectors import Centroids, to_lists
+from offerscore.operators.model import ClusterModel
 from offerscore.operators.profiles import unpack
-from offerscore.primitives.ordering import number_rows
 from offerscore.primitives.sparse import POSITION, SparseMatrix
 from offerscore.primitives.staging import checkpoint, measure, spread
 from offerscore.primitives.tiles import tiled_join
-from offerscore.session import MATRIX_LIMIT
 
 # The most results that a task returns per user at a time; it bounds the Arrow batches.
 BLOCK_WIDTH = 512
@@ -34,13 +32,12 @@ def assign(profiles: DataFrame, model: ClusterModel) -> DataFrame:
 
     Ties go to the lowest id. Tags that the model does not know are ignored.
     """
-    centroids = model.centroids
-    if centroids is None:
+    if model.centroids is None:
         closest = F.min(F.struct("distance", "cluster_id")).alias("_nearest")
         found = _distances_by_joins(profiles, model).groupBy("user_id").agg(closest)
         located = profiles.join(found, "user_id")
     else:
-        located = profiles.withColumn("_nearest", _nearest(centroids))
+        located = profiles.withColumn("_nearest", _nearest(model.centroids))
     return located.select(*profiles.columns, "_nearest.cluster_id", "_nearest.distance")
 
 
@@ -54,108 +51,111 @@ def distances(profiles: DataFrame, model: ClusterModel) -> DataFrame:
         found = profiles.drop("profile").join(_distances_by_joins(profiles, model), "user_id")
     else:
         ids = nested_literal(centroids.ids.tolist(), "array<bigint>")
-        found = _in_blocks(
+        blocks = distance_blocks(
             profiles, centroids, len(centroids.ids), lambda squared, part: np.sqrt(squared[:, part])
-        ).withColumns({"cluster_id": ids[F.col(POSITION).cast("int")], "distance": F.col("_value")})
-    weight = F.coalesce(F.try_divide(F.lit(1.0), "distance"), F.lit(0.0))
-    return found.drop(POSITION, "_value").withColumn("weight", weight)
+        )
+        found = explode_blocks(blocks, "distance")
+        found = found.withColumn(POSITION, ids[F.col(POSITION).cast("int")])
+        found = found.withColumnRenamed(POSITION, "cluster_id")
+    return found.withColumn("weight", F.coalesce(F.try_divide(F.lit(1.0), "distance"), F.lit(0.0)))
 
 
-def weighted_sums(
-    profiles: DataFrame, model: ClusterModel, items: DataFrame, values: DataFrame, name: str
-) -> DataFrame:
-    """For every user and item, the sum over clusters of the user's weight times the item's value.
+@dataclass(frozen=True)
+class ClusterSums:
+    """What means and spreads of clusters are made from.
 
-    ``values`` has the key of ``items``, ``cluster_id`` and ``value``, and may omit zeros. The
-    sum is called ``name``. The result is partitioned by user, so that ranking or packing a
-    user's rows afterwards needs no shuffle.
+    ``sizes`` has the ``members`` of each inhabited cluster. ``cells`` has, per cluster and tag,
+    the ``engaged_users`` with a rate above 0, the ``total`` of their rates and its ``squares``.
     """
-    key = [column for column in items.columns if column in values.columns]
-    numbered = number_rows(items, POSITION)
-    placed = values.join(numbered.select(*key, POSITION).for_join(), key)
-    cells = measure(placed.select("cluster_id", POSITION, "value"))
-    centroids = model.centroids
-    if (
-        centroids is not None
-        and cells.fits(MATRIX_LIMIT)
-        and matrix_fits(items.sparkSession, len(centroids.ids), numbered.count)
-    ):
-        matrix = _value_matrix(cells.rows.toArrow(), centroids.ids, numbered.count)
-        sums = _in_blocks(
-            profiles,
-            centroids,
-            numbered.count,
-            lambda squared, part: inverse_distances(squared) @ matrix[:, part],
-        )
-    else:
-        sums = _sums_by_joins(profiles, model, numbered.rows, cells.rows)
-    kept = [column for column in profiles.columns if column != "profile"]
-    return sums.join(numbered.for_join(), POSITION).select(
-        *kept, *items.columns, F.col("_value").alias(name)
-    )
 
-
-def _nearest(centroids: Centroids) -> Column:
-    @F.arrow_udf("struct<distance: double, cluster_id: bigint>")
-    def nearest_centroid(profiles: pa.Array) -> pa.Array:
-        least, lines = np.empty(len(profiles)), np.empty(len(profiles), dtype=np.int64)
-        for part, squared in centroids.distances(profiles):
-            least[part], lines[part] = squared.min(axis=1), squared.argmin(axis=1)
-        fields = [np.sqrt(least), centroids.ids[lines]]
-        return pa.StructArray.from_arrays(fields, ["distance", "cluster_id"])
-
-    return nearest_centroid("profile")
+    sizes: DataFrame
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, assignments: DataFrame) -> "ClusterSums":
+        """Sum the profiles of each ``cluster_id`` in one pass."""
+        # One more entry, without a tag, counts the user as a member.
+        entries = F.array_append(F.map_entries("profile"), F.lit(None))
+        sums = checkpoint(
+            assignments.select("cluster_id", F.inline(entries).alias("tag", "ctr"))
+            .groupBy("cluster_id", "tag")
+            .agg(
+                F.count("*").alias("engaged_users"),
+                F.sum("ctr").alias("total"),
+                F.sum(F.col("ctr") * F.col("ctr")).alias("squares"),
+            )
+        )
+        members = F.col("engaged_users").alias("members")
+        sizes = sums.where(F.isnull("tag")).select("cluster_id", members)
+        return cls(sizes, sums.where(F.isnotnull("tag")))
+
+    def beside(self, weights: DataFrame) -> DataFrame:
+        """A model's rows, each with its cluster's ``members`` and their ``total`` on its tag."""
+        return (
+            weights.join(self.sizes, "cluster_id", "left")
+            .join(self.cells.select("cluster_id", "tag", "total"), ["cluster_id", "tag"], "left")
+            .fillna(0, ["members", "total"])
+        )
 
 
-def _in_blocks(
+def distance_blocks(
     profiles: DataFrame,
     centroids: Centroids,
     count: int,
     compute: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """``count`` rows per user, with a position and the ``_value`` that ``compute`` gives it.
+    """Replace each profile by ``count`` numbers derived from its distances, packed in arrays.
 
-    ``compute`` maps squared distances and a block of positions to one column per position.
+    ``compute`` gets squared distances (users by centroids) and some positions below ``count``,
+    and returns one column per position. ``explode_blocks`` unpacks the result.
     """
     blocks = max(1, ceil(count / BLOCK_WIDTH))
-    width = ceil(count / blocks)
+    width = max(1, ceil(count / blocks))
 
     @F.arrow_udf("array<double>")
-    def centroid_products(profiles: pa.Array, block_numbers: pa.Array) -> pa.Array:
-        result, numbers = np.zeros((len(profiles), width)), block_numbers.to_numpy()
-        for part, squared in centroids.distances(profiles):
-            for block in np.unique(numbers[part]):
-                lines = numbers[part] == block
-                positions = np.arange(block * width, min(count, (block + 1) * width))
+    def centroid_products(batch: pa.Array, block_starts: pa.Array) -> pa.Array:
+        result, starts = np.zeros((len(batch), width)), block_starts.to_numpy()
+        for part, squared in centroids.distances(batch):
+            for start in np.unique(starts[part]):
+                lines = starts[part] == start
+                positions = np.arange(start, min(count, start + width))
                 result[part][lines, : len(positions)] = compute(squared[lines], positions)
         return to_lists(result)
 
-    kept = [column for column in profiles.columns if column != "profile"]
-    products = centroid_products("profile", "_block")
+    starts = nested_literal(list(range(0, count, width)), "array<int>")
+    values = F.slice(centroid_products("profile", "_start"), 1, count - F.col("_start"))
+    return profiles.withColumn("_start", F.explode(starts)).withColumn("_block", values).drop("profile")
+
+
+def explode_blocks(blocks: DataFrame, name: str) -> DataFrame:
+    """One row per packed number, with its position and the number as ``name``."""
     return (
-        spread(profiles, "user_id")
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(*kept, "_block", F.posexplode(products).alias("_offset", "_value"))
-        .withColumn(POSITION, F.col("_block").cast("long") * width + F.col("_offset"))
-        .where(F.col(POSITION) < count)
-        .drop("_block", "_offset")
+        blocks.select("*", F.posexplode_outer("_block").alias(POSITION, name))
+        .withColumn(POSITION, (F.col("_start") + F.col(POSITION)).cast("long"))
+        .drop("_start", "_block")
     )
 
 
-def _value_matrix(cells: pa.Table, ids: np.ndarray, count: int) -> np.ndarray:
-    clusters, positions, values = (column.to_numpy() for column in cells.columns)
-    known = np.isin(clusters, ids)
-    matrix = np.zeros((len(ids), count))
-    matrix[np.searchsorted(ids, clusters[known]), positions[known]] = values[known]
-    return matrix
+def _nearest(centroids: Centroids) -> Column:
+    @F.arrow_udf("struct<distance: double, cluster_id: bigint>")
+    def nearest_centroid(batch: pa.Array) -> pa.Array:
+        least, lines = np.empty(len(batch)), np.empty(len(batch), dtype=np.int64)
+        for part, squared in centroids.distances(batch):
+            least[part], lines[part] = squared.min(axis=1), squared.argmin(axis=1)
+        fields = [np.sqrt(least), centroids.ids[lines]]
+        return pa.StructArray.from_arrays(fields, ["distance", "cluster_id"])
+
+    return nearest_centroid("profile")
 
 
 def _distances_by_joins(profiles: DataFrame, model: ClusterModel) -> DataFrame:
+    """Squared gaps on the tags that a user and a centroid share, plus what each has alone."""
     ctr, weight = F.col("ctr"), F.col("weight")
-    cells = unpack(profiles, "user_id").join(model.weights.select("tag").distinct(), "tag")
+    dimensions = measure(model.weights.select("tag").distinct())
+    cells = checkpoint(unpack(profiles, "user_id").join(dimensions.for_join(), "tag"))
     users = _norms(profiles.select("user_id").join(cells, "user_id", "left"), "user", ctr)
     shared = (
-        tiled_join(checkpoint(cells), model.weights.where(weight != 0), ["tag"])
+        tiled_join(cells, model.weights.where(weight != 0), ["tag"])
         .groupBy("user_id", "cluster_id")
         .agg(
             F.count("*").alias("shared_tags"),
@@ -181,17 +181,3 @@ def _norms(cells: DataFrame, side: str, value: Column) -> DataFrame:
     return cells.groupBy(f"{side}_id").agg(
         F.count_if(value != 0).alias(f"{side}_tags"), F.sum(value**2).alias(f"{side}_norm")
     )
-
-
-def _sums_by_joins(
-    profiles: DataFrame, model: ClusterModel, items: DataFrame, cells: DataFrame
-) -> DataFrame:
-    weights = checkpoint(distances(profiles.select("user_id", "profile"), model))
-    item = F.col(POSITION).alias("_item")
-    filled = (
-        tiled_join(weights, cells, ["cluster_id"])
-        .groupBy("user_id", item)
-        .agg(F.sum(F.col("weight") * F.col("value")).alias("_value"))
-    )
-    sums = SparseMatrix(profiles.drop("profile"), items.select(item), filled).dense(_value=0.0)
-    return sums.withColumnRenamed("_item", POSITION)

@@ -3,6 +3,8 @@
 Counts are plain grouped sums, so a shared id with a third of the log is reduced in the map tasks.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,12 @@ from offerscore.functions.clicks import (
     ctr,
     is_complete,
     seen_and_clicked,
+    sum_clicks_and_impressions,
 )
-from offerscore.functions.dates import DaySpan
+from offerscore.functions.columns import nested_literal
+from offerscore.functions.dates import DaySpan, event_month, utc_day
 from offerscore.functions.ids import USER_OFFER
+from offerscore.primitives.staging import checkpoint, spread
 
 
 def usable_events(events: DataFrame, span: DaySpan) -> DataFrame:
@@ -23,7 +28,8 @@ def usable_events(events: DataFrame, span: DaySpan) -> DataFrame:
 
 def count_by_type(events: DataFrame) -> DataFrame:
     """Events per user, offer and exact type. Untyped events form a group that counts 0."""
-    return events.groupBy(*USER_OFFER, "event_type").agg(F.count("event_type").alias("total_events"))
+    total = F.count("event_type").alias("total_events")
+    return events.groupBy(*USER_OFFER, "event_type").agg(total)
 
 
 def tally(events: DataFrame) -> DataFrame:
@@ -38,3 +44,51 @@ def clicked_ctr(tallies: DataFrame) -> DataFrame:
     user never clicked are in no denominator.
     """
     return tallies.where(seen_and_clicked()).withColumn("ctr", ctr())
+
+
+def monthly_tallies(events: DataFrame, run_dates: DaySpan) -> DataFrame:
+    """The tallies of the month before each ``exec_date``, from a single scan of the log.
+
+    Days that count for the same run dates are tallied together before they are copied to them.
+    """
+    months = {day.isoformat(): event_month(day) for day in run_dates.days()}
+    whole = DaySpan(event_month(run_dates.first).first, run_dates.last)
+    runs = [[run for run, month in months.items() if day in month] for day in whole.days()]
+    ranges = nested_literal(
+        [{"first": dates[0], "last": dates[-1]} for dates in runs],
+        "array<struct<first: date, last: date>>",
+    )
+    counts_for = ranges[F.datediff(utc_day("created_at"), F.lit(whole.first))]
+    parts = (
+        usable_events(events, whole)
+        .groupBy(*USER_OFFER, counts_for["first"].alias("first"), counts_for["last"].alias("last"))
+        .agg(*count_clicks_and_impressions())
+    )
+    return (
+        spread(parts, "user_id")
+        .withColumn("exec_date", F.explode(F.sequence("first", "last")))
+        .groupBy("exec_date", *USER_OFFER)
+        .agg(*sum_clicks_and_impressions())
+    )
+
+
+@dataclass(frozen=True)
+class Activity:
+    """All that scoring needs to know of the events, at a small fraction of their size.
+
+    ``users`` has everybody with an event of any type. ``clicked`` has the tallies of the offers
+    that a user both saw and clicked.
+    """
+
+    users: DataFrame
+    clicked: DataFrame
+
+    @classmethod
+    def of(cls, events: DataFrame) -> "Activity":
+        """Summarise complete events with one scan and one shuffle."""
+        is_user = F.isnull("offer_id")
+        counts = events.groupingSets([USER_OFFER, ["user_id"]], *USER_OFFER).agg(
+            *count_clicks_and_impressions()
+        )
+        summary = checkpoint(counts.where(is_user | seen_and_clicked()))
+        return cls(summary.where(is_user).select("user_id"), summary.where(~is_user))

@@ -8,30 +8,26 @@ from pyspark.sql import functions as F
 from offerscore.functions.clicks import ctr, seen_and_clicked, sum_clicks_and_impressions
 from offerscore.functions.ids import CONTENT, OFFER, content_id
 from offerscore.operators.catalog import content_tags
-from offerscore.operators.events import clicked_ctr
+from offerscore.operators.events import Activity, clicked_ctr
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import Measured, checkpoint
 
 
-def user_content_facts(tallies: DataFrame, contents: Measured) -> SparseMatrix:
+def user_content_facts(activity: Activity, contents: Measured) -> SparseMatrix:
     """Users by past contents, filled where the user both saw and clicked the offer.
 
     Events name no page, so an offer on two pages has the same figures on both.
     """
-    cells = clicked_ctr(tallies).join(contents.select(*CONTENT).for_join(), OFFER)
-    return SparseMatrix(_users(tallies), contents.rows.select(*CONTENT, "offer_tags"), cells)
-
-
-def facts_table(facts: SparseMatrix) -> DataFrame:
-    """One row per user and past content, with zeros where nothing was clicked."""
-    return facts.dense(clicks=0, impressions=0, ctr=0.0)
+    cells = clicked_ctr(activity.clicked).join(contents.select(*CONTENT).for_join(), OFFER)
+    return SparseMatrix(activity.users, contents.rows.select(*CONTENT, "offer_tags"), cells)
 
 
 def tag_totals(tallies: DataFrame, contents: Measured, per: Sequence[str] = ()) -> DataFrame:
     """``clicks``, ``impressions`` and ``ctr`` per user and raw tag, over clicked offers.
 
     Every element of every content's list gets the offer's counts, so a tag that is listed twice
-    gets them twice. Untagged contents count for the null tag.
+    gets them twice. Untagged contents count for the null tag. ``per`` names further key
+    columns that both inputs have, such as a run date.
     """
     catalog = contents.select(*per, *OFFER, "offer_tags").for_join()
     return (
@@ -44,26 +40,16 @@ def tag_totals(tallies: DataFrame, contents: Measured, per: Sequence[str] = ())
     )
 
 
-def user_tag_rates(tallies: DataFrame, contents: Measured) -> SparseMatrix:
+def user_tag_rates(activity: Activity, contents: Measured) -> SparseMatrix:
     """Users by the raw tags of past contents, filled where a user clicked on the tag."""
     tags = content_tags(contents.rows).select("tag").distinct()
-    return SparseMatrix(_users(tallies), tags, tag_totals(tallies, contents))
+    return SparseMatrix(activity.users, tags, tag_totals(activity.clicked, contents))
 
 
 def cluster_ratios(assignments: DataFrame, facts: SparseMatrix) -> DataFrame:
     """Each cluster's totals and ``clicks_ratio`` on the past contents that it clicked."""
-    return (
-        facts.cells.join(assignments.select("user_id", "cluster_id"), "user_id")
-        .groupBy("cluster_id", *CONTENT)
-        .agg(*sum_clicks_and_impressions())
-        .select(
-            "cluster_id",
-            content_id(),
-            F.col("impressions").alias("total_impressions"),
-            F.col("clicks").alias("total_clicks"),
-            ctr().alias("clicks_ratio"),
-        )
-    )
+    members = assignments.select("user_id", "cluster_id")
+    return _cluster_totals(facts.cells.join(members, "user_id")).drop("members")
 
 
 def cluster_ctr_table(assignments: DataFrame, facts: SparseMatrix) -> DataFrame:
@@ -72,24 +58,31 @@ def cluster_ctr_table(assignments: DataFrame, facts: SparseMatrix) -> DataFrame:
     Clustered users who are absent from the facts are counted under a null content, whose
     impressions are unknown and therefore null.
     """
-    known = facts.rows.withColumn("has_facts", F.lit(True))
-    sizes = checkpoint(
-        assignments.join(known, "user_id", "left")
-        .groupBy("cluster_id", "has_facts")
-        .agg(F.count("*").alias("members"))
+    # Every user of the facts brings one row without a content, which counts the members.
+    known = facts.rows.unionByName(facts.cells, allowMissingColumns=True)
+    joined = assignments.select("user_id", "cluster_id").join(
+        known.withColumn("has_facts", F.lit(True)), "user_id", "left"
     )
+    totals = checkpoint(_cluster_totals(joined, "has_facts"))
     with_facts = SparseMatrix(
-        sizes.where("has_facts").drop("has_facts"),
+        totals.where(F.col("has_facts") & F.isnull("content_id")).select("cluster_id", "members"),
         facts.columns.select(content_id()),
-        cluster_ratios(assignments, facts),
+        totals.where(F.isnotnull("content_id")).drop("members"),
     ).dense(total_impressions=0, total_clicks=0, clicks_ratio=0.0)
-    without_facts = sizes.where(F.isnull("has_facts")).withColumns(
-        {"total_clicks": F.lit(0), "clicks_ratio": F.lit(0.0)}
-    )
-    return with_facts.unionByName(without_facts, allowMissingColumns=True).select(
-        "cluster_id", "content_id", "members", "total_impressions", "total_clicks", "clicks_ratio"
-    )
+    without_facts = totals.where(F.isnull("has_facts")).fillna(0, ["total_clicks", "clicks_ratio"])
+    return without_facts.drop("has_facts").unionByName(with_facts)
 
 
-def _users(tallies: DataFrame) -> DataFrame:
-    return tallies.select("user_id").distinct()
+def _cluster_totals(member_facts: DataFrame, *per: str) -> DataFrame:
+    totals = member_facts.groupBy("cluster_id", *CONTENT, *per).agg(
+        F.count("*").alias("members"), *sum_clicks_and_impressions()
+    )
+    return totals.select(
+        "cluster_id",
+        content_id(),
+        "members",
+        F.col("impressions").alias("total_impressions"),
+        F.col("clicks").alias("total_clicks"),
+        ctr().alias("clicks_ratio"),
+        *per,
+    )

@@ -4,13 +4,17 @@ A response is an array of campaigns, a campaign lists offers, and an offer lists
 contained: a broken offer does not take its campaign with it, nor a campaign its response.
 """
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.columns import all_present
 from offerscore.functions.dates import utc_day
 from offerscore.functions.ids import CONTENT
-from offerscore.primitives.staging import spread
+from offerscore.primitives.staging import spread_scan
 from offerscore.session import session_settings
 
 # The leaves are variants, so that a value of the wrong JSON type is noticed and not coerced.
@@ -24,6 +28,8 @@ PAYLOAD_SCHEMA = """
 SHOWABLE_STATUSES = ("LIVE", "PAUSED", "SCHEDULED")
 REQUIRED_OF_CAMPAIGN = ("page_id", "campaign_id", "valid_from", "valid_to")
 READABLE = "ok"
+# The parts of a response that can be rejected on their own.
+PARTS = ("payload", "campaign", "offer")
 
 
 def parse_responses(feed: DataFrame) -> DataFrame:
@@ -36,8 +42,9 @@ def parse_responses(feed: DataFrame) -> DataFrame:
     # number derived from it exposes any text left over.
     seal = F.xxhash64("payload")
     wrapped = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
+    payloads = spread_scan(feed, "response_id")
     with session_settings(feed.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        documents = spread(feed, "response_id").withColumn("document", F.try_parse_json(wrapped))
+        documents = payloads.withColumn("document", F.try_parse_json(wrapped))
 
     well_formed = F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(seal)
     shaped = documents.withColumns(
@@ -116,12 +123,36 @@ def rejects(responses: DataFrame) -> DataFrame:
     place = ["response_id", "fetched_at", "campaign_position", "offer_position"]
     return (
         _unnest(responses)
-        .select(*place, F.inline(findings))
+        .select(utc_day("fetched_at").alias("fetched_date"), *place, F.inline(findings))
         .where(F.isnotnull("part"))
         .withColumn("offer_position", F.when(F.col("part") == "offer", F.col("offer_position")))
     )
 
 
+def validation_report(responses: DataFrame) -> DataFrame:
+    """Each response's verdict and, if it is readable, how many of its parts are sound."""
+
+    def count_where(members: Column | str, condition: Callable[[Column], Column]) -> Column:
+        return F.array_size(F.filter(members, condition))
+
+    def is_incomplete(campaign: Column) -> Column:
+        return reduce(operator.or_, [campaign[name].isNull() for name in REQUIRED_OF_CAMPAIGN])
+
+    def is_untagged(offer: Column) -> Column:
+        return F.forall(offer["offer_tags"], F.isnull)
+
+    offers = F.flatten("campaigns.offers")
+    return responses.select(
+        "response_id",
+        "verdict",
+        F.array_size("campaigns").cast("long").alias("campaigns"),
+        count_where("campaigns", is_incomplete).cast("long").alias("bad_campaigns"),
+        F.array_size(offers).cast("long").alias("offers"),
+        count_where(offers["offer_id"], F.isnull).cast("long").alias("bad_offers"),
+        count_where(offers, is_untagged).cast("long").alias("untagged_offers"),
+    )
+
+
 def _finding(part: str, reason: Column, text: Column) -> Column:
     return F.struct(F.lit(part).alias("part"), reason.alias("reason"), text.alias("text"))
 

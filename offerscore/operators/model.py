@@ -40,13 +40,7 @@ class ClusterModel:
 
     @classmethod
     def from_centroids(cls, spark: SparkSession, centroids: Centroids) -> "ClusterModel":
-        lines, columns = np.indices(centroids.points.shape).reshape(2, -1)
-        weights = {
-            "cluster_id": centroids.ids[lines],
-            "tag": centroids.tags.take(columns),
-            "weight": centroids.points.ravel(),
-        }
-        return cls(spark.createDataFrame(pa.table(weights)), centroids)
+        return cls(spark.createDataFrame(centroids.to_table()), centroids)
 
 
 def _load(weights: DataFrame) -> Centroids | None:

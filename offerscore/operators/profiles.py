@@ -4,7 +4,7 @@ A *profile* is a map from standard tag to click-through rate that leaves out the
 at most one entry per catalog tag, however many events the user has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.columns import nested_literal
@@ -13,35 +13,32 @@ from offerscore.primitives.ordering import number_rows
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import spread
 
-PROFILE_TYPE = "map<string,double>"
 # Keeps a tag such as "user id" from clashing with the key of the wide table.
 TAG_COLUMN_PREFIX = "ctr_"
 # Spark and Parquet cope badly with tables that are much wider than this.
 MAX_TAG_COLUMNS = 2_000
 
 
-def standard_matrix(tag_rates: SparseMatrix) -> SparseMatrix:
-    """Users by standard tags. Where spellings collide, the highest rate stands for the tag."""
-    tag, named = standard_tag("tag").alias("tag"), F.isnotnull("tag")
-    rates = tag_rates.cells.where(named).select("user_id", tag, "ctr")
-    # Partitioned by user, the cells can later be packed and joined without another shuffle.
-    cells = spread(rates, "user_id").groupBy("user_id", "tag").agg(F.max("ctr").alias("ctr"))
-    return SparseMatrix(tag_rates.rows, tag_rates.columns.where(named).select(tag).distinct(), cells)
+def standard_tags(tags: DataFrame) -> DataFrame:
+    """The distinct standard forms of a ``tag`` column: the dimensions of the profiles."""
+    return tags.where(F.isnotnull("tag")).select(standard_tag("tag").alias("tag")).distinct()
 
 
-def matrix_cells(matrix: SparseMatrix) -> DataFrame:
-    """The matrix cell by cell, zeros included, with the tags numbered in code point order."""
-    tags = number_rows(matrix.columns, "tag_index", ["tag"]).rows
-    numbered = tags.withColumn("tag_index", F.col("tag_index").cast("int"))
-    return SparseMatrix(matrix.rows, numbered, matrix.cells).dense(ctr=0.0)
-
+def build_profiles(tag_rates: SparseMatrix) -> DataFrame:
+    """``user_id`` and ``profile``; a user who clicked nothing has an empty one.
 
-def pack(matrix: SparseMatrix) -> DataFrame:
-    """``user_id`` and ``profile``; a user who clicked nothing has an empty one."""
-    entries = F.sort_array(F.collect_list(F.struct("tag", "ctr")))
-    filled = matrix.cells.groupBy("user_id").agg(F.map_from_entries(entries).alias("profile"))
-    return matrix.rows.join(filled, "user_id", "left").withColumn(
-        "profile", F.coalesce("profile", F.create_map().cast(PROFILE_TYPE))
+    Where spellings of a tag collide, the highest of their rates stands for it.
+    """
+    named = F.isnotnull("tag")
+    rates = tag_rates.cells.where(named).select("user_id", standard_tag("tag").alias("tag"), "ctr")
+    everybody = tag_rates.rows.unionByName(rates, allowMissingColumns=True)
+    entries = F.sort_array(F.collect_list(F.when(named, F.struct("tag", "ctr"))))
+    return (
+        spread(everybody, "user_id")
+        .groupBy("user_id", "tag")
+        .agg(F.max("ctr").alias("ctr"))
+        .groupBy("user_id")
+        .agg(F.map_from_entries(entries).alias("profile"))
     )
 
 
@@ -50,8 +47,12 @@ def unpack(profiles: DataFrame, *keep: str) -> DataFrame:
     return profiles.select(*keep, F.explode("profile").alias("tag", "ctr"))
 
 
-def squared_norm() -> Column:
-    return F.aggregate(F.map_values("profile"), F.lit(0.0), lambda total, ctr: total + ctr * ctr)
+def matrix_cells(profiles: DataFrame, tags: DataFrame) -> DataFrame:
+    """The matrix cell by cell, zeros included, with the tags numbered in code point order."""
+    numbered = number_rows(tags, "tag_index", ["tag"]).rows
+    columns = numbered.withColumn("tag_index", F.col("tag_index").cast("int"))
+    cells = unpack(profiles, "user_id")
+    return SparseMatrix(profiles.select("user_id"), columns, cells).dense(ctr=0.0)
 
 
 def to_wide(profiles: DataFrame, tags: DataFrame, max_columns: int = MAX_TAG_COLUMNS) -> DataFrame:
@@ -68,16 +69,14 @@ def to_wide(profiles: DataFrame, tags: DataFrame, max_columns: int = MAX_TAG_COL
     )
 
 
-def from_wide(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The profiles and the tags of a table that ``to_wide`` made."""
+def from_wide(wide: DataFrame) -> DataFrame:
+    """The profiles in a table that ``to_wide`` made."""
     if "profile" in wide.columns:
-        return wide, unpack(wide).select("tag").distinct()
-    names = [name.removeprefix(TAG_COLUMN_PREFIX) for name in wide.columns[1:]]
-    tags = nested_literal(names, "array<string>")
+        return wide
+    tags = [name.removeprefix(TAG_COLUMN_PREFIX) for name in wide.columns[1:]]
     # Tags hold dots, quotes and the like, so their columns are addressed by position.
-    plain = [f"c{index}" for index in range(len(names))]
-    rates = F.map_from_arrays(tags, F.expr(f"array({', '.join(plain)})")).cast(PROFILE_TYPE)
-    profiles = wide.toDF("user_id", *plain).select(
+    plain = [f"c{index}" for index in range(len(tags))]
+    rates = F.map_from_arrays(nested_literal(tags, "array<string>"), F.array(*plain))
+    return wide.toDF("user_id", *plain).select(
         "user_id", F.map_filter(rates, lambda _, ctr: ctr != 0).alias("profile")
     )
-    return profiles, wide.sparkSession.tvf.explode(tags).toDF("tag")

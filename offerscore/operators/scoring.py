@@ -1,103 +1,113 @@
-"""From the clusters' click ratios on past contents to every user's score for every live one.
+"""Every user's score for every live content.
 
-    affinity(cluster, new) = sum over old contents of sim(new, old) * clicks_ratio(cluster, old)
-    score(user, new)       = sum over clusters of affinity(cluster, new) / distance(user, cluster)
+    score(user, content) = sum over clusters of affinity(cluster, content) / distance(user, cluster)
 
-Both are sums and not means: a content gains from every past content that resembles it.
+A user thus borrows the taste of all clusters, and most of all of those nearby.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.functions.ids import CONTENT, content_parts
-from offerscore.operators.clusters import weighted_sums
-from offerscore.operators.model import ClusterModel
-from offerscore.operators.similarity import tag_cells
-from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import measure
+from offerscore.functions.ids import CONTENT, OFFER, content_parts
+from offerscore.functions.vectors import inverse_distances
+from offerscore.operators.clusters import distance_blocks, distances, explode_blocks
+from offerscore.operators.model import ClusterModel, matrix_fits
+from offerscore.primitives.ordering import number_rows
+from offerscore.primitives.sparse import POSITION, SparseMatrix
+from offerscore.primitives.staging import checkpoint, measure, spread
+from offerscore.primitives.tiles import tiled_join
+from offerscore.session import MATRIX_LIMIT
 
 # Scores are published, and therefore compared, with this many decimals.
 SCORE_DECIMALS = 6
 
 
-def rounded(score: Column | str = "score") -> Column:
-    return F.round(score, SCORE_DECIMALS)
+def score_order(name: str = "score") -> Column:
+    """A sort key on which scores tie if they agree in the published decimals."""
+    return F.rint(F.col(name) * 10**SCORE_DECIMALS)
 
 
-def affinity_by_tags(targets: DataFrame, past: DataFrame, ratios: DataFrame) -> DataFrame:
-    """The non-zero ``affinity`` of each ``cluster_id`` for each target ``content_id``.
+class Scorer:
+    """A model and its clusters' affinities, prepared once to score any set of profiles.
 
-    A cosine is a sum over shared tags. Summing the past contents per tag first gives the same
-    result as going through the similarities, and never pairs two contents.
+    ``contents`` has a ``content_id`` column. ``affinity`` has ``content_id``, ``cluster_id`` and
+    ``affinity``, and may omit zeros. Within the matrix limit the affinities travel to the tasks
+    as a matrix; beyond it they are joined to the users' weights by cluster.
     """
-    weighted = past.join(ratios, "content_id")
-    return _through_tags(targets, weighted, F.col("clicks_ratio"), "affinity", "cluster_id")
 
-
-def affinity_by_similarity(similarities: DataFrame, ratios: DataFrame) -> DataFrame:
-    """The same rows as ``affinity_by_tags``, from a table of similarities."""
-    clicked = ratios.where(F.col("clicks_ratio") > 0).select(
-        F.col("content_id").alias("old_content"), "cluster_id", "clicks_ratio"
-    )
-    return (
-        similarities.where(F.col("sim") > 0)
-        .join(measure(clicked).for_join(), "old_content")
-        .groupBy(F.col("new_content").alias("content_id"), "cluster_id")
-        .agg(F.sum(F.col("sim") * F.col("clicks_ratio")).alias("affinity"))
-    )
-
-
-def affinity_table(contents: DataFrame, clusters: DataFrame, affinity: DataFrame) -> DataFrame:
-    """One row per content and cluster, zeros included."""
-    return SparseMatrix(contents, clusters, affinity).dense(affinity=0.0)
-
-
-def forecast(
-    targets: DataFrame, past: DataFrame, clusters: DataFrame, ratios: DataFrame
-) -> DataFrame:
-    """The affinity table for contents without a history, and the ratio that they can expect.
-
-    ``mean_ratio`` weights the past contents' ratios by similarity; it is null if none is similar.
-    """
-    mass = _through_tags(targets, past, F.lit(1.0), "total_sim")
-    contents = targets.select("content_id").join(mass, "content_id", "left")
-    return affinity_table(contents, clusters, affinity_by_tags(targets, past, ratios)).select(
-        "content_id",
-        "cluster_id",
-        "affinity",
-        F.try_divide("affinity", "total_sim").alias("mean_ratio"),
-    )
-
-
-def score(
-    profiles: DataFrame, model: ClusterModel, contents: DataFrame, affinity: DataFrame
-) -> DataFrame:
-    """One ``score`` per user and content, with the content's id both as text and in parts.
-
-    Other columns of ``profiles`` are passed through, and the result is partitioned by user.
-    """
-    items = contents.select("content_id", *content_parts("content_id"))
-    values = affinity.withColumnRenamed("affinity", "value")
-    return weighted_sums(profiles, model, items, values, "score")
+    def __init__(self, model: ClusterModel, contents: DataFrame, affinity: DataFrame):
+        self.model = model
+        labels = contents.select("content_id", *content_parts("content_id"))
+        self._contents = number_rows(labels, POSITION)
+        placed = affinity.join(self._contents.select("content_id", POSITION).for_join(), "content_id")
+        self._cells = measure(placed.select("cluster_id", POSITION, "affinity"))
+        self._matrix = self._load_matrix()
+
+    def score(self, profiles: DataFrame, by_user: bool = False) -> DataFrame:
+        """One ``score`` per user and content, with the content's id as text and in parts.
+
+        Other columns of ``profiles`` are passed through. ``by_user`` partitions the scores by
+        user while they are still packed, so that ranking a user's rows needs no further shuffle.
+        """
+        matrix = self._matrix
+        if matrix is None:
+            scores = self._score_by_joins(profiles)
+        else:
+            blocks = distance_blocks(
+                profiles,
+                self.model.centroids,
+                self._contents.count,
+                lambda squared, positions: inverse_distances(squared) @ matrix[:, positions],
+            )
+            scores = explode_blocks(spread(blocks, "user_id") if by_user else blocks, "score")
+        kept = [name for name in profiles.columns if name != "profile"]
+        labelled = scores.join(self._contents.for_join(), POSITION)
+        return labelled.select(*kept, "content_id", *CONTENT, "score")
+
+    def score_with_tallies(
+        self, profiles: DataFrame, tallies: DataFrame, how: str, by_user: bool = False
+    ) -> DataFrame:
+        """The scores, each with the user's ``clicks`` and ``impressions`` on its offer, or nulls.
+
+        The tallies are joined to the profiles and not to the far more numerous scores. With
+        ``how`` 'inner' only users with a tally on a scored offer are scored; with 'left', all.
+        """
+        offer, counts = F.struct(*OFFER), F.struct("clicks", "impressions")
+        per_user = (
+            tallies.join(self._contents.select(*OFFER).for_join(), OFFER, "left_semi")
+            .groupBy("user_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct(offer, counts))).alias("_tallies"))
+        )
+        scores = self.score(profiles.join(per_user, "user_id", how), by_user)
+        found = scores.withColumn("_tally", F.col("_tallies")[offer])
+        return found.select("*", "_tally.*").drop("_tallies", "_tally")
+
+    def _load_matrix(self) -> np.ndarray | None:
+        """The affinities, clusters by contents, unless they or the model are too large."""
+        centroids, width = self.model.centroids, self._contents.count
+        if centroids is None or not self._cells.fits(MATRIX_LIMIT):
+            return None
+        if not matrix_fits(self._cells.rows.sparkSession, len(centroids.ids), width):
+            return None
+        clusters, positions, values = (part.to_numpy() for part in self._cells.rows.toArrow())
+        known = np.isin(clusters, centroids.ids)
+        matrix = np.zeros((len(centroids.ids), width))
+        matrix[np.searchsorted(centroids.ids, clusters[known]), positions[known]] = values[known]
+        return matrix
+
+    def _score_by_joins(self, profiles: DataFrame) -> DataFrame:
+        weights = checkpoint(distances(profiles.select("user_id", "profile"), self.model))
+        content = F.col(POSITION).alias("_content")
+        filled = (
+            tiled_join(weights, self._cells.rows, ["cluster_id"])
+            .groupBy("user_id", content)
+            .agg(F.sum(F.col("weight") * F.col("affinity")).alias("score"))
+        )
+        scores = SparseMatrix(profiles.drop("profile"), self._contents.rows.select(content), filled)
+        return scores.dense(score=0.0).withColumnRenamed("_content", POSITION)
 
 
 def score_table(scores: DataFrame) -> DataFrame:
     """The scores as they are stored for the ad server's sake, with all ids as text."""
     return scores.select(*[F.col(name).cast("string") for name in ["user_id", *CONTENT]], "score")
-
-
-def _through_tags(
-    targets: DataFrame, past: DataFrame, value: Column, name: str, *per: str
-) -> DataFrame:
-    """For each target, the sum of its cosine with each past row times that row's value."""
-    per_tag = (
-        past.select(*per, (value / F.sqrt(F.size("tags"))).alias("part"), F.explode("tags").alias("tag"))
-        .groupBy("tag", *per)
-        .agg(F.sum("part").alias("part"))
-    )
-    return (
-        tag_cells(targets)
-        .join(measure(per_tag).for_join(), "tag")
-        .groupBy("content_id", *per)
-        .agg(F.sum(F.col("part") / F.sqrt("size")).alias(name))
-    )

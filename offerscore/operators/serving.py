@@ -27,21 +27,28 @@ PAGE_PATTERN = rf"{ID_PATTERN}: \{{ {CAMPAIGN_PATTERN}(?:,{CAMPAIGN_PATTERN})*+
 VALUE_PATTERN = rf"\[\{{ {PAGE_PATTERN}(?:,{PAGE_PATTERN})*+ \}} \]"
 
 
+def store_key() -> Column:
+    """The key of a user's entry."""
+    return F.col("user_id").cast("string").alias("store_key")
+
+
 def pack_entries(scores: DataFrame, published_at: datetime, ttl: timedelta) -> DataFrame:
     """One entry per user of a score table. Members are ordered by their id as text."""
     offer = F.concat(F.lit("{"), "offer_id", F.lit(": "), _fixed_point("score"), F.lit("}"))
     # One shuffle by user serves all three levels of grouping.
-    offers = spread(scores, "user_id").withColumn("text", offer)
+    offers = (
+        spread(scores, "user_id")
+        .withColumns({name: F.col(name).cast("string") for name in CONTENT})
+        .withColumn("text", offer)
+    )
     campaigns = offers.groupBy("user_id", "page_id", "campaign_id").agg(
         F.concat("campaign_id", _enclosed(CAMPAIGN, "offer_id")).alias("text")
     )
     pages = campaigns.groupBy("user_id", "page_id").agg(
         F.concat("page_id", _enclosed(PAGE, "campaign_id")).alias("text")
     )
-    return pages.groupBy(F.col("user_id").alias("store_key")).agg(
-        _enclosed(VALUE, "page_id").alias("store_value"),
-        F.lit(published_at + ttl).alias("expires_at"),
-    )
+    values = pages.groupBy("user_id").agg(_enclosed(VALUE, "page_id").alias("store_value"))
+    return values.select(store_key(), "store_value", F.lit(published_at + ttl).alias("expires_at"))
 
 
 def upsert_entries(store: DataFrame, entries: DataFrame, published_at: datetime) -> DataFrame:

@@ -37,8 +37,20 @@ def tag_cells(sets: DataFrame) -> DataFrame:
     return sets.select("content_id", F.size("tags").alias("size"), F.explode("tags").alias("tag"))
 
 
-def new_old_similarity(new: DataFrame, old: DataFrame) -> SparseMatrix:
-    """New by old contents, with ``sim`` filled where the two share a tag."""
+def rarest_first(sets: DataFrame, key: str) -> DataFrame:
+    """The same ``key`` and ``tags``, with each list ordered from its rarest tag to its commonest."""
+    cells = sets.select(key, F.explode("tags").alias("tag"))
+    uses = measure(cells.groupBy("tag").agg(F.count("*").alias("uses")))
+    ordered = F.sort_array(F.collect_list(F.struct("uses", "tag")))["tag"]
+    return cells.join(uses.for_join(), "tag").groupBy(key).agg(ordered.alias("tags"))
+
+
+def similarity_table(run_sets: DataFrame) -> DataFrame:
+    """The ``sim`` of every new content to every old one.
+
+    Only contents that share a tag ever meet; the other rows are filled with 0 at the end.
+    """
+    new, old = run_sets.where("is_new"), run_sets.where("is_old")
     met = tiled_join(
         tag_cells(new).toDF("new_content", "new_size", "tag"),
         tag_cells(old).toDF("old_content", "old_size", "tag"),
@@ -51,7 +63,7 @@ def new_old_similarity(new: DataFrame, old: DataFrame) -> SparseMatrix:
         new.select(F.col("content_id").alias("new_content")),
         old.select(F.col("content_id").alias("old_content")),
         cells,
-    )
+    ).dense(sim=0.0)
 
 
 def content_cosines(sets: DataFrame) -> DataFrame:

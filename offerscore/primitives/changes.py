@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
+# Gets a key's earlier and later values as two structs, and says whether they call for an update.
+Differ = Callable[[Column, Column], Column]
+
 
 def any_difference(earlier: Column, later: Column) -> Column:
     return earlier != later
 
 
 def changes_between(
-    earlier: DataFrame,
-    later: DataFrame,
-    key: list[str],
-    differ: Callable[[Column, Column], Column] = any_difference,
+    earlier: DataFrame, later: DataFrame, key: list[str], differ: Differ = any_difference
 ) -> DataFrame:
-    """One row per key that differs: the key, an ``action``, and the later values if any.
-
-    ``differ`` gets a key's two rows as structs and says whether that is worth an update.
-    """
+    """One row per key that differs: the key, an ``action``, and the later values if any."""
     values = [name for name in later.columns if name not in key]
     before, after = F.col("_before"), F.col("_after")
     both = earlier.select(*key, F.struct(*values).alias("_before")).join(

@@ -1,31 +1,34 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.primitives.staging import Measured, measure
+from offerscore.session import BROADCAST_LIMIT
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every linked ``node`` with a ``component``, given undirected edges ``a``, ``b``.
+def connected_components(edges: DataFrame) -> Measured:
+    """Label every linked ``node`` with a ``component``, given edges between bigints ``a``, ``b``.
 
-    In each pass every node merges into whichever of itself and its neighbours draws the lowest
-    lot. The graph shrinks by a constant share each time, so even a long chain takes a
-    logarithmic number of passes, and a hub costs one aggregate like any other node.
+    In each pass every node merges into whichever of itself and its neighbours has the lowest
+    hash. The graph shrinks by a constant share each time, so even a long chain takes a
+    logarithmic number of passes, and a hub costs one aggregate like any other node. Once the
+    remaining edges are within the broadcast limit, one task finishes them.
     """
     merges: list[Measured] = []
     remaining = _proper_edges(edges)
-    while remaining.count:
-        merges.append(_draw_merges(remaining.rows, seed=len(merges)))
-        remaining = _proper_edges(_follow(_follow(remaining.rows, "a", merges[-1]), "b", merges[-1]))
-    if not merges:
-        return remaining.rows.toDF("node", "component")
+    while not remaining.fits(BROADCAST_LIMIT):
+        merged = _choose_merges(remaining.rows, seed=len(merges))
+        remaining = _proper_edges(_follow(_follow(remaining.rows, "a", merged), "b", merged))
+        merges.append(merged)
 
     # Unwinding from the smallest graph keeps all but the last of these joins small.
-    labels = merges.pop()
+    labels = measure(_label_small_graph(remaining.rows))
     while merges:
         labels = measure(_follow(merges.pop().rows, "component", labels))
-    return labels.rows
+    return labels
 
 
 def _proper_edges(edges: DataFrame) -> Measured:
@@ -33,12 +36,9 @@ def _proper_edges(edges: DataFrame) -> Measured:
     return measure(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _draw_merges(edges: DataFrame, seed: int) -> Measured:
-    lots = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node"))
-        for end in "ab"
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("best"))
+def _choose_merges(edges: DataFrame, seed: int) -> Measured:
+    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
     return measure(offers.groupBy("node").agg(F.min("best")["node"].alias("component")))
 
 
@@ -47,3 +47,18 @@ def _follow(frame: DataFrame, column: str, merges: Measured) -> DataFrame:
     targets = merges.select("node", "component").for_join().toDF(column, "_target")
     moved = frame.join(targets, column, "left").withColumn(column, F.coalesce("_target", column))
     return moved.select(*frame.columns)
+
+
+def _label_small_graph(edges: DataFrame) -> DataFrame:
+    def label(table: pa.Table) -> pa.Table:
+        ends = np.stack([table["a"].to_numpy(), table["b"].to_numpy()])
+        nodes = np.unique(ends)
+        ends, roots = np.searchsorted(nodes, ends), np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        return pa.table({"node": nodes, "component": nodes[roots]})
+
+    return edges.groupBy().applyInArrow(label, "node bigint, component bigint")

@@ -43,12 +43,15 @@ def top_rows(
     order: Sequence[Column | str],
     count: int,
     rank: str = "rank",
+    keep_repeats: bool = False,
 ) -> DataFrame:
     """The first ``count`` rows of each group, ranked from 1.
 
     Spark applies the limit in every map task too, so a huge group sends few rows to its reducer.
+    With ``keep_repeats``, rows that are equal in ``order`` share a rank and count as one.
     """
-    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    ranking = F.dense_rank() if keep_repeats else F.row_number()
+    number = ranking.over(Window.partitionBy(*group).orderBy(*order))
     return frame.withColumn(rank, number).where(F.col(rank) <= count)
 
 

@@ -43,9 +43,6 @@ class SparseMatrix:
     def column_key(self) -> list[str]:
         return [name for name in self.columns.columns if name in self.cells.columns]
 
-    def is_empty(self) -> bool:
-        return self.columns.isEmpty() or self.rows.isEmpty()
-
     def dense(self, **blanks: float | None) -> DataFrame:
         """One row per cell, with the named value columns set to their blanks where unfilled.
 

@@ -49,13 +49,15 @@ def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
 
 def size_metrics() -> dict[str, Column]:
     """Aggregates for the number of rows and for their bytes when written out as JSON."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    return {"count": F.count("*"), "size": F.coalesce(F.sum(row_bytes), F.lit(0))}
+    return {
+        "count": F.expr("count(*)"),
+        "size": F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)"),
+    }
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame whose true size is known."""
+    """A checkpointed frame whose true size is known. Only these are ever broadcast on purpose."""
 
     rows: DataFrame
     count: int
@@ -77,16 +79,27 @@ class Measured:
 
 
 def measure(frame: DataFrame) -> Measured:
+    """Checkpoint a frame and note its size."""
     rows, metrics = checkpoint_with(frame, **size_metrics())
     return Measured(rows, **metrics)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """A number of partitions that keeps the whole cluster busy."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over the whole cluster before a step that multiplies them or works hard on each.
 
     Adaptive execution sizes partitions by what goes into a stage, so it would leave such
     a step to a few tasks. An explicit partition count opts out of that.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(parallelism(frame.sparkSession), *keys)
+
+
+def spread_scan(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread a table that is too small to give every core a split; a large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if scan.rdd.getNumPartitions() <= cores else scan

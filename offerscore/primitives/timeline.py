@@ -1,25 +1,31 @@
 """Look a fixed time ahead of each row without pairing it with the rows it finds there."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def slot_start(at: Column, length: int) -> Column:
+    """The start of the slot of the given length that holds a whole-number time."""
+    return at - F.pmod(at, F.lit(length))
+
+
 def look_ahead(probes: DataFrame, marks: DataFrame, key: list[str], reach: int) -> DataFrame:
-    """Give each probe the marks of its key with ``at`` from its own to ``reach`` later, inclusive.
+    """Find the marks of each probe's key with ``at`` from its own to ``reach`` later, inclusive.
 
-    Both frames have a whole-number time ``at``, and marks an orderable ``mark``. The probes
-    come back with ``marks``, the number found, and ``first_mark``, the smallest or null.
+    Both frames have a whole-number time ``at``, and marks an orderable ``mark``. The result has
+    one row per probed key and ``at`` that finds any: their number as ``marks``, and the smallest
+    as ``first_mark``.
 
     Time is cut into slots as long as the reach. A probe then sees the rest of its own slot and
     the next slot up to the same offset, so two running aggregates answer all probes of a slot.
     Rows of one instant are merged first. A window thus never holds more than the distinct
     instants of one slot, however busy a key is.
     """
-    at = F.col("at")
+    at, mark = F.col("at"), F.col("mark")
     points = (
         probes.select(*key, at, F.lit(True).alias("probed"))
-        .unionByName(marks.select(*key, at, F.col("mark").alias("own")), True)
-        .unionByName(marks.select(*key, (at - reach).alias("at"), F.col("mark").alias("next")), True)
+        .unionByName(marks.select(*key, at, mark.alias("own")), True)
+        .unionByName(marks.select(*key, (at - reach).alias("at"), mark.alias("next")), True)
     )
     instants = points.groupBy(*key, at).agg(
         F.bool_or("probed").alias("probed"),
@@ -30,7 +36,7 @@ def look_ahead(probes: DataFrame, marks: DataFrame, key: list[str], reach: int)
     from_here, up_to_here = slot.orderBy(at.desc()), slot.orderBy(at)
     count = F.sum("own_marks").over(from_here) + F.sum("next_marks").over(up_to_here)
     first = F.least(F.min("own_first").over(from_here), F.min("next_first").over(up_to_here))
-    answers = instants.withColumn("slot", at - F.pmod(at, F.lit(reach))).select(
+    answers = instants.withColumn("slot", slot_start(at, reach)).select(
         *key, at, "probed", count.alias("marks"), first.alias("first_mark")
     )
-    return probes.join(answers.where("probed").drop("probed"), [*key, "at"])
+    return answers.where(F.col("probed") & (F.col("marks") > 0)).drop("probed")

@@ -1,0 +1,64 @@
+"""Questions about the catalog: its history, its tags and the state of its feed."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offerscore.errors import require_rows
+from offerscore.operators import feed
+from offerscore.operators.catalog import (
+    earliest_versions,
+    replace_days,
+    tag_spellings,
+    version_history,
+)
+from offerscore.operators.similarity import tag_vectors, transpose
+from offerscore.queries.context import RUN_DATE, feed_offers, feed_tag_sets, open_day, source_table
+
+
+def catalog_dedup(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The earliest version of each content in the snapshots of the 31 days before the run date."""
+    snapshots = open_day(spark, source_dir, run_date).past_snapshots
+    return earliest_versions(require_rows(snapshots, f"the snapshots before {run_date}"))
+
+
+def old_new_content_tags(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The raw tags of past and of live contents, labelled 'old' and 'new'."""
+    day = open_day(spark, source_dir, run_date)
+    old, new = (
+        tags.select(F.lit(label).alias("content_type"), "*", F.lit(run_date).alias("exec_date"))
+        for label, tags in [("old", day.old_tags), ("new", day.new_tags)]
+    )
+    return old.unionByName(new)
+
+
+def catalog_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each content appeared, was retagged, paused or ended, over snapshots and feed."""
+    responses = feed.parse_responses(source_table(spark, source_dir, "campaign_feed"))
+    stored = source_table(spark, source_dir, "offer_snapshots")
+    return version_history(replace_days(stored, feed.live_snapshots(responses)))
+
+
+def feed_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A verdict on every landed response, with counts of what the ingest would reject."""
+    responses = feed.parse_responses(source_table(spark, source_dir, "campaign_feed"))
+    return feed.validation_report(responses)
+
+
+def tag_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a tag in snapshots and feed, with the standard form that it falls under."""
+    stored = source_table(spark, source_dir, "offer_snapshots").select("offer_tags")
+    return tag_spellings(stored.union(feed_offers(spark, source_dir).select("offer_tags")))
+
+
+def content_tag_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every feed content's dense number and its sparse 0/1 vector over the sorted tags."""
+    return tag_vectors(feed_tag_sets(spark, source_dir))
+
+
+def tag_content_transpose(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same matrix by tag: each tag's contents, in order."""
+    return transpose(feed_tag_sets(spark, source_dir))

@@ -1,0 +1,83 @@
+"""Questions about the user clusters: what they are, how well they fit, and how to refit them."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offerscore.learning.kmeans import sweep
+from offerscore.learning.refit import refine
+from offerscore.operators import diagnostics
+from offerscore.operators.clusters import assign, distances
+from offerscore.operators.lookalikes import lookalikes
+from offerscore.queries.context import RUN_DATE, open_day
+
+
+def user_cluster_weights(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every user's closeness to every cluster, as the inverse distance to its centroid."""
+    day = open_day(spark, source_dir, run_date)
+    return distances(day.profiles, day.model)
+
+
+def cluster_tag_summary(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Each cluster's size, and how its interest in each tag compares with everybody's."""
+    day = open_day(spark, source_dir, run_date)
+    return diagnostics.tag_summary(day.assignments, day.profile_tags.rows)
+
+
+def cluster_silhouette(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How well the saved model still separates the users; low values call for retraining."""
+    return diagnostics.silhouettes(open_day(spark, source_dir, run_date).assignments)
+
+
+def cluster_migration(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, days_back: int = 7
+) -> DataFrame:
+    """How many users changed cluster, arrived or left since an earlier run date."""
+    day = open_day(spark, source_dir, run_date)
+    earlier = day.on(run_date - timedelta(days=days_back))
+    return diagnostics.migrations(assign(earlier.profiles, day.model), day.assignments)
+
+
+def model_feature_drift(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The saved model's tags against the profiles', to show what interest the model misses."""
+    day = open_day(spark, source_dir, run_date)
+    return diagnostics.feature_drift(day.profiles, day.profile_tags.rows, day.model_weights)
+
+
+def refine_stored_centroids(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The saved model refitted to the profiles from its own centroids, and saved again."""
+    day = open_day(spark, source_dir, run_date)
+    model = day.model
+    weights, rounds = refine(day.profiles, model)
+    day.warehouse.model.write(weights)
+    return weights.withColumn("rounds", F.lit(rounds))
+
+
+def cluster_count_sweep(
+    spark: SparkSession,
+    source_dir: str,
+    run_date: date = RUN_DATE,
+    counts: Sequence[int] = (2, 4, 8, 16),
+) -> DataFrame:
+    """The centroids and cost of fits with several numbers of clusters, to help choose one."""
+    day = open_day(spark, source_dir, run_date)
+    return sweep(day.profiles, day.profile_tags, counts)
+
+
+def approx_lookalike_users(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 5
+) -> DataFrame:
+    """For every user who has clicked, about the closest other users by profile."""
+    return lookalikes(open_day(spark, source_dir, run_date).profiles, count)

@@ -1,0 +1,111 @@
+"""The nine daily jobs, alone and in sequence. Each query returns what its job has stored."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offerscore.functions.dates import ONE_DAY
+from offerscore.functions.ids import content_id
+from offerscore.operators.profiles import from_wide, matrix_cells
+from offerscore.plans import jobs
+from offerscore.plans.runner import run
+from offerscore.queries.context import RUN_DATE, open_day
+
+INGEST_DATE = date(2024, 1, 24)
+FULL_RUN_DATE = RUN_DATE + ONE_DAY
+
+
+def catalog_ingest(spark: SparkSession, source_dir: str, run_date: date = INGEST_DATE) -> DataFrame:
+    """The snapshot of live offers and their tags, from one day's campaign responses."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.ingest_catalog(day)
+    return day.warehouse.snapshots.read_days([run_date])
+
+
+def monthly_ctr_facts(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every active user's clicks, impressions and rate on every past content."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.build_facts(day)
+    return day.warehouse.facts.read(run_date)
+
+
+def user_tag_matrix(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The zero-filled matrix of users by standard tags that clustering works on, cell by cell."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.build_matrix(day)
+    return matrix_cells(from_wide(day.warehouse.matrix.read(run_date)), day.profile_tags.rows)
+
+
+def train_user_clusters(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, clusters: int = 0
+) -> DataFrame:
+    """The centroids of a fresh k-means fit to the users' profiles, with their members."""
+    day = open_day(spark, source_dir, run_date, clusters=clusters)
+    jobs.train_clusters(day)
+    return day.warehouse.trainings.read(run_date)
+
+
+def assign_user_clusters(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every active user's nearest centroid in the saved model, and the distance to it."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.assign_clusters(day)
+    return day.warehouse.assignments.read(run_date).drop("profile")
+
+
+def content_similarity(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The cosine of the tag sets of every live content and every past one."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.compare_contents(day)
+    return day.warehouse.similarities.read(run_date)
+
+
+def cluster_content_ctr(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every cluster's clicks, impressions and their ratio on every past content."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.total_cluster_ctr(day)
+    return day.warehouse.cluster_ctr.read(run_date)
+
+
+def user_offer_scores(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every active user's score for every live content."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.score_users(day)
+    return day.warehouse.scores.read(run_date)
+
+
+def publish_user_scores(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The serving store after the run date's scores have been published into it."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.publish_scores(day)
+    return day.serving_store
+
+
+def daily_scoring_run(
+    spark: SparkSession, source_dir: str, run_date: date = FULL_RUN_DATE
+) -> DataFrame:
+    """The serving store after a whole day with the saved model, run job by job."""
+    day = open_day(spark, source_dir, run_date)
+    run(spark, "daily", run_date, day.settings)
+    return day.serving_store
+
+
+def retrain_and_score_run(
+    spark: SparkSession, source_dir: str, run_date: date = FULL_RUN_DATE
+) -> DataFrame:
+    """The new model's coordinates and the published scores, after all nine jobs of a day."""
+    day = open_day(spark, source_dir, run_date)
+    run(spark, "retrain", run_date, day.settings)
+    centroids = day.model_weights.select(F.lit("centroid"), "cluster_id", "tag", "weight")
+    scores = day.warehouse.scores.read(run_date).select(
+        F.lit("score"), F.col("user_id").cast("long"), content_id(), "score"
+    )
+    return centroids.union(scores).toDF("kind", "owner_id", "item", "amount")

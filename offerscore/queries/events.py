@@ -1,0 +1,85 @@
+"""Questions about the event log: counts, rates, attribution and faults."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offerscore.functions.clicks import is_complete, is_impression
+from offerscore.learning.kmeans import default_cluster_count
+from offerscore.operators import estimates, traffic
+from offerscore.operators.attribution import attribute_clicks
+from offerscore.operators.events import clicked_ctr, count_by_type, tally
+from offerscore.queries.context import RUN_DATE, month_of_events, open_day, source_table
+
+
+def event_window_extract(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The complete events of the last month, as a run sees them."""
+    return month_of_events(spark, source_dir, run_date).drop("received_at")
+
+
+def event_type_counts(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The month's events per user, offer and event type."""
+    return count_by_type(month_of_events(spark, source_dir, run_date))
+
+
+def clicked_offer_ctr(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The rates of the offers that each user both saw and clicked during the month."""
+    return clicked_ctr(tally(month_of_events(spark, source_dir, run_date)))
+
+
+def user_tag_ctr(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every user's rate per raw tag of the past contents; null where they clicked none."""
+    rates = open_day(spark, source_dir, run_date).tag_rates
+    return rates.dense(ctr=None).withColumn("exec_date", F.lit(run_date))
+
+
+def campaign_ctr_rollup(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The month's traffic and rate per offer and day, with offer, campaign and grand totals."""
+    return traffic.ctr_rollup(month_of_events(spark, source_dir, run_date))
+
+
+def tag_ctr_bias(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How far counting only clicked offers lifts each tag's rate above its plain rate."""
+    day = open_day(spark, source_dir, run_date)
+    return traffic.ctr_bias_by_tag(tally(day.events), day.old_tags)
+
+
+def click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every click with the impression that led to it, if there is one."""
+    return attribute_clicks(source_table(spark, source_dir, "ad_events"))
+
+
+def event_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of arrival, the events that are repeated, incomplete, misspelt, late or ahead."""
+    return traffic.quality_by_day(source_table(spark, source_dir, "ad_events"))
+
+
+def uncatalogued_offer_events(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The traffic that the monthly facts lose because its offer is in no past snapshot."""
+    day = open_day(spark, source_dir, run_date)
+    return traffic.uncatalogued_traffic(day.events, day.past_snapshots, day.live_snapshot)
+
+
+def abnormal_users(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Shared ids and click robots, whose volume or click rate would distort the clusters."""
+    return traffic.suspicious_users(month_of_events(spark, source_dir, run_date))
+
+
+def approx_offer_reach(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """About how many users each offer, each campaign and the whole catalog reached."""
+    return estimates.reach(month_of_events(spark, source_dir, run_date).where(is_impression()))
+
+
+def approx_monthly_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each run date, about how many users were active and how many clusters that makes."""
+    users = estimates.monthly_users(source_table(spark, source_dir, "ad_events").where(is_complete()))
+    return users.withColumn("default_k", default_cluster_count(F.col("users")))

@@ -1,0 +1,30 @@
+"""Learned rivals of the cluster score."""
+
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+
+from offerscore.functions.clicks import is_click
+from offerscore.learning import factors, propensity
+from offerscore.primitives.staging import checkpoint
+from offerscore.queries.context import RUN_DATE, month_of_events, open_day
+
+
+def click_propensity_model(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """For each offer shown to a user in the following week, the learned chance of a click."""
+    day = open_day(spark, source_dir, run_date)
+    events, snapshots = day.sources.read("ad_events"), day.sources.read("offer_snapshots")
+    examples = checkpoint(propensity.build_examples(events, snapshots, run_date))
+    saved = (day.warehouse.folder / "click_propensity_model").path
+    propensity.fit(examples).save(saved)
+    return propensity.predict(LogisticRegressionModel.load(saved), examples)
+
+
+def click_factor_scores(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, rank: int = 8
+) -> DataFrame:
+    """Every clicker's preference for every clicked offer, from hidden factors instead of tags."""
+    return factors.preferences(month_of_events(spark, source_dir, run_date).where(is_click()), rank)

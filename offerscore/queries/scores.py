@@ -1,0 +1,87 @@
+"""Questions about the scores: where they come from, what to pick by them, and how good they are."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerscore.functions.clicks import is_impression
+from offerscore.operators import estimates, evaluation, ranking
+from offerscore.operators.affinity import affinity_table, forecast
+from offerscore.operators.catalog import tag_sets
+from offerscore.operators.events import tally
+from offerscore.queries.context import RUN_DATE, feed_tag_sets, open_day
+
+
+def cluster_affinity(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each cluster's click ratios, carried over from past contents to the live ones."""
+    day = open_day(spark, source_dir, run_date)
+    clusters = day.assignments.select("cluster_id").distinct()
+    table = affinity_table(day.scored_contents, clusters, day.affinity)
+    return table.withColumnRenamed("content_id", "new_content")
+
+
+def booked_offer_affinity(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How well every content in the feed can expect to do with each cluster, before it starts."""
+    day = open_day(spark, source_dir, run_date)
+    clusters = day.assignments.select("cluster_id").distinct()
+    booked = feed_tag_sets(spark, source_dir)
+    return forecast(booked, tag_sets(day.old_tags), clusters, day.cluster_ratios)
+
+
+def top_offers_per_page(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 3
+) -> DataFrame:
+    """The best live offers for every user on every page."""
+    day = open_day(spark, source_dir, run_date)
+    return ranking.best_offers(day.scorer, day.profiles, count)
+
+
+def offer_top_audience(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 100
+) -> DataFrame:
+    """For every live content, the best-scoring users who have not been shown it this month."""
+    day = open_day(spark, source_dir, run_date)
+    shown = tally(day.events.where(is_impression()))
+    return ranking.best_audiences(day.scorer, day.profiles, shown, count)
+
+
+def score_explanation(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 3
+) -> DataFrame:
+    """The past contents that add most to the score of each user's best live content."""
+    day = open_day(spark, source_dir, run_date)
+    return ranking.main_reasons(day.scorer, day.profiles, day.tag_sets, day.cluster_ratios, count)
+
+
+def approx_score_cutoffs(
+    spark: SparkSession,
+    source_dir: str,
+    run_date: date = RUN_DATE,
+    percentiles: Sequence[int] = (50, 90, 99),
+) -> DataFrame:
+    """For every live content, about the scores that mark off its best shares of users."""
+    day = open_day(spark, source_dir, run_date)
+    return estimates.score_cutoffs(day.scorer.score(day.profiles), percentiles)
+
+
+def ranking_backtest(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each user's ranking of offers against what they clicked in the following week."""
+    day = open_day(spark, source_dir, run_date)
+    return evaluation.ranking_quality(day.scorer, day.profiles, tally(day.later_events))
+
+
+def score_decile_lift(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Whether higher scores brought more clicks in the following week, by tenths."""
+    day = open_day(spark, source_dir, run_date)
+    return evaluation.decile_lift(day.scorer, day.profiles, tally(day.later_events))
+
+
+def score_auc_by_cluster(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Per cluster, how well the scores separate the following week's clicks from the rest."""
+    day = open_day(spark, source_dir, run_date)
+    return evaluation.auc_by_cluster(day.scorer, day.assignments, tally(day.later_events))

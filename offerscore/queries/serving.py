@@ -1,0 +1,32 @@
+"""Questions about the serving store as it stands before a run publishes."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerscore.operators import store_audits
+from offerscore.operators.serving import broken_entries, parse_entries
+from offerscore.queries.context import RUN_DATE, open_day
+
+
+def serving_store_parse(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The stored texts read back into score rows. Broken entries go to quarantine."""
+    day = open_day(spark, source_dir, run_date)
+    day.warehouse.serving_quarantine.write(broken_entries(day.serving_store), run_date)
+    return parse_entries(day.serving_store)
+
+
+def serving_coverage_audit(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Active users without a usable entry, and entries that are lapsed, eternal or orphaned."""
+    day = open_day(spark, source_dir, run_date)
+    return store_audits.coverage(day.events, day.serving_store, day.published_at)
+
+
+def score_drift(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How far each user's new scores are from those still in the store."""
+    day = open_day(spark, source_dir, run_date)
+    return store_audits.drift(day.scorer, day.profiles, day.serving_store)

@@ -1,0 +1,60 @@
+"""Questions about what resembles what: contents by their tags, tags, and offers by their users."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerscore.functions.clicks import is_click
+from offerscore.learning.themes import find_themes
+from offerscore.operators.catalog import tag_sets
+from offerscore.operators.neighbours import approximate_neighbours, nearest_past_contents
+from offerscore.operators.similarity import coclick_cosines, content_cosines, tag_cosines
+from offerscore.operators.variants import variant_groups, variant_pairs
+from offerscore.queries.context import RUN_DATE, feed_tag_sets, month_of_events, open_day
+
+
+def content_cosine_pairs(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """All non-zero tag similarities among a run's past and live contents."""
+    return content_cosines(open_day(spark, source_dir, run_date).tag_sets.rows)
+
+
+def tag_cosine_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tags that go together, by the cosine of the sets of feed contents that carry them."""
+    return tag_cosines(feed_tag_sets(spark, source_dir))
+
+
+def offer_coclick_similarity(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How alike offers are by the users who clicked them, which also works without tags."""
+    return coclick_cosines(month_of_events(spark, source_dir, run_date).where(is_click()))
+
+
+def similar_offer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of feed contents whose tag sets have a cosine of at least 0.8."""
+    return variant_pairs(feed_tag_sets(spark, source_dir))
+
+
+def similar_offer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The families of variants that chains of such pairs form."""
+    return variant_groups(feed_tag_sets(spark, source_dir))
+
+
+def nearest_old_contents(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 5
+) -> DataFrame:
+    """For every feed content, the most similar past ones, whose history can stand in for its own."""
+    past = tag_sets(open_day(spark, source_dir, run_date).old_tags)
+    return nearest_past_contents(feed_tag_sets(spark, source_dir), past, count)
+
+
+def approx_nearest_offers(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
+    """For every feed content, about the most similar others in the feed."""
+    return approximate_neighbours(feed_tag_sets(spark, source_dir), count)
+
+
+def content_theme_clusters(spark: SparkSession, source_dir: str, themes: int = 8) -> DataFrame:
+    """The feed's contents, divided into themes by their tags."""
+    return find_themes(feed_tag_sets(spark, source_dir), themes)

@@ -1,0 +1,6 @@
+WITH counted AS (
+    SELECT * FROM $later_events WHERE user_id NOT IN (SELECT user_id FROM $month_events)
+)
+SELECT user_id::VARCHAR AS user_id, page_id::VARCHAR AS page_id,
+    campaign_id::VARCHAR AS campaign_id, offer_id::VARCHAR AS offer_id, score
+FROM $scores_of_counted

@@ -1,0 +1,56 @@
+"""The streaming jobs. Each query streams all that has landed and returns the final table."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerscore.queries.context import RUN_DATE, open_day
+from offerscore.streaming.catalog import CatalogUpsert
+from offerscore.streaming.events import EventLanding, HourlyOfferCtr, ImpressionOutcomes
+from offerscore.streaming.users import CentroidUpdates, UserOfferCtr, UserRescoring, UserTagCtr
+
+
+def stream_event_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The complete events, each once, with their date and whether they came late."""
+    return EventLanding(open_day(spark, source_dir)).catch_up()
+
+
+def stream_user_offer_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running clicks, impressions and rate of the offers that each user saw and clicked."""
+    return UserOfferCtr(open_day(spark, source_dir)).catch_up()
+
+
+def stream_hourly_offer_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each offer's rate hour by hour, allowing a day for late events."""
+    return HourlyOfferCtr(open_day(spark, source_dir)).catch_up()
+
+
+def stream_impression_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every impression with the clicks that followed it within half an hour."""
+    return ImpressionOutcomes(open_day(spark, source_dir)).catch_up()
+
+
+def stream_catalog_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest known state of every offer, also when responses land out of order."""
+    return CatalogUpsert(open_day(spark, source_dir)).catch_up()
+
+
+def stream_user_tag_ctr(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Each user's running rate per tag of the run date's past contents."""
+    return UserTagCtr(open_day(spark, source_dir, run_date)).catch_up()
+
+
+def stream_user_rescoring(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Each user's cluster and best content, kept current after the run date."""
+    return UserRescoring(open_day(spark, source_dir, run_date)).catch_up()
+
+
+def stream_centroid_updates(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The saved model's centroids and members after following the users' changing profiles."""
+    return CentroidUpdates(open_day(spark, source_dir, run_date)).catch_up()

@@ -1,0 +1,70 @@
+"""The backfills and incremental jobs. Each query first stores the state that its job moves on."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerscore.functions.dates import ONE_DAY, since
+from offerscore.plans import jobs, upkeep
+from offerscore.queries.context import RUN_DATE, open_day
+
+# The days of arrival on which the second and the third load of events begin.
+LOAD_STARTS = (date(2024, 1, 10), date(2024, 1, 21))
+MERGE_DATE = date(2024, 1, 22)
+
+
+def catalog_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshot history after every landed day of the feed has been merged into it."""
+    day = open_day(spark, source_dir)
+    upkeep.backfill_catalog(day)
+    return day.warehouse.snapshots.read_days()
+
+
+def user_tag_ctr_backfill(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The users' tag rates for a week of run dates, each with its own month and catalog."""
+    day = open_day(spark, source_dir, run_date)
+    upkeep.backfill_tag_ctr(day)
+    return day.warehouse.tag_ctr_history.read_days()
+
+
+def append_newcomer_scores(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The rows appended to a run's score table for users who turned up in the week after it."""
+    day = open_day(spark, source_dir, run_date)
+    jobs.score_users(day)
+    return upkeep.append_newcomers(day)
+
+
+def daily_counts_merge(
+    spark: SparkSession, source_dir: str, load_starts: Sequence[date] = LOAD_STARTS
+) -> DataFrame:
+    """Clicks and impressions per day, user and offer, after merging the log load by load."""
+    day = open_day(spark, source_dir)
+    waiting = day.sources.read("ad_events")
+    for load, next_start in enumerate(load_starts):
+        is_later = since("received_at", next_start)
+        upkeep.merge_load(day.warehouse, waiting.where(~is_later), load)
+        waiting = waiting.where(is_later)
+    upkeep.merge_load(day.warehouse, waiting, len(load_starts))
+    return day.warehouse.daily_counts.read_days().drop("loads")
+
+
+def ctr_window_rollforward(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The changes that move the stored monthly rates from the day before to the run date."""
+    day = open_day(spark, source_dir, run_date)
+    upkeep.roll_ctr_window(day.on(run_date - ONE_DAY))
+    return upkeep.roll_ctr_window(day)
+
+
+def similarity_merge(spark: SparkSession, source_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
+    """The changes that move the stored similarities from the day before to the run date."""
+    day = open_day(spark, source_dir, run_date)
+    upkeep.ingest_all_responses(day)
+    upkeep.merge_similarities(day.on(run_date - ONE_DAY))
+    return upkeep.merge_similarities(day)

@@ -30,7 +30,9 @@ class Limit(NamedTuple):
 # The largest table that is copied to every executor for a join.
 BROADCAST_LIMIT = Limit("spark.offerscore.broadcastBytes", 32 * 2**20)
 # The largest matrix of centroids or affinities that a task holds in memory.
-MATRIX_LIMIT = Limit("spark.offerscore.matrixBytes", 256 * 2**20)
+MATRIX_LIMIT = Limit("spark.offerscore.matrixBytes", 128 * 2**20)
+# The most input that a stream takes into one batch, so that a long backlog is committed in steps.
+BATCH_LIMIT = Limit("spark.offerscore.batchBytes", 256 * 2**30)
 
 
 def build_session(

@@ -1,13 +1,14 @@
 """Tables with one folder per day, through which the jobs hand their data on."""
 
-from collections.abc import Iterable
+from collections.abc import Container
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerscore.errors import EmptyInputError, MissingInputError
+from offerscore.errors import MissingInputError, require_rows
+from offerscore.primitives.staging import parallelism
 from offerscore.sources.folders import Folder, empty_table
 
 
@@ -28,11 +29,10 @@ class DatedTable:
     def has(self, day: date) -> bool:
         return self.day_folder(day).is_finished()
 
-    def days(self) -> list[date]:
-        """The finished days, oldest first."""
-        prefix = f"{self.date_column}="
-        names = [name for name in self.folder.children() if name.startswith(prefix)]
-        return sorted(filter(self.has, (date.fromisoformat(name[len(prefix) :]) for name in names)))
+    def days(self, among: Container[date] | None = None) -> list[date]:
+        """The finished days, or those of them that are among the given ones, oldest first."""
+        stored = map(date.fromisoformat, self.folder.partition_values(self.date_column))
+        return sorted(day for day in stored if (among is None or day in among) and self.has(day))
 
     def read(self, day: date) -> DataFrame:
         """One day's rows, without the date column."""
@@ -45,16 +45,12 @@ class DatedTable:
 
     def require(self, day: date) -> DataFrame:
         """Like ``read``, for a job that must not go on with an empty input."""
-        rows = self.read(day)
-        if rows.isEmpty():
-            raise EmptyInputError(f"{self.day_folder(day).path} is empty")
-        return rows
+        return require_rows(self.read(day), self.day_folder(day).path)
 
-    def read_days(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read_days(self, days: Container[date] | None = None) -> DataFrame:
         """Those of the given days that exist (or all) as one table, with the date first."""
         spark, schema = self.folder.spark, f"{self.date_column} date, {self.schema}"
-        present = self.days() if days is None else filter(self.has, days)
-        paths = [self.day_folder(day).path for day in present]
+        paths = [self.day_folder(day).path for day in self.days(days)]
         if not paths:
             return empty_table(spark, schema)
         rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
@@ -72,11 +68,12 @@ class DatedTable:
         """Replace every day that occurs in ``rows``, in one Spark job, and return those days.
 
         The new files are staged first, so ``rows`` may be derived from the days it replaces.
+        Ranges of equal size split a large day over many files and keep a small one together.
         """
-        written = Observation()
+        written, columns = Observation(), self._columns()
         (
-            rows.select(self.date_column, *self._columns())
-            .hint("rebalance", self.date_column)
+            rows.select(self.date_column, *columns)
+            .repartitionByRange(parallelism(rows.sparkSession), self.date_column, F.hash(*columns))
             .observe(written, F.collect_set(self.date_column).alias("days"))
             .write.partitionBy(self.date_column)
             .option("partitionOverwriteMode", "dynamic")

@@ -24,11 +24,12 @@ class Folder:
     def is_file(self) -> bool:
         return self._ask("isFile")
 
-    def children(self) -> list[str]:
-        """The names directly inside the folder; none if it does not exist."""
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders directly inside; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._ask("listStatus")]
+        names = [status.getPath().getName() for status in self._ask("listStatus")]
+        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
     def is_finished(self) -> bool:
         """Whether a write into the folder ran to its end."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.errors import MissingInputError
+from offerscore.session import BATCH_LIMIT
 from offerscore.sources.folders import Folder
 
 SCHEMAS = {
@@ -41,6 +42,8 @@ class SourceTables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_LIMIT.of(self.spark))
         # A file stream takes folders and patterns only, so a lone file is spelt as a pattern.
         location = self.folder / f"{{{name}}}.parquet" if table.is_file() else table
         return reader.parquet(location.path)

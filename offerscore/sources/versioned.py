@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerscore.primitives.changes import DELETE, UPDATE
+from offerscore.primitives.changes import DELETE, UPDATE, Differ, any_difference, changes_between
+from offerscore.primitives.staging import checkpoint_with
 from offerscore.sources.folders import Folder, empty_table
 
-PREFIX = "version="
 # How many sets of changes a keyed table gathers before it is written out whole again.
 CHANGES_PER_REWRITE = 16
 
@@ -30,12 +30,11 @@ class VersionedTable:
         return StructType.fromDDL(self.schema).names
 
     def version_folder(self, version: int) -> Folder:
-        return self.folder / f"{PREFIX}{version}"
+        return self.folder / f"version={version}"
 
     def versions(self, before: int | None = None) -> Iterator[int]:
         """The finished versions, newest first."""
-        names = [name for name in self.folder.children() if name.startswith(PREFIX)]
-        for version in sorted((int(name.removeprefix(PREFIX)) for name in names), reverse=True):
+        for version in sorted(map(int, self.folder.partition_values("version")), reverse=True):
             if (before is None or version < before) and self.version_folder(version).is_finished():
                 yield version
 
@@ -75,6 +74,7 @@ class KeyedTable:
         self._changes = VersionedTable(folder / "changes", f"{schema}, action string")
 
     def latest(self) -> int | None:
+        """The number of the last change, or None before the first."""
         stored = [self._copies.latest(), self._changes.latest()]
         return max((version for version in stored if version is not None), default=None)
 
@@ -84,10 +84,12 @@ class KeyedTable:
         if not pending:
             return copy
         changes = self._changes.read_versions(pending)
-        values = F.struct(*[name for name in self._changes.columns if name not in self.key])
-        newest = changes.groupBy(*self.key).agg(F.max_by(values, "version").alias("_newest"))
-        upserts = newest.select(*self.key, "_newest.*").where(F.col("action") != DELETE)
         untouched = copy.join(changes.select(*self.key), self.key, "left_anti")
+        if len(pending) > 1:
+            values = F.struct(*[name for name in self._changes.columns if name not in self.key])
+            newest = changes.groupBy(*self.key).agg(F.max_by(values, "version").alias("_newest"))
+            changes = newest.select(*self.key, "_newest.*")
+        upserts = changes.where(F.col("action") != DELETE)
         return untouched.select(*copy.columns).union(upserts.select(*copy.columns))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -105,7 +107,16 @@ class KeyedTable:
             if len(self._pending()) >= CHANGES_PER_REWRITE:
                 self._copies.write(self.read(), version)
 
+    def bring_to(self, wanted: DataFrame, differ: Differ = any_difference) -> DataFrame:
+        """Make the table equal to ``wanted`` by writing only what differs, and return that."""
+        differences = changes_between(self.read(), wanted, self.key, differ)
+        changes, seen = checkpoint_with(differences, count=F.count("*"))
+        if seen["count"]:
+            self.apply(changes)
+        return changes
+
     def _pending(self, before: int | None = None) -> list[int]:
+        """The sets of changes that came after the last full copy."""
         first = _following(self._copies.latest(before))
         return list(takewhile(lambda version: version >= first, self._changes.versions(before)))
 

@@ -2,14 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+from offerscore.functions.ids import USER_OFFER
 from offerscore.sources.dated import DatedTable
 from offerscore.sources.folders import Folder
 from offerscore.sources.inputs import SCHEMAS
-from offerscore.sources.versioned import VersionedTable
+from offerscore.sources.ledger import EventLedger
+from offerscore.sources.versioned import KeyedTable, VersionedTable
 
 CONTENT_SCHEMA = "page_id bigint, campaign_id bigint, offer_id bigint"
 USER_OFFER_SCHEMA = "user_id bigint, campaign_id bigint, offer_id bigint"
 COUNTS_SCHEMA = "clicks bigint, impressions bigint"
+TALLY_SCHEMA = f"{USER_OFFER_SCHEMA}, {COUNTS_SCHEMA}"
 SIMILARITY_SCHEMA = "new_content string, old_content string, sim double"
 FEED_REJECT_SCHEMA = (
     "response_id bigint, fetched_at timestamp, part string, campaign_position int,"
@@ -39,7 +42,13 @@ class Warehouse:
         self.tag_ctr = DatedTable(
             root / "user_tag_ctr", "user_id bigint, tag string, ctr double, exec_date date"
         )
+        self.tag_ctr_history = DatedTable(
+            root / "user_tag_ctr_history", "user_id bigint, tag string, ctr double", "exec_date"
+        )
         self.matrix = DatedTable(root / "user_tag_matrix", None)
+        self.trainings = DatedTable(
+            root / "train_user_clusters", f"{SCHEMAS['cluster_model']}, members bigint, k int"
+        )
         # ``profile`` is the user's feature vector, sparse and labelled by tag.
         self.assignments = DatedTable(
             root / "assign_user_clusters",
@@ -59,6 +68,17 @@ class Warehouse:
         self.model = VersionedTable(root / "cluster_model", SCHEMAS["cluster_model"])
         self.serving_store = VersionedTable(root / "serving_store", SCHEMAS["serving_store"])
 
+        # Tables that are carried from one day to the next instead of being rebuilt.
+        self.counted_events = EventLedger(root / "counted_events")
+        self.daily_counts = DatedTable(
+            root / "daily_counts", f"{TALLY_SCHEMA}, loads array<bigint>", "event_date"
+        )
+        self.window_tallies = KeyedTable(root / "window_tallies", TALLY_SCHEMA, USER_OFFER)
+        self.window_ctr = KeyedTable(root / "window_ctr", f"{TALLY_SCHEMA}, ctr double", USER_OFFER)
+        self.current_similarities = KeyedTable(
+            root / "current_similarities", SIMILARITY_SCHEMA, ["new_content", "old_content"]
+        )
+
         self.feed_quarantine = DatedTable(
             root / "quarantine" / "campaign_feed", FEED_REJECT_SCHEMA, "fetched_date"
         )
