@@ -28,7 +28,7 @@ class UnknownJobError(OfferScoreError):
 
 
 class ConfigurationError(OfferScoreError):
-    """The Spark session lacks a setting that the library needs."""
+    """A setting that the work needs is missing, or one is given that does not apply."""
 
 
 def require_rows(rows: DataFrame, what: str) -> DataFrame:

@@ -1,25 +1,23 @@
 """Fitting user clusters from scratch, with Spark ML's k-means."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.errors import ClusterCountError
-from offerscore.functions.columns import nested_literal
 from offerscore.functions.vectors import Centroids
 from offerscore.operators.clusters import assign
 from offerscore.operators.model import ClusterModel, matrix_fits
+from offerscore.operators.profiles import dense_rates
 from offerscore.primitives.staging import Measured, measure
-from offerscore.session import MATRIX_LIMIT
+from offerscore.session import MATRIX_LIMIT, side_by_side
 from offerscore.sources.folders import empty_table
 
 # A fit stops once no centroid moves farther than the tolerance, or after the most rounds.
@@ -55,11 +53,7 @@ def train(profiles: DataFrame, tags: Measured, clusters: int) -> ClusterModel:
             f"{clusters} clusters by {tags.count} tags exceed {MATRIX_LIMIT.setting}"
         )
     names = sorted(row.tag for row in tags.rows.collect())
-    rates = F.transform(
-        nested_literal(names, "array<string>"),
-        lambda tag: F.coalesce(F.col("profile")[tag], F.lit(0.0)),
-    )
-    vectors = profiles.select(array_to_vector(rates).alias("features"))
+    vectors = profiles.select(array_to_vector(dense_rates(names)).alias("features"))
 
     kmeans = KMeans(k=clusters, seed=SEED, tol=TOLERANCE, maxIter=MAX_ROUNDS)
     centres = kmeans.fit(vectors).clusterCenters()
@@ -89,11 +83,9 @@ def sweep(profiles: DataFrame, tags: Measured, counts: Sequence[int]) -> DataFra
         return model.weights.withColumns({"k": F.lit(clusters), "cost": F.lit(cost)})
 
     distinct = _count_distinct(profiles)
-    # A fit leaves the cluster idle between its rounds, so the fits run side by side.
-    with ThreadPoolExecutor(len(counts)) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit), k) for k in counts if k < distinct]
+    fits = side_by_side(spark, fit, [clusters for clusters in counts if clusters < distinct])
     nothing = empty_table(spark, "k int, cluster_id bigint, tag string, weight double, cost double")
-    return reduce(DataFrame.unionByName, [done.result() for done in fits], nothing)
+    return reduce(DataFrame.unionByName, fits, nothing)
 
 
 def _count_distinct(profiles: DataFrame) -> int:

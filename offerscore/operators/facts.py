@@ -10,7 +10,7 @@ from offerscore.functions.ids import CONTENT, OFFER, content_id
 from offerscore.operators.catalog import content_tags
 from offerscore.operators.events import Activity, clicked_ctr
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import Measured, checkpoint
+from offerscore.primitives.staging import Measured, checkpoint, spread
 
 
 def user_content_facts(activity: Activity, contents: Measured) -> SparseMatrix:
@@ -29,15 +29,7 @@ def tag_totals(tallies: DataFrame, contents: Measured, per: Sequence[str] = ())
     gets them twice. Untagged contents count for the null tag. ``per`` names further key
     columns that both inputs have, such as a run date.
     """
-    catalog = contents.select(*per, *OFFER, "offer_tags").for_join()
-    return (
-        tallies.where(seen_and_clicked())
-        .join(catalog, [*per, *OFFER])
-        .withColumn("tag", F.explode_outer("offer_tags"))
-        .groupBy(*per, "user_id", "tag")
-        .agg(*sum_clicks_and_impressions())
-        .withColumn("ctr", ctr())
-    )
+    return _sum_by_tag(_counts_per_element(tallies, contents, per), per)
 
 
 def user_tag_rates(activity: Activity, contents: Measured) -> SparseMatrix:
@@ -46,6 +38,13 @@ def user_tag_rates(activity: Activity, contents: Measured) -> SparseMatrix:
     return SparseMatrix(activity.users, tags, tag_totals(activity.clicked, contents))
 
 
+def tag_rates_by_user(activity: Activity, contents: Measured) -> DataFrame:
+    """The filled tag rates, partitioned by user. Every user has at least a row for the null tag."""
+    counts = _counts_per_element(activity.clicked, contents)
+    everybody = activity.users.unionByName(counts, allowMissingColumns=True)
+    return _sum_by_tag(spread(everybody, "user_id"))
+
+
 def cluster_ratios(assignments: DataFrame, facts: SparseMatrix) -> DataFrame:
     """Each cluster's totals and ``clicks_ratio`` on the past contents that it clicked."""
     members = assignments.select("user_id", "cluster_id")
@@ -73,6 +72,17 @@ def cluster_ctr_table(assignments: DataFrame, facts: SparseMatrix) -> DataFrame:
     return without_facts.drop("has_facts").unionByName(with_facts)
 
 
+def _counts_per_element(tallies: DataFrame, contents: Measured, per: Sequence[str] = ()) -> DataFrame:
+    catalog = contents.select(*per, *OFFER, "offer_tags").for_join()
+    listed = tallies.where(seen_and_clicked()).join(catalog, [*per, *OFFER])
+    return listed.withColumn("tag", F.explode_outer("offer_tags"))
+
+
+def _sum_by_tag(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    totals = counts.groupBy(*per, "user_id", "tag").agg(*sum_clicks_and_impressions())
+    return totals.withColumn("ctr", ctr())
+
+
 def _cluster_totals(member_facts: DataFrame, *per: str) -> DataFrame:
     totals = member_facts.groupBy("cluster_id", *CONTENT, *per).agg(
         F.count("*").alias("members"), *sum_clicks_and_impressions()

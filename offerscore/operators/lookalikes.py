@@ -51,7 +51,7 @@ def lookalikes(profiles: DataFrame, count: int) -> DataFrame:
     placed = checkpoint(_with_nearest_cells(points, ClusterModel.from_weights(weights), searched))
     found = _search_cells(
         placed.where(is_first).select(F.explode("cells").alias("cell"), "taste", "profile"),
-        placed.select(F.col("cells")[0].alias("cell"), "user_id", "profile"),
+        placed.select(F.col("cells")[0].alias("cell"), "user_id", F.col("profile").alias("other")),
         wanted,
     )
 
@@ -88,7 +88,7 @@ def _search_cells(probes: DataFrame, residents: DataFrame, count: int) -> DataFr
 
     def search(asking: pa.Table, living: pa.Table) -> pa.Table:
         lines, columns, gaps = nearest_profiles(
-            asking["profile"].combine_chunks(), living["profile"].combine_chunks(), count
+            asking["profile"].combine_chunks(), living["other"].combine_chunks(), count
         )
         return pa.table(
             {

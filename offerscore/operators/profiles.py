@@ -4,14 +4,14 @@ A *profile* is a map from standard tag to click-through rate that leaves out the
 at most one entry per catalog tag, however many events the user has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.columns import nested_literal
 from offerscore.functions.tags import standard_tag
 from offerscore.primitives.ordering import number_rows
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import spread
+from offerscore.primitives.staging import Measured
 
 # Keeps a tag such as "user id" from clashing with the key of the wide table.
 TAG_COLUMN_PREFIX = "ctr_"
@@ -24,18 +24,16 @@ def standard_tags(tags: DataFrame) -> DataFrame:
     return tags.where(F.isnotnull("tag")).select(standard_tag("tag").alias("tag")).distinct()
 
 
-def build_profiles(tag_rates: SparseMatrix) -> DataFrame:
-    """``user_id`` and ``profile``; a user who clicked nothing has an empty one.
+def build_profiles(tag_rates: DataFrame) -> DataFrame:
+    """The ``profile`` of every ``user_id`` in a table of rates per raw tag.
 
-    Where spellings of a tag collide, the highest of their rates stands for it.
+    Where spellings of a tag collide, the highest of their rates stands for it. Rows without a
+    rate collapse into one per user before any shuffle, and leave at worst an empty profile.
     """
-    named = F.isnotnull("tag")
-    rates = tag_rates.cells.where(named).select("user_id", standard_tag("tag").alias("tag"), "ctr")
-    everybody = tag_rates.rows.unionByName(rates, allowMissingColumns=True)
-    entries = F.sort_array(F.collect_list(F.when(named, F.struct("tag", "ctr"))))
+    rated_tag = F.when(F.isnotnull("ctr"), standard_tag("tag")).alias("tag")
+    entries = F.sort_array(F.collect_list(F.when(F.isnotnull("tag"), F.struct("tag", "ctr"))))
     return (
-        spread(everybody, "user_id")
-        .groupBy("user_id", "tag")
+        tag_rates.groupBy("user_id", rated_tag)
         .agg(F.max("ctr").alias("ctr"))
         .groupBy("user_id")
         .agg(F.map_from_entries(entries).alias("profile"))
@@ -47,25 +45,26 @@ def unpack(profiles: DataFrame, *keep: str) -> DataFrame:
     return profiles.select(*keep, F.explode("profile").alias("tag", "ctr"))
 
 
-def matrix_cells(profiles: DataFrame, tags: DataFrame) -> DataFrame:
-    """The matrix cell by cell, zeros included, with the tags numbered in code point order."""
-    numbered = number_rows(tags, "tag_index", ["tag"]).rows
-    columns = numbered.withColumn("tag_index", F.col("tag_index").cast("int"))
-    cells = unpack(profiles, "user_id")
-    return SparseMatrix(profiles.select("user_id"), columns, cells).dense(ctr=0.0)
+def dense_rates(tags: list[str]) -> Column:
+    """A profile as an array with one rate per given tag, zeros included."""
+    return F.transform(
+        nested_literal(tags, "array<string>"),
+        lambda tag: F.coalesce(F.col("profile")[tag], F.lit(0.0)),
+    )
 
 
-def to_wide(profiles: DataFrame, tags: DataFrame, max_columns: int = MAX_TAG_COLUMNS) -> DataFrame:
+def to_wide(profiles: DataFrame, tags: Measured, max_columns: int = MAX_TAG_COLUMNS) -> DataFrame:
     """One line per user and one zero-filled column per tag, in code point order.
 
     With more tags than ``max_columns`` the profiles stay in their map column instead.
     """
-    names = [row.tag for row in tags.orderBy("tag").take(max_columns + 1)]
-    if len(names) > max_columns:
+    if tags.count > max_columns:
         return profiles
-    rates = [F.coalesce(F.col("profile")[name], F.lit(0.0)) for name in names]
-    return profiles.select("user_id", *rates).toDF(
-        "user_id", *[TAG_COLUMN_PREFIX + name for name in names]
+    names = sorted(row.tag for row in tags.rows.collect())
+    return (
+        profiles.withColumn("rates", dense_rates(names))
+        .selectExpr("user_id", *[f"rates[{index}]" for index in range(len(names))])
+        .toDF("user_id", *[TAG_COLUMN_PREFIX + name for name in names])
     )
 
 
@@ -73,10 +72,27 @@ def from_wide(wide: DataFrame) -> DataFrame:
     """The profiles in a table that ``to_wide`` made."""
     if "profile" in wide.columns:
         return wide
+    profile = F.map_filter(F.map_from_arrays("tags", "rates"), lambda _, ctr: ctr != 0)
+    return _as_arrays(wide).select("user_id", profile.alias("profile"))
+
+
+def matrix_cells(wide: DataFrame, tags: Measured) -> DataFrame:
+    """A table that ``to_wide`` made, cell by cell, with each tag's number in code point order."""
+    if "profile" in wide.columns:
+        columns = number_rows(tags.rows, "tag_index", ["tag"]).rows
+        cells = SparseMatrix(wide.select("user_id"), columns, unpack(wide, "user_id")).dense(ctr=0.0)
+    else:
+        rates = _as_arrays(wide).select("*", F.posexplode("rates").alias("tag_index", "ctr"))
+        cells = rates.withColumn("tag", F.get("tags", "tag_index"))
+    return cells.select("user_id", "tag", F.col("tag_index").cast("int"), "ctr")
+
+
+def _as_arrays(wide: DataFrame) -> DataFrame:
     tags = [name.removeprefix(TAG_COLUMN_PREFIX) for name in wide.columns[1:]]
     # Tags hold dots, quotes and the like, so their columns are addressed by position.
     plain = [f"c{index}" for index in range(len(tags))]
-    rates = F.map_from_arrays(nested_literal(tags, "array<string>"), F.array(*plain))
     return wide.toDF("user_id", *plain).select(
-        "user_id", F.map_filter(rates, lambda _, ctr: ctr != 0).alias("profile")
+        "user_id",
+        nested_literal(tags, "array<string>").alias("tags"),
+        F.expr(f"array({', '.join(plain)})").alias("rates"),
     )

@@ -20,13 +20,14 @@ from offerscore.operators.affinity import affinity_by_similarity, affinity_by_ta
 from offerscore.operators.catalog import content_tags, earliest_versions
 from offerscore.operators.clusters import assign
 from offerscore.operators.events import Activity, usable_events
-from offerscore.operators.facts import cluster_ratios, user_content_facts, user_tag_rates
+from offerscore.operators.facts import cluster_ratios, tag_rates_by_user, user_content_facts
 from offerscore.operators.model import ClusterModel
 from offerscore.operators.profiles import build_profiles, from_wide, standard_tags
 from offerscore.operators.scoring import Scorer
 from offerscore.operators.similarity import run_tag_sets
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import Measured, checkpoint, measure
+from offerscore.session import side_by_side
 from offerscore.sources.inputs import SourceTables
 from offerscore.sources.versioned import VersionedTable
 from offerscore.sources.warehouse import Warehouse
@@ -64,6 +65,11 @@ class ScoringDay:
         """Another run date with the same sources and warehouse."""
         return type(self)(self.spark, run_date, self.settings)
 
+    def prepare(self, *names: str) -> None:
+        """Work out some of the results below side by side. None may depend on another."""
+        waiting = [name for name in names if name not in vars(self)]
+        side_by_side(self.spark, lambda name: getattr(self, name), waiting)
+
     @property
     def published_at(self) -> datetime:
         return utc_moment(self.date, self.settings.publish_time)
@@ -80,10 +86,12 @@ class ScoringDay:
 
     def snapshots(self, span: DaySpan) -> DataFrame:
         """The snapshots that exist in a span. An ingested day stands in for the source's."""
-        ingested = self.warehouse.snapshots
-        replaced = F.col("snapshot_date").isin(ingested.days(span))
-        given = self.sources.read("offer_snapshots").where(span.includes("snapshot_date") & ~replaced)
-        return given.unionByName(ingested.read_days(span))
+        given = self.sources.read("offer_snapshots").where(span.includes("snapshot_date"))
+        ingested = self.warehouse.snapshots.days(span)
+        if not ingested:
+            return given
+        kept = given.where(~F.col("snapshot_date").isin(ingested))
+        return kept.unionByName(self.warehouse.snapshots.read_days(ingested))
 
     @property
     def past_snapshots(self) -> DataFrame:
@@ -128,8 +136,9 @@ class ScoringDay:
         return user_content_facts(self.activity, self.past_contents)
 
     @property
-    def tag_rates(self) -> SparseMatrix:
-        return user_tag_rates(self.activity, self.past_contents)
+    def tag_rates(self) -> DataFrame:
+        self.prepare("activity", "past_contents")
+        return tag_rates_by_user(self.activity, self.past_contents)
 
     @cached_property
     def profile_tags(self) -> Measured:
@@ -143,10 +152,11 @@ class ScoringDay:
 
     def profiles_of(self, activity: Activity) -> DataFrame:
         """Profiles from other events than the month's, over the same past contents."""
-        return checkpoint(build_profiles(user_tag_rates(activity, self.past_contents)))
+        return checkpoint(build_profiles(tag_rates_by_user(activity, self.past_contents)))
 
     @property
     def assignments(self) -> DataFrame:
+        self.prepare("model", "profiles")
         return assign(self.profiles, self.model)
 
     @cached_property
@@ -167,12 +177,15 @@ class ScoringDay:
 
     @property
     def affinity(self) -> DataFrame:
+        self.prepare("model", "activity", "past_contents")
+        self.prepare("cluster_ratios", "scored_contents")
         sets = self.tag_sets.rows
         return affinity_by_tags(sets.where("is_new"), sets.where("is_old"), self.cluster_ratios)
 
     @cached_property
     def scorer(self) -> Scorer:
-        return Scorer(self.model, self.scored_contents, self.affinity)
+        affinity = self.affinity
+        return Scorer(self.model, self.scored_contents, affinity)
 
     @property
     def scores(self) -> DataFrame:
@@ -200,9 +213,8 @@ class StoredDay(ScoringDay):
         return SparseMatrix.of_dense(table, ["user_id"], CONTENT, F.col("clicks") > 0)
 
     @property
-    def tag_rates(self) -> SparseMatrix:
-        table = self.warehouse.tag_ctr.read(self.date)
-        return SparseMatrix.of_dense(table, ["user_id"], ["tag"], F.isnotnull("ctr"))
+    def tag_rates(self) -> DataFrame:
+        return self.warehouse.tag_ctr.read(self.date)
 
     @property
     def profiles(self) -> DataFrame:

@@ -21,8 +21,9 @@ from offerscore.operators.scoring import score_table
 from offerscore.operators.serving import pack_entries, upsert_entries
 from offerscore.operators.similarity import similarity_table
 from offerscore.plans.day import ScoringDay
-from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import checkpoint_with
+from offerscore.primitives.staging import checkpoint, checkpoint_with
+from offerscore.session import side_by_side
+from offerscore.sources.dated import DatedTable
 
 log = logging.getLogger(__name__)
 
@@ -51,27 +52,31 @@ def build_facts(day: ScoringDay) -> None:
 
     If any of the four tables would be empty, none is written.
     """
-    require_rows(day.past_contents.rows, f"the snapshots before {day.date}")
+    day.prepare("activity", "past_contents")
+    past = require_rows(day.past_contents.rows, f"the snapshots before {day.date}")
     live = require_rows(day.live_snapshot, f"the snapshot of {day.date}")
     require_rows(day.activity.users, f"the events of the month up to {day.date}")
 
     facts = user_content_facts(day.activity, day.past_contents)
     rates = user_tag_rates(day.activity, day.past_contents)
-    stored = day.warehouse
-    for table, rows in [
-        (stored.old_content_tags, content_tags(day.past_contents.rows)),
-        (stored.new_content_tags, content_tags(live)),
-        (stored.facts, facts.dense(clicks=0, impressions=0, ctr=0.0)),
-        (stored.tag_ctr, rates.dense(ctr=None)),
-    ]:
-        table.write(rows.withColumn("exec_date", F.lit(day.date)), day.date)
+    outputs = {
+        day.warehouse.old_content_tags: lambda: content_tags(past),
+        day.warehouse.new_content_tags: lambda: content_tags(live),
+        day.warehouse.facts: lambda: facts.dense(clicks=0, impressions=0, ctr=0.0),
+        day.warehouse.tag_ctr: lambda: rates.dense(ctr=None),
+    }
+
+    def store(table: DatedTable) -> None:
+        table.write(outputs[table]().withColumn("exec_date", F.lit(day.date)), day.date)
+
+    side_by_side(day.spark, store, outputs)
 
 
 def build_matrix(day: ScoringDay) -> None:
     """Store the zero-filled matrix with one line per user and one column per standard tag."""
-    rates = _require_cells(day.tag_rates, "the users' tag rates")
-    tags = require_rows(day.profile_tags.rows, "the tags of past contents")
-    day.warehouse.matrix.write(to_wide(build_profiles(rates), tags), day.date)
+    profiles = require_rows(checkpoint(build_profiles(day.tag_rates)), "the users' tag rates")
+    require_rows(day.profile_tags.rows, "the tags of past contents")
+    day.warehouse.matrix.write(to_wide(profiles, day.profile_tags), day.date)
 
 
 def train_clusters(day: ScoringDay) -> None:
@@ -86,8 +91,8 @@ def train_clusters(day: ScoringDay) -> None:
 
 def assign_clusters(day: ScoringDay) -> None:
     """Store every user's profile with the nearest centroid of the saved model."""
-    model = day.model
-    day.warehouse.assignments.write(assign(_require_matrix(day), model), day.date)
+    day.prepare("model", "profiles")
+    day.warehouse.assignments.write(assign(_require_matrix(day), day.model), day.date)
 
 
 def compare_contents(day: ScoringDay) -> None:
@@ -100,15 +105,18 @@ def compare_contents(day: ScoringDay) -> None:
 def total_cluster_ctr(day: ScoringDay) -> None:
     """Store every cluster's clicks, impressions and their ratio on every past content."""
     assignments = require_rows(day.assignments, "the cluster assignments")
-    facts = _require_cells(day.facts, "the monthly facts")
+    facts = day.facts
+    for labels in (facts.rows, facts.columns):
+        require_rows(labels, "the monthly facts")
     day.warehouse.cluster_ctr.write(cluster_ctr_table(assignments, facts), day.date)
 
 
 def score_users(day: ScoringDay) -> None:
     """Store every user's score for every live content."""
+    scorer = day.scorer
     assignments = require_rows(day.assignments, "the cluster assignments")
     require_rows(day.scored_contents, "the content similarities")
-    scores = day.scorer.score(assignments.select("user_id", "profile"))
+    scores = scorer.score(assignments.select("user_id", "profile"))
     day.warehouse.scores.write(score_table(scores), day.date)
 
 
@@ -119,12 +127,6 @@ def publish_scores(day: ScoringDay) -> None:
     day.warehouse.serving_store.write(upsert_entries(day.serving_store, entries, day.published_at))
 
 
-def _require_cells(matrix: SparseMatrix, what: str) -> SparseMatrix:
-    require_rows(matrix.columns, what)
-    require_rows(matrix.rows, what)
-    return matrix
-
-
 def _require_matrix(day: ScoringDay) -> DataFrame:
     profiles = require_rows(day.profiles, "the user-by-tag matrix")
     require_rows(day.profile_tags.rows, "the tags of past contents")

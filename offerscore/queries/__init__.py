@@ -4,3 +4,33 @@ Every query takes a Spark session and that folder, and returns a DataFrame. Thos
 do so in a fresh warehouse inside the session's checkpoint folder and return what it stored. For
 a lasting warehouse, launch the job with ``offerscore.plans.runner.run``.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "daily",
+    "events",
+    "catalog",
+    "similarity",
+    "clusters",
+    "scores",
+    "predictors",
+    "serving",
+    "upkeep",
+    "streams",
+)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query under the name of its function."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

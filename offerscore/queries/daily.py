@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerscore.functions.dates import ONE_DAY
 from offerscore.functions.ids import content_id
-from offerscore.operators.profiles import from_wide, matrix_cells
+from offerscore.operators.profiles import matrix_cells
 from offerscore.plans import jobs
 from offerscore.plans.runner import run
 from offerscore.queries.context import RUN_DATE, open_day
@@ -34,7 +34,7 @@ def user_tag_matrix(spark: SparkSession, source_dir: str, run_date: date = RUN_D
     """The zero-filled matrix of users by standard tags that clustering works on, cell by cell."""
     day = open_day(spark, source_dir, run_date)
     jobs.build_matrix(day)
-    return matrix_cells(from_wide(day.warehouse.matrix.read(run_date)), day.profile_tags.rows)
+    return matrix_cells(day.warehouse.matrix.read(run_date), day.profile_tags)
 
 
 def train_user_clusters(

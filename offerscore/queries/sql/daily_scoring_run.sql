@@ -1,7 +1,2 @@
-WITH run AS (SELECT DATE '2024-01-21' AS run_date),
-snapshots AS (
-    SELECT s.* FROM offer_snapshots s, run WHERE snapshot_date <> run_date
-    UNION ALL BY NAME
-    SELECT s.* FROM $feed_snapshots s, run WHERE snapshot_date = run_date
-)
+WITH run AS (SELECT DATE '2024-01-21' AS run_date), snapshots AS $next_day_snapshots
 SELECT * FROM $publish_user_scores

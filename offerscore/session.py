@@ -1,9 +1,11 @@
-"""Spark sessions, and the few limits that the library reads from them."""
+"""Spark sessions: their settings, the limits that the library reads, and running jobs at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these; they only make the jobs faster or tidier.
@@ -14,7 +16,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
+MAX_THREADS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 class Limit(NamedTuple):
@@ -45,6 +52,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_by_side(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a step for several independent items at once, so that small jobs share the cluster."""
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [future.result() for future in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside a block, then give the caller's session back as it was."""

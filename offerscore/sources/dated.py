@@ -3,12 +3,11 @@
 from collections.abc import Container
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from offerscore.errors import MissingInputError, require_rows
-from offerscore.primitives.staging import parallelism
+from offerscore.session import side_by_side
 from offerscore.sources.folders import Folder, empty_table
 
 
@@ -65,23 +64,10 @@ class DatedTable:
         self._save(rows, day, "append")
 
     def write_days(self, rows: DataFrame) -> list[date]:
-        """Replace every day that occurs in ``rows``, in one Spark job, and return those days.
-
-        The new files are staged first, so ``rows`` may be derived from the days it replaces.
-        Ranges of equal size split a large day over many files and keep a small one together.
-        """
-        written, columns = Observation(), self._columns()
-        (
-            rows.select(self.date_column, *columns)
-            .repartitionByRange(parallelism(rows.sparkSession), self.date_column, F.hash(*columns))
-            .observe(written, F.collect_set(self.date_column).alias("days"))
-            .write.partitionBy(self.date_column)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder.path, "overwrite")
-        )
-        days = sorted(written.get["days"])
-        for day in days:
-            self.day_folder(day).mark_finished()
+        """Replace every day that occurs in ``rows``, in one Spark job, and return those days."""
+        dated = rows.select(self.date_column, *self._columns())
+        days = self.folder.replace_partitions(dated, self.date_column)
+        side_by_side(self.folder.spark, Folder.mark_finished, map(self.day_folder, days))
         return days
 
     def _save(self, rows: DataFrame, day: date, mode: str) -> None:

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # The file that Spark's commit leaves in a folder after its last data file.
 SUCCESS_MARKER = "_SUCCESS"
@@ -31,6 +32,22 @@ class Folder:
         names = [status.getPath().getName() for status in self._ask("listStatus")]
         return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
+    def replace_partitions(self, rows: DataFrame, *columns: str) -> list:
+        """Replace the partitions that occur in ``rows``; return the first column's values.
+
+        The new files are staged first, so ``rows`` may be derived from what it replaces.
+        Rebalancing splits a large partition over many files and keeps a small one together.
+        """
+        written = Observation()
+        (
+            rows.hint("rebalance", columns[0])
+            .observe(written, F.collect_set(columns[0]).alias("values"))
+            .write.partitionBy(*columns)
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, "overwrite")
+        )
+        return sorted(written.get["values"])
+
     def is_finished(self) -> bool:
         """Whether a write into the folder ran to its end."""
         return (self / SUCCESS_MARKER).exists()
@@ -51,4 +68,5 @@ class Folder:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """What a table reads as before its first write. The optimizer knows it to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(0).select(row).select("row.*").limit(0)

@@ -3,7 +3,7 @@
 from collections.abc import Container
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.clicks import is_late
@@ -45,16 +45,8 @@ class EventLedger:
             days = dated.agg(F.collect_set("event_date")).first()[0]
             known = self.read(set(days)).where(F.col("load") != load)
             fresh = fresh.join(known.select("event_id"), "event_id", "left_anti")
-        written = Observation()
-        (
-            fresh.hint("rebalance", "event_date")
-            .withColumn("load", F.lit(load))
-            .observe(written, F.collect_set("event_date").alias("days"))
-            .write.partitionBy("event_date", "load")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder.path, "overwrite")
-        )
-        return set(written.get["days"])
+        stamped = fresh.withColumn("load", F.lit(load))
+        return set(self.folder.replace_partitions(stamped, "event_date", "load"))
 
     def read(self, days: Container[date] | None = None) -> DataFrame:
         """The events of the given days, or all."""
