@@ -14,8 +14,9 @@ from offerscore.plans import runner
 from offerscore.plans.day import ScoringDay, Settings, StoredDay
 from offerscore.session import build_session
 from offerscore.streaming.catalog import CatalogUpsert
+from offerscore.streaming.centroids import CentroidUpdates
 from offerscore.streaming.events import EventLanding, HourlyOfferCtr, ImpressionOutcomes
-from offerscore.streaming.users import CentroidUpdates, UserOfferCtr, UserRescoring, UserTagCtr
+from offerscore.streaming.users import UserOfferCtr, UserRescoring, UserTagCtr
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +49,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    ttl = timedelta(seconds=options.ttl_seconds)
-    settings = Settings(options.sources, options.warehouse, options.clusters, options.publish_time, ttl)
+    settings = Settings(
+        options.sources,
+        options.warehouse,
+        clusters=options.clusters,
+        publish_time=options.publish_time,
+        ttl=timedelta(seconds=options.ttl_seconds),
+    )
     runner.run(spark, options.name, options.date, settings, options.resume)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = Settings(options.sources, options.warehouse)
+    # A stream builds on the stored run of its date if there is one, else on the sources.
     day = StoredDay(spark, options.date, settings)
     if not day.warehouse.scores.has(options.date):
         day = ScoringDay(spark, options.date, settings)
@@ -101,5 +108,5 @@ def _parser() -> argparse.ArgumentParser:
     today = datetime.now(UTC).date()
     for command in (job, stream):
         command.add_argument("--warehouse", required=True, help="the folder of stored tables")
-        command.add_argument("--date", type=date.fromisoformat, default=today, help="default: today")
+        command.add_argument("--date", type=date.fromisoformat, default=today, help="the run date")
     return parser

@@ -12,6 +12,8 @@ from offerscore.functions.ids import USER_OFFER
 # The two event types that rates are made of. They are compared exactly.
 CLICK = "click"
 IMPRESSION = "impression"
+# The columns that count them.
+COUNTS = ["clicks", "impressions"]
 # An event that takes longer than this to reach the collector is late.
 ALLOWED_DELAY = timedelta(hours=24)
 
@@ -47,7 +49,7 @@ def count_clicks_and_impressions() -> list[Column]:
 
 def sum_clicks_and_impressions() -> list[Column]:
     """Aggregate ``clicks`` and ``impressions`` to a coarser grain."""
-    return [F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")]
+    return [F.sum(name).alias(name) for name in COUNTS]
 
 
 def seen_and_clicked() -> Column:

@@ -39,27 +39,36 @@ def preferences(clicks: DataFrame, rank: int) -> DataFrame:
     )
     matrix = SparseMatrix(users, offers.rows, ones.withColumn("clicked", F.lit(True)))
     preference = sum(F.col("taste")[factor] * F.col("factors")[factor] for factor in range(rank))
-    return matrix.dense(clicked=False).select(*USER_OFFER, "clicked", preference.alias("preference"))
+    cells = matrix.dense(clicked=False)
+    return cells.select(*USER_OFFER, "clicked", preference.alias("preference"))
 
 
 def _offer_factors(ones: DataFrame, count: int, rank: int) -> Measured:
     """Each offer's ``factors``: its place on orthonormal directions, the strongest first."""
     width = rank + SPARE_DIRECTIONS
     noise = [F.xxhash64(*OFFER, F.lit(direction)) / 2.0**63 for direction in range(width)]
-    placed, error = ones.withColumn("factors", F.array(*noise)), np.inf
+    start = _through_users(ones.withColumn("factors", F.array(*noise)), width)
+    offers, _ = _orthonormalise(start, width)
+    error = count
     for _ in range(MAX_PASSES):
-        image = checkpoint(_through_users(placed, width))
-        strengths, axes = _singular_directions(image, width)
-        scales = np.divide(1, strengths, out=np.zeros(width), where=strengths > NOISE * strengths[0])
-        offers = measure(image.withColumn("factors", _times(axes * scales[:, None], "factors")))
-        placed = ones.join(offers.for_join(), OFFER)
-        # The strengths add up to the explained part of the ones, once the input is orthonormal.
-        earlier, error = error, count if error == np.inf else count - strengths[:rank].sum()
+        image = _through_users(ones.join(offers.for_join(), OFFER), width)
+        offers, strengths = _orthonormalise(image, width)
+        # The leading strengths add up to the part of the ones that the factors explain.
+        earlier, error = error, count - strengths[:rank].sum()
         if earlier - error <= MIN_GAIN * error + NOISE * count:
             break
     return offers
 
 
+def _orthonormalise(image: DataFrame, width: int) -> tuple[Measured, np.ndarray]:
+    """The ``factors`` on their singular directions at unit length, and the singular values."""
+    image = checkpoint(image)
+    strengths, axes = _singular_directions(image, width)
+    scales = np.divide(1, strengths, out=np.zeros(width), where=strengths > NOISE * strengths[0])
+    turned = image.withColumn("factors", _times(axes * scales[:, None], "factors"))
+    return measure(turned), strengths
+
+
 def _through_users(placed: DataFrame, width: int) -> DataFrame:
     """Sum the ``factors`` of each user's offers, then sum the results over each offer's users."""
     by_user = Window.partitionBy("user_id")
@@ -96,6 +105,7 @@ def _sums(vector: str, width: int) -> list[Column]:
 
 def _times(matrix: np.ndarray, vector: str) -> Column:
     def dot(line: Column) -> Column:
-        return F.aggregate(F.zip_with(line, vector, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        products = F.zip_with(line, vector, lambda one, other: one * other)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     return F.transform(nested_literal(matrix.tolist(), "array<array<double>>"), dot)

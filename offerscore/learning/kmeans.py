@@ -16,7 +16,7 @@ from offerscore.functions.vectors import Centroids
 from offerscore.operators.clusters import assign
 from offerscore.operators.model import ClusterModel, matrix_fits
 from offerscore.operators.profiles import dense_rates
-from offerscore.primitives.staging import Measured, measure
+from offerscore.primitives.staging import Measured
 from offerscore.session import MATRIX_LIMIT, side_by_side
 from offerscore.sources.folders import empty_table
 
@@ -67,7 +67,7 @@ def train(profiles: DataFrame, tags: Measured, clusters: int) -> ClusterModel:
 def with_members(model: ClusterModel, profiles: DataFrame) -> DataFrame:
     """The model's weights, each with the number of ``members`` nearest to its centroid."""
     sizes = assign(profiles, model).groupBy("cluster_id").agg(F.count("*").alias("members"))
-    return model.weights.join(measure(sizes).for_join(), "cluster_id", "left").fillna(0, ["members"])
+    return model.weights.join(sizes, "cluster_id", "left").fillna(0, ["members"])
 
 
 def sweep(profiles: DataFrame, tags: Measured, counts: Sequence[int]) -> DataFrame:

@@ -63,7 +63,8 @@ def build_examples(events: DataFrame, snapshots: DataFrame, run_date: date) -> D
         )
     )
     is_training = (F.col("cut_off") < run_date).alias("is_training")
-    return examples.select(*USER_OFFER, is_training, "clicked", F.array(*FEATURES).alias("features"))
+    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    return examples.select(*USER_OFFER, is_training, "clicked", features)
 
 
 def fit(examples: DataFrame) -> LogisticRegressionModel:
@@ -73,14 +74,14 @@ def fit(examples: DataFrame) -> LogisticRegressionModel:
     without any clicks or impressions.
     """
     observed = examples.where("is_training").select(F.col("clicked").cast("long"), "features")
-    prior = examples.sparkSession.range(0, 2, 1, 1).withColumn("features", F.lit([0.0] * len(FEATURES)))
-    training = observed.union(prior).withColumn("features", array_to_vector("features"))
+    neutral = array_to_vector(F.lit([0.0] * len(FEATURES)))
+    training = observed.union(examples.sparkSession.range(0, 2, 1, 1).select("id", neutral))
     return LogisticRegression(labelCol="clicked", regParam=REGULARISATION).fit(training)
 
 
 def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """The ``probability`` of a click for each example of the week after the run date."""
-    coming = examples.where(~F.col("is_training")).withColumn("features", array_to_vector("features"))
+    coming = examples.where(~F.col("is_training"))
     chance = vector_to_array("probability")[1].alias("probability")
     return model.transform(coming).select(*USER_OFFER, "clicked", chance)
 

@@ -31,10 +31,26 @@ def refine(profiles: DataFrame, model: ClusterModel) -> Refit:
     A centroid without users stays where it is.
     """
     if model.centroids is None:
-        return _refine_table(profiles, model.weights)
+        return _refine_table(profiles, model.all_weights())
     return _refine_matrix(profiles, model.centroids)
 
 
+def exchange_members(weights: DataFrame, joining: DataFrame, leaving: DataFrame) -> DataFrame:
+    """A model's ``weight`` and ``members`` after some users have joined clusters and some left.
+
+    Each centroid is kept at the mean of its members and of its own starting point, so one that
+    loses all its members returns to where it began.
+    """
+    mass, moment = F.col("mass"), F.col("moment")
+    sums = weights.withColumn("mass", F.col("members") + 1)
+    sums = sums.select("cluster_id", "tag", mass, (F.col("weight") * mass).alias("moment"))
+    for users, sign in [(joining, 1), (leaving, -1)]:
+        moved = {"mass": mass + sign * F.col("members"), "moment": moment + sign * F.col("total")}
+        sums = ClusterSums.of(users).beside(sums).withColumns(moved).drop("members", "total")
+    mean, members = (moment / mass).alias("weight"), (mass - 1).alias("members")
+    return sums.select("cluster_id", "tag", mean, members)
+
+
 def _refine_matrix(profiles: DataFrame, centroids: Centroids) -> Refit:
     rounds, shift = 0, np.inf
     while shift > TOLERANCE and rounds < MAX_ROUNDS:
@@ -53,7 +69,9 @@ def _member_totals(profiles: DataFrame, centroids: Centroids) -> np.ndarray:
     shape = len(centroids.ids), len(centroids.tags) + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = sum((centroids.member_totals(batch["profile"]) for batch in batches), np.zeros(shape))
+        partial = np.zeros(shape)
+        for batch in batches:
+            partial += centroids.member_totals(batch["profile"])
         cells = np.flatnonzero(partial)
         yield pa.record_batch({"cell": cells, "total": partial.flat[cells]})
 

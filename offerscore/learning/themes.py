@@ -21,7 +21,8 @@ def find_themes(contents: DataFrame, count: int) -> DataFrame:
         themed = contents.withColumn("theme", F.lit(0))
     else:
         hashed = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="tags", outputCol="ones")
-        vectors = Normalizer(inputCol="ones", outputCol="features").transform(hashed.transform(contents))
+        unit_length = Normalizer(inputCol="ones", outputCol="features")
+        vectors = unit_length.transform(hashed.transform(contents))
         kmeans = KMeans(k=count, seed=SEED, tol=TOLERANCE, predictionCol="theme")
         themed = kmeans.fit(vectors).transform(vectors)
     return themed.select("content_id", F.size("tags").cast("long").alias("tag_count"), "theme")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerscore.operators.similarity import tag_cells
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import measure
+from offerscore.primitives.staging import checkpoint, measure
 
 
 def affinity_by_tags(targets: DataFrame, past: DataFrame, ratios: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ def forecast(
 
     ``mean_ratio`` weights the past contents' ratios by similarity; it is null if none is similar.
     """
+    targets = checkpoint(targets)
     mass = _through_tags(targets, past, F.lit(1.0), "total_sim")
     contents = targets.select("content_id").join(mass, "content_id", "left")
     return affinity_table(contents, clusters, affinity_by_tags(targets, past, ratios)).select(

@@ -37,7 +37,8 @@ def past_contents_by_date(snapshots: DataFrame, run_dates: DaySpan) -> DataFrame
     """For each ``exec_date`` of the span, the earliest versions in its own catalog history."""
     first = F.greatest(F.date_add("snapshot_date", 1), F.lit(run_dates.first))
     last = F.least(F.date_add("snapshot_date", CATALOG_HISTORY_DAYS), F.lit(run_dates.last))
-    dated = snapshots.where(first <= last).withColumn("exec_date", F.explode(F.sequence(first, last)))
+    in_reach = snapshots.where(first <= last)
+    dated = in_reach.withColumn("exec_date", F.explode(F.sequence(first, last)))
     return earliest_versions(dated, per=["exec_date"])
 
 
@@ -46,9 +47,11 @@ def content_tags(contents: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return contents.select(*per, *CONTENT, F.explode_outer("offer_tags").alias("tag"))
 
 
-def tag_sets(tags: DataFrame) -> DataFrame:
-    """``content_id`` and the sorted set of its standard ``tags``, for contents that have any."""
-    tagged = tags.where(all_present(*CONTENT, "tag")).select(*CONTENT, "tag").distinct()
+def tag_sets(listings: DataFrame) -> DataFrame:
+    """``content_id`` and the sorted set of standard ``tags`` in all its ``offer_tags``, if any."""
+    # A content is listed again every day, mostly unchanged.
+    lists = listings.where(all_present(*CONTENT)).select(*CONTENT, "offer_tags").distinct()
+    tagged = content_tags(lists).where(F.isnotnull("tag"))
     sets = tagged.groupBy(*CONTENT).agg(collect_tag_set("tag").alias("tags"))
     return sets.select(content_id(), "tags")
 
@@ -62,7 +65,9 @@ def tag_spellings(contents: DataFrame) -> DataFrame:
         .withColumn("standard_tag", standard_tag("tag"))
     )
     forms = measure(raw.groupBy("standard_tag").agg(F.count("*").alias("spellings")))
-    return raw.join(forms.for_join(), "standard_tag").select("tag", "standard_tag", "uses", "spellings")
+    return raw.join(forms.for_join(), "standard_tag").select(
+        "tag", "standard_tag", "uses", "spellings"
+    )
 
 
 def version_history(snapshots: DataFrame) -> DataFrame:

@@ -20,11 +20,13 @@ from offerscore.functions.vectors import Centroids, to_lists
 from offerscore.operators.model import ClusterModel
 from offerscore.operators.profiles import unpack
 from offerscore.primitives.sparse import POSITION, SparseMatrix
-from offerscore.primitives.staging import checkpoint, measure, spread
+from offerscore.primitives.staging import checkpoint, measure
 from offerscore.primitives.tiles import tiled_join
 
 # The most results that a task returns per user at a time; it bounds the Arrow batches.
 BLOCK_WIDTH = 512
+# The columns that hold such a block of results, and a single one.
+BLOCK, VALUE = "_block", "_value"
 
 
 def assign(profiles: DataFrame, model: ClusterModel) -> DataFrame:
@@ -54,9 +56,8 @@ def distances(profiles: DataFrame, model: ClusterModel) -> DataFrame:
         blocks = distance_blocks(
             profiles, centroids, len(centroids.ids), lambda squared, part: np.sqrt(squared[:, part])
         )
-        found = explode_blocks(blocks, "distance")
-        found = found.withColumn(POSITION, ids[F.col(POSITION).cast("int")])
-        found = found.withColumnRenamed(POSITION, "cluster_id")
+        named = {"cluster_id": ids[F.col(POSITION).cast("int")], "distance": F.col(VALUE)}
+        found = explode_blocks(blocks).withColumns(named).drop(POSITION, VALUE)
     return found.withColumn("weight", F.coalesce(F.try_divide(F.lit(1.0), "distance"), F.lit(0.0)))
 
 
@@ -124,15 +125,16 @@ def distance_blocks(
 
     starts = nested_literal(list(range(0, count, width)), "array<int>")
     values = F.slice(centroid_products("profile", "_start"), 1, count - F.col("_start"))
-    return profiles.withColumn("_start", F.explode(starts)).withColumn("_block", values).drop("profile")
+    per_block = profiles.withColumn("_start", F.explode(starts))
+    return per_block.withColumn(BLOCK, values).drop("profile")
 
 
-def explode_blocks(blocks: DataFrame, name: str) -> DataFrame:
-    """One row per packed number, with its position and the number as ``name``."""
+def explode_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per packed number, with its position."""
     return (
-        blocks.select("*", F.posexplode_outer("_block").alias(POSITION, name))
+        blocks.select("*", F.posexplode_outer(BLOCK).alias(POSITION, VALUE))
         .withColumn(POSITION, (F.col("_start") + F.col(POSITION)).cast("long"))
-        .drop("_start", "_block")
+        .drop("_start", BLOCK)
     )
 
 

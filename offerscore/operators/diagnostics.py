@@ -43,7 +43,7 @@ def silhouettes(assignments: DataFrame) -> DataFrame:
         return clusters.rows.select("cluster_id", "members", F.lit(0.0).alias("silhouette"))
 
     # A cluster of empty profiles has no cell; a zero under any tag keeps it among the means.
-    means = cells.select("cluster_id", F.coalesce("tag", F.lit("")).alias("tag"), mean.alias("weight"))
+    means = cells.fillna("", ["tag"]).withColumn("weight", mean)
     users = assignments.select("user_id", "profile", F.col("cluster_id").alias("home"))
     is_home, gap = F.col("cluster_id") == F.col("home"), F.col("distance") ** 2 + F.col("variance")
     per_user = (

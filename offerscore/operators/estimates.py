@@ -39,8 +39,9 @@ def monthly_users(events: DataFrame) -> DataFrame:
     daily = events.groupBy(utc_day("created_at").alias("day")).agg(
         F.count("*").alias("events"), F.hll_sketch_agg("user_id", MONTHLY_USER_BITS).alias("users")
     )
+    later_days = F.sequence(day, F.date_add(day, LONGEST_MONTH_DAYS))
     return (
-        daily.withColumn("run_date", F.explode(F.sequence(day, F.date_add(day, LONGEST_MONTH_DAYS))))
+        daily.withColumn("run_date", F.explode(later_days))
         .where(day > F.add_months(run_date, -1))
         .groupBy(run_date)
         .agg(

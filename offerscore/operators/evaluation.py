@@ -80,7 +80,7 @@ def auc_by_cluster(scorer: Scorer, assignments: DataFrame, later: DataFrame) ->
 
 def _offer_scores(scorer: Scorer, profiles: DataFrame, tallies: DataFrame) -> DataFrame:
     """For users with a tally: each offer's best rounded ``score`` over its pages, and its tally."""
-    scores = scorer.score_with_tallies(profiles, tallies, "inner", by_user=True)
+    scores = scorer.score_with_tallies(profiles, tallies, "inner")
     kept = [name for name in profiles.columns if name != "profile"]
     best = F.max(score_order()).alias("score")
     return scores.groupBy(*kept, *OFFER, "clicks", "impressions").agg(best)

@@ -72,7 +72,9 @@ def cluster_ctr_table(assignments: DataFrame, facts: SparseMatrix) -> DataFrame:
     return without_facts.drop("has_facts").unionByName(with_facts)
 
 
-def _counts_per_element(tallies: DataFrame, contents: Measured, per: Sequence[str] = ()) -> DataFrame:
+def _counts_per_element(
+    tallies: DataFrame, contents: Measured, per: Sequence[str] = ()
+) -> DataFrame:
     catalog = contents.select(*per, *OFFER, "offer_tags").for_join()
     listed = tallies.where(seen_and_clicked()).join(catalog, [*per, *OFFER])
     return listed.withColumn("tag", F.explode_outer("offer_tags"))

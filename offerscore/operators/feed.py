@@ -105,9 +105,10 @@ def live_snapshots(responses: DataFrame) -> DataFrame:
 
 def rejects(responses: DataFrame) -> DataFrame:
     """One row per rejected ``part`` (payload, campaign or offer), with the reason and its text."""
+    verdict = F.col("verdict")
     lacking = F.concat_ws(", ", *[F.when(F.isnull(name), name) for name in REQUIRED_OF_CAMPAIGN])
     findings = F.array(
-        F.when(F.col("verdict") != READABLE, _finding("payload", F.col("verdict"), F.col("payload"))),
+        F.when(verdict != READABLE, _finding("payload", verdict, F.col("payload"))),
         # A campaign has a row per offer here; the first of them speaks for it.
         F.when(
             F.isnotnull("campaign_position")
@@ -159,12 +160,10 @@ def _finding(part: str, reason: Column, text: Column) -> Column:
 
 def _unnest(responses: DataFrame) -> DataFrame:
     # Outer explodes keep the optimizer from adding filters that would parse each payload again.
-    return (
-        responses.select("*", F.posexplode_outer("campaigns").alias("campaign_position", "campaign"))
-        .select("*", "campaign.*")
-        .select("*", F.posexplode_outer("offers").alias("offer_position", "offer"))
-        .select("*", "offer.*")
-    )
+    campaigns = F.posexplode_outer("campaigns").alias("campaign_position", "campaign")
+    offers = F.posexplode_outer("offers").alias("offer_position", "offer")
+    per_campaign = responses.select("*", campaigns).select("*", "campaign.*")
+    return per_campaign.select("*", offers).select("*", "offer.*")
 
 
 def _typed_campaign(campaign: Column) -> Column:

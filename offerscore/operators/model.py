@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.errors import EmptyInputError
 from offerscore.functions.vectors import Centroids
+from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import measure
 from offerscore.session import MATRIX_LIMIT
 
@@ -42,6 +42,13 @@ class ClusterModel:
     def from_centroids(cls, spark: SparkSession, centroids: Centroids) -> "ClusterModel":
         return cls(spark.createDataFrame(centroids.to_table()), centroids)
 
+    def all_weights(self) -> DataFrame:
+        """The weights with a row for every cluster and dimension, zeros included."""
+        if self.centroids is not None:
+            return self.weights.sparkSession.createDataFrame(self.centroids.to_table())
+        clusters, tags = (self.weights.select(key).distinct() for key in ("cluster_id", "tag"))
+        return SparseMatrix(clusters, tags, self.weights).dense(weight=0.0)
+
 
 def _load(weights: DataFrame) -> Centroids | None:
     table = weights.toArrow()

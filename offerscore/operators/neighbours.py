@@ -20,7 +20,9 @@ from offerscore.primitives.tiles import tiled_join
 SIM_DECIMALS = 9
 # How many rows on either side of its own a content is compared with, at least.
 REACH = 48
-# Neighbours across a partition's edge are missed, so partitions are kept much longer than that.
+# How many rows are matched by one matrix product.
+BLOCK_ROWS = 96
+# Neighbours across a partition's edge are missed, so partitions are kept far longer than the reach.
 MIN_PARTITION_ROWS = 5_000
 
 
@@ -54,8 +56,10 @@ def nearest_past_contents(contents: DataFrame, past: DataFrame, count: int) -> D
         short_lists.withColumn("is_commonest", F.lit(True))
     )
     sim = cosine(overlap("known", "tags"), F.col("size"), F.size("tags"))
-    met = tiled_join(probes, entries, ["tag", "is_commonest"])
-    best = _best_matches(met.select("search", F.col("old_content").alias("id"), sim.alias("sim")), "search", count + 1)
+    met = tiled_join(probes, entries, ["tag", "is_commonest"]).select(
+        "search", F.col("old_content").alias("id"), sim.alias("sim")
+    )
+    best = _best_matches(met, "search", count + 1)
 
     others = F.filter("matches", lambda match: match["id"] != F.col("content_id"))
     return (
@@ -73,49 +77,51 @@ def approximate_neighbours(contents: DataFrame, count: int) -> DataFrame:
     file puts contents with several tags in common side by side, and each is compared with the
     rows around it. The work is linear however common a tag is, and rare tags are searched whole.
     """
-
-    def compare_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 2 * REACH):
-                before = min(start, REACH)
-                around = batch[start - before : start + 3 * REACH]
-                own = slice(before, before + 2 * REACH)
-                ids = around["content_id"].dictionary_encode().indices.to_numpy()
-                distinct = np.unique(ids, return_index=True)[1]
-                sims = set_cosines(around["tags"], own, distinct) * (ids[own, None] != ids[distinct])
-                best = smallest(-sims, count)
-                lines, places = np.nonzero(np.take_along_axis(sims, best, axis=1))
-                columns = best[lines, places]
-                yield pa.record_batch(
-                    {
-                        "content_id": around["content_id"].take(before + lines),
-                        "id": around["content_id"].take(distinct[columns]),
-                        "sim": sims[lines, columns],
-                    }
-                )
-
     sets, seen = checkpoint_with(
         rarest_first(checkpoint(contents), "content_id"), cells=F.sum(F.size("tags"))
     )
-    partitions = min(parallelism(sets.sparkSession), ceil((seen["cells"] or 1) / MIN_PARTITION_ROWS))
+    long_enough = ceil((seen["cells"] or 1) / MIN_PARTITION_ROWS)
     order = ["heading", F.size("tags"), "content_id"]
-    found = (
+    filed = (
         sets.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("tags"))))
         .withColumn("heading", F.array_join(F.slice("tags", "place", F.size("tags")), " "))
-        .repartitionByRange(partitions, *order)
+        .repartitionByRange(min(parallelism(sets.sparkSession), long_enough), *order)
         .sortWithinPartitions(*order)
-        .select("content_id", "tags")
-        .mapInArrow(compare_nearby, "content_id string, id string, sim double")
     )
     return (
-        _best_matches(found, "content_id", count)
+        _best_matches(_match_nearby_rows(filed, count), "content_id", count)
         .select("content_id", F.inline("matches"))
         .select("content_id", F.col("id").alias("neighbour_id"), "sim")
     )
 
 
+def _match_nearby_rows(filed: DataFrame, count: int) -> DataFrame:
+    """For each row, the ``id`` and ``sim`` of the most similar other contents within reach."""
+
+    def match_block(rows: pa.RecordBatch, own: slice) -> pa.RecordBatch:
+        ids = rows["content_id"]
+        codes = ids.dictionary_encode().indices.to_numpy()
+        others = np.unique(codes, return_index=True)[1]
+        sims = set_cosines(rows["tags"], own, others) * (codes[own, None] != codes[others])
+        best = smallest(-sims, count)
+        lines, places = np.nonzero(np.take_along_axis(sims, best, axis=1))
+        columns = best[lines, places]
+        matches = [ids[own].take(lines), ids.take(others[columns]), sims[lines, columns]]
+        return pa.record_batch(matches, names=["content_id", "id", "sim"])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                before = min(start, REACH)
+                around = batch[start - before : start + BLOCK_ROWS + REACH]
+                yield match_block(around, slice(before, before + BLOCK_ROWS))
+
+    schema = "content_id string, id string, sim double"
+    return filed.select("content_id", "tags").mapInArrow(match, schema)
+
+
 def _best_matches(found: DataFrame, key: str, count: int) -> DataFrame:
-    """Per key, the ``count`` best distinct ``id`` and ``sim`` as a list; ties go to the lower id."""
+    """Per key, a list of the ``count`` best distinct ``matches``; ties go to the lower ``id``."""
     order = [F.rint(F.col("sim") * 10**SIM_DECIMALS).desc(), "id"]
     best = top_rows(found, [key], order, count, keep_repeats=True)
     return best.groupBy(key).agg(

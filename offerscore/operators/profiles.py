@@ -80,7 +80,8 @@ def matrix_cells(wide: DataFrame, tags: Measured) -> DataFrame:
     """A table that ``to_wide`` made, cell by cell, with each tag's number in code point order."""
     if "profile" in wide.columns:
         columns = number_rows(tags.rows, "tag_index", ["tag"]).rows
-        cells = SparseMatrix(wide.select("user_id"), columns, unpack(wide, "user_id")).dense(ctr=0.0)
+        matrix = SparseMatrix(wide.select("user_id"), columns, unpack(wide, "user_id"))
+        cells = matrix.dense(ctr=0.0)
     else:
         rates = _as_arrays(wide).select("*", F.posexplode("rates").alias("tag_index", "ctr"))
         cells = rates.withColumn("tag", F.get("tags", "tag_index"))

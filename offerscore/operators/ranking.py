@@ -15,7 +15,7 @@ from offerscore.primitives.staging import Measured
 
 def best_offers(scorer: Scorer, profiles: DataFrame, count: int) -> DataFrame:
     """The ``count`` best offers for every user on every page."""
-    scores = scorer.score(profiles, by_user=True)
+    scores = scorer.score_by_user(profiles)
     order = [score_order().desc(), *OFFER]
     best = top_rows(scores, ["user_id", "page_id"], order, count, "offer_rank")
     return best.select("user_id", "page_id", "offer_rank", *OFFER, "score")
@@ -23,7 +23,7 @@ def best_offers(scorer: Scorer, profiles: DataFrame, count: int) -> DataFrame:
 
 def best_contents(scorer: Scorer, profiles: DataFrame) -> DataFrame:
     """Every user's single best ``content_id`` and its ``score``; other columns pass through."""
-    scores = scorer.score(profiles, by_user=True).drop(*CONTENT)
+    scores = scorer.shortlist(profiles).drop(*CONTENT)
     return top_rows(scores, ["user_id"], [score_order().desc(), "content_id"], 1).drop("rank")
 
 
@@ -42,18 +42,19 @@ def main_reasons(
     A past content adds its similarity to the best one times the score that the user would give
     it on its own click ratios. These contributions sum to the best content's score.
     """
-    best = best_contents(scorer, profiles).select("user_id", F.col("content_id").alias("new_content"))
+    sets = tag_sets.select("content_id", "tags").for_join()
+    best = best_contents(scorer, profiles).join(sets, "content_id").select(
+        "user_id", F.col("content_id").alias("new_content"), F.col("tags").alias("new_tags")
+    )
     own_ratios = ratios.select("content_id", "cluster_id", F.col("clicks_ratio").alias("affinity"))
-    parts = (
+    reasons = (
         Scorer(scorer.model, tag_sets.rows.where("is_old"), own_ratios)
-        .score(profiles.join(best, "user_id"), by_user=True)
+        .score_by_user(profiles.join(best, "user_id"))
         .withColumnRenamed("content_id", "old_content")
+        .join(sets.toDF("old_content", "old_tags"), "old_content")
+        .where((F.col("score") > 0) & F.arrays_overlap("new_tags", "old_tags"))
+        .withColumn("contribution", set_cosine("new_tags", "old_tags") * F.col("score"))
     )
-    sets = tag_sets.select("content_id", "tags").for_join()
-    for side in ("new", "old"):
-        parts = parts.join(sets.toDF(f"{side}_content", f"{side}_tags"), f"{side}_content")
-    contribution = set_cosine("new_tags", "old_tags") * F.col("score")
-    reasons = parts.withColumn("contribution", contribution).where(F.col("contribution") > 0)
     order = [score_order("contribution").desc(), "old_content"]
     return top_rows(reasons, ["user_id"], order, count, "reason_rank").select(
         "user_id", "reason_rank", "new_content", "old_content", "contribution"

@@ -5,13 +5,15 @@
 A user thus borrows the taste of all clusters, and most of all of those nearby.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.ids import CONTENT, OFFER, content_parts
 from offerscore.functions.vectors import inverse_distances
-from offerscore.operators.clusters import distance_blocks, distances, explode_blocks
+from offerscore.operators.clusters import BLOCK, VALUE, distance_blocks, distances, explode_blocks
 from offerscore.operators.model import ClusterModel, matrix_fits
 from offerscore.primitives.ordering import number_rows
 from offerscore.primitives.sparse import POSITION, SparseMatrix
@@ -40,34 +42,34 @@ class Scorer:
         self.model = model
         labels = contents.select("content_id", *content_parts("content_id"))
         self._contents = number_rows(labels, POSITION)
-        placed = affinity.join(self._contents.select("content_id", POSITION).for_join(), "content_id")
+        placed = affinity.join(self._contents.for_join(), "content_id")
         self._cells = measure(placed.select("cluster_id", POSITION, "affinity"))
         self._matrix = self._load_matrix()
 
-    def score(self, profiles: DataFrame, by_user: bool = False) -> DataFrame:
+    def score(self, profiles: DataFrame) -> DataFrame:
         """One ``score`` per user and content, with the content's id as text and in parts.
 
-        Other columns of ``profiles`` are passed through. ``by_user`` partitions the scores by
-        user while they are still packed, so that ranking a user's rows needs no further shuffle.
+        Other columns of ``profiles`` are passed through.
         """
-        matrix = self._matrix
-        if matrix is None:
-            scores = self._score_by_joins(profiles)
-        else:
-            blocks = distance_blocks(
-                profiles,
-                self.model.centroids,
-                self._contents.count,
-                lambda squared, positions: inverse_distances(squared) @ matrix[:, positions],
-            )
-            scores = explode_blocks(spread(blocks, "user_id") if by_user else blocks, "score")
-        kept = [name for name in profiles.columns if name != "profile"]
-        labelled = scores.join(self._contents.for_join(), POSITION)
-        return labelled.select(*kept, "content_id", *CONTENT, "score")
+        return self._score(profiles, explode_blocks)
+
+    def score_by_user(self, profiles: DataFrame) -> DataFrame:
+        """The same rows, partitioned by user, so that ranking or packing them needs no shuffle.
+
+        They are shuffled while they are still arrays, at eight bytes per score.
+        """
+        return self._score(profiles, lambda blocks: explode_blocks(spread(blocks, "user_id")))
 
-    def score_with_tallies(
-        self, profiles: DataFrame, tallies: DataFrame, how: str, by_user: bool = False
-    ) -> DataFrame:
+    def shortlist(self, profiles: DataFrame) -> DataFrame:
+        """Some of the same rows, among them all that tie for a user's best score."""
+
+        def near_the_top(blocks: DataFrame) -> DataFrame:
+            barred = blocks.withColumn("_bar", F.array_max(BLOCK) - 2 * 10**-SCORE_DECIMALS)
+            return explode_blocks(barred).where(F.col(VALUE) >= F.col("_bar"))
+
+        return self._score(profiles, near_the_top)
+
+    def score_with_tallies(self, profiles: DataFrame, tallies: DataFrame, how: str) -> DataFrame:
         """The scores, each with the user's ``clicks`` and ``impressions`` on its offer, or nulls.
 
         The tallies are joined to the profiles and not to the far more numerous scores. With
@@ -79,10 +81,26 @@ class Scorer:
             .groupBy("user_id")
             .agg(F.map_from_entries(F.collect_list(F.struct(offer, counts))).alias("_tallies"))
         )
-        scores = self.score(profiles.join(per_user, "user_id", how), by_user)
+        scores = self.score_by_user(profiles.join(per_user, "user_id", how))
         found = scores.withColumn("_tally", F.col("_tallies")[offer])
         return found.select("*", "_tally.*").drop("_tallies", "_tally")
 
+    def _score(self, profiles: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        matrix = self._matrix
+        if matrix is None:
+            scores = self._score_by_joins(profiles)
+        else:
+            blocks = distance_blocks(
+                profiles,
+                self.model.centroids,
+                self._contents.count,
+                lambda squared, positions: inverse_distances(squared) @ matrix[:, positions],
+            )
+            scores = unpack(blocks).withColumnRenamed(VALUE, "score")
+        kept = [name for name in profiles.columns if name != "profile"]
+        labelled = scores.join(self._contents.for_join(), POSITION)
+        return labelled.select(*kept, "content_id", *CONTENT, "score")
+
     def _load_matrix(self) -> np.ndarray | None:
         """The affinities, clusters by contents, unless they or the model are too large."""
         centroids, width = self.model.centroids, self._contents.count

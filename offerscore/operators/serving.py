@@ -6,6 +6,7 @@ A value nests a user's scores by page, campaign and offer. It resembles JSON but
 """
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,16 @@ from offerscore.functions.ids import CONTENT
 from offerscore.operators.scoring import SCORE_DECIMALS
 from offerscore.primitives.staging import spread
 
+
+class Brackets(NamedTuple):
+    opening: str
+    closing: str
+
+
 # The text before and after the members of a whole value, of a page and of a campaign.
-VALUE = ("[{ ", " } ]")
-PAGE = (": { ", " }")
-CAMPAIGN = (": [ ", " ]")
+VALUE = Brackets("[{ ", " } ]")
+PAGE = Brackets(": { ", " }")
+CAMPAIGN = Brackets(": [ ", " ]")
 
 # The same format as a pattern. Possessive repeats keep matching iterative on long values.
 ID_PATTERN = r"(?:0|[1-9][0-9]*+)"
@@ -34,21 +41,14 @@ def store_key() -> Column:
 
 def pack_entries(scores: DataFrame, published_at: datetime, ttl: timedelta) -> DataFrame:
     """One entry per user of a score table. Members are ordered by their id as text."""
-    offer = F.concat(F.lit("{"), "offer_id", F.lit(": "), _fixed_point("score"), F.lit("}"))
-    # One shuffle by user serves all three levels of grouping.
-    offers = (
-        spread(scores, "user_id")
-        .withColumns({name: F.col(name).cast("string") for name in CONTENT})
-        .withColumn("text", offer)
-    )
-    campaigns = offers.groupBy("user_id", "page_id", "campaign_id").agg(
-        F.concat("campaign_id", _enclosed(CAMPAIGN, "offer_id")).alias("text")
+    ids = [F.col(name).cast("string").alias(name) for name in CONTENT]
+    offer = F.struct(*ids, _fixed_point("score"))
+    users = scores.groupBy("user_id").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    return users.select(
+        store_key(),
+        _nested_text(F.col("offers")).alias("store_value"),
+        F.lit(published_at + ttl).alias("expires_at"),
     )
-    pages = campaigns.groupBy("user_id", "page_id").agg(
-        F.concat("page_id", _enclosed(PAGE, "campaign_id")).alias("text")
-    )
-    values = pages.groupBy("user_id").agg(_enclosed(VALUE, "page_id").alias("store_value"))
-    return values.select(store_key(), "store_value", F.lit(published_at + ttl).alias("expires_at"))
 
 
 def upsert_entries(store: DataFrame, entries: DataFrame, published_at: datetime) -> DataFrame:
@@ -81,13 +81,27 @@ def broken_entries(store: DataFrame) -> DataFrame:
 def _fixed_point(name: str) -> Column:
     """A number with the published decimals and no exponent; the cast is the faster way there."""
     quick = F.col(name).try_cast(f"decimal(38, {SCORE_DECIMALS})").cast("string")
-    return F.coalesce(quick, F.format_string(f"%.{SCORE_DECIMALS}f", name))
-
-
-def _enclosed(brackets: tuple[str, str], order: str) -> Column:
-    """Aggregate the ``text`` of a group's members into a bracketed list."""
-    members = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
-    return F.concat(F.lit(brackets[0]), F.array_join(members, ","), F.lit(brackets[1]))
+    return F.coalesce(quick, F.format_string(f"%.{SCORE_DECIMALS}f", name)).alias(name)
+
+
+def _nested_text(offers: Column) -> Column:
+    """Write sorted offers out; each closes and opens the brackets that part it from the last."""
+
+    def written(offer: Column, index: Column) -> Column:
+        previous = F.get(offers, index - 1)
+        member = [F.lit("{"), offer["offer_id"], F.lit(": "), offer["score"], F.lit("}")]
+        campaign = [offer["campaign_id"], F.lit(CAMPAIGN.opening), *member]
+        page = [offer["page_id"], F.lit(PAGE.opening), *campaign]
+        new_page, new_campaign = (offer[key] != previous[key] for key in ("page_id", "campaign_id"))
+        return (
+            F.when(index == 0, F.concat(F.lit(VALUE.opening), *page))
+            .when(new_page, F.concat(F.lit(f"{CAMPAIGN.closing}{PAGE.closing},"), *page))
+            .when(new_campaign, F.concat(F.lit(f"{CAMPAIGN.closing},"), *campaign))
+            .otherwise(F.concat(F.lit(","), *member))
+        )
+
+    ending = CAMPAIGN.closing + PAGE.closing + VALUE.closing
+    return F.concat(F.array_join(F.transform(offers, written), ""), F.lit(ending))
 
 
 def _members(lists: DataFrame, pattern: str, id_name: str) -> DataFrame:

@@ -38,7 +38,7 @@ def tag_cells(sets: DataFrame) -> DataFrame:
 
 
 def rarest_first(sets: DataFrame, key: str) -> DataFrame:
-    """The same ``key`` and ``tags``, with each list ordered from its rarest tag to its commonest."""
+    """The same ``key`` and ``tags``, each list ordered from its rarest tag to its commonest."""
     cells = sets.select(key, F.explode("tags").alias("tag"))
     uses = measure(cells.groupBy("tag").agg(F.count("*").alias("uses")))
     ordered = F.sort_array(F.collect_list(F.struct("uses", "tag")))["tag"]

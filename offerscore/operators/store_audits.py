@@ -31,7 +31,7 @@ def drift(scorer: Scorer, profiles: DataFrame, store: DataFrame) -> DataFrame:
     """For each user with fresh and stored scores: the contents kept, added, dropped and moved."""
     same_user = store_key() == F.col("store_key")
     stored = parse_entries(store.join(profiles.select("user_id"), same_user, "left_semi"))
-    fresh = scorer.score(profiles.join(store.select("store_key"), same_user, "left_semi"), True)
+    fresh = scorer.score_by_user(profiles.join(store.select("store_key"), same_user, "left_semi"))
     key = ["user_id", *CONTENT]
     both = (
         fresh.select(*key, F.col("score").alias("fresh"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerscore.functions.clicks import (
     CLICK,
+    COUNTS,
     IMPRESSION,
     count_clicks_and_impressions,
     ctr,
@@ -50,13 +51,13 @@ def ctr_bias_by_tag(tallies: DataFrame, tags: DataFrame) -> DataFrame:
     per_offer = tallies.groupBy(*OFFER, seen_and_clicked().alias("was_clicked")).agg(
         *sum_clicks_and_impressions()
     )
-    clicked = [F.sum(F.when(F.col("was_clicked"), F.col(name))) for name in ("clicks", "impressions")]
+    clicked = [F.sum(F.when(F.col("was_clicked"), F.col(name))) for name in COUNTS]
     return (
         carriers.distinct()
         .join(per_offer, OFFER, "left")
         .groupBy("tag")
         .agg(*sum_clicks_and_impressions(), F.try_divide(*clicked).alias("clicked_ctr"))
-        .fillna(0, ["clicks", "impressions"])
+        .fillna(0, COUNTS)
         .select("tag", "clicks", "impressions", ctr().alias("plain_ctr"), "clicked_ctr")
     )
 

@@ -102,8 +102,9 @@ def _close_sets(keys: DataFrame, sets: Measured) -> DataFrame:
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .distinct()
     )
+    tags_by_id = sets.select("set_id", "tags").for_join()
     for side in "ab":
-        pairs = pairs.join(sets.select("set_id", "tags").for_join().toDF(side, f"tags_{side}"), side)
+        pairs = pairs.join(tags_by_id.toDF(side, f"tags_{side}"), side)
     shared, bound = overlap("tags_a", "tags_b"), MIN_COSINE**2
     sizes = F.size("tags_a").cast("long") * F.size("tags_b")
     return pairs.where(shared * shared * bound.denominator >= sizes * bound.numerator).select(

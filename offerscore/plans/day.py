@@ -189,7 +189,7 @@ class ScoringDay:
 
     @property
     def scores(self) -> DataFrame:
-        return self.scorer.score(self.profiles, by_user=True)
+        return self.scorer.score(self.profiles)
 
     def _current(self, stored: VersionedTable, name: str) -> DataFrame:
         """The warehouse's version of a table, or the source's until a job has written one."""
@@ -216,7 +216,7 @@ class StoredDay(ScoringDay):
     def tag_rates(self) -> DataFrame:
         return self.warehouse.tag_ctr.read(self.date)
 
-    @property
+    @cached_property
     def profiles(self) -> DataFrame:
         return from_wide(self.warehouse.matrix.read(self.date))
 

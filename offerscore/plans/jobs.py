@@ -39,7 +39,8 @@ def ingest_catalog(day: ScoringDay) -> dict[str, int]:
     )
     rejected = Observation()
     counts = [F.count_if(F.col("part") == part).alias(part) for part in feed.PARTS]
-    day.warehouse.feed_quarantine.write(feed.rejects(responses).observe(rejected, *counts), day.date)
+    rejects = feed.rejects(responses).observe(rejected, *counts)
+    day.warehouse.feed_quarantine.write(rejects, day.date)
     log.info("rejected from the feed of %s: %s", day.date, rejected.get)
     if not seen["readable"]:
         raise UnreadableFeedError(f"no response fetched on {day.date} is a JSON array")

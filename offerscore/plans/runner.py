@@ -1,7 +1,7 @@
 """The entry point: launch one job, or a sequence of them, for a run date."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,35 +10,34 @@ from pyspark.sql import SparkSession
 from offerscore.errors import UnknownJobError
 from offerscore.plans import jobs, upkeep
 from offerscore.plans.day import ScoringDay, Settings, StoredDay
-from offerscore.sources.dated import DatedTable
 from offerscore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class Job(NamedTuple):
-    """What a job does, and the dated tables by which a resumed run knows it to be finished."""
+    """What a job does, and the warehouse's dated tables that show it to be finished."""
 
     work: Callable[[ScoringDay], object]
-    outputs: Callable[[Warehouse], list[DatedTable]] = lambda stored: []
+    outputs: Sequence[str] = ()
 
 
 JOBS = {
-    "ingest_catalog": Job(jobs.ingest_catalog, lambda stored: [stored.snapshots]),
+    "ingest_catalog": Job(jobs.ingest_catalog, ["snapshots"]),
     "build_facts": Job(
-        jobs.build_facts,
-        lambda stored: [stored.old_content_tags, stored.new_content_tags, stored.facts, stored.tag_ctr],
+        jobs.build_facts, ["old_content_tags", "new_content_tags", "facts", "tag_ctr"]
     ),
-    "build_matrix": Job(jobs.build_matrix, lambda stored: [stored.matrix]),
-    "train_clusters": Job(jobs.train_clusters, lambda stored: [stored.trainings]),
-    "assign_clusters": Job(jobs.assign_clusters, lambda stored: [stored.assignments]),
-    "compare_contents": Job(jobs.compare_contents, lambda stored: [stored.similarities]),
-    "total_cluster_ctr": Job(jobs.total_cluster_ctr, lambda stored: [stored.cluster_ctr]),
-    "score_users": Job(jobs.score_users, lambda stored: [stored.scores]),
+    "build_matrix": Job(jobs.build_matrix, ["matrix"]),
+    "train_clusters": Job(jobs.train_clusters, ["trainings"]),
+    "assign_clusters": Job(jobs.assign_clusters, ["assignments"]),
+    "compare_contents": Job(jobs.compare_contents, ["similarities"]),
+    "total_cluster_ctr": Job(jobs.total_cluster_ctr, ["cluster_ctr"]),
+    "score_users": Job(jobs.score_users, ["scores"]),
     "publish_scores": Job(jobs.publish_scores),
     "backfill_catalog": Job(upkeep.backfill_catalog),
     "backfill_tag_ctr": Job(upkeep.backfill_tag_ctr),
     "append_newcomers": Job(upkeep.append_newcomers),
+    "refine_model": Job(upkeep.refine_model),
     "merge_daily_counts": Job(upkeep.merge_daily_counts),
     "roll_ctr_window": Job(upkeep.roll_ctr_window),
     "merge_similarities": Job(upkeep.merge_similarities),
@@ -79,7 +78,7 @@ def run(
 def _count_finished(names: list[str], warehouse: Warehouse, run_date: date) -> int:
     newest = 0
     for done, name in enumerate(names):
-        folders = [table.day_folder(run_date) for table in JOBS[name].outputs(warehouse)]
+        folders = [getattr(warehouse, table).day_folder(run_date) for table in JOBS[name].outputs]
         if not folders or not all(folder.is_finished() for folder in folders):
             return done
         times = [folder.finished_at() for folder in folders]

@@ -1,6 +1,6 @@
 """Jobs that fill in earlier days, or move a stored table on without rebuilding it.
 
-Each can be launched again after a failure, or by mistake, and then changes nothing.
+Each can be launched again after a failure, or by mistake, without losing or doubling a row.
 """
 
 from datetime import date
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.clicks import (
+    COUNTS,
     count_clicks_and_impressions,
     is_click,
     is_click_or_impression,
@@ -24,6 +25,7 @@ from offerscore.functions.dates import (
     until,
 )
 from offerscore.functions.ids import USER_OFFER
+from offerscore.learning.refit import refine
 from offerscore.operators import feed
 from offerscore.operators.catalog import past_contents_by_date
 from offerscore.operators.events import Activity, clicked_ctr, monthly_tallies
@@ -38,7 +40,6 @@ from offerscore.sources.warehouse import Warehouse
 BACKFILL_DAYS = 7
 # A similarity that moves by no more than this has not changed.
 SIM_TOLERANCE = 1e-9
-COUNTS = ("clicks", "impressions")
 
 
 def ingest_all_responses(day: ScoringDay) -> None:
@@ -86,6 +87,17 @@ def append_newcomers(day: ScoringDay) -> DataFrame:
     return scores
 
 
+def refine_model(day: ScoringDay) -> DataFrame:
+    """Refit the saved model to the day's profiles from its own centroids, and save it again.
+
+    Returns the new weights with each cluster's ``members`` and the number of ``rounds``.
+    """
+    day.prepare("model", "profiles")
+    weights, rounds = refine(day.profiles, day.model)
+    day.warehouse.model.write(weights)
+    return weights.withColumn("rounds", F.lit(rounds))
+
+
 def merge_daily_counts(day: ScoringDay) -> None:
     """Merge the events received on the run date into the daily counts."""
     received = day.sources.read("ad_events").where(single_day(day.date).covers("received_at"))

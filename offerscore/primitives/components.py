@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> Measured:
     """
     merges: list[Measured] = []
     remaining = _proper_edges(edges)
-    while not remaining.fits(BROADCAST_LIMIT):
+    while remaining.count and not remaining.fits(BROADCAST_LIMIT):
         merged = _choose_merges(remaining.rows, seed=len(merges))
         remaining = _proper_edges(_follow(_follow(remaining.rows, "a", merged), "b", merged))
         merges.append(merged)
@@ -38,8 +38,8 @@ def _proper_edges(edges: DataFrame) -> Measured:
 
 def _choose_merges(edges: DataFrame, seed: int) -> Measured:
     ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return measure(offers.groupBy("node").agg(F.min("best")["node"].alias("component")))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    return measure(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
 
 
 def _follow(frame: DataFrame, column: str, merges: Measured) -> DataFrame:

@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerscore.learning.kmeans import sweep
-from offerscore.learning.refit import refine
 from offerscore.operators import diagnostics
 from offerscore.operators.clusters import assign, distances
 from offerscore.operators.lookalikes import lookalikes
+from offerscore.plans.upkeep import refine_model
 from offerscore.queries.context import RUN_DATE, open_day
 
 
@@ -58,11 +57,7 @@ def refine_stored_centroids(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The saved model refitted to the profiles from its own centroids, and saved again."""
-    day = open_day(spark, source_dir, run_date)
-    model = day.model
-    weights, rounds = refine(day.profiles, model)
-    day.warehouse.model.write(weights)
-    return weights.withColumn("rounds", F.lit(rounds))
+    return refine_model(open_day(spark, source_dir, run_date))
 
 
 def cluster_count_sweep(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.functions.dates import event_month
-from offerscore.operators.catalog import content_tags, tag_sets
+from offerscore.operators.catalog import tag_sets
 from offerscore.operators.events import usable_events
 from offerscore.operators.feed import listed_offers, parse_responses
 from offerscore.plans.day import ScoringDay, Settings
@@ -38,4 +38,4 @@ def feed_offers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_tag_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every tagged content of the feed, with the standard tags of all its listings."""
-    return tag_sets(content_tags(feed_offers(spark, source_dir)))
+    return tag_sets(feed_offers(spark, source_dir))

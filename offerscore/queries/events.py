@@ -10,6 +10,7 @@ from offerscore.learning.kmeans import default_cluster_count
 from offerscore.operators import estimates, traffic
 from offerscore.operators.attribution import attribute_clicks
 from offerscore.operators.events import clicked_ctr, count_by_type, tally
+from offerscore.operators.facts import user_tag_rates
 from offerscore.queries.context import RUN_DATE, month_of_events, open_day, source_table
 
 
@@ -32,7 +33,8 @@ def clicked_offer_ctr(spark: SparkSession, source_dir: str, run_date: date = RUN
 
 def user_tag_ctr(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every user's rate per raw tag of the past contents; null where they clicked none."""
-    rates = open_day(spark, source_dir, run_date).tag_rates
+    day = open_day(spark, source_dir, run_date)
+    rates = user_tag_rates(day.activity, day.past_contents)
     return rates.dense(ctr=None).withColumn("exec_date", F.lit(run_date))
 
 
@@ -81,5 +83,6 @@ def approx_offer_reach(
 
 def approx_monthly_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each run date, about how many users were active and how many clusters that makes."""
-    users = estimates.monthly_users(source_table(spark, source_dir, "ad_events").where(is_complete()))
+    events = source_table(spark, source_dir, "ad_events").where(is_complete())
+    users = estimates.monthly_users(events)
     return users.withColumn("default_k", default_cluster_count(F.col("users")))

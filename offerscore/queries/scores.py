@@ -28,7 +28,7 @@ def booked_offer_affinity(
     day = open_day(spark, source_dir, run_date)
     clusters = day.assignments.select("cluster_id").distinct()
     booked = feed_tag_sets(spark, source_dir)
-    return forecast(booked, tag_sets(day.old_tags), clusters, day.cluster_ratios)
+    return forecast(booked, tag_sets(day.past_contents.rows), clusters, day.cluster_ratios)
 
 
 def top_offers_per_page(

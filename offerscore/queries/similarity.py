@@ -45,8 +45,8 @@ def similar_offer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_old_contents(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 5
 ) -> DataFrame:
-    """For every feed content, the most similar past ones, whose history can stand in for its own."""
-    past = tag_sets(open_day(spark, source_dir, run_date).old_tags)
+    """For every feed content, the most similar past ones, whose history it can borrow."""
+    past = tag_sets(open_day(spark, source_dir, run_date).past_contents.rows)
     return nearest_past_contents(feed_tag_sets(spark, source_dir), past, count)
 
 

@@ -10,7 +10,7 @@ WITH campaigns AS (
     GROUP BY ALL
 ), entries AS (
     SELECT user_id AS store_key,
-        printf('[{ %s } ]', string_agg(printf('%s: { %s }', page_id, members), ',' ORDER BY page_id))
+        '[{ ' || string_agg(printf('%s: { %s }', page_id, members), ',' ORDER BY page_id) || ' } ]'
             AS store_value
     FROM pages
     GROUP BY user_id

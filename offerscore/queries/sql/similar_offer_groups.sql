@@ -1,5 +1,7 @@
 WITH RECURSIVE pairs AS MATERIALIZED $similar_offer_pairs,
-links AS (SELECT content_a AS a, content_b AS b FROM pairs UNION SELECT content_b, content_a FROM pairs),
+links (a, b) AS (
+    SELECT content_a, content_b FROM pairs UNION SELECT content_b, content_a FROM pairs
+),
 reached (content_id, other) AS (
     SELECT content_id, content_id FROM $feed_tag_cells
     UNION

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.queries.context import RUN_DATE, open_day
 from offerscore.streaming.catalog import CatalogUpsert
+from offerscore.streaming.centroids import CentroidUpdates
 from offerscore.streaming.events import EventLanding, HourlyOfferCtr, ImpressionOutcomes
-from offerscore.streaming.users import CentroidUpdates, UserOfferCtr, UserRescoring, UserTagCtr
+from offerscore.streaming.users import UserOfferCtr, UserRescoring, UserTagCtr
 
 
 def stream_event_landing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def ctr_window_rollforward(
     return upkeep.roll_ctr_window(day)
 
 
-def similarity_merge(spark: SparkSession, source_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
+def similarity_merge(
+    spark: SparkSession, source_dir: str, run_date: date = MERGE_DATE
+) -> DataFrame:
     """The changes that move the stored similarities from the day before to the run date."""
     day = open_day(spark, source_dir, run_date)
     upkeep.ingest_all_responses(day)

@@ -15,8 +15,9 @@ STATE = ["status", "offer_tags", "valid_from", "valid_to"]
 # What makes one listing of an offer later than another, in order of precedence.
 RECENCY = ["fetched_at", "response_id", "campaign_position", "offer_position"]
 SCHEMA = (
-    f"{CONTENT_SCHEMA}, status string, offer_tags array<string>, valid_from string, valid_to string,"
-    " fetched_at timestamp, response_id bigint, campaign_position int, offer_position int"
+    f"{CONTENT_SCHEMA}, status string, offer_tags array<string>, valid_from string,"
+    " valid_to string, fetched_at timestamp, response_id bigint, campaign_position int,"
+    " offer_position int"
 )
 
 
@@ -33,7 +34,8 @@ class CatalogUpsert(StreamingJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         responses = checkpoint(feed.parse_responses(batch))
-        feed.rejects(responses).write.parquet((self.quarantine / f"batch={number}").path, "overwrite")
+        set_aside = self.quarantine / f"batch={number}"
+        feed.rejects(responses).write.parquet(set_aside.path, "overwrite")
 
         latest = (
             feed.accepted_offers(responses)
@@ -41,8 +43,9 @@ class CatalogUpsert(StreamingJob):
             .agg(F.max(F.struct(*RECENCY, *STATE)).alias("listing"))
             .select(*CONTENT, "listing.*")
         )
-        stored = self.offers.read(before=number).select(*CONTENT, F.struct(*RECENCY).alias("stored"))
-        is_newer = F.isnull("stored") | (F.struct(*RECENCY) > F.col("stored"))
+        recency = F.struct(*RECENCY)
+        stored = self.offers.read(before=number).select(*CONTENT, recency.alias("stored"))
+        is_newer = F.isnull("stored") | (recency > F.col("stored"))
         self.offers.upsert(latest.join(stored, CONTENT, "left").where(is_newer), number)
 
     def read(self) -> DataFrame:

@@ -23,6 +23,13 @@ from offerscore.sources.versioned import KeyedTable
 from offerscore.sources.warehouse import COUNTS_SCHEMA, USER_OFFER_SCHEMA
 from offerscore.streaming.job import StreamingJob
 
+HOUR_SCHEMA = (
+    f"hour_start timestamp, campaign_id bigint, offer_id bigint, {COUNTS_SCHEMA}, ctr double"
+)
+OUTCOME_SCHEMA = (
+    f"impression_id bigint, {USER_OFFER_SCHEMA}, clicks bigint, first_click_at timestamp"
+)
+
 
 class EventLanding(StreamingJob):
     """Lands the complete events by date, late ones too, and sets the incomplete ones aside."""
@@ -62,8 +69,7 @@ class HourlyOfferCtr(TimelyEventJob):
 
     def __init__(self, day: ScoringDay):
         super().__init__(day)
-        schema = f"hour_start timestamp, campaign_id bigint, offer_id bigint, {COUNTS_SCHEMA}, ctr double"
-        self.hours = KeyedTable(self.folder / "hours", schema, ["hour_start", *OFFER])
+        self.hours = KeyedTable(self.folder / "hours", HOUR_SCHEMA, ["hour_start", *OFFER])
 
     def store(self, batch: DataFrame, number: int) -> None:
         days = self.events.admit(batch, number)
@@ -92,8 +98,7 @@ class ImpressionOutcomes(TimelyEventJob):
 
     def __init__(self, day: ScoringDay):
         super().__init__(day)
-        schema = f"impression_id bigint, {USER_OFFER_SCHEMA}, clicks bigint, first_click_at timestamp"
-        self.outcomes = KeyedTable(self.folder / "outcomes", schema, ["impression_id"])
+        self.outcomes = KeyedTable(self.folder / "outcomes", OUTCOME_SCHEMA, ["impression_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         days = self.events.admit(batch, number)
@@ -103,7 +108,8 @@ class ImpressionOutcomes(TimelyEventJob):
         is_new = F.col("load") == number
         affected = impressions.where(is_new)
         if self.outcomes.latest() is not None:
-            affected = affected.union(possibly_clicked(impressions.where(~is_new), clicks.where(is_new)))
+            earlier = impressions.where(~is_new)
+            affected = affected.union(possibly_clicked(earlier, clicks.where(is_new)))
         self.outcomes.upsert(impression_outcomes(affected, clicks), number)
 
     def read(self) -> DataFrame:

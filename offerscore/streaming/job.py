@@ -53,7 +53,8 @@ class StreamingJob(ABC):
             .trigger(**trigger)
         )
         # State grows with the users, so it is kept off the heap unless the session says otherwise.
-        with session_settings(spark, {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB)}):
+        provider = spark.conf.get(STATE_STORE_SETTING, ROCKSDB)
+        with session_settings(spark, {STATE_STORE_SETTING: provider}):
             return writer.start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:

@@ -17,15 +17,12 @@ from offerscore.functions.clicks import (
 )
 from offerscore.functions.dates import event_month, since
 from offerscore.functions.ids import USER_OFFER
-from offerscore.operators.clusters import ClusterSums, assign
+from offerscore.operators.clusters import assign
 from offerscore.operators.events import Activity, clicked_ctr, tally
 from offerscore.operators.facts import tag_totals
-from offerscore.operators.model import ClusterModel
 from offerscore.operators.ranking import best_contents
 from offerscore.plans.day import ScoringDay
-from offerscore.primitives.staging import checkpoint
-from offerscore.sources.inputs import SCHEMAS
-from offerscore.sources.versioned import KeyedTable, VersionedTable
+from offerscore.sources.versioned import KeyedTable
 from offerscore.sources.warehouse import COUNTS_SCHEMA, TALLY_SCHEMA
 from offerscore.streaming.job import StreamingJob
 
@@ -59,13 +56,15 @@ class UserOfferCtr(StreamingJob):
 class ChangedUserJob(StreamingJob):
     """A job that redoes its work for just the users with an event in the batch.
 
-    Events count from the start of the run date's month on, without an end.
+    Events count from the start of the run date's month on, without an end. Each run date
+    therefore has its own state and tables.
     """
 
     is_stateful = True
 
     def __init__(self, day: ScoringDay):
         super().__init__(day)
+        self.folder = self.folder / f"run_date={day.date}"
         self.clicked = KeyedTable(self.folder / "clicked", TALLY_SCHEMA, USER_OFFER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -75,7 +74,8 @@ class ChangedUserJob(StreamingJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self.clicked.upsert(batch.where(seen_and_clicked()), number)
         users = batch.select("user_id").distinct()
-        self.refresh(Activity(users, self.clicked.read().join(users, "user_id", "left_semi")), number)
+        clicked = self.clicked.read().join(users, "user_id", "left_semi")
+        self.refresh(Activity(users, clicked), number)
 
     @abstractmethod
     def refresh(self, changed: Activity, number: int) -> None:
@@ -118,48 +118,3 @@ class UserRescoring(ChangedUserJob):
 
     def read(self) -> DataFrame:
         return self.users.read()
-
-
-class CentroidUpdates(ChangedUserJob):
-    """Lets the saved centroids follow the users, by online k-means (MacQueen, 1967).
-
-    A changed user leaves their cluster with the old profile and joins the nearest one with the
-    new. Each centroid is kept at the mean of its members and of its own starting point, so one
-    that loses all members returns to where it began. Every batch saves a version of the model.
-    """
-
-    name = "centroid_updates"
-
-    def __init__(self, day: ScoringDay):
-        super().__init__(day)
-        self.start_weights = day.model.weights.withColumn("members", F.lit(0).cast("long"))
-        self.models = VersionedTable(self.folder / "model", f"{SCHEMAS['cluster_model']}, members bigint")
-        schema = "user_id bigint, profile map<string,double>, cluster_id bigint"
-        self.members = KeyedTable(self.folder / "members", schema, ["user_id"])
-
-    def refresh(self, changed: Activity, number: int) -> None:
-        current, profiles = self._weights(before=number), self.day.profiles_of(changed)
-        joining = checkpoint(assign(profiles, ClusterModel.from_weights(current)))
-        leaving = self.members.read(before=number).join(profiles, "user_id", "left_semi")
-
-        # ``mass`` counts the starting point along with the members.
-        mass = F.col("members") + 1
-        sums = current.select(
-            "cluster_id", "tag", mass.alias("mass"), (F.col("weight") * mass).alias("moment")
-        )
-        for users, sign in [(joining, 1), (leaving, -1)]:
-            sums = ClusterSums.of(users).beside(sums).select(
-                "cluster_id",
-                "tag",
-                (F.col("mass") + sign * F.col("members")).alias("mass"),
-                (F.col("moment") + sign * F.col("total")).alias("moment"),
-            )
-        moved = {"weight": F.col("moment") / F.col("mass"), "members": F.col("mass") - 1}
-        self.members.upsert(joining, number)
-        self.models.write(sums.withColumns(moved), number)
-
-    def read(self) -> DataFrame:
-        return self._weights()
-
-    def _weights(self, before: int | None = None) -> DataFrame:
-        return self.start_weights if self.models.latest(before) is None else self.models.read(before)

@@ -46,7 +46,8 @@ def cost(points: np.ndarray, centres: np.ndarray) -> float:
 
 def spread_within(points: np.ndarray, labels: np.ndarray) -> float:
     """The summed squared distances of the points to the mean of their own group."""
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    groups = [points[labels == label] for label in set(labels)]
+    return sum(len(group) * group.var(axis=0).sum() for group in groups)
 
 
 def lloyd(

@@ -12,6 +12,9 @@ from offerscore.session import BROADCAST_LIMIT, MATRIX_LIMIT, build_session, ses
 from tests import example, odd_tables
 from tests.support import EventLog, Tables
 
+# The tables are tiny, so starting quickly matters more than running fast.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def event_log(tmp_path_factory: pytest.TempPathFactory) -> EventLog:
@@ -28,9 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory, event_log: EventLog) -> Spar
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
-            # The tables are tiny, so starting quickly matters more than running fast.
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.buffer.pageSize": "1m",
             **event_log.settings,
         },
@@ -42,8 +44,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory, event_log: EventLog) -> Spar
 @pytest.fixture
 def nothing_fits(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast or to hold as a matrix."""
-    limits = {BROADCAST_LIMIT.setting: "0", MATRIX_LIMIT.setting: "0"}
-    with session_settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = [BROADCAST_LIMIT.setting, MATRIX_LIMIT.setting, "spark.sql.autoBroadcastJoinThreshold"]
+    with session_settings(spark, dict.fromkeys(limits, "-1")):
         yield
 
 

@@ -9,7 +9,7 @@ RUN_DATE = date(2024, 1, 20)
 PERIOD = ("2024-01-01", "2024-01-31")
 
 
-def events(*kinds: tuple[int, int, int, str], at: str = "2024-01-15 12:00", first_id: int = 1) -> list:
+def events(*kinds: tuple, at: str = "2024-01-15 12:00", first_id: int = 1) -> list[tuple]:
     """One event per user, campaign, offer and type, all created and received at the same time."""
     return [(first_id + step, *kind, utc(at), utc(at), "/") for step, kind in enumerate(kinds)]
 

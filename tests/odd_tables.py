@@ -18,7 +18,10 @@ TAGS = [
 ]
 OFFERS = [(campaign_id, offer_id) for campaign_id in (3, 30, 4) for offer_id in (5, 50, 6, LARGEST)]
 TYPES = ["impression"] * 12 + ["click"] * 2 + ["close", "Click", " impression ", "", None]
-MICRO, HALF_HOUR, DAY = timedelta(microseconds=1), timedelta(minutes=30), timedelta(days=1)
+AT_ONCE, MICRO = timedelta(0), timedelta(microseconds=1)
+HALF_HOUR, DAY = timedelta(minutes=30), timedelta(days=1)
+# Many events fall on or just before these midnights, where windows open and close.
+EDGE_DAYS = "2023-12-14 2023-12-20 2023-12-21 2024-01-20 2024-01-21 2024-01-28 1970-01-01".split()
 
 
 def build(seed: int = 1) -> dict[str, list[tuple]]:
@@ -35,9 +38,8 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
 def _events(random: Random) -> list[tuple]:
     users = [None, -4, 0, LARGEST, *range(8, 44)] + [SHARED_USER] * 20
     offers = [*OFFERS, (99, 1), (None, 5), (3, None), (8, 80)]
-    midnights = ["2023-12-14", "2023-12-20", "2023-12-21", "2024-01-20", "2024-01-21", "2024-01-28"]
-    edges = [utc(day) + shift for day in [*midnights, "1970-01-01"] for shift in (-MICRO, 0 * MICRO)]
-    delays = [timedelta(seconds=1)] * 10 + [-MICRO, DAY, DAY + MICRO, 6 * DAY]
+    edges = [utc(day) + shift for day in EDGE_DAYS for shift in (-MICRO, AT_ONCE)]
+    gaps = [AT_ONCE, MICRO, HALF_HOUR, HALF_HOUR + MICRO]
     happenings = [(SHARED_USER, *OFFERS[0], "click", None)]
     for _ in range(450):
         who = random.choice(users), *random.choice(offers)
@@ -46,13 +48,14 @@ def _events(random: Random) -> list[tuple]:
         if created >= utc("2024-01-21") and random.random() < 0.2:
             who = random.choice([100, 101, 102]), *who[1:]
         happenings += [(*who, random.choice(TYPES), created) for _ in range(random.randint(1, 3))]
-        gaps = random.sample([0 * MICRO, MICRO, HALF_HOUR, HALF_HOUR + MICRO], random.choice([0, 0, 1, 2]))
-        happenings += [(*who, "click", created + gap) for gap in gaps]
+        for gap in random.sample(gaps, random.choice([0, 0, 1, 2])):
+            happenings.append((*who, "click", created + gap))
     random.shuffle(happenings)
-    rows = [
-        (number - 5, *event, (event[-1] or edges[0]) + random.choice(delays), random.choice(["/", None]))
-        for number, event in enumerate(happenings)
-    ]
+
+    delays, rows = [timedelta(seconds=1)] * 10 + [-MICRO, DAY, DAY + MICRO, 6 * DAY], []
+    for event_id, event in enumerate(happenings, start=-5):
+        received = (event[-1] or edges[0]) + random.choice(delays)
+        rows.append((event_id, *event, received, random.choice(["/", None])))
     return rows + random.sample(rows, 60) + [next(row for row in rows if None not in row)] * 40
 
 
@@ -73,7 +76,9 @@ def _snapshots(random: Random) -> list[tuple]:
 
 
 def _tag_list(random: Random) -> list | None:
-    return None if random.random() < 0.08 else random.choices(TAGS, k=random.choice([0, 1, 2, 3, 3, 5]))
+    if random.random() < 0.08:
+        return None
+    return random.choices(TAGS, k=random.choice([0, 1, 2, 3, 3, 5]))
 
 
 def _responses(random: Random) -> list[tuple]:
@@ -105,16 +110,22 @@ def _responses(random: Random) -> list[tuple]:
 def _model(random: Random) -> list[tuple]:
     tags = ["futbol", "cine", "españa", "motor", "", "a.b`c", "user_id", "🎬", "retired", "Cine"]
     rows = [
-        (cluster, tag, random.random()) for cluster in (-1, 2, 2**40) for tag in random.sample(tags, 5)
+        (cluster, tag, random.random())
+        for cluster in (-1, 2, 2**40)
+        for tag in random.sample(tags, 5)
     ]
     twin = [(5, tag, weight) for cluster, tag, weight in rows if cluster == 2]
     return [*rows, *twin, (3, "cine", 0.0), (9, "retired", 50.0)]
 
 
 def _entries() -> list[tuple]:
-    sound = "[{ 3: { 3: [ {5: 1.5},{50: 3.5E-4},{5: 2.0E7} ],4: [ {6: 0.0} ] },0: { 0: [ {0: 00.10} ] } } ]"
+    sound = (
+        "[{ 3: { 3: [ {5: 1.5},{50: 3.5E-4},{5: 2.0E7} ],4: [ {6: 0.0} ] },"
+        "0: { 0: [ {0: 00.10} ] } } ]"
+    )
+    keys = ["7", "8", "0", "500", str(LARGEST), str(LARGEST + 1), "-4", "09", "x:1"]
     values = {
-        **dict.fromkeys(["7", "8", "0", "500", str(LARGEST), str(LARGEST + 1), "-4", "09", "x:1"], sound),
+        **dict.fromkeys(keys, sound),
         "10": sound[:-2],
         "11": sound + "\n",
         "12": sound.replace("1.5", "1"),

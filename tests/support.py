@@ -56,7 +56,10 @@ class Tables:
 
     def expected(self, name: str, query: str = "SELECT * FROM result") -> pa.Table:
         """The result of one of the library's SQL files, or of a query on that ``result``."""
-        return self._connection.sql(f"WITH result AS ({sql.statement(name)}) {query}").to_arrow_table()
+        return self.sql(f"WITH result AS ({sql.statement(name)}) {query}")
+
+    def sql(self, query: str) -> pa.Table:
+        return self._connection.sql(query).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -78,6 +81,11 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
         assert one == other or one == tuple(map(_loosely, other)), f"{one} instead of {other}"
 
 
+def write_unfinished(rows: DataFrame, path: str) -> None:
+    """Leave what a write leaves that dies while it commits: data files, but no marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+
+
 def files_in(folder: Path | str) -> set[Path]:
     """The data files under a folder. Spark names every write's files anew."""
     return set(Path(folder).rglob("*.parquet"))

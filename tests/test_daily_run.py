@@ -21,7 +21,7 @@ from offerscore.plans.runner import SEQUENCES, run
 from offerscore.sources.warehouse import Warehouse
 from tests import example
 from tests.example import RUN_DATE
-from tests.support import Tables, assert_rows, files_in, land, utc
+from tests.support import Tables, assert_rows, files_in, land, utc, write_unfinished
 
 NEXT_DAY = RUN_DATE + timedelta(days=1)
 # Offer 200 has the affinity 0.5 for cluster 0 and 1 / sqrt(2) for cluster 2. User 1 sits on
@@ -60,10 +60,9 @@ def test_the_matrix_has_a_column_per_standard_tag(finished):
 
 
 def test_assignments_keep_the_feature_vector(finished):
-    assert_rows(
-        finished.assignments.read(RUN_DATE),
-        [(1, [("cine", 0.5)], 0, 0.0), (2, [("cine", 1.0), ("futbol", 1.0)], 2, 0.5), (3, [], 0, 0.5)],
-    )
+    first, second = [("cine", 0.5)], [("cine", 1.0), ("futbol", 1.0)]
+    expected = [(1, first, 0, 0.0), (2, second, 2, 0.5), (3, [], 0, 0.5)]
+    assert_rows(finished.assignments.read(RUN_DATE), expected)
 
 
 def test_scores(finished):
@@ -91,8 +90,7 @@ def test_a_stopped_run_resumes_where_it_broke_off(spark, settings):
     some_scores = spark.createDataFrame(SCORES[:2], stored.scores.schema)
     stored.scores.write(some_scores, NEXT_DAY)
     kept = files_in(settings.warehouse_dir)
-    half_written = stored.scores.day_folder(RUN_DATE).path
-    some_scores.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(half_written)
+    write_unfinished(some_scores, stored.scores.day_folder(RUN_DATE).path)
     with pytest.raises(MissingInputError):
         run(spark, "publish_scores", RUN_DATE, settings)
 
@@ -201,8 +199,9 @@ def test_no_fact_table_is_written_if_one_would_be_empty(spark, settings, lack):
 def test_scoring_stops_without_a_model(spark, tmp_path):
     for name in ("ad_events", "offer_snapshots"):
         land(tmp_path, name, example.TABLES[name])
+    day = ScoringDay(spark, RUN_DATE, Settings(str(tmp_path), str(tmp_path / "stored")))
     with pytest.raises(MissingInputError, match="cluster_model"):
-        jobs.score_users(ScoringDay(spark, RUN_DATE, Settings(str(tmp_path), str(tmp_path / "stored"))))
+        jobs.score_users(day)
 
 
 def test_ingest_quarantines_each_broken_part_and_keeps_its_neighbours(spark, settings):

@@ -41,8 +41,8 @@ def test_monthly_users(spark, tables):
 
 
 def test_score_cutoffs(spark, tables):
-    lists = "SELECT page_id, campaign_id, offer_id, list(score ORDER BY score) FROM result GROUP BY ALL"
-    exact = {row[:3]: row[3] for row in rows_of(tables.expected("run_scores", lists))}
+    lists = "SELECT page_id, campaign_id, offer_id, list(score) FROM result GROUP BY ALL"
+    exact = {row[:3]: sorted(row[3]) for row in rows_of(tables.expected("run_scores", lists))}
     result = rows_of(scores.approx_score_cutoffs(spark, tables.path))
     assert {row[:4] for row in result} == {(*key, share) for key in exact for share in (50, 90, 99)}
     for *content, percentile, users, cutoff in result:
@@ -68,9 +68,11 @@ def test_nearest_offers(spark, tables):
 
 def assert_finds_lookalikes(spark, tables):
     users = brute_force.profiles(tables)
-    points = {user: point for user, point in zip(users.lines, users.values, strict=True) if point.any()}
+    profiles = zip(users.lines, users.values, strict=True)
+    points = {user: point for user, point in profiles if point.any()}
     everybody = np.array(list(points.values()))
-    fifth = {user: np.sort(np.linalg.norm(everybody - point, axis=1))[5] for user, point in points.items()}
+    gaps = np.sqrt(np.sort(brute_force.squared_distances(everybody, everybody)))
+    fifth = dict(zip(points, gaps[:, 5], strict=True))
     result = rows_of(clusters.approx_lookalike_users(spark, tables.path))
     assert Counter(row[0] for row in result) == dict.fromkeys(points, 5)
     assert len({row[:2] for row in result if row[0] != row[1]}) == len(result)

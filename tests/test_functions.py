@@ -19,7 +19,7 @@ from tests.support import assert_rows
 
 
 def test_standard_tags(spark):
-    expected = [("FÚTBOL Sala", "futbol_sala"), (" España\t", "_españa\t"), ("Pingüinè", "pingüinè")]
+    expected = [("FÚTBOL Sala", "futbol_sala"), (" España\t", "_españa\t"), ("Güè", "güè")]
     tags = spark.createDataFrame([row[:1] for row in expected], "tag string")
     assert_rows(tags.select("tag", standard_tag("tag")), expected)
     assert_rows(tags.select("tag", standard_tag(standard_tag("tag"))), expected)
@@ -41,14 +41,16 @@ RATES = st.builds(lambda clicks, shown: clicks / shown, st.integers(0, 10**6), s
 @given(arrays(float, (6, 4), elements=RATES), arrays(float, (3, 4), elements=RATES))
 def test_the_matrix_product_keeps_ties_and_zeros_exact(points, others):
     centres = np.vstack([others, points[:2], others])
-    quick, exact = squared_distances(points, centres), brute_force.squared_distances(points, centres)
+    quick = squared_distances(points, centres)
+    exact = brute_force.squared_distances(points, centres)
     assert quick == pytest.approx(exact, rel=1e-7, abs=0)
     assert list(quick.argmin(axis=1)) == list(exact.argmin(axis=1))
 
 
 def test_more_contents_than_fit_in_one_block_are_all_scored(spark):
     count = 2 * BLOCK_WIDTH + 1
-    model = ClusterModel.from_weights(spark.sql("SELECT 3L AS cluster_id, 'a' AS tag, 2D AS weight"))
+    weights = spark.sql("SELECT 3L AS cluster_id, 'a' AS tag, 2D AS weight")
+    model = ClusterModel.from_weights(weights)
     affinity = spark.range(count).selectExpr(
         "concat('1_1_', id) AS content_id", "3L AS cluster_id", "double(id) AS affinity"
     )

@@ -8,6 +8,7 @@ from offerscore.errors import ClusterCountError
 from offerscore.learning import factors, kmeans
 from offerscore.primitives.staging import measure
 from offerscore.queries import clusters, daily, predictors, similarity
+from offerscore.sources.warehouse import USER_OFFER_SCHEMA
 from tests import brute_force, odd_tables
 from tests.brute_force import pivot
 from tests.support import Tables, assert_rows, rows_of, utc
@@ -49,7 +50,8 @@ def test_training_settles_on_good_centroids(spark, tables):
 
 
 @pytest.mark.parametrize(
-    ("rates", "expected"), [([0.0] * 9, 1), ([0.0, 1.0, 2.0] * 3, 3), ([1e3**n for n in range(9)], 8)]
+    ("rates", "expected"),
+    [([0.0] * 9, 1), ([0.0, 1.0, 2.0] * 3, 3), ([1e3**power for power in range(9)], 8)],
 )
 def test_fewer_clusters_only_with_fewer_distinct_profiles(spark, rates, expected):
     rows = [(user, {"cine": rate} if rate else {}) for user, rate in enumerate(rates)]
@@ -73,7 +75,7 @@ def test_sweep_reports_the_cost_of_each_fit(spark, tables):
 
 
 def assert_refines_like_numpy(spark, tables):
-    stored = tables.expected("utc_store", "SELECT * FROM cluster_model")
+    stored = tables.sql("SELECT * FROM cluster_model")
     model, users = pivot(stored, "cluster_id", "tag", "weight"), brute_force.profiles(tables)
     points = users.values @ np.equal.outer(users.columns, model.columns)
     centres, nearest, rounds = brute_force.lloyd(points, model.values, kmeans.TOLERANCE)
@@ -100,7 +102,7 @@ def test_retraining_scores_with_the_new_model(spark, odd, tmp_path):
     result = rows_of(daily.retrain_and_score_run(spark, odd.path))
     centroids = [row[1:] for row in result if row[0] == "centroid"]
     retrained = Tables.write(tmp_path, **{**odd_tables.build(), "cluster_model": centroids})
-    expected = retrained.expected("next_day_scores", "SELECT user_id, new_content, score FROM result")
+    expected = retrained.expected("next_day_scores").select(["user_id", "new_content", "score"])
     assert_rows(expected, [row[1:] for row in result if row[0] == "score"])
 
 
@@ -111,7 +113,8 @@ def test_themes_gain_about_as_much_as_exact_kmeans(spark, tables):
     assert result["content_id"].to_pylist() == contents.lines
     assert result["tag_count"].to_pylist() == list((points > 0).sum(axis=1))
     assert set(themes) <= set(range(8))
-    assert len(np.unique(np.column_stack([points, themes]), axis=0)) == len(np.unique(points, axis=0))
+    themed_sets = np.unique(np.column_stack([points, themes]), axis=0)
+    assert len(themed_sets) == len(np.unique(points, axis=0))
     undivided = brute_force.spread_within(points, np.zeros(len(points)))
     gain = undivided - brute_force.spread_within(points, themes)
     assert gain >= 0.6 * (undivided - brute_force.typical_kmeans_cost(points, 8))
@@ -119,7 +122,8 @@ def test_themes_gain_about_as_much_as_exact_kmeans(spark, tables):
 
 def assert_near_best_rank(preferences, rank):
     result = preferences.selectExpr("*", "concat(campaign_id, '_', offer_id) AS offer").toArrow()
-    ones, learned = (pivot(result, "user_id", "offer", name).values for name in ("clicked", "preference"))
+    ones = pivot(result, "user_id", "offer", "clicked").values
+    learned = pivot(result, "user_id", "offer", "preference").values
     assert len(result) == ones.size
     assert np.linalg.matrix_rank(learned, tol=1e-8) <= rank
     least = np.square(np.linalg.svd(ones, compute_uv=False)[rank:]).sum()
@@ -129,15 +133,14 @@ def assert_near_best_rank(preferences, rank):
 def test_factors_come_close_to_the_singular_vectors(spark, tables):
     result = predictors.click_factor_scores(spark, tables.path)
     clicks = "SELECT DISTINCT user_id, campaign_id, offer_id FROM result WHERE click = 1"
-    assert_rows(
-        result.where("clicked").drop("clicked", "preference"), tables.expected("month_events", clicks)
-    )
+    ones = result.where("clicked").drop("clicked", "preference")
+    assert_rows(ones, tables.expected("month_events", clicks))
     assert_near_best_rank(result, 8)
 
 
 def test_factors_reproduce_a_matrix_of_low_rank(spark):
     rows = [(user, 1, offer) for user in range(200) for offer in range(40) if offer % 3 == user % 3]
-    clicks = spark.createDataFrame([*rows, (999, 2, 1)], "user_id long, campaign_id long, offer_id long")
+    clicks = spark.createDataFrame([*rows, (999, 2, 1)], USER_OFFER_SCHEMA)
     assert_near_best_rank(factors.preferences(clicks, 8), 8)
 
 

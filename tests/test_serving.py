@@ -16,7 +16,13 @@ def pack(scores):
 
 
 def test_ids_are_ordered_as_text_and_scores_have_six_decimals(spark):
-    rows = [(4, 1, 1, 1e40), (30, 7, 4, 1e-9), (30, 7, 30, 1234567.5), (30, 7, 3, 0.1234567), (30, 10, 1, 2.0)]
+    rows = [
+        (4, 1, 1, 1e40),
+        (30, 7, 4, 1e-9),
+        (30, 7, 30, 1234567.5),
+        (30, 7, 3, 0.1234567),
+        (30, 10, 1, 2.0),
+    ]
     expected = (
         "[{ 30: { 10: [ {1: 2.000000} ],7: [ {3: 0.123457},{30: 1234567.500000},{4: 0.000000} ] },"
         f"4: {{ 1: [ {{1: {10**40}.000000}} ] }} }} ]"
@@ -26,9 +32,11 @@ def test_ids_are_ordered_as_text_and_scores_have_six_decimals(spark):
 
 
 def test_a_very_long_entry_reads_back_as_it_was_written(spark):
-    number = F.col("id")
-    scores = spark.range(20_000).select(number * 0, number % 3, number % 7, number * 10**14, number / 8)
-    scores = scores.toDF(*[field.split()[0] for field in SCORES.split(",")])
+    scores = (
+        spark.range(20_000)
+        .selectExpr("0L", "id % 3", "id % 7", "id * 100000000000000", "id / 8")
+        .toDF("user_id", "page_id", "campaign_id", "offer_id", "score")
+    )
     assert_rows(parse_entries(pack(scores)), scores)
 
 

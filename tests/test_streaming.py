@@ -1,8 +1,9 @@
 """The streams, with their input shuffled, cut into batches and interrupted."""
 
+from itertools import product
 from random import Random
+from statistics import fmean
 
-import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,9 +11,10 @@ from offerscore.cli import STREAMS, main
 from offerscore.errors import MissingInputError
 from offerscore.operators.profiles import unpack
 from offerscore.plans.day import ScoringDay, Settings
+from offerscore.streaming.centroids import CentroidUpdates
 from offerscore.streaming.events import EventLanding
 from offerscore.streaming.job import StreamingJob
-from offerscore.streaming.users import CentroidUpdates, UserRescoring
+from offerscore.streaming.users import UserRescoring
 from tests import odd_tables
 from tests.example import RUN_DATE
 from tests.support import Tables, assert_rows, land, rows_of
@@ -24,7 +26,8 @@ def run_interrupted(spark, folder, kind: type[StreamingJob]) -> StreamingJob:
     rows = tables.pop(kind.source)
     Random(0).shuffle(rows)
     sources = Tables.write(folder / "sources", **tables, **{kind.source: rows[0::3]})
-    land(sources.path, kind.source, rows[1::3], part=1)
+    for part in (1, 2):
+        land(sources.path, kind.source, rows[part::3], part)
     day = ScoringDay(spark, RUN_DATE, Settings(sources.path, str(folder / "stored")))
 
     class Failing(kind):
@@ -35,7 +38,6 @@ def run_interrupted(spark, folder, kind: type[StreamingJob]) -> StreamingJob:
 
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         Failing(day).catch_up(files_per_batch=1)
-    land(sources.path, kind.source, rows[2::3], part=2)
     job = kind(day)
     job.catch_up()
     return job
@@ -43,7 +45,8 @@ def run_interrupted(spark, folder, kind: type[StreamingJob]) -> StreamingJob:
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if name != CentroidUpdates.name])
 def test_the_result_does_not_depend_on_cuts_order_or_stops(spark, odd, tmp_path, name):
-    assert_rows(run_interrupted(spark, tmp_path, STREAMS[name]).read(), odd.expected(f"stream_{name}"))
+    job = run_interrupted(spark, tmp_path, STREAMS[name])
+    assert_rows(job.read(), odd.expected(f"stream_{name}"))
 
 
 def test_centroids_stay_at_the_mean_of_their_start_and_their_members(spark, odd, tmp_path):
@@ -52,18 +55,22 @@ def test_centroids_stay_at_the_mean_of_their_start_and_their_members(spark, odd,
     final_rates = """
         SELECT user_id, translate(lower(tag), 'áéíóú ', 'aeiou_'), max(ctr) FROM result GROUP BY ALL
     """
-    assert_rows(unpack(job.members.read(), "user_id"), odd.expected("stream_user_tag_ctr", final_rates))
+    profiles = odd.expected("stream_user_tag_ctr", final_rates)
+    assert_rows(unpack(job.members.read(), "user_id"), profiles)
 
-    members, expected = rows_of(job.members.read()), []
-    for cluster, tag, start in odd_tables.build()["cluster_model"]:
+    members = rows_of(job.members.read())
+    start = {(cluster, tag): weight for cluster, tag, weight in odd_tables.build()["cluster_model"]}
+    expected = []
+    for cluster, tag in product(*map(set, zip(*start, strict=True))):
         rates = [dict(profile).get(tag, 0.0) for _, profile, home in members if home == cluster]
-        expected.append((cluster, tag, pytest.approx(np.mean([start, *rates])), len(rates)))
-    weights = rows_of(job.read())
-    assert [row for row in expected if row not in weights] == []
+        expected.append((cluster, tag, fmean([start.get((cluster, tag), 0.0), *rates]), len(rates)))
+    assert_rows(job.read(), expected)
+    assert_rows(job.day.model_weights, job.read().drop("members"))
 
 
 def test_landing_sets_incomplete_rows_aside(spark, odd, tmp_path):
-    assert main(["stream", "event_landing", "--sources", odd.path, "--warehouse", str(tmp_path)]) == 0
+    folders = ["--sources", odd.path, "--warehouse", str(tmp_path)]
+    assert main(["stream", "event_landing", *folders]) == 0
     job = EventLanding(ScoringDay(spark, RUN_DATE, Settings(odd.path, str(tmp_path))))
     incomplete = """
         SELECT DISTINCT * FROM result

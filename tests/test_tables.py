@@ -9,7 +9,7 @@ from offerscore.primitives.staging import measure
 from offerscore.sources import versioned
 from offerscore.sources.dated import DatedTable
 from offerscore.sources.folders import Folder
-from tests.support import assert_rows
+from tests.support import assert_rows, write_unfinished
 
 DAYS = [date(2024, 1, number) for number in (1, 2, 3)]
 
@@ -31,8 +31,7 @@ def test_writing_days_leaves_the_other_days_alone(spark, folder):
 def test_readers_do_not_see_an_unfinished_version(spark, folder):
     table = versioned.VersionedTable(folder, "id bigint")
     table.write(spark.range(1))
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(table.version_folder(1).path)
+    write_unfinished(spark.range(5), table.version_folder(1).path)
     assert_rows(table.read(), [(0,)])
     table.write(spark.range(7, 8))
     assert_rows(table.read(), [(7,)])

@@ -57,13 +57,14 @@ def test_groups_follow_chains_of_close_pairs(spark):
 @pytest.fixture
 def crowd(spark):
     """30,000 contents that are all close to each other, a third of them copies."""
-    own = F.when(F.col("id") < 10_000, "copy").otherwise(F.col("id").cast("string"))
-    tags = F.sort_array(F.array(own, *map(F.lit, "wxyz")))
-    return spark.range(30_000).select(F.col("id").cast("string").alias("content_id"), tags.alias("tags"))
+    contents = spark.range(30_000).withColumn("content_id", F.col("id").cast("string"))
+    own = F.when(F.col("id") < 10_000, "copy").otherwise(F.col("content_id"))
+    return contents.select("content_id", F.array(own, *map(F.lit, "wxyz")).alias("tags"))
 
 
 def test_a_huge_family_is_grouped_without_pairing_its_members(crowd):
-    assert_rows(variant_groups(crowd).groupBy("group_id", "group_size").count(), [("0", 30_000, 30_000)])
+    groups = variant_groups(crowd).groupBy("group_id", "group_size").count()
+    assert_rows(groups, [("0", 30_000, 30_000)])
 
 
 def test_everybody_in_a_huge_family_gets_neighbours(crowd):
@@ -75,7 +76,8 @@ def test_the_nearest_past_contents_are_exact(spark):
     sets, past = families(3), families(4)
     expected = []
     for content, tags in sets.items():
-        matches = [(old, cosine(tags, past[old])) for old in past if old != content and tags & past[old]]
+        others = [old for old in past if old != content and tags & past[old]]
+        matches = [(old, cosine(tags, past[old])) for old in others]
         matches.sort(key=lambda match: (-round(match[1], 9), match[0]))
         expected += [(content, rank, *match) for rank, match in enumerate(matches[:5], 1)]
     assert_rows(nearest_past_contents(frame(spark, sets), frame(spark, past), 5), expected)
