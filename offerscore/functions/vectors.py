@@ -52,9 +52,12 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     One matrix product gives them all. Each point's smallest ones are then worked out from
     the differences, so that a tie is a tie and a point on a centre is at exactly 0.
     """
-    norms = np.square(points).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
-    result = norms - 2 * points @ centres.T
-    lines, columns = np.nonzero(result <= result.min(axis=1)[:, None] + PRODUCT_NOISE * norms)
+    norms = np.square(points).sum(axis=1, keepdims=True)
+    result = points @ (-2 * centres.T)
+    result += np.square(centres).sum(axis=1)
+    result += norms
+    least = result.min(axis=1, keepdims=True)
+    lines, columns = np.nonzero(result <= least + PRODUCT_NOISE * (norms + least))
     for part in chunks(len(lines), points.shape[1]):
         gaps = points[lines[part]] - centres[columns[part]]
         result[lines[part], columns[part]] = np.square(gaps).sum(axis=1)

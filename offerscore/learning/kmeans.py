@@ -7,23 +7,24 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.errors import ClusterCountError
 from offerscore.functions.vectors import Centroids
+from offerscore.learning.refit import MAX_ROUNDS, TOLERANCE, settle
 from offerscore.operators.clusters import assign
 from offerscore.operators.model import ClusterModel, matrix_fits
 from offerscore.operators.profiles import dense_rates
-from offerscore.primitives.staging import Measured
+from offerscore.primitives.staging import Measured, checkpoint
 from offerscore.session import MATRIX_LIMIT, side_by_side
 from offerscore.sources.folders import empty_table
 
-# A fit stops once no centroid moves farther than the tolerance, or after the most rounds.
 SEED = 1
-TOLERANCE = 0.01
-MAX_ROUNDS = 10_000
+# Beyond this many clusters, a round is faster as a matrix product than in Spark ML.
+MANY_CLUSTERS = 100
 # Up to this many users there is no default number of clusters.
 FEW_USERS = 5
 
@@ -53,14 +54,11 @@ def train(profiles: DataFrame, tags: Measured, clusters: int) -> ClusterModel:
             f"{clusters} clusters by {tags.count} tags exceed {MATRIX_LIMIT.setting}"
         )
     names = sorted(row.tag for row in tags.rows.collect())
-    vectors = profiles.select(array_to_vector(dense_rates(names)).alias("features"))
-
-    kmeans = KMeans(k=clusters, seed=SEED, tol=TOLERANCE, maxIter=MAX_ROUNDS)
-    centres = kmeans.fit(vectors).clusterCenters()
-    # Far outliers, such as robots, can draw all the samples of a short seeding to themselves.
-    while len(centres) < clusters and len(centres) < _count_distinct(profiles):
-        centres = kmeans.setInitSteps(2 * kmeans.getInitSteps()).fit(vectors).clusterCenters()
-    centroids = Centroids(np.arange(len(centres)), pa.array(names), np.array(centres))
+    only_seed = clusters > MANY_CLUSTERS
+    points = _fit_centres(profiles, names, clusters, 0 if only_seed else MAX_ROUNDS)
+    centroids = Centroids(np.arange(len(points)), pa.array(names), points)
+    if only_seed:
+        centroids, _, _ = settle(profiles, centroids)
     return ClusterModel.from_centroids(spark, centroids)
 
 
@@ -88,5 +86,20 @@ def sweep(profiles: DataFrame, tags: Measured, counts: Sequence[int]) -> DataFra
     return reduce(DataFrame.unionByName, fits, nothing)
 
 
+def _fit_centres(profiles: DataFrame, tags: list[str], clusters: int, rounds: int) -> np.ndarray:
+    dense = profiles.select(array_to_vector(dense_rates(tags)).alias("rates"))
+    # The assembler stores the mostly empty vectors sparsely.
+    assembler = VectorAssembler(inputCols=["rates"], outputCol="features", handleInvalid="keep")
+    sized = VectorSizeHint(inputCol="rates", size=len(tags), handleInvalid="optimistic")
+    vectors = checkpoint(assembler.transform(sized.transform(dense)).select("features"))
+
+    kmeans = KMeans(k=clusters, seed=SEED, tol=TOLERANCE, maxIter=rounds)
+    centres = kmeans.fit(vectors).clusterCenters()
+    # Far outliers, such as robots, can draw all the samples of a short seeding to themselves.
+    while len(centres) < clusters and len(centres) < _count_distinct(profiles):
+        centres = kmeans.setInitSteps(2 * kmeans.getInitSteps()).fit(vectors).clusterCenters()
+    return np.array(centres)
+
+
 def _count_distinct(profiles: DataFrame) -> int:
     return profiles.select(F.map_entries("profile")).distinct().count()

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.vectors import Centroids
-from offerscore.learning.kmeans import MAX_ROUNDS, TOLERANCE
 from offerscore.operators.clusters import ClusterSums, assign
 from offerscore.operators.model import ClusterModel
 from offerscore.primitives.staging import checkpoint
 
+# A fit stops once no centroid moves farther than the tolerance, or after the most rounds.
+TOLERANCE = 0.01
+MAX_ROUNDS = 10_000
+
 
 class Refit(NamedTuple):
     """The final ``weights`` with the ``members`` of the last round, and the rounds done."""
@@ -32,7 +35,21 @@ def refine(profiles: DataFrame, model: ClusterModel) -> Refit:
     """
     if model.centroids is None:
         return _refine_table(profiles, model.all_weights())
-    return _refine_matrix(profiles, model.centroids)
+    centroids, members, rounds = settle(profiles, model.centroids)
+    table = centroids.to_table().append_column("members", [members.repeat(len(centroids.tags))])
+    return Refit(profiles.sparkSession.createDataFrame(table), rounds)
+
+
+def settle(profiles: DataFrame, centroids: Centroids) -> tuple[Centroids, np.ndarray, int]:
+    """The rounds of ``refine`` on a matrix. Returns it with its members and the rounds done."""
+    rounds, shift = 0, np.inf
+    while shift > TOLERANCE and rounds < MAX_ROUNDS:
+        totals = _member_totals(profiles, centroids)
+        sums, members = totals[:, :-1], totals[:, -1:]
+        means = np.divide(sums, members, out=centroids.points.copy(), where=members > 0)
+        shift = np.linalg.norm(means - centroids.points, axis=1).max()
+        centroids, rounds = centroids._replace(points=means), rounds + 1
+    return centroids, members.ravel().astype(np.int64), rounds
 
 
 def exchange_members(weights: DataFrame, joining: DataFrame, leaving: DataFrame) -> DataFrame:
@@ -51,19 +68,6 @@ def exchange_members(weights: DataFrame, joining: DataFrame, leaving: DataFrame)
     return sums.select("cluster_id", "tag", mean, members)
 
 
-def _refine_matrix(profiles: DataFrame, centroids: Centroids) -> Refit:
-    rounds, shift = 0, np.inf
-    while shift > TOLERANCE and rounds < MAX_ROUNDS:
-        totals = _member_totals(profiles, centroids)
-        sums, members = totals[:, :-1], totals[:, -1:]
-        means = np.divide(sums, members, out=centroids.points.copy(), where=members > 0)
-        shift = np.linalg.norm(means - centroids.points, axis=1).max()
-        centroids, rounds = centroids._replace(points=means), rounds + 1
-    sizes = np.repeat(members.astype(np.int64), len(centroids.tags))
-    table = centroids.to_table().append_column("members", pa.array(sizes))
-    return Refit(profiles.sparkSession.createDataFrame(table), rounds)
-
-
 def _member_totals(profiles: DataFrame, centroids: Centroids) -> np.ndarray:
     """One line per centroid: the sum of its members' profiles, followed by their number."""
     shape = len(centroids.ids), len(centroids.tags) + 1

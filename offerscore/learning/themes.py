@@ -5,7 +5,8 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.learning.kmeans import SEED, TOLERANCE
+from offerscore.learning.kmeans import SEED
+from offerscore.learning.refit import TOLERANCE
 from offerscore.primitives.staging import checkpoint, spread
 
 # Tags are hashed into this many dimensions, so the centroids do not grow with the vocabulary.

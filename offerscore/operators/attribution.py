@@ -27,14 +27,14 @@ def attribute_clicks(events: DataFrame) -> DataFrame:
 
     # With time and ids negated, the latest impression is the first one ahead of the click.
     at = (-F.unix_micros("created_at")).alias("at")
-    mark = F.struct(at, F.bitwise_not("event_id").alias("id")).alias("mark")
     probes = clicks.select("*", at)
-    found = look_ahead(probes, impressions.select(*USER_OFFER, at, mark), USER_OFFER, CLICK_REACH)
+    marks = impressions.select(*USER_OFFER, at, F.bitwise_not("event_id").alias("id"))
+    found = look_ahead(probes, marks, USER_OFFER, CLICK_REACH)
     return probes.join(found, [*USER_OFFER, "at"], "left").select(
         F.col("event_id").alias("click_id"),
         *USER_OFFER,
-        F.bitwise_not("first_mark.id").alias("impression_id"),
-        (F.col("first_mark.at") - F.col("at")).alias("delay_micros"),
+        F.bitwise_not("first.id").alias("impression_id"),
+        (F.col("first.at") - F.col("at")).alias("delay_micros"),
     )
 
 
@@ -45,13 +45,13 @@ def impression_outcomes(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """
     at = F.unix_micros("created_at").alias("at")
     probes = impressions.select("event_id", *USER_OFFER, "created_at", at)
-    marks = clicks.select(*USER_OFFER, at, F.col("created_at").alias("mark"))
+    marks = clicks.select(*USER_OFFER, at, F.col("event_id").alias("id"))
     found = look_ahead(possibly_clicked(probes, clicks), marks, USER_OFFER, CLICK_REACH)
     return probes.join(found, [*USER_OFFER, "at"], "left").select(
         F.col("event_id").alias("impression_id"),
         *USER_OFFER,
         F.coalesce("marks", F.lit(0)).alias("clicks"),
-        F.col("first_mark").alias("first_click_at"),
+        F.timestamp_micros("first.at").alias("first_click_at"),
     )
 
 

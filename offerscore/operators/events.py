@@ -5,7 +5,7 @@ Counts are plain grouped sums, so a shared id with a third of the log is reduced
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.functions.clicks import (
@@ -47,28 +47,30 @@ def clicked_ctr(tallies: DataFrame) -> DataFrame:
 
 
 def monthly_tallies(events: DataFrame, run_dates: DaySpan) -> DataFrame:
-    """The tallies of the month before each ``exec_date``, from a single scan of the log.
+    """The clicked tallies of the month up to each ``exec_date``, from a single scan of the log.
 
-    Days that count for the same run dates are tallied together before they are copied to them.
+    Days that count for the same run dates are tallied together. Only offers that the user
+    clicked at some time are then copied to those dates.
     """
-    months = {day.isoformat(): event_month(day) for day in run_dates.days()}
-    whole = DaySpan(event_month(run_dates.first).first, run_dates.last)
-    runs = [[run for run, month in months.items() if day in month] for day in whole.days()]
-    ranges = nested_literal(
-        [{"first": dates[0], "last": dates[-1]} for dates in runs],
-        "array<struct<first: date, last: date>>",
-    )
-    counts_for = ranges[F.datediff(utc_day("created_at"), F.lit(whole.first))]
+    months = [event_month(day) for day in run_dates.days()]
+    whole = DaySpan(months[0].first, run_dates.last)
+    # Per day of events, the numbers of the first and the last run date that it counts for.
+    runs = [[run for run, month in enumerate(months) if day in month] for day in whole.days()]
+    bounds = nested_literal([[numbers[0], numbers[-1]] for numbers in runs], "array<array<int>>")
+    counts_for = bounds[F.datediff(utc_day("created_at"), F.lit(whole.first))]
     parts = (
         usable_events(events, whole)
-        .groupBy(*USER_OFFER, counts_for["first"].alias("first"), counts_for["last"].alias("last"))
+        .groupBy(*USER_OFFER, counts_for[0].alias("first"), counts_for[1].alias("last"))
         .agg(*count_clicks_and_impressions())
     )
     return (
         spread(parts, "user_id")
-        .withColumn("exec_date", F.explode(F.sequence("first", "last")))
-        .groupBy("exec_date", *USER_OFFER)
+        .withColumn("ever_clicked", F.max("clicks").over(Window.partitionBy(*USER_OFFER)) > 0)
+        .where("ever_clicked")
+        .withColumn("run", F.explode(F.sequence("first", "last")))
+        .groupBy(F.date_add(F.lit(run_dates.first), "run").alias("exec_date"), *USER_OFFER)
         .agg(*sum_clicks_and_impressions())
+        .where(seen_and_clicked())
     )
 
 

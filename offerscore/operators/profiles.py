@@ -46,7 +46,10 @@ def unpack(profiles: DataFrame, *keep: str) -> DataFrame:
 
 
 def dense_rates(tags: list[str]) -> Column:
-    """A profile as an array with one rate per given tag, zeros included."""
+    """A profile as an array with one rate per given tag, zeros included.
+
+    The profiles should be checkpointed, or Spark may compute each of them again for every tag.
+    """
     return F.transform(
         nested_literal(tags, "array<string>"),
         lambda tag: F.coalesce(F.col("profile")[tag], F.lit(0.0)),
@@ -72,8 +75,8 @@ def from_wide(wide: DataFrame) -> DataFrame:
     """The profiles in a table that ``to_wide`` made."""
     if "profile" in wide.columns:
         return wide
-    profile = F.map_filter(F.map_from_arrays("tags", "rates"), lambda _, ctr: ctr != 0)
-    return _as_arrays(wide).select("user_id", profile.alias("profile"))
+    filled = F.filter(F.arrays_zip("tags", "rates"), lambda entry: entry["rates"] != 0)
+    return _as_arrays(wide).select("user_id", F.map_from_entries(filled).alias("profile"))
 
 
 def matrix_cells(wide: DataFrame, tags: Measured) -> DataFrame:

@@ -26,7 +26,7 @@ from offerscore.operators.profiles import build_profiles, from_wide, standard_ta
 from offerscore.operators.scoring import Scorer
 from offerscore.operators.similarity import run_tag_sets
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import Measured, checkpoint, measure
+from offerscore.primitives.staging import Measured, checkpoint, measure, spread
 from offerscore.session import side_by_side
 from offerscore.sources.inputs import SourceTables
 from offerscore.sources.versioned import VersionedTable
@@ -218,7 +218,7 @@ class StoredDay(ScoringDay):
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return from_wide(self.warehouse.matrix.read(self.date))
+        return checkpoint(spread(from_wide(self.warehouse.matrix.read(self.date)), "user_id"))
 
     @property
     def assignments(self) -> DataFrame:

@@ -12,31 +12,45 @@ def slot_start(at: Column, length: int) -> Column:
 def look_ahead(probes: DataFrame, marks: DataFrame, key: list[str], reach: int) -> DataFrame:
     """Find the marks of each probe's key with ``at`` from its own to ``reach`` later, inclusive.
 
-    Both frames have a whole-number time ``at``, and marks an orderable ``mark``. The result has
-    one row per probed key and ``at`` that finds any: their number as ``marks``, and the smallest
-    as ``first_mark``.
-
-    Time is cut into slots as long as the reach. A probe then sees the rest of its own slot and
-    the next slot up to the same offset, so two running aggregates answer all probes of a slot.
-    Rows of one instant are merged first. A window thus never holds more than the distinct
-    instants of one slot, however busy a key is.
+    Both frames have a whole-number time ``at``, and marks a whole-number ``id``. The result has
+    one row per probed key and ``at`` that finds any: their number as ``marks``, and the ``at``
+    and ``id`` of the ``first``. Of marks at the same time, the lowest id is first.
+
+    Time is cut into slots as long as the reach. A probe sees the rest of its own slot, plus the
+    whole next slot less the part that is out of reach, so running totals answer all probes of
+    a slot in one pass. Rows of one instant are merged beforehand. A window thus never holds
+    more than the distinct instants of two slots, however busy a key is.
     """
-    at, mark = F.col("at"), F.col("mark")
-    points = (
-        probes.select(*key, at, F.lit(True).alias("probed"))
-        .unionByName(marks.select(*key, at, mark.alias("own")), True)
-        .unionByName(marks.select(*key, (at - reach).alias("at"), mark.alias("next")), True)
+    at, count = F.col("at"), F.col("count")
+    instants = (
+        probes.select(*key, at, F.lit(None).alias("id"))
+        .union(marks.select(*key, at, "id"))
+        .groupBy(*key, at)
+        .agg(
+            F.bool_or(F.isnull("id")).alias("probed"),
+            F.count("id").alias("count"),
+            F.min("id").alias("id"),
+        )
     )
-    instants = points.groupBy(*key, at).agg(
-        F.bool_or("probed").alias("probed"),
-        *[F.count(slot).alias(f"{slot}_marks") for slot in ("own", "next")],
-        *[F.min(slot).alias(f"{slot}_first") for slot in ("own", "next")],
+    # Marks get a copy in the slot before theirs, at the last time from which they are too far.
+    copies = F.when(count > 0, F.lit([False, True])).otherwise(F.lit([False]))
+    is_copy, slot = F.col("is_copy"), slot_start(at, reach)
+    slotted = instants.withColumn("is_copy", F.explode(copies)).withColumns(
+        {
+            "slot": F.when(is_copy, slot - reach).otherwise(slot),
+            "place": F.when(is_copy, at - reach - 1).otherwise(at),
+            "mark": F.when(count > 0, F.struct(at, "id")),
+        }
     )
-    slot = Window.partitionBy(*key, "slot")
-    from_here, up_to_here = slot.orderBy(at.desc()), slot.orderBy(at)
-    count = F.sum("own_marks").over(from_here) + F.sum("next_marks").over(up_to_here)
-    first = F.least(F.min("own_first").over(from_here), F.min("next_first").over(up_to_here))
-    answers = instants.withColumn("slot", slot_start(at, reach)).select(
-        *key, at, "probed", count.alias("marks"), first.alias("first_mark")
+
+    from_here = Window.partitionBy(*key, "slot").orderBy(F.desc("place"))
+    whole_slot = from_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    next_slot = F.sum(F.when(is_copy, count).otherwise(0)).over(whole_slot)
+    found = next_slot + F.sum(F.when(is_copy, -count).otherwise(count)).over(from_here)
+    first = F.coalesce(
+        F.min(F.when(~is_copy, F.col("mark"))).over(from_here),
+        F.min(F.when(is_copy, F.col("mark"))).over(whole_slot),
     )
-    return answers.where(F.col("probed") & (F.col("marks") > 0)).drop("probed")
+    answers = slotted.withColumns({"marks": found, "first": first})
+    is_answer = F.col("probed") & ~is_copy & (F.col("marks") > 0)
+    return answers.where(is_answer).select(*key, at, "marks", "first")

@@ -60,6 +60,13 @@ def test_fewer_clusters_only_with_fewer_distinct_profiles(spark, rates, expected
     assert len(kmeans.train(profiles, tags, 8).centroids.ids) == expected
 
 
+def test_training_many_clusters(spark, sample):
+    result = daily.train_user_clusters(spark, sample.path, clusters=kmeans.MANY_CLUSTERS + 1)
+    centres = pivot(result.toArrow(), "cluster_id", "tag", "weight")
+    assert len(centres.lines) == kmeans.MANY_CLUSTERS + 1
+    assert_good_fit(brute_force.profiles(sample).values, centres.values, slack=1.25)
+
+
 def test_sweep_reports_the_cost_of_each_fit(spark, tables):
     users = brute_force.profiles(tables)
     result = clusters.cluster_count_sweep(spark, tables.path).toArrow()

@@ -68,11 +68,11 @@ def test_looking_ahead_includes_both_ends_of_the_reach(spark):
     marks = [(random.randrange(3), random.randrange(-60, 60), mark) for mark in range(60)]
     expected = []
     for key, at in set(probes):
-        if found := [mark for other, then, mark in marks if other == key and 0 <= then - at <= 10]:
-            expected.append((key, at, len(found), min(found)))
+        if found := [mark[1:] for mark in marks if mark[0] == key and 0 <= mark[1] - at <= 10]:
+            expected.append((key, at, len(found), dict(zip(["at", "id"], min(found), strict=True))))
     result = look_ahead(
         spark.createDataFrame(probes, "key int, at bigint"),
-        spark.createDataFrame(marks, "key int, at bigint, mark int"),
+        spark.createDataFrame(marks, "key int, at bigint, id int"),
         ["key"],
         10,
     )
