@@ -43,6 +43,11 @@ def default_cluster_count(users: Column) -> Column:
     return F.when(users > FEW_USERS, F.round(F.sqrt(F.floor(users / 2))).cast("int"))
 
 
+def estimator(clusters: int, rounds: int = MAX_ROUNDS) -> KMeans:
+    """The seeded k-means. Only its row solver copes with fewer distinct points than clusters."""
+    return KMeans(k=clusters, seed=SEED, tol=TOLERANCE, maxIter=rounds, solver="row")
+
+
 def train(profiles: DataFrame, tags: Measured, clusters: int) -> ClusterModel:
     """Fit centroids over the given tags, numbered from 0.
 
@@ -93,7 +98,7 @@ def _fit_centres(profiles: DataFrame, tags: list[str], clusters: int, rounds: in
     sized = VectorSizeHint(inputCol="rates", size=len(tags), handleInvalid="optimistic")
     vectors = checkpoint(assembler.transform(sized.transform(dense)).select("features"))
 
-    kmeans = KMeans(k=clusters, seed=SEED, tol=TOLERANCE, maxIter=rounds)
+    kmeans = estimator(clusters, rounds)
     centres = kmeans.fit(vectors).clusterCenters()
     # Far outliers, such as robots, can draw all the samples of a short seeding to themselves.
     while len(centres) < clusters and len(centres) < _count_distinct(profiles):

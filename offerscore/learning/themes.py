@@ -1,12 +1,10 @@
 """Dividing contents into themes by k-means on their tag sets."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.learning.kmeans import SEED
-from offerscore.learning.refit import TOLERANCE
+from offerscore.learning.kmeans import estimator
 from offerscore.primitives.staging import checkpoint, spread
 
 # Tags are hashed into this many dimensions, so the centroids do not grow with the vocabulary.
@@ -24,6 +22,5 @@ def find_themes(contents: DataFrame, count: int) -> DataFrame:
         hashed = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="tags", outputCol="ones")
         unit_length = Normalizer(inputCol="ones", outputCol="features")
         vectors = unit_length.transform(hashed.transform(contents))
-        kmeans = KMeans(k=count, seed=SEED, tol=TOLERANCE, predictionCol="theme")
-        themed = kmeans.fit(vectors).transform(vectors)
+        themed = estimator(count).setPredictionCol("theme").fit(vectors).transform(vectors)
     return themed.select("content_id", F.size("tags").cast("long").alias("tag_count"), "theme")

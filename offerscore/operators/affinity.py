@@ -8,6 +8,7 @@ It is a sum and not a mean: a content gains from every past content that resembl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerscore.functions.ids import CONTENT, content_id
 from offerscore.operators.similarity import tag_cells
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import checkpoint, measure
@@ -59,6 +60,25 @@ def forecast(
     )
 
 
+def blind_spots(live: DataFrame, run_sets: DataFrame, affinity: DataFrame) -> DataFrame:
+    """The contents of a live snapshot that no user can score above 0, each with the ``reason``."""
+    new, old = run_sets.where("is_new"), run_sets.where("is_old")
+    similar = _through_tags(new, old, F.lit(1.0), "total_sim")
+    reason = (
+        F.when(F.isnull("tags"), "untagged")
+        .when(F.isnull("total_sim"), "nothing_similar")
+        .otherwise("similar_unclicked")
+    )
+    return (
+        live.select(*CONTENT, content_id())
+        .distinct()
+        .join(affinity, "content_id", "left_anti")
+        .join(new.select("content_id", "tags"), "content_id", "left")
+        .join(similar, "content_id", "left")
+        .select(*CONTENT, reason.alias("reason"))
+    )
+
+
 def _through_tags(
     targets: DataFrame, past: DataFrame, value: Column, name: str, *per: str
 ) -> DataFrame:

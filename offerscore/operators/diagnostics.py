@@ -71,10 +71,14 @@ def migrations(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def feature_drift(profiles: DataFrame, tags: DataFrame, weights: DataFrame) -> DataFrame:
     """Every tag of the profiles or of the model, with the interest in it and its top weight."""
-    interest = unpack(profiles).groupBy("tag").agg(
-        F.count("*").alias("engaged_users"), (F.sum("ctr") / profiles.count()).alias("mean_ctr")
+    users = profiles.count()
+    interest = (
+        unpack(profiles)
+        .groupBy("tag")
+        .agg(F.count("*").alias("engaged_users"), (F.sum("ctr") / users).alias("mean_ctr"))
     )
-    current = tags.join(interest, "tag", "left").withColumn("is_current", F.lit(True))
+    in_profiles = tags.withColumn("is_current", F.lit(users > 0)).where("is_current")
+    current = in_profiles.join(interest, "tag", "left")
     known = weights.groupBy("tag").agg(F.max("weight").alias("max_weight"))
     found_in = (
         F.when(F.isnull("is_current"), "model_only")

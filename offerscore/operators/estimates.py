@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.dates import utc_day
@@ -25,7 +25,7 @@ def reach(impressions: DataFrame) -> DataFrame:
     totals = per_offer.rollup(*OFFER).agg(
         grain("offer", "campaign", "total"),
         F.sum("impressions").alias("impressions"),
-        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("reach"),
+        _merged_count("users").alias("reach"),
     )
     return totals.select("grain", *OFFER, "impressions", "reach")
 
@@ -46,7 +46,7 @@ def monthly_users(events: DataFrame) -> DataFrame:
         .groupBy(run_date)
         .agg(
             F.sum("events").alias("event_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
+            _merged_count("users").alias("users"),
             F.bool_or(day == run_date).alias("has_events"),
         )
         .where("has_events")
@@ -63,3 +63,13 @@ def score_cutoffs(scores: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     )
     rows = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "cutoff"))
     return summary.select(*CONTENT, "users", rows).select(*CONTENT, "percentile", "users", "cutoff")
+
+
+def _merged_count(sketches: str) -> Column:
+    """Aggregate sketches into one estimate that does not depend on how the input was split.
+
+    A sketch that was never merged estimates from the order in which its values came. Merging the
+    result with itself makes it use its registers alone.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

@@ -21,6 +21,12 @@ def best_offers(scorer: Scorer, profiles: DataFrame, count: int) -> DataFrame:
     return best.select("user_id", "page_id", "offer_rank", *OFFER, "score")
 
 
+def first_place_shares(scorer: Scorer, profiles: DataFrame) -> DataFrame:
+    """For each content that tops its page for anybody: for how many users, and what share."""
+    firsts = best_offers(scorer, profiles, 1).groupBy(*CONTENT).agg(F.count("*").alias("users"))
+    return firsts.withColumn("share", F.col("users") / profiles.count())
+
+
 def best_contents(scorer: Scorer, profiles: DataFrame) -> DataFrame:
     """Every user's single best ``content_id`` and its ``score``; other columns pass through."""
     scores = scorer.shortlist(profiles).drop(*CONTENT)
@@ -43,8 +49,11 @@ def main_reasons(
     it on its own click ratios. These contributions sum to the best content's score.
     """
     sets = tag_sets.select("content_id", "tags").for_join()
-    best = best_contents(scorer, profiles).join(sets, "content_id").select(
-        "user_id", F.col("content_id").alias("new_content"), F.col("tags").alias("new_tags")
+    best = (
+        best_contents(scorer, profiles)
+        .join(sets, "content_id")
+        .select("user_id", "content_id", "tags")
+        .toDF("user_id", "new_content", "new_tags")
     )
     own_ratios = ratios.select("content_id", "cluster_id", F.col("clicks_ratio").alias("affinity"))
     reasons = (

@@ -148,11 +148,16 @@ class ScoringDay:
     @cached_property
     def profiles(self) -> DataFrame:
         """The lines of the user-by-tag matrix."""
-        return checkpoint(build_profiles(self.tag_rates))
+        return self.profiles_from(self.tag_rates)
+
+    def profiles_from(self, tag_rates: DataFrame) -> DataFrame:
+        """The profiles in a table of rates. A matrix without any tag has no lines either."""
+        has_tags = not self.old_tags.where(F.isnotnull("tag")).isEmpty()
+        return checkpoint(build_profiles(tag_rates if has_tags else tag_rates.limit(0)))
 
     def profiles_of(self, activity: Activity) -> DataFrame:
         """Profiles from other events than the month's, over the same past contents."""
-        return checkpoint(build_profiles(tag_rates_by_user(activity, self.past_contents)))
+        return self.profiles_from(tag_rates_by_user(activity, self.past_contents))
 
     @property
     def assignments(self) -> DataFrame:
@@ -164,12 +169,10 @@ class ScoringDay:
         """The tagged past and live contents with their standard tags."""
         return measure(run_tag_sets(self.old_tags, self.new_tags))
 
-    @cached_property
+    @property
     def scored_contents(self) -> DataFrame:
-        """The live contents that can be compared with past ones: both sides need tags."""
-        sets = self.tag_sets.rows
-        has_past = not sets.where("is_old").isEmpty()
-        return sets.where(F.col("is_new") & has_past).select("content_id")
+        """The live contents that get a score: those with a tag."""
+        return self.tag_sets.rows.where("is_new").select("content_id")
 
     @cached_property
     def cluster_ratios(self) -> DataFrame:
@@ -178,7 +181,7 @@ class ScoringDay:
     @property
     def affinity(self) -> DataFrame:
         self.prepare("model", "activity", "past_contents")
-        self.prepare("cluster_ratios", "scored_contents")
+        self.prepare("cluster_ratios", "tag_sets")
         sets = self.tag_sets.rows
         return affinity_by_tags(sets.where("is_new"), sets.where("is_old"), self.cluster_ratios)
 

@@ -16,12 +16,12 @@ from offerscore.operators import feed
 from offerscore.operators.catalog import content_tags
 from offerscore.operators.clusters import assign
 from offerscore.operators.facts import cluster_ctr_table, user_content_facts, user_tag_rates
-from offerscore.operators.profiles import build_profiles, to_wide
+from offerscore.operators.profiles import to_wide
 from offerscore.operators.scoring import score_table
 from offerscore.operators.serving import pack_entries, upsert_entries
 from offerscore.operators.similarity import similarity_table
 from offerscore.plans.day import ScoringDay
-from offerscore.primitives.staging import checkpoint, checkpoint_with
+from offerscore.primitives.staging import checkpoint_with
 from offerscore.session import side_by_side
 from offerscore.sources.dated import DatedTable
 
@@ -75,14 +75,13 @@ def build_facts(day: ScoringDay) -> None:
 
 def build_matrix(day: ScoringDay) -> None:
     """Store the zero-filled matrix with one line per user and one column per standard tag."""
-    profiles = require_rows(checkpoint(build_profiles(day.tag_rates)), "the users' tag rates")
-    require_rows(day.profile_tags.rows, "the tags of past contents")
+    profiles = require_rows(day.profiles_from(day.tag_rates), "the users' tag rates")
     day.warehouse.matrix.write(to_wide(profiles, day.profile_tags), day.date)
 
 
 def train_clusters(day: ScoringDay) -> None:
     """Fit k-means to the matrix and save the result as the model that later runs use."""
-    profiles = _require_matrix(day)
+    profiles = require_rows(day.profiles, "the user-by-tag matrix")
     clusters = kmeans.cluster_count(profiles.count(), day.settings.clusters)
     model = kmeans.train(profiles, day.profile_tags, clusters)
     day.warehouse.model.write(model.weights)
@@ -93,7 +92,8 @@ def train_clusters(day: ScoringDay) -> None:
 def assign_clusters(day: ScoringDay) -> None:
     """Store every user's profile with the nearest centroid of the saved model."""
     day.prepare("model", "profiles")
-    day.warehouse.assignments.write(assign(_require_matrix(day), day.model), day.date)
+    profiles = require_rows(day.profiles, "the user-by-tag matrix")
+    day.warehouse.assignments.write(assign(profiles, day.model), day.date)
 
 
 def compare_contents(day: ScoringDay) -> None:
@@ -126,9 +126,3 @@ def publish_scores(day: ScoringDay) -> None:
     scores = require_rows(day.scores, "the scores")
     entries = pack_entries(scores, day.published_at, day.settings.ttl)
     day.warehouse.serving_store.write(upsert_entries(day.serving_store, entries, day.published_at))
-
-
-def _require_matrix(day: ScoringDay) -> DataFrame:
-    profiles = require_rows(day.profiles, "the user-by-tag matrix")
-    require_rows(day.profile_tags.rows, "the tags of past contents")
-    return profiles

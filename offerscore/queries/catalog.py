@@ -48,6 +48,12 @@ def feed_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.validation_report(responses)
 
 
+def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payload, campaign and offer that the ingest rejects, with its place and the reason."""
+    responses = feed.parse_responses(source_table(spark, source_dir, "campaign_feed"))
+    return feed.rejects(responses).drop("fetched_at", "text")
+
+
 def tag_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every spelling of a tag in snapshots and feed, with the standard form that it falls under."""
     stored = source_table(spark, source_dir, "offer_snapshots").select("offer_tags")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.functions.clicks import is_impression
 from offerscore.operators import estimates, evaluation, ranking
-from offerscore.operators.affinity import affinity_table, forecast
+from offerscore.operators.affinity import affinity_table, blind_spots, forecast
 from offerscore.operators.catalog import tag_sets
 from offerscore.operators.events import tally
 from offerscore.queries.context import RUN_DATE, feed_tag_sets, open_day
@@ -31,6 +31,14 @@ def booked_offer_affinity(
     return forecast(booked, tag_sets(day.past_contents.rows), clusters, day.cluster_ratios)
 
 
+def unscorable_live_offers(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The live contents that the scores will never promote, and why; most need better tags."""
+    day = open_day(spark, source_dir, run_date)
+    return blind_spots(day.live_snapshot, day.tag_sets.rows, day.affinity)
+
+
 def top_offers_per_page(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 3
 ) -> DataFrame:
@@ -39,6 +47,14 @@ def top_offers_per_page(
     return ranking.best_offers(day.scorer, day.profiles, count)
 
 
+def first_place_shares(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How the first place on each page is shared out, to spot offers that would crowd out all."""
+    day = open_day(spark, source_dir, run_date)
+    return ranking.first_place_shares(day.scorer, day.profiles)
+
+
 def offer_top_audience(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 100
 ) -> DataFrame:

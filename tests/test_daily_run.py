@@ -18,6 +18,7 @@ from offerscore.errors import (
 from offerscore.plans import jobs
 from offerscore.plans.day import ScoringDay, Settings, StoredDay
 from offerscore.plans.runner import SEQUENCES, run
+from offerscore.queries.scores import unscorable_live_offers
 from offerscore.sources.warehouse import Warehouse
 from tests import example
 from tests.example import RUN_DATE
@@ -140,6 +141,19 @@ def test_clustered_users_without_facts_are_kept_under_a_null_content(spark, sett
     )
 
 
+def test_each_reason_why_a_live_offer_cannot_score(spark, settings):
+    more = [
+        (RUN_DATE - timedelta(days=1), 1, 10, 102, ["Golf"], None, None),
+        (RUN_DATE, 1, 20, 202, ["golf"], None, None),
+        (RUN_DATE, 1, 20, 203, [None], None, None),
+    ]
+    land(settings.source_dir, "offer_snapshots", more, part=1)
+    assert_rows(
+        unscorable_live_offers(spark, settings.source_dir).select("offer_id", "reason"),
+        [(201, "nothing_similar"), (202, "similar_unclicked"), (203, "untagged")],
+    )
+
+
 def test_an_unknown_job_is_refused(spark, settings):
     with pytest.raises(UnknownJobError, match="score_users"):
         run(spark, "score", RUN_DATE, settings)

@@ -6,6 +6,7 @@ from math import ceil, floor
 import numpy as np
 import pytest
 
+from offerscore.operators.estimates import reach
 from offerscore.queries import clusters, events, scores, similarity
 from tests import brute_force
 from tests.support import rows_of
@@ -24,6 +25,18 @@ def test_reach(spark, tables):
     assert rows_of(events.approx_offer_reach(spark, tables.path)) == expected
 
 
+def test_reach_ignores_repeats_and_how_the_log_is_split(spark):
+    def estimate(rows: int, partitions: int) -> set[int]:
+        log = spark.range(0, rows, 1, partitions).selectExpr(
+            "id % 100000 AS user_id", "1L AS campaign_id", "1L AS offer_id"
+        )
+        return {row.reach for row in reach(log).collect()}
+
+    (once,) = estimate(100_000, 1)
+    assert once == pytest.approx(100_000, rel=0.05)
+    assert estimate(250_000, 7) == {once}
+
+
 def test_monthly_users(spark, tables):
     exact = """
         SELECT run_date, count(*), count(DISTINCT user_id)

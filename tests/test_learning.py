@@ -127,6 +127,11 @@ def test_themes_gain_about_as_much_as_exact_kmeans(spark, tables):
     assert gain >= 0.6 * (undivided - brute_force.typical_kmeans_cost(points, 8))
 
 
+def test_fewer_contents_than_themes(spark, settings):
+    themed = rows_of(similarity.content_theme_clusters(spark, settings.source_dir))
+    assert sorted(theme for _, _, theme in themed) == [0, 1]
+
+
 def assert_near_best_rank(preferences, rank):
     result = preferences.selectExpr("*", "concat(campaign_id, '_', offer_id) AS offer").toArrow()
     ones = pivot(result, "user_id", "offer", "clicked").values

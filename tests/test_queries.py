@@ -4,7 +4,7 @@ import pytest
 
 from offerscore import queries
 from offerscore.queries import sql
-from tests.support import assert_rows
+from tests.support import assert_rows, land
 
 QUERIES = queries.by_name()
 WITH_SQL = [name for name in QUERIES if name in sql.names()]
@@ -50,6 +50,15 @@ def test_when_nothing_can_be_broadcast(spark, odd, event_log, name):
     assert "BroadcastExchange" not in event_log.since(start)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["abnormal_users", "score_decile_lift", "click_factor_scores", "approx_lookalike_users"],
+)
+def test_a_report_on_no_events_is_empty(spark, settings, name):
+    land(settings.source_dir, "ad_events", [])
+    assert QUERIES[name](spark, settings.source_dir).isEmpty()
+
+
 def test_the_month_and_the_needed_columns_are_pushed_into_the_scan(spark, odd, capsys):
     QUERIES["clicked_offer_ctr"](spark, odd.path).explain("formatted")
     plan = capsys.readouterr().out
