@@ -1,8 +1,6 @@
 """General-purpose column expressions."""
 
 import json
-import operator
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null, in a form that Parquet can prune by."""
-    return reduce(operator.and_, [F.col(name).isNotNull() for name in names])
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def nested_literal(value: list, data_type: str) -> Column:

@@ -16,9 +16,7 @@ SEPARATOR = "_"
 
 def content_id() -> Column:
     """``page_campaign_offer`` as one text, or null if a part is null."""
-    separator = F.lit(SEPARATOR)
-    page, campaign, offer = (F.col(part).cast("string") for part in CONTENT)
-    return F.concat(page, separator, campaign, separator, offer).alias("content_id")
+    return F.expr(f" || '{SEPARATOR}' || ".join(CONTENT)).alias("content_id")
 
 
 def content_parts(content: Column | str) -> list[Column]:

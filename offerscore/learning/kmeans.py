@@ -19,8 +19,9 @@ from offerscore.operators.clusters import assign
 from offerscore.operators.model import ClusterModel, matrix_fits
 from offerscore.operators.profiles import dense_rates
 from offerscore.primitives.staging import Measured, checkpoint
-from offerscore.session import MATRIX_LIMIT, side_by_side
+from offerscore.session import MATRIX_LIMIT
 from offerscore.sources.folders import empty_table
+from offerscore.threads import side_by_side
 
 SEED = 1
 # Beyond this many clusters, a round is faster as a matrix product than in Spark ML.

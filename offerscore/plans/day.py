@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +26,9 @@ from offerscore.operators.scoring import Scorer
 from offerscore.operators.similarity import run_tag_sets
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import Measured, checkpoint, measure, spread
-from offerscore.session import side_by_side
 from offerscore.sources.inputs import SourceTables
-from offerscore.sources.versioned import VersionedTable
 from offerscore.sources.warehouse import Warehouse
+from offerscore.threads import computed_once, side_by_side
 
 
 @dataclass(frozen=True)
@@ -66,7 +64,7 @@ class ScoringDay:
         return type(self)(self.spark, run_date, self.settings)
 
     def prepare(self, *names: str) -> None:
-        """Work out some of the results below side by side. None may depend on another."""
+        """Work out several of the results below side by side, ahead of their use."""
         waiting = [name for name in names if name not in vars(self)]
         side_by_side(self.spark, lambda name: getattr(self, name), waiting)
 
@@ -102,23 +100,33 @@ class ScoringDay:
         """The snapshot of the run date; empty if there is none."""
         return self.snapshots(single_day(self.date))
 
-    @property
-    def model_weights(self) -> DataFrame:
-        return self._current(self.warehouse.model, "cluster_model")
+    @computed_once
+    def model_version(self) -> int | None:
+        """The newest saved model when first asked; None stands for the source's."""
+        return self.warehouse.model.latest()
 
-    @cached_property
+    @computed_once
     def model(self) -> ClusterModel:
-        return ClusterModel.from_weights(self.model_weights)
+        return self.load_model(self.model_version)
+
+    def load_model(self, version: int | None) -> ClusterModel:
+        if version is None:
+            return ClusterModel.from_weights(self.sources.read("cluster_model"))
+        return ClusterModel.from_weights(self.warehouse.model.require(version))
 
     @property
     def serving_store(self) -> DataFrame:
-        return self._current(self.warehouse.serving_store, "serving_store")
+        """The store as last published, or the source's before the first publication."""
+        published = self.warehouse.serving_store
+        if published.latest() is None:
+            return self.sources.read("serving_store")
+        return published.read()
 
-    @cached_property
+    @computed_once
     def activity(self) -> Activity:
         return Activity.of(self.events)
 
-    @cached_property
+    @computed_once
     def past_contents(self) -> Measured:
         """The contents of the catalog history, each with its earliest tags."""
         return measure(earliest_versions(self.past_snapshots).select(*CONTENT, "offer_tags"))
@@ -137,22 +145,22 @@ class ScoringDay:
 
     @property
     def tag_rates(self) -> DataFrame:
-        self.prepare("activity", "past_contents")
         return tag_rates_by_user(self.activity, self.past_contents)
 
-    @cached_property
+    @computed_once
     def profile_tags(self) -> Measured:
         """The columns of the user-by-tag matrix."""
         return measure(standard_tags(self.old_tags))
 
-    @cached_property
+    @computed_once
     def profiles(self) -> DataFrame:
         """The lines of the user-by-tag matrix."""
+        self.prepare("activity", "profile_tags")
         return self.profiles_from(self.tag_rates)
 
     def profiles_from(self, tag_rates: DataFrame) -> DataFrame:
         """The profiles in a table of rates. A matrix without any tag has no lines either."""
-        has_tags = not self.old_tags.where(F.isnotnull("tag")).isEmpty()
+        has_tags = self.profile_tags.count > 0
         return checkpoint(build_profiles(tag_rates if has_tags else tag_rates.limit(0)))
 
     def profiles_of(self, activity: Activity) -> DataFrame:
@@ -164,7 +172,7 @@ class ScoringDay:
         self.prepare("model", "profiles")
         return assign(self.profiles, self.model)
 
-    @cached_property
+    @computed_once
     def tag_sets(self) -> Measured:
         """The tagged past and live contents with their standard tags."""
         return measure(run_tag_sets(self.old_tags, self.new_tags))
@@ -174,30 +182,25 @@ class ScoringDay:
         """The live contents that get a score: those with a tag."""
         return self.tag_sets.rows.where("is_new").select("content_id")
 
-    @cached_property
+    @computed_once
     def cluster_ratios(self) -> DataFrame:
         return checkpoint(cluster_ratios(self.assignments, self.facts))
 
     @property
     def affinity(self) -> DataFrame:
-        self.prepare("model", "activity", "past_contents")
         self.prepare("cluster_ratios", "tag_sets")
         sets = self.tag_sets.rows
         return affinity_by_tags(sets.where("is_new"), sets.where("is_old"), self.cluster_ratios)
 
-    @cached_property
+    @computed_once
     def scorer(self) -> Scorer:
-        affinity = self.affinity
-        return Scorer(self.model, self.scored_contents, affinity)
+        self.prepare("cluster_ratios", "tag_sets")
+        return Scorer(self.model, self.scored_contents, self.affinity)
 
     @property
     def scores(self) -> DataFrame:
         return self.scorer.score(self.profiles)
 
-    def _current(self, stored: VersionedTable, name: str) -> DataFrame:
-        """The warehouse's version of a table, or the source's until a job has written one."""
-        return self.sources.read(name) if stored.latest() is None else stored.read()
-
 
 class StoredDay(ScoringDay):
     """Reads each step's result from the dated folder that its job has left in the warehouse."""
@@ -219,7 +222,7 @@ class StoredDay(ScoringDay):
     def tag_rates(self) -> DataFrame:
         return self.warehouse.tag_ctr.read(self.date)
 
-    @cached_property
+    @computed_once
     def profiles(self) -> DataFrame:
         return checkpoint(spread(from_wide(self.warehouse.matrix.read(self.date)), "user_id"))
 
@@ -227,7 +230,7 @@ class StoredDay(ScoringDay):
     def assignments(self) -> DataFrame:
         return self.warehouse.assignments.read(self.date)
 
-    @cached_property
+    @computed_once
     def similarities(self) -> DataFrame:
         return self.warehouse.similarities.require(self.date)
 
@@ -243,6 +246,13 @@ class StoredDay(ScoringDay):
     def affinity(self) -> DataFrame:
         return affinity_by_similarity(self.similarities, self.cluster_ratios)
 
+    @computed_once
+    def scorer(self) -> Scorer:
+        """Uses the model that made the assignments: a newer one may number its clusters anew."""
+        assignment = self.warehouse.assignments.require(self.date).select("model_version").first()
+        model = self.load_model(assignment.model_version)
+        return Scorer(model, self.scored_contents, self.affinity)
+
     @property
     def scores(self) -> DataFrame:
         return self.warehouse.scores.read(self.date)

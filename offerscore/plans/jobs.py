@@ -6,7 +6,7 @@ own output for the run date. Other dates are never touched.
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from offerscore.errors import UnreadableFeedError, require_rows
@@ -22,8 +22,8 @@ from offerscore.operators.serving import pack_entries, upsert_entries
 from offerscore.operators.similarity import similarity_table
 from offerscore.plans.day import ScoringDay
 from offerscore.primitives.staging import checkpoint_with
-from offerscore.session import side_by_side
 from offerscore.sources.dated import DatedTable
+from offerscore.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,9 @@ def assign_clusters(day: ScoringDay) -> None:
     """Store every user's profile with the nearest centroid of the saved model."""
     day.prepare("model", "profiles")
     profiles = require_rows(day.profiles, "the user-by-tag matrix")
-    day.warehouse.assignments.write(assign(profiles, day.model), day.date)
+    version = F.lit(day.model_version).cast("long")
+    assignments = assign(profiles, day.model).withColumn("model_version", version)
+    day.warehouse.assignments.write(assignments, day.date)
 
 
 def compare_contents(day: ScoringDay) -> None:

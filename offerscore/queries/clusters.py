@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.learning.kmeans import sweep
 from offerscore.operators import diagnostics
-from offerscore.operators.clusters import assign, distances
+from offerscore.operators.clusters import distances
 from offerscore.operators.lookalikes import lookalikes
 from offerscore.plans.upkeep import refine_model
 from offerscore.queries.context import RUN_DATE, open_day
+from offerscore.threads import side_by_side
 
 
 def user_cluster_weights(
@@ -42,7 +43,7 @@ def cluster_migration(
     """How many users changed cluster, arrived or left since an earlier run date."""
     day = open_day(spark, source_dir, run_date)
     earlier = day.on(run_date - timedelta(days=days_back))
-    return diagnostics.migrations(assign(earlier.profiles, day.model), day.assignments)
+    return diagnostics.migrations(*side_by_side(spark, lambda run: run.assignments, [earlier, day]))
 
 
 def model_feature_drift(
@@ -50,7 +51,7 @@ def model_feature_drift(
 ) -> DataFrame:
     """The saved model's tags against the profiles', to show what interest the model misses."""
     day = open_day(spark, source_dir, run_date)
-    return diagnostics.feature_drift(day.profiles, day.profile_tags.rows, day.model_weights)
+    return diagnostics.feature_drift(day.profiles, day.profile_tags.rows, day.model.weights)
 
 
 def refine_stored_centroids(

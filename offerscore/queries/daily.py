@@ -52,7 +52,7 @@ def assign_user_clusters(
     """Every active user's nearest centroid in the saved model, and the distance to it."""
     day = open_day(spark, source_dir, run_date)
     jobs.assign_clusters(day)
-    return day.warehouse.assignments.read(run_date).drop("profile")
+    return day.warehouse.assignments.read(run_date).select("user_id", "cluster_id", "distance")
 
 
 def content_similarity(
@@ -104,7 +104,7 @@ def retrain_and_score_run(
     """The new model's coordinates and the published scores, after all nine jobs of a day."""
     day = open_day(spark, source_dir, run_date)
     run(spark, "retrain", run_date, day.settings)
-    centroids = day.model_weights.select(F.lit("centroid"), "cluster_id", "tag", "weight")
+    centroids = day.model.weights.select(F.lit("centroid"), "cluster_id", "tag", "weight")
     scores = day.warehouse.scores.read(run_date).select(
         F.lit("score"), F.col("user_id").cast("long"), content_id(), "score"
     )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from offerscore.errors import MissingInputError, require_rows
-from offerscore.session import side_by_side
 from offerscore.sources.folders import Folder, empty_table
+from offerscore.threads import side_by_side
 
 
 class DatedTable:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerscore.errors import MissingInputError
 from offerscore.primitives.changes import DELETE, UPDATE, Differ, any_difference, changes_between
 from offerscore.primitives.staging import checkpoint_with
 from offerscore.sources.folders import Folder, empty_table
@@ -46,6 +47,12 @@ class VersionedTable:
         latest = self.latest(before)
         return self.read_versions([] if latest is None else [latest]).drop("version")
 
+    def require(self, version: int) -> DataFrame:
+        """One particular version, for a job that must not go on without it."""
+        if not self.version_folder(version).is_finished():
+            raise MissingInputError(f"{self.version_folder(version).path} is missing")
+        return self.read(before=version + 1)
+
     def read_versions(self, versions: list[int]) -> DataFrame:
         """Several versions as one table, told apart by a ``version`` column."""
         spark, schema = self.folder.spark, f"{self.schema}, version bigint"

@@ -52,7 +52,8 @@ class Warehouse:
         # ``profile`` is the user's feature vector, sparse and labelled by tag.
         self.assignments = DatedTable(
             root / "assign_user_clusters",
-            "user_id bigint, profile map<string,double>, cluster_id bigint, distance double",
+            "user_id bigint, profile map<string,double>, cluster_id bigint, distance double,"
+            " model_version bigint",
         )
         self.similarities = DatedTable(root / "content_similarity", SIMILARITY_SCHEMA)
         self.cluster_ctr = DatedTable(

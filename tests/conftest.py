@@ -1,7 +1,8 @@
 """The Spark session and the source tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -24,9 +25,10 @@ def event_log(tmp_path_factory: pytest.TempPathFactory) -> EventLog:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory, event_log: EventLog) -> SparkSession:
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             # Days and hours are UTC whatever the session says; an awkward zone proves it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -49,6 +51,22 @@ def nothing_fits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session")
+def all_at_once(request: pytest.FixtureRequest) -> Callable:
+    """Do the Spark work of a test for all its selected ``name`` parameters side by side.
+
+    On tiny tables Spark mostly waits, so this is several times faster than taking turns.
+    """
+
+    def start(test: Callable, work: Callable[[str], object]) -> dict[str, Future]:
+        cases = [item for item in request.session.items if item.function is test]
+        names = [case.callspec.params["name"] for case in cases]
+        with ThreadPoolExecutor(5) as pool:
+            return {name: pool.submit(work, name) for name in names}
+
+    return start
+
+
 @pytest.fixture(scope="session")
 def small_sample() -> Tables:
     return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

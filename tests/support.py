@@ -106,10 +106,11 @@ class EventLog:
     def position(self) -> int:
         return self._file().stat().st_size
 
-    def since(self, position: int) -> str:
+    def mentions(self, words: list[str], since: int = 0) -> set[str]:
+        """Those of the words that occur from a position on."""
         with self._file().open("rb") as log:
-            log.seek(position)
-            return log.read().decode(errors="replace")
+            log.seek(since)
+            return {word for line in log for word in words if word.encode() in line}
 
     def _file(self) -> Path:
         return next(self._folder.glob("local-*"))

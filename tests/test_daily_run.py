@@ -63,7 +63,7 @@ def test_the_matrix_has_a_column_per_standard_tag(finished):
 def test_assignments_keep_the_feature_vector(finished):
     first, second = [("cine", 0.5)], [("cine", 1.0), ("futbol", 1.0)]
     expected = [(1, first, 0, 0.0), (2, second, 2, 0.5), (3, [], 0, 0.5)]
-    assert_rows(finished.assignments.read(RUN_DATE), expected)
+    assert_rows(finished.assignments.read(RUN_DATE).drop("model_version"), expected)
 
 
 def test_scores(finished):
@@ -100,7 +100,8 @@ def test_a_stopped_run_resumes_where_it_broke_off(spark, settings):
     assert kept < files_in(settings.warehouse_dir)
     assert run(spark, "scoring", RUN_DATE, settings, resume=True) == []
 
-    # Scores that are older than one of their inputs are not reused.
+    # Scores that are older than an input are redone, with the model that assigned the users.
+    stored.model.write(spark.createDataFrame([(0, "cine", 9.0)], stored.model.schema))
     run(spark, "total_cluster_ctr", RUN_DATE, settings)
     assert run(spark, "scoring", RUN_DATE, settings, resume=True) == ["score_users"]
     assert_rows(stored.scores.read(RUN_DATE), SCORES)
@@ -127,7 +128,7 @@ def test_training_replaces_the_model_with_one_that_loads_the_same(spark, setting
 def test_clustered_users_without_facts_are_kept_under_a_null_content(spark, settings, finished):
     stored = Warehouse(spark, settings.warehouse_dir)
     stored.facts.write(finished.facts.read(RUN_DATE), RUN_DATE)
-    members = [(2, {}, 2, 0.0), (98, {}, 2, 0.0), (99, {}, 4, 0.0)]
+    members = [(2, {}, 2, 0.0, None), (98, {}, 2, 0.0, None), (99, {}, 4, 0.0, None)]
     stored.assignments.write(spark.createDataFrame(members, stored.assignments.schema), RUN_DATE)
     run(spark, "total_cluster_ctr", RUN_DATE, settings)
     assert_rows(
@@ -222,7 +223,8 @@ def test_ingest_quarantines_each_broken_part_and_keeps_its_neighbours(spark, set
     # These payloads are made up and broken on purpose.
     mixed = """[
         {"id": 1, "from": "2024-01-01", "to": "2024-01-31", "offers": [{"id": 8}, {}]},
-        {"id": 2, "pageId": 5, "status": "PAUSED", "from": "2024-01-20T23:00", "to": "2024-01-20",
+        {"id": 2, "pageId": 4, "pageId": 5, "status": "PAUSED",
+         "from": "2024-01-20T23:00", "to": "2024-01-20",
          "offers": [{"id": "x"}, {"id": 9, "tags": [{"name": "a"}, {}, {"name": "b"}]}]}
     ]"""
     fetched = utc("2024-01-20 06:00")

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
+from functools import partial
+
 import pytest
 
 from offerscore import queries
@@ -12,24 +14,40 @@ WITH_SQL = [name for name in QUERIES if name in sql.names()]
 UNWANTED_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-def assert_matches_sql(spark, tables, name):
-    result, expected = QUERIES[name](spark, tables.path), tables.expected(name)
-    assert result.columns == expected.column_names
+def answer(spark, tables, name):
+    return QUERIES[name](spark, tables.path).toArrow()
+
+
+def assert_matches_sql(result, tables, name):
+    expected = tables.expected(name)
+    assert result.column_names == expected.column_names
     assert len(expected) > 0
     assert_rows(result, expected)
 
 
+@pytest.fixture(scope="module")
+def odd_answers(spark, odd, all_at_once):
+    return all_at_once(test_on_odd_rows, partial(answer, spark, odd))
+
+
+@pytest.fixture(scope="module")
+def sample_answers(spark, small_sample, all_at_once):
+    return all_at_once(test_on_sample_tables, partial(answer, spark, small_sample))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd, event_log, name):
-    start = event_log.position()
-    assert_matches_sql(spark, odd, name)
-    plans = event_log.since(start)
-    assert [operator for operator in UNWANTED_OPERATORS if operator in plans] == []
+def test_on_odd_rows(odd, odd_answers, name):
+    assert_matches_sql(odd_answers[name].result(), odd, name)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_sample, name):
-    assert_matches_sql(spark, small_sample, name)
+def test_on_sample_tables(small_sample, sample_answers, name):
+    assert_matches_sql(sample_answers[name].result(), small_sample, name)
+
+
+@pytest.mark.usefixtures("odd_answers")
+def test_no_statement_so_far_has_an_unwanted_operator(event_log):
+    assert event_log.mentions(UNWANTED_OPERATORS) == set()
 
 
 @pytest.mark.parametrize(
@@ -46,8 +64,8 @@ def test_on_sample_tables(spark, small_sample, name):
 @pytest.mark.usefixtures("nothing_fits")
 def test_when_nothing_can_be_broadcast(spark, odd, event_log, name):
     start = event_log.position()
-    assert_matches_sql(spark, odd, name)
-    assert "BroadcastExchange" not in event_log.since(start)
+    assert_matches_sql(answer(spark, odd, name), odd, name)
+    assert event_log.mentions(["BroadcastExchange", "SortMergeJoin"], start) == {"SortMergeJoin"}
 
 
 @pytest.mark.parametrize(

@@ -43,10 +43,18 @@ def run_interrupted(spark, folder, kind: type[StreamingJob]) -> StreamingJob:
     return job
 
 
+@pytest.fixture(scope="module")
+def resumed_jobs(spark, tmp_path_factory, all_at_once):
+    folder = tmp_path_factory.mktemp("streams")
+    return all_at_once(
+        test_the_result_does_not_depend_on_cuts_order_or_stops,
+        lambda name: run_interrupted(spark, folder / name, STREAMS[name]),
+    )
+
+
 @pytest.mark.parametrize("name", [name for name in STREAMS if name != CentroidUpdates.name])
-def test_the_result_does_not_depend_on_cuts_order_or_stops(spark, odd, tmp_path, name):
-    job = run_interrupted(spark, tmp_path, STREAMS[name])
-    assert_rows(job.read(), odd.expected(f"stream_{name}"))
+def test_the_result_does_not_depend_on_cuts_order_or_stops(odd, resumed_jobs, name):
+    assert_rows(resumed_jobs[name].result().read(), odd.expected(f"stream_{name}"))
 
 
 def test_centroids_stay_at_the_mean_of_their_start_and_their_members(spark, odd, tmp_path):
@@ -65,7 +73,7 @@ def test_centroids_stay_at_the_mean_of_their_start_and_their_members(spark, odd,
         rates = [dict(profile).get(tag, 0.0) for _, profile, home in members if home == cluster]
         expected.append((cluster, tag, fmean([start.get((cluster, tag), 0.0), *rates]), len(rates)))
     assert_rows(job.read(), expected)
-    assert_rows(job.day.model_weights, job.read().drop("members"))
+    assert_rows(job.day.warehouse.model.read(), job.read().drop("members"))
 
 
 def test_landing_sets_incomplete_rows_aside(spark, odd, tmp_path):
