@@ -55,12 +55,13 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         clusters=options.clusters,
         publish_time=options.publish_time,
         ttl=timedelta(seconds=options.ttl_seconds),
+        catalog_tables=dict(options.table),
     )
     runner.run(spark, options.name, options.date, settings, options.resume)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = Settings(options.sources, options.warehouse)
+    settings = Settings(options.sources, options.warehouse, catalog_tables=dict(options.table))
     # A stream builds on the stored run of its date if there is one, else on the sources.
     day = StoredDay(spark, options.date, settings)
     if not day.warehouse.scores.has(options.date):
@@ -109,4 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (job, stream):
         command.add_argument("--warehouse", required=True, help="the folder of stored tables")
         command.add_argument("--date", type=date.fromisoformat, default=today, help="the run date")
+        command.add_argument(
+            "--table",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("SOURCE", "TABLE"),
+            help="read a source from a table of the Spark catalog instead of the folder",
+        )
     return parser

@@ -38,13 +38,14 @@ def attribute_clicks(events: DataFrame) -> DataFrame:
     )
 
 
-def impression_outcomes(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+def impression_outcomes(impressions: DataFrame, clicks: DataFrame, *keep: str) -> DataFrame:
     """How many clicks followed each impression within reach, and when the first one came.
 
-    Both inputs must be free of copies. One click may count for several impressions.
+    Both inputs must be free of copies. One click may count for several impressions. ``keep``
+    names further columns of the impressions to pass through.
     """
     at = F.unix_micros("created_at").alias("at")
-    probes = impressions.select("event_id", *USER_OFFER, "created_at", at)
+    probes = impressions.select("event_id", *USER_OFFER, "created_at", at, *keep)
     marks = clicks.select(*USER_OFFER, at, F.col("event_id").alias("id"))
     found = look_ahead(possibly_clicked(probes, clicks), marks, USER_OFFER, CLICK_REACH)
     return probes.join(found, [*USER_OFFER, "at"], "left").select(
@@ -52,6 +53,7 @@ def impression_outcomes(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
         *USER_OFFER,
         F.coalesce("marks", F.lit(0)).alias("clicks"),
         F.timestamp_micros("first.at").alias("first_click_at"),
+        *keep,
     )
 
 

@@ -70,7 +70,8 @@ def parse_responses(feed: DataFrame) -> DataFrame:
 
 def listed_offers(responses: DataFrame) -> DataFrame:
     """One row per offer as listed, sound or not, with its campaign and place in the response."""
-    return _unnest(responses).where(F.isnotnull("offer_position")).select(
+    offers = _unnest(responses).where(F.isnotnull("offer_position"))
+    return offers.select(
         "response_id",
         "fetched_at",
         "campaign_position",

@@ -1,6 +1,7 @@
 """One run date, and everything that its jobs and reports work on."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ class Settings:
     publish_time: time = time(6)
     # How long a published entry lasts: a day, and five hours for the next run to finish.
     ttl: timedelta = timedelta(seconds=104_400)
+    # Sources that are read from tables of the Spark catalog instead of from the source folder.
+    catalog_tables: Mapping[str, str] = field(default_factory=dict)
 
 
 class ScoringDay:
@@ -56,7 +59,7 @@ class ScoringDay:
         self.spark = spark
         self.date = run_date
         self.settings = settings
-        self.sources = SourceTables(spark, settings.source_dir)
+        self.sources = SourceTables(spark, settings.source_dir, settings.catalog_tables)
         self.warehouse = Warehouse(spark, settings.warehouse_dir)
 
     def on(self, run_date: date) -> "ScoringDay":

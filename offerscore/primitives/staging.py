@@ -100,6 +100,6 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def spread_scan(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread a table that has fewer files than there are cores; a larger one is not shuffled."""
+    """Spread a table that has no more splits than there are cores; a larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan, *keys) if len(scan.inputFiles()) < cores else scan
+    return spread(scan, *keys) if scan.rdd.getNumPartitions() <= cores else scan

@@ -1,8 +1,13 @@
 """The five tables that come from outside a run, read with declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
 
-from offerscore.errors import MissingInputError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from offerscore.errors import ConfigurationError, MissingInputError
 from offerscore.session import BATCH_LIMIT
 from offerscore.sources.folders import Folder
 
@@ -27,26 +32,46 @@ SCHEMAS = {
 
 
 class SourceTables:
-    """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``."""
+    """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``.
+
+    ``catalog_tables`` maps a name to a table or view of the Spark catalog that is read instead,
+    which is how a log in a data warehouse is reached through its connector.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, catalog_tables: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, str(path))
+        self.catalog_tables = dict(catalog_tables or {})
+        if unknown := self.catalog_tables.keys() - SCHEMAS.keys():
+            raise ConfigurationError(f"no source table is called {', '.join(sorted(unknown))}")
 
     def read(self, name: str) -> DataFrame:
+        if name in self.catalog_tables:
+            return self._from_catalog(self.spark.read, name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._locate(name).path)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up new files as they land."""
-        table = self._locate(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BATCH_LIMIT.of(self.spark))
+        if name in self.catalog_tables:
+            return self._from_catalog(reader, name)
+        table = self._locate(name)
         # A file stream takes folders and patterns only, so a lone file is spelt as a pattern.
         location = self.folder / f"{{{name}}}.parquet" if table.is_file() else table
-        return reader.parquet(location.path)
+        return reader.schema(SCHEMAS[name]).parquet(location.path)
+
+    def _from_catalog(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+        table = self.catalog_tables[name]
+        if not self.spark.catalog.tableExists(table):
+            raise MissingInputError(f"there is no table {table} to read {name} from")
+        fields = StructType.fromDDL(SCHEMAS[name])
+        return reader.table(table).select([F.col(one.name).cast(one.dataType) for one in fields])
 
     def _locate(self, name: str) -> Folder:
         table = self.folder / f"{name}.parquet"

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerscore.errors import MissingInputError
-from offerscore.primitives.changes import DELETE, UPDATE, Differ, any_difference, changes_between
+from offerscore.primitives.changes import (
+    DELETE,
+    INSERT,
+    UPDATE,
+    Differ,
+    any_difference,
+    changes_between,
+)
 from offerscore.primitives.staging import checkpoint_with
 from offerscore.sources.folders import Folder, empty_table
 
@@ -73,10 +80,18 @@ class KeyedTable:
 
     It is a full copy plus the sets of changes since. Writers that may have to repeat a step,
     such as streams, number their changes; a number that is stored already is not applied again.
+    A table that mostly grows by inserts gains nothing from rewrites and can turn them off.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: list[str]):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: list[str],
+        changes_per_rewrite: int | None = CHANGES_PER_REWRITE,
+    ):
         self.key = key
+        self._changes_per_rewrite = changes_per_rewrite
         self._copies = VersionedTable(folder / "rows", schema)
         self._changes = VersionedTable(folder / "changes", f"{schema}, action string")
 
@@ -91,13 +106,12 @@ class KeyedTable:
         if not pending:
             return copy
         changes = self._changes.read_versions(pending)
-        untouched = copy.join(changes.select(*self.key), self.key, "left_anti")
-        if len(pending) > 1:
-            values = F.struct(*[name for name in self._changes.columns if name not in self.key])
-            newest = changes.groupBy(*self.key).agg(F.max_by(values, "version").alias("_newest"))
-            changes = newest.select(*self.key, "_newest.*")
-        upserts = changes.where(F.col("action") != DELETE)
-        return untouched.select(*copy.columns).union(upserts.select(*copy.columns))
+        written = changes.where(F.col("action") != DELETE).drop("action")
+        rows = copy.withColumn("version", F.lit(-1)).unionByName(written).alias("row")
+        later = changes.where(F.col("action") != INSERT).alias("later")
+        same_key = [F.col(f"row.{name}") == F.col(f"later.{name}") for name in self.key]
+        superseded = [*same_key, F.col("row.version") < F.col("later.version")]
+        return rows.join(later, superseded, "left_anti").drop("version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert the rows, replacing those that have the same key."""
@@ -111,7 +125,7 @@ class KeyedTable:
             self._copies.write(changes.where(F.col("action") != DELETE), version)
         elif version > latest:
             self._changes.write(changes, version)
-            if len(self._pending()) >= CHANGES_PER_REWRITE:
+            if self._changes_per_rewrite and len(self._pending()) >= self._changes_per_rewrite:
                 self._copies.write(self.read(), version)
 
     def bring_to(self, wanted: DataFrame, differ: Differ = any_difference) -> DataFrame:

@@ -30,12 +30,10 @@ class CatalogUpsert(StreamingJob):
     def __init__(self, day: ScoringDay):
         super().__init__(day)
         self.offers = KeyedTable(self.folder / "offers", SCHEMA, CONTENT)
-        self.quarantine = self.folder / "quarantine"
 
     def store(self, batch: DataFrame, number: int) -> None:
         responses = checkpoint(feed.parse_responses(batch))
-        set_aside = self.quarantine / f"batch={number}"
-        feed.rejects(responses).write.parquet(set_aside.path, "overwrite")
+        self.set_aside(feed.rejects(responses), number)
 
         latest = (
             feed.accepted_offers(responses)

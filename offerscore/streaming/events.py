@@ -17,7 +17,7 @@ from offerscore.functions.dates import ONE_DAY, utc_hour
 from offerscore.functions.ids import OFFER, USER_OFFER
 from offerscore.operators.attribution import impression_outcomes, possibly_clicked
 from offerscore.plans.day import ScoringDay
-from offerscore.sources.inputs import SCHEMAS
+from offerscore.primitives.changes import INSERT, UPDATE
 from offerscore.sources.ledger import EventLedger
 from offerscore.sources.versioned import KeyedTable
 from offerscore.sources.warehouse import COUNTS_SCHEMA, USER_OFFER_SCHEMA
@@ -39,10 +39,9 @@ class EventLanding(StreamingJob):
     def __init__(self, day: ScoringDay):
         super().__init__(day)
         self.events = EventLedger(self.folder / "events")
-        self.quarantine = KeyedTable(self.folder / "quarantine", SCHEMAS["ad_events"], ["event_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.upsert(batch.where(~is_complete()).distinct(), number)
+        self.set_aside(batch.where(~is_complete()), number)
         self.events.admit(batch.where(is_complete()), number)
 
     def read(self) -> DataFrame:
@@ -98,7 +97,9 @@ class ImpressionOutcomes(TimelyEventJob):
 
     def __init__(self, day: ScoringDay):
         super().__init__(day)
-        self.outcomes = KeyedTable(self.folder / "outcomes", OUTCOME_SCHEMA, ["impression_id"])
+        self.outcomes = KeyedTable(
+            self.folder / "outcomes", OUTCOME_SCHEMA, ["impression_id"], changes_per_rewrite=None
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
         days = self.events.admit(batch, number)
@@ -110,7 +111,8 @@ class ImpressionOutcomes(TimelyEventJob):
         if self.outcomes.latest() is not None:
             earlier = impressions.where(~is_new)
             affected = affected.union(possibly_clicked(earlier, clicks.where(is_new)))
-        self.outcomes.upsert(impression_outcomes(affected, clicks), number)
+        changes = affected.withColumn("action", F.when(is_new, INSERT).otherwise(UPDATE))
+        self.outcomes.apply(impression_outcomes(changes, clicks, "action"), number)
 
     def read(self) -> DataFrame:
         return self.outcomes.read()

@@ -28,6 +28,7 @@ class StreamingJob(ABC):
     def __init__(self, day: ScoringDay):
         self.day = day
         self.folder = day.warehouse.folder / "streams" / self.name
+        self.quarantine = self.folder / "quarantine"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -41,6 +42,10 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def set_aside(self, rows: DataFrame, number: int) -> None:
+        """Keep a batch's unusable rows in the quarantine folder."""
+        rows.write.parquet((self.quarantine / f"batch={number}").path, "overwrite")
+
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or else work off those at hand."""
         spark = self.day.spark

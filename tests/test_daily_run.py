@@ -259,6 +259,17 @@ def test_the_command_line_reports_a_refusal_by_its_exit_status(spark, settings):
     assert main(["run", "publish_scores", *folders]) == 1
 
 
+def test_a_source_can_be_a_table_of_the_catalog(spark, settings):
+    events = spark.read.parquet(f"{settings.source_dir}/ad_events.parquet")
+    events.where("user_id = 2").createOrReplaceTempView("tracker_log")
+    arguments = ["run", "merge_daily_counts", "--date", "2024-01-15", "--sources", "unused"]
+    arguments += ["--warehouse", settings.warehouse_dir, "--table", "ad_events"]
+    assert main([*arguments, "no_such_log"]) == 1
+    assert main([*arguments, "tracker_log"]) == 0
+    counts = Warehouse(spark, settings.warehouse_dir).daily_counts.read_days()
+    assert_rows(counts.drop("event_date", "loads"), [(2, 10, 101, 1, 1)])
+
+
 def test_the_command_line_writes_a_query_for_any_date(spark, settings, tmp_path):
     output = str(tmp_path / "answer")
     arguments = ["--sources", settings.source_dir, "--date", "2024-02-14", "--output", output]

@@ -81,10 +81,11 @@ def test_landing_sets_incomplete_rows_aside(spark, odd, tmp_path):
     assert main(["stream", "event_landing", *folders]) == 0
     job = EventLanding(ScoringDay(spark, RUN_DATE, Settings(odd.path, str(tmp_path))))
     incomplete = """
-        SELECT DISTINCT * FROM result
+        SELECT * FROM result
         WHERE user_id IS NULL OR campaign_id IS NULL OR offer_id IS NULL OR created_at IS NULL
     """
-    assert_rows(job.quarantine.read(), odd.expected("utc_events", incomplete))
+    set_aside = spark.read.parquet(job.quarantine.path).drop("batch")
+    assert_rows(set_aside, odd.expected("utc_events", incomplete))
     assert "2024-01-20" in job.events.folder.partition_values("event_date")
 
 

@@ -6,9 +6,9 @@ import pytest
 
 from offerscore.operators.profiles import from_wide, matrix_cells, to_wide
 from offerscore.primitives.staging import measure
-from offerscore.sources import versioned
 from offerscore.sources.dated import DatedTable
 from offerscore.sources.folders import Folder
+from offerscore.sources.versioned import KeyedTable, VersionedTable
 from tests.support import assert_rows, write_unfinished
 
 DAYS = [date(2024, 1, number) for number in (1, 2, 3)]
@@ -29,7 +29,7 @@ def test_writing_days_leaves_the_other_days_alone(spark, folder):
 
 
 def test_readers_do_not_see_an_unfinished_version(spark, folder):
-    table = versioned.VersionedTable(folder, "id bigint")
+    table = VersionedTable(folder, "id bigint")
     table.write(spark.range(1))
     write_unfinished(spark.range(5), table.version_folder(1).path)
     assert_rows(table.read(), [(0,)])
@@ -37,12 +37,15 @@ def test_readers_do_not_see_an_unfinished_version(spark, folder):
     assert_rows(table.read(), [(7,)])
 
 
-def test_a_keyed_table_behaves_like_a_dictionary(spark, folder, monkeypatch):
-    monkeypatch.setattr(versioned, "CHANGES_PER_REWRITE", 3)
-    table, state = versioned.KeyedTable(folder, "key int, value int", ["key"]), {}
+@pytest.mark.parametrize("changes_per_rewrite", [3, None])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, folder, changes_per_rewrite):
+    table, state = KeyedTable(folder, "key int, value int", ["key"], changes_per_rewrite), {}
     steps = [{1: 1, 2: 2, 3: 3}, {1: 4, 2: None}, {2: 5, 1: None}, {4: 6}, {4: 7, 9: None}]
     for number, step in enumerate(steps):
-        rows = [(key, value, "update" if value else "delete") for key, value in step.items()]
+        rows = [
+            (key, value, "delete" if not value else "update" if key in state else "insert")
+            for key, value in step.items()
+        ]
         table.apply(spark.createDataFrame(rows, "key int, value int, action string"), number)
         assert_rows(table.read(before=number), list(state.items()))
         state = {key: value for key, value in (state | step).items() if value}
