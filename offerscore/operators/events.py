@@ -18,7 +18,7 @@ from offerscore.functions.clicks import (
 from offerscore.functions.columns import nested_literal
 from offerscore.functions.dates import DaySpan, event_month, utc_day
 from offerscore.functions.ids import USER_OFFER
-from offerscore.primitives.staging import checkpoint, spread
+from offerscore.primitives.staging import checkpoint
 
 
 def usable_events(events: DataFrame, span: DaySpan) -> DataFrame:
@@ -64,8 +64,7 @@ def monthly_tallies(events: DataFrame, run_dates: DaySpan) -> DataFrame:
         .agg(*count_clicks_and_impressions())
     )
     return (
-        spread(parts, "user_id")
-        .withColumn("ever_clicked", F.max("clicks").over(Window.partitionBy(*USER_OFFER)) > 0)
+        parts.withColumn("ever_clicked", F.max("clicks").over(Window.partitionBy(*USER_OFFER)) > 0)
         .where("ever_clicked")
         .withColumn("run", F.explode(F.sequence("first", "last")))
         .groupBy(F.date_add(F.lit(run_dates.first), "run").alias("exec_date"), *USER_OFFER)

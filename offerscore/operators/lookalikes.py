@@ -18,7 +18,7 @@ from offerscore.operators.clusters import distances
 from offerscore.operators.model import ClusterModel
 from offerscore.operators.profiles import unpack
 from offerscore.primitives.ordering import top_rows
-from offerscore.primitives.staging import checkpoint, checkpoint_with, spread
+from offerscore.primitives.staging import checkpoint, checkpoint_with, measure, spread
 from offerscore.primitives.tiles import tile
 from offerscore.sources.folders import empty_table
 
@@ -60,7 +60,7 @@ def lookalikes(profiles: DataFrame, count: int) -> DataFrame:
     matches = best.groupBy("taste").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     others = F.filter("matches", lambda other: other["neighbour_id"] != F.col("user_id"))
     return (
-        engaged.join(matches.hint("merge"), "taste")
+        engaged.join(measure(matches).for_join(), "taste")
         .select("user_id", F.inline(F.slice(others, 1, count)))
         .select("user_id", "neighbour_id", "distance")
     )

@@ -13,8 +13,9 @@ from offerscore.functions.tags import cosine, overlap
 from offerscore.functions.vectors import set_cosines, smallest
 from offerscore.operators.similarity import rarest_first, tag_cells
 from offerscore.primitives.ordering import top_rows
-from offerscore.primitives.staging import checkpoint, checkpoint_with, measure, parallelism
+from offerscore.primitives.staging import checkpoint, checkpoint_with, measure
 from offerscore.primitives.tiles import tiled_join
+from offerscore.session import parallelism
 
 # Similarities that agree in this many decimals tie.
 SIM_DECIMALS = 9
@@ -63,7 +64,7 @@ def nearest_past_contents(contents: DataFrame, past: DataFrame, count: int) -> D
 
     others = F.filter("matches", lambda match: match["id"] != F.col("content_id"))
     return (
-        asking.join(best.hint("merge"), "search")
+        asking.join(measure(best).for_join(), "search")
         .select("content_id", F.posexplode(F.slice(others, 1, count)).alias("place", "match"))
         .select("content_id", F.col("place") + 1, "match.id", "match.sim")
         .toDF("content_id", "match_rank", "old_content", "sim")

@@ -70,7 +70,7 @@ def variant_groups(contents: DataFrame) -> DataFrame:
         )
         .where("links")
     )
-    stars = keys.hint("merge").join(hubs, "key").select("set_id", "hub")
+    stars = keys.join(measure(hubs.drop("links")).for_join(), "key").select("set_id", "hub")
     links = _close_sets(_prefix_keys(sets.rows), sets).select("a", "b").union(stars)
 
     labels = connected_components(links).for_join().toDF("set_id", "component")

@@ -1,6 +1,7 @@
 """The entry point: launch one job, or a sequence of them, for a run date."""
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -71,7 +72,9 @@ def run(
         names = names[_count_finished(names, Warehouse(spark, settings.warehouse_dir), run_date) :]
     for job in names:
         log.info("running %s for %s", job, run_date)
+        start = time.monotonic()
         JOBS[job].work(StoredDay(spark, run_date, settings))
+        log.info("finished %s in %.1f s", job, time.monotonic() - start)
     return list(names)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.errors import ConfigurationError
-from offerscore.session import BROADCAST_LIMIT, Limit
+from offerscore.session import BROADCAST_LIMIT, Limit, is_single_machine, parallelism
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="offerscore-")
     if context.getCheckpointDir() is None:
@@ -73,7 +73,8 @@ class Measured:
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are small enough.
 
-        Otherwise the join shuffles, and adaptive execution splits its skewed partitions.
+        Otherwise the join shuffles, and adaptive execution splits its skewed partitions. It can
+        do so only if both sides are freshly shuffled, which the checkpoint ensures for this one.
         """
         return F.broadcast(self.rows) if self.fits(BROADCAST_LIMIT) else self.rows.hint("merge")
 
@@ -84,12 +85,6 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(rows, **metrics)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """A number of partitions that keeps the whole cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over the whole cluster before a step that multiplies them or works hard on each.
 

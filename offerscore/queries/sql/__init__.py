@@ -1,11 +1,14 @@
 """Plain DuckDB statements of what the queries return, for testing them on small data.
 
-Each ``.sql`` file says its result in the most direct way, with no regard for cost. ``$name``
-stands for another file as a subquery. Files take their date from the relation ``run`` and their
-catalog history from ``snapshots``; one that needs others defines its own around the subquery.
+A query's ``.sql`` file lies beside its code and says the result in the most direct way, with no
+regard for cost. This folder holds the parts that several of them share; ``$name`` stands for
+another file as a subquery. Files take their date from the relation ``run`` and their catalog
+history from ``snapshots``. One that needs others defines its own around the subquery.
 """
 
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
 from offerscore.queries.context import RUN_DATE
@@ -18,8 +21,7 @@ snapshots AS (SELECT * FROM offer_snapshots)
 
 def names() -> set[str]:
     """The names of all files: the queries that have one, and the parts that they share."""
-    found = (file.name for file in files(__name__).iterdir())
-    return {name.removesuffix(".sql") for name in found if name.endswith(".sql")}
+    return set(_files())
 
 
 def statement(name: str) -> str:
@@ -28,5 +30,12 @@ def statement(name: str) -> str:
 
 
 def _subquery(name: str) -> str:
-    text = Template(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+    text = Template(_files()[name].read_text(encoding="utf-8"))
     return f"(\n{text.substitute({part: _subquery(part) for part in text.get_identifiers()})})"
+
+
+@cache
+def _files() -> dict[str, Traversable]:
+    folders = [entry for entry in files("offerscore.queries").iterdir() if entry.is_dir()]
+    found = [file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): file for file in found}

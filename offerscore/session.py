@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.icu.caseMappings.enabled": "false",
 }
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class Limit(NamedTuple):
@@ -47,6 +48,21 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """A number of partitions that keeps every core busy.
+
+    Spark's default of 200 shuffle partitions would only slow a single machine down.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside a block, then give the caller's session back as it was."""

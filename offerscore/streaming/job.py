@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerscore.plans.day import ScoringDay
 from offerscore.primitives.staging import checkpoint
-from offerscore.session import session_settings
+from offerscore.session import PARTITIONS_SETTING, parallelism, session_settings
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,8 +58,11 @@ class StreamingJob(ABC):
             .trigger(**trigger)
         )
         # State grows with the users, so it is kept off the heap unless the session says otherwise.
-        provider = spark.conf.get(STATE_STORE_SETTING, ROCKSDB)
-        with session_settings(spark, {STATE_STORE_SETTING: provider}):
+        state = {
+            STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB),
+            PARTITIONS_SETTING: str(parallelism(spark)),
+        }
+        with session_settings(spark, state):
             return writer.start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The building blocks, on lopsided input that spans several partitions."""
 
+from collections import Counter
 from itertools import accumulate
 from random import Random
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from offerscore.errors import ConfigurationError
 from offerscore.primitives.components import connected_components
 from offerscore.primitives.ordering import number_rows, total_before
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from offerscore.primitives.staging import CHECKPOINT_SETTING, measure, scratch_folder, shared_folder
 from offerscore.primitives.tiles import tiled_join
 from offerscore.primitives.timeline import look_ahead
 from offerscore.session import BROADCAST_LIMIT, session_settings
@@ -62,6 +63,21 @@ def test_a_crowded_key_is_joined_in_even_shares(spark):
     assert max(shares) < 0.4
 
 
+@pytest.mark.usefixtures("nothing_fits")
+def test_a_hot_key_is_split_when_its_own_totals_are_joined_back(spark):
+    rows = spark.range(0, 60_000, 1, 12).withColumn("key", F.col("id") * F.sign(F.col("id") % 2))
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with session_settings(spark, small_partitions):
+        joined = rows.join(measure(rows.groupBy("key").count()).for_join(), "key")
+        tasks = Counter(row[-1] for row in rows_of(joined.select("*", F.spark_partition_id())))
+    assert tasks.total() == 60_000
+    assert max(tasks.values()) < 10_000
+
+
 def test_looking_ahead_includes_both_ends_of_the_reach(spark):
     random = Random(0)
     probes = [(random.randrange(2), random.randrange(-60, 60)) for _ in range(150)]
