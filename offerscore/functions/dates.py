@@ -88,5 +88,5 @@ def catalog_history(run_date: date) -> DaySpan:
 
 
 def following_week(run_date: date) -> DaySpan:
-    """The seven days after the run date, by which a run's scores are judged."""
+    """The seven days after the run date, on which a run's scores are tested."""
     return DaySpan(run_date + ONE_DAY, run_date + ONE_DAY * 7)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from offerscore.errors import ClusterCountError
 from offerscore.functions.vectors import Centroids
-from offerscore.learning.refit import MAX_ROUNDS, TOLERANCE, settle
+from offerscore.learning.parameters import MAX_ROUNDS, SEED, TOLERANCE
+from offerscore.learning.refit import settle
 from offerscore.operators.clusters import assign
 from offerscore.operators.model import ClusterModel, matrix_fits
 from offerscore.operators.profiles import dense_rates
@@ -23,7 +24,6 @@ from offerscore.session import MATRIX_LIMIT
 from offerscore.sources.folders import empty_table
 from offerscore.threads import side_by_side
 
-SEED = 1
 # Beyond this many clusters, a round is faster as a matrix product than in Spark ML.
 MANY_CLUSTERS = 100
 # Up to this many users there is no default number of clusters.
@@ -101,8 +101,9 @@ def _fit_centres(profiles: DataFrame, tags: list[str], clusters: int, rounds: in
 
     kmeans = estimator(clusters, rounds)
     centres = kmeans.fit(vectors).clusterCenters()
+    possible = clusters if len(centres) == clusters else min(clusters, _count_distinct(profiles))
     # Far outliers, such as robots, can draw all the samples of a short seeding to themselves.
-    while len(centres) < clusters and len(centres) < _count_distinct(profiles):
+    while len(centres) < possible and kmeans.getInitSteps() <= clusters:
         centres = kmeans.setInitSteps(2 * kmeans.getInitSteps()).fit(vectors).clusterCenters()
     return np.array(centres)
 

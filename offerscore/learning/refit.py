@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.vectors import Centroids
+from offerscore.learning.parameters import MAX_ROUNDS, TOLERANCE
 from offerscore.operators.clusters import ClusterSums, assign
 from offerscore.operators.model import ClusterModel
 from offerscore.primitives.staging import checkpoint
 
-# A fit stops once no centroid moves farther than the tolerance, or after the most rounds.
-TOLERANCE = 0.01
-MAX_ROUNDS = 10_000
-
 
 class Refit(NamedTuple):
     """The final ``weights`` with the ``members`` of the last round, and the rounds done."""

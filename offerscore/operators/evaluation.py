@@ -1,4 +1,4 @@
-"""Judging a run's scores by what users did afterwards.
+"""Testing a run's scores against what users did afterwards.
 
 Each measure takes the run's scorer and profiles, and the tallies of the later events.
 """

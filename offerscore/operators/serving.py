@@ -43,9 +43,9 @@ def pack_entries(scores: DataFrame, published_at: datetime, ttl: timedelta) -> D
     """One entry per user of a score table. Members are ordered by their id as text."""
     ids = [F.col(name).cast("string").alias(name) for name in CONTENT]
     offer = F.struct(*ids, _fixed_point("score"))
-    users = scores.groupBy("user_id").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    users = scores.groupBy(store_key()).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
     return users.select(
-        store_key(),
+        "store_key",
         _nested_text(F.col("offers")).alias("store_value"),
         F.lit(published_at + ttl).alias("expires_at"),
     )

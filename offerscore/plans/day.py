@@ -7,6 +7,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerscore.errors import require_rows
 from offerscore.functions.dates import (
     DaySpan,
     catalog_history,
@@ -200,9 +201,11 @@ class ScoringDay:
         self.prepare("cluster_ratios", "tag_sets")
         return Scorer(self.model, self.scored_contents, self.affinity)
 
-    @property
-    def scores(self) -> DataFrame:
-        return self.scorer.score(self.profiles)
+    def require_scores(self) -> DataFrame:
+        """The scores, or an error if there are none. Checking the inputs spares computing any."""
+        scorer = self.scorer
+        require_rows(self.scored_contents, "the tagged live contents")
+        return scorer.score(require_rows(self.profiles, "the user-by-tag matrix"))
 
 
 class StoredDay(ScoringDay):
@@ -256,6 +259,5 @@ class StoredDay(ScoringDay):
         model = self.load_model(assignment.model_version)
         return Scorer(model, self.scored_contents, self.affinity)
 
-    @property
-    def scores(self) -> DataFrame:
-        return self.warehouse.scores.read(self.date)
+    def require_scores(self) -> DataFrame:
+        return self.warehouse.scores.require(self.date)

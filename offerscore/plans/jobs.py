@@ -125,6 +125,5 @@ def score_users(day: ScoringDay) -> None:
 
 def publish_scores(day: ScoringDay) -> None:
     """Upsert one expiring entry per scored user into the serving store."""
-    scores = require_rows(day.scores, "the scores")
-    entries = pack_entries(scores, day.published_at, day.settings.ttl)
+    entries = pack_entries(day.require_scores(), day.published_at, day.settings.ttl)
     day.warehouse.serving_store.write(upsert_entries(day.serving_store, entries, day.published_at))

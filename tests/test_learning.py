@@ -85,7 +85,7 @@ def assert_refines_like_numpy(spark, tables):
     stored = tables.sql("SELECT * FROM cluster_model")
     model, users = pivot(stored, "cluster_id", "tag", "weight"), brute_force.profiles(tables)
     points = users.values @ np.equal.outer(users.columns, model.columns)
-    centres, nearest, rounds = brute_force.lloyd(points, model.values, kmeans.TOLERANCE)
+    centres, nearest, rounds = brute_force.lloyd(points, model.values, tolerance=0.01)
     assert_rows(
         clusters.refine_stored_centroids(spark, tables.path),
         [
