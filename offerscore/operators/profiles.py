@@ -12,6 +12,7 @@ from offerscore.functions.tags import standard_tag
 from offerscore.primitives.ordering import number_rows
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import Measured
+from offerscore.session import BROADCAST_LIMIT
 
 # Keeps a tag such as "user id" from clashing with the key of the wide table.
 TAG_COLUMN_PREFIX = "ctr_"
@@ -61,7 +62,7 @@ def to_wide(profiles: DataFrame, tags: Measured, max_columns: int = MAX_TAG_COLU
 
     With more tags than ``max_columns`` the profiles stay in their map column instead.
     """
-    if tags.count > max_columns:
+    if tags.count > max_columns or not tags.fits(BROADCAST_LIMIT):
         return profiles
     names = sorted(row.tag for row in tags.rows.collect())
     return (

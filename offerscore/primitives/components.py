@@ -15,14 +15,16 @@ def connected_components(edges: DataFrame) -> Measured:
     In each pass every node merges into whichever of itself and its neighbours has the lowest
     hash. The graph shrinks by a constant share each time, so even a long chain takes a
     logarithmic number of passes, and a hub costs one aggregate like any other node. Once the
-    remaining edges are within the broadcast limit, one task finishes them.
+    contracted graph is within the broadcast limit, one task finishes it.
     """
     merges: list[Measured] = []
     remaining = _proper_edges(edges)
-    while remaining.count and not remaining.fits(BROADCAST_LIMIT):
+    while remaining.count:
         merged = _choose_merges(remaining.rows, seed=len(merges))
         remaining = _proper_edges(_follow(_follow(remaining.rows, "a", merged), "b", merged))
         merges.append(merged)
+        if remaining.fits(BROADCAST_LIMIT):
+            break
 
     # Unwinding from the smallest graph keeps all but the last of these joins small.
     labels = measure(_label_small_graph(remaining.rows))

@@ -6,22 +6,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.functions.clicks import is_late
-from offerscore.functions.dates import utc_day
+from offerscore.functions.dates import SECONDS_PER_HOUR, utc_day, utc_hour
 from offerscore.functions.ids import USER_OFFER
 from offerscore.sources.folders import Folder, empty_table
 
 SCHEMA = (
     "event_id bigint, user_id bigint, campaign_id bigint, offer_id bigint, event_type string,"
-    " created_at timestamp, is_late boolean, event_date date, load bigint"
+    " created_at timestamp, received_at timestamp, event_date date, load bigint"
 )
 
 
 class EventLedger:
     """Complete events, laid out by ``event_date`` and by the ``load`` that first brought them.
 
-    Copies share their date, so a load is checked against its own days only. The cost of keeping
-    copies out thus stays the same as the history grows, and no state has to be held in memory.
+    Copies share their times, so a load is checked only against the events of its own days and
+    hours of arrival. The cost of keeping copies out thus stays the same as the history grows,
+    and no state has to be held in memory.
     """
 
     def __init__(self, folder: Folder):
@@ -32,18 +32,11 @@ class EventLedger:
 
         Admitting a load again rewrites its own files with the same rows.
         """
-        dated = events.select(
-            "event_id",
-            *USER_OFFER,
-            "event_type",
-            "created_at",
-            is_late().alias("is_late"),
-            utc_day("created_at").alias("event_date"),
-        )
+        kept = events.select("event_id", *USER_OFFER, "event_type", "created_at", "received_at")
+        dated = kept.withColumn("event_date", utc_day("created_at"))
         fresh = dated.distinct()
         if self.folder.exists():
-            days = dated.agg(F.collect_set("event_date")).first()[0]
-            known = self.read(set(days)).where(F.col("load") != load)
+            known = self._possible_copies(dated).where(F.col("load") != load)
             fresh = fresh.join(known.select("event_id"), "event_id", "left_anti")
         stamped = fresh.withColumn("load", F.lit(load))
         return set(self.folder.replace_partitions(stamped, "event_date", "load"))
@@ -59,3 +52,11 @@ class EventLedger:
         if not paths:
             return empty_table(spark, SCHEMA)
         return spark.read.schema(SCHEMA).option("basePath", self.folder.path).parquet(*paths)
+
+    def _possible_copies(self, events: DataFrame) -> DataFrame:
+        hour = F.unix_seconds(utc_hour("received_at"))
+        days, hours = events.agg(F.collect_set("event_date"), F.collect_set(hour)).first()
+        # Parquet skips whole files by the range; the hours then thin out what is left.
+        bounds = min(hours, default=0), max(hours, default=0) + SECONDS_PER_HOUR
+        in_range = F.col("received_at").between(*[F.timestamp_seconds(F.lit(at)) for at in bounds])
+        return self.read(set(days)).where(in_range & hour.isin(hours))

@@ -18,6 +18,7 @@ from offerscore.functions.ids import OFFER, USER_OFFER
 from offerscore.operators.attribution import impression_outcomes, possibly_clicked
 from offerscore.plans.day import ScoringDay
 from offerscore.primitives.changes import INSERT, UPDATE
+from offerscore.primitives.staging import measure
 from offerscore.sources.ledger import EventLedger
 from offerscore.sources.versioned import KeyedTable
 from offerscore.sources.warehouse import COUNTS_SCHEMA, USER_OFFER_SCHEMA
@@ -45,9 +46,8 @@ class EventLanding(StreamingJob):
         self.events.admit(batch.where(is_complete()), number)
 
     def read(self) -> DataFrame:
-        return self.events.read().select(
-            "event_id", *USER_OFFER, "event_type", "created_at", "event_date", "is_late"
-        )
+        events = self.events.read().withColumn("is_late", is_late())
+        return events.drop("received_at", "load")
 
 
 class TimelyEventJob(StreamingJob):
@@ -109,6 +109,8 @@ class ImpressionOutcomes(TimelyEventJob):
         is_new = F.col("load") == number
         affected = impressions.where(is_new)
         if self.outcomes.latest() is not None:
+            pairs = measure(nearby.where(is_new).select(*USER_OFFER).distinct())
+            clicks = clicks.join(pairs.for_join(), USER_OFFER, "left_semi")
             earlier = impressions.where(~is_new)
             affected = affected.union(possibly_clicked(earlier, clicks.where(is_new)))
         changes = affected.withColumn("action", F.when(is_new, INSERT).otherwise(UPDATE))
