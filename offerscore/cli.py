@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, time, timedelta
 
 from pyspark.sql import SparkSession
 
 from offerscore import queries
 from offerscore.errors import ConfigurationError, OfferScoreError
+from offerscore.functions.dates import utc_today
 from offerscore.plans import runner
 from offerscore.plans.day import ScoringDay, Settings, StoredDay
 from offerscore.session import build_session
@@ -106,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (job, stream, query):
         command.add_argument("--sources", required=True, help="the folder of source tables")
-    today = datetime.now(UTC).date()
+    today = utc_today()
     for command in (job, stream):
         command.add_argument("--warehouse", required=True, help="the folder of stored tables")
         command.add_argument("--date", type=date.fromisoformat, default=today, help="the run date")

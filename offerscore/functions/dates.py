@@ -4,7 +4,7 @@ Nothing here depends on the session's time zone.
 """
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +29,15 @@ def utc_hour(instant: Column | str) -> Column:
 
 def utc_moment(day: date, at: time = time.min) -> datetime:
     """A time of day in UTC, midnight by default."""
-    return datetime.combine(day, at, timezone.utc)
+    return datetime.combine(day, at, UTC)
+
+
+def utc_today() -> date:
+    return datetime.now(UTC).date()
 
 
 def micros(span: timedelta) -> int:
+    """A duration in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 

@@ -16,6 +16,7 @@ BYTES_PER_NUMBER = 8
 
 
 def matrix_fits(spark: SparkSession, lines: int, columns: int) -> bool:
+    """Whether a task may hold a dense matrix of this shape."""
     return lines * columns * BYTES_PER_NUMBER <= MATRIX_LIMIT.of(spark)
 
 
@@ -33,6 +34,7 @@ class ClusterModel:
 
     @classmethod
     def from_weights(cls, weights: DataFrame) -> "ClusterModel":
+        """Measure a table of weights, and load it as a matrix only if it is small enough."""
         measured = measure(weights.select("cluster_id", "tag", "weight"))
         if not measured.count:
             raise EmptyInputError("the cluster model has no centroids")
@@ -40,6 +42,7 @@ class ClusterModel:
 
     @classmethod
     def from_centroids(cls, spark: SparkSession, centroids: Centroids) -> "ClusterModel":
+        """The model of freshly fitted centroids."""
         return cls(spark.createDataFrame(centroids.to_table()), centroids)
 
     def all_weights(self) -> DataFrame:

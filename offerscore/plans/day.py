@@ -74,6 +74,7 @@ class ScoringDay:
 
     @property
     def published_at(self) -> datetime:
+        """When the scores of the run date count as published."""
         return utc_moment(self.date, self.settings.publish_time)
 
     @property
@@ -97,6 +98,7 @@ class ScoringDay:
 
     @property
     def past_snapshots(self) -> DataFrame:
+        """The snapshots of the days before the run date that make up its history."""
         return self.snapshots(catalog_history(self.date))
 
     @property
@@ -114,6 +116,7 @@ class ScoringDay:
         return self.load_model(self.model_version)
 
     def load_model(self, version: int | None) -> ClusterModel:
+        """Load a saved model, or stop if it is missing or empty."""
         if version is None:
             return ClusterModel.from_weights(self.sources.read("cluster_model"))
         return ClusterModel.from_weights(self.warehouse.model.require(version))
@@ -128,6 +131,7 @@ class ScoringDay:
 
     @computed_once
     def activity(self) -> Activity:
+        """The month's users and the offers that they clicked."""
         return Activity.of(self.events)
 
     @computed_once
@@ -137,18 +141,22 @@ class ScoringDay:
 
     @property
     def old_tags(self) -> DataFrame:
+        """One row per past content and raw tag."""
         return content_tags(self.past_contents.rows)
 
     @property
     def new_tags(self) -> DataFrame:
+        """One row per live content and raw tag."""
         return content_tags(self.live_snapshot)
 
     @property
     def facts(self) -> SparseMatrix:
+        """Users by past contents, with their clicks and impressions."""
         return user_content_facts(self.activity, self.past_contents)
 
     @property
     def tag_rates(self) -> DataFrame:
+        """The users' rates per raw tag; every user has at least one row."""
         return tag_rates_by_user(self.activity, self.past_contents)
 
     @computed_once
@@ -173,6 +181,7 @@ class ScoringDay:
 
     @property
     def assignments(self) -> DataFrame:
+        """Every user's profile, nearest cluster and distance to it."""
         self.prepare("model", "profiles")
         return assign(self.profiles, self.model)
 
@@ -188,16 +197,19 @@ class ScoringDay:
 
     @computed_once
     def cluster_ratios(self) -> DataFrame:
+        """The clusters' click ratios on past contents; zeros may be left out."""
         return checkpoint(cluster_ratios(self.assignments, self.facts))
 
     @property
     def affinity(self) -> DataFrame:
+        """The clusters' non-zero affinities for the live contents."""
         self.prepare("cluster_ratios", "tag_sets")
         sets = self.tag_sets.rows
         return affinity_by_tags(sets.where("is_new"), sets.where("is_old"), self.cluster_ratios)
 
     @computed_once
     def scorer(self) -> Scorer:
+        """The model and the affinities, ready to score any profiles."""
         self.prepare("cluster_ratios", "tag_sets")
         return Scorer(self.model, self.scored_contents, self.affinity)
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerscore.errors import MissingInputError
 from offerscore.functions.clicks import (
     COUNTS,
     count_clicks_and_impressions,
@@ -23,6 +24,7 @@ from offerscore.functions.dates import (
     event_month,
     single_day,
     until,
+    utc_today,
 )
 from offerscore.functions.ids import USER_OFFER
 from offerscore.learning.refit import refine
@@ -105,34 +107,21 @@ def merge_daily_counts(day: ScoringDay) -> None:
 
 
 def merge_load(warehouse: Warehouse, events: DataFrame, load: int) -> None:
-    """Add a numbered load of events to the daily counts, rewriting only the days it touches.
+    """Upsert the daily counts of the keys in a numbered load, rewriting only their days.
 
-    The ledger keeps copies out. Each row lists the loads in it, so none is added twice.
+    The ledger keeps copies out. A key's new counts are taken from the ledger instead of being
+    added to the stored ones, so a load may come twice, also with more events the second time.
     """
     ledger, table = warehouse.counted_events, warehouse.daily_counts
     days = ledger.admit(events.where(is_complete() & is_click_or_impression()), load)
-    # A day that an interrupted merge left unfinished is counted afresh from all its loads.
-    uncounted = (F.col("load") == load) | ~F.col("event_date").isin(table.days(days))
-    key = ["event_date", *USER_OFFER]
-    arrived = (
-        ledger.read(days)
-        .where(uncounted)
-        .groupBy(*key)
-        .agg(*count_clicks_and_impressions(), F.collect_set("load").alias("loads"))
-    )
-    both = table.read_days(days).alias("stored").join(arrived.alias("arrived"), key, "full")
-
-    def merged(name: str, combined: Column) -> Column:
-        updated = F.when(~F.array_contains("stored.loads", load), combined)
-        return F.coalesce(updated, f"stored.{name}", f"arrived.{name}").alias(name)
-
-    table.write_days(
-        both.select(
-            *key,
-            *[merged(name, F.col(f"stored.{name}") + F.col(f"arrived.{name}")) for name in COUNTS],
-            merged("loads", F.concat("stored.loads", "arrived.loads")),
-        )
-    )
+    key, counted_days = ["event_date", *USER_OFFER], table.days(days)
+    recounted, kept = ledger.read(days), table.read_days(counted_days)
+    if counted_days:
+        # On a day that is new, or that an interrupted merge left unfinished, all keys are due.
+        is_due = (F.col("load") == load) | ~F.col("event_date").isin(counted_days)
+        due = measure(recounted.where(is_due).select(*key).distinct()).for_join()
+        recounted, kept = recounted.join(due, key, "left_semi"), kept.join(due, key, "left_anti")
+    table.write_days(kept.unionByName(recounted.groupBy(*key).agg(*count_clicks_and_impressions())))
 
 
 def roll_ctr_window(day: ScoringDay) -> DataFrame:
@@ -140,7 +129,10 @@ def roll_ctr_window(day: ScoringDay) -> DataFrame:
 
     Only the events that have entered or left the month since the last roll are counted. The
     tallies of unclicked offers are stored too, because a later click brings them into the rates.
+    The window never moves back: an earlier date than the last changes nothing.
     """
+    if day.date >= utc_today():
+        raise MissingInputError(f"{day.date} has not ended, so the roll would miss events")
     tallies = day.warehouse.window_tallies
     last_roll = tallies.latest()
     now = _in_window(day.date)

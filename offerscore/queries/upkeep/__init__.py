@@ -50,7 +50,7 @@ def daily_counts_merge(
         upkeep.merge_load(day.warehouse, waiting.where(~is_later), load)
         waiting = waiting.where(is_later)
     upkeep.merge_load(day.warehouse, waiting, len(load_starts))
-    return day.warehouse.daily_counts.read_days().drop("loads")
+    return day.warehouse.daily_counts.read_days()
 
 
 def ctr_window_rollforward(

@@ -71,9 +71,7 @@ class Warehouse:
 
         # Tables that are carried from one day to the next instead of being rebuilt.
         self.counted_events = EventLedger(root / "counted_events")
-        self.daily_counts = DatedTable(
-            root / "daily_counts", f"{TALLY_SCHEMA}, loads array<bigint>", "event_date"
-        )
+        self.daily_counts = DatedTable(root / "daily_counts", TALLY_SCHEMA, "event_date")
         self.window_tallies = KeyedTable(root / "window_tallies", TALLY_SCHEMA, USER_OFFER)
         self.window_ctr = KeyedTable(root / "window_ctr", f"{TALLY_SCHEMA}, ctr double", USER_OFFER)
         self.current_similarities = KeyedTable(

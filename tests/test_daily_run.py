@@ -267,7 +267,7 @@ def test_a_source_can_be_a_table_of_the_catalog(spark, settings):
     assert main([*arguments, "no_such_log"]) == 1
     assert main([*arguments, "tracker_log"]) == 0
     counts = Warehouse(spark, settings.warehouse_dir).daily_counts.read_days()
-    assert_rows(counts.drop("event_date", "loads"), [(2, 10, 101, 1, 1)])
+    assert_rows(counts.drop("event_date"), [(2, 10, 101, 1, 1)])
 
 
 def test_the_command_line_writes_a_query_for_any_date(spark, settings, tmp_path):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from offerscore.errors import MissingInputError
 from offerscore.operators.similarity import similarity_table
 from offerscore.plans import jobs, upkeep
 from offerscore.plans.day import ScoringDay, Settings
@@ -58,7 +59,7 @@ def test_newcomers_are_appended_once(day):
     assert files_in(day.settings.warehouse_dir) == extended
 
 
-def test_loads_may_repeat_come_out_of_order_and_break_off(day):
+def test_loads_may_repeat_grow_come_out_of_order_and_break_off(day):
     table, first, second = day.warehouse.daily_counts, date(2024, 1, 1), date(2024, 1, 2)
     schema = day.sources.read("ad_events").schema
     opening = example.events(CLICK, IMPRESSION, at="2024-01-01")
@@ -75,12 +76,16 @@ def test_loads_may_repeat_come_out_of_order_and_break_off(day):
     untouched = files_in(table.day_folder(second).path)
     for load in (3, 3, 2):
         merge(load)
-    expected = [(first, 1, 10, 100, 2, 2), (second, 1, 10, 100, 0, 1)]
-    assert_rows(table.read_days().drop("loads"), expected)
+    assert_rows(table.read_days(), [(first, 1, 10, 100, 2, 2), (second, 1, 10, 100, 0, 1)])
+
+    loads[3] += example.events(IMPRESSION, (2, 10, 100, "click"), at="2024-01-01", first_id=40)
+    merge(3)
+    expected = [(1, 10, 100, 2, 3), (2, 10, 100, 1, 0)]
+    assert_rows(table.read(first), expected)
 
     Path(table.day_folder(first).path, "_SUCCESS").unlink()
     merge(2)
-    assert_rows(table.read_days().drop("loads"), expected)
+    assert_rows(table.read(first), expected)
     assert files_in(table.day_folder(second).path) == untouched
 
 
@@ -94,6 +99,11 @@ def test_rolling_the_window_ends_in_the_same_state_as_counting_afresh(spark, odd
     assert files_in(tmp_path) == stored
 
 
+def test_the_window_is_not_rolled_to_a_day_that_is_still_running(day):
+    with pytest.raises(MissingInputError, match="has not ended"):
+        upkeep.roll_ctr_window(day.on(date.today() + timedelta(days=1)))
+
+
 def test_merged_similarities_equal_the_later_table(spark, odd, tmp_path):
     day = ScoringDay(spark, RUN_DATE, Settings(odd.path, str(tmp_path)))
     upkeep.merge_similarities(day.on(date(2024, 1, 19)))
