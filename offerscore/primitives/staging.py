@@ -8,9 +8,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.errors import ConfigurationError
-from offerscore.session import BROADCAST_LIMIT, Limit, is_single_machine, parallelism
+from offerscore.session import BROADCAST_LIMIT, Limit, is_single_machine, parallelism, with_settings
+from offerscore.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a table is written, the shuffle files behind it are of no further use.
+STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 * 2**20),
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="offerscore-")
+        Folder(spark, folder).remove_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,6 +49,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute a large frame once and keep it as Parquet in the shared folder until Spark exits.
+
+    Unlike a checkpoint it is compressed, is read column by column, and frees its shuffles at once.
+    """
+    folder = Folder(frame.sparkSession, scratch_folder(frame.sparkSession))
+    with_settings(frame, STAGING_SETTINGS).write.parquet(folder.path)
+    folder.remove_at_exit()
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+
+
 def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint a frame, and take whole-table aggregates in the same pass."""
     observation = Observation()

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -49,7 +49,7 @@ def build_session(
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -63,6 +63,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same frame in a copy of its session, so that the settings affect no other query."""
+    spark = frame.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy._jsparkSession, frame._jdf.logicalPlan()), copy)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside a block, then give the caller's session back as it was."""

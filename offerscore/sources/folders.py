@@ -60,6 +60,10 @@ class Folder:
         """Add the marker, for writes and clusters that do not leave it themselves."""
         (self / SUCCESS_MARKER)._ask("createNewFile")
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this run has just made removed when the application ends."""
+        self._ask("deleteOnExit")
+
     def _ask(self, method: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
