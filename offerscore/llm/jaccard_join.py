@@ -178,7 +178,7 @@ def _describe_sets(docs: DataFrame, likeness: Likeness) -> DataFrame:
         sizes = np.bincount(owners, minlength=rows)
         shared = np.bincount(owners[commonness > 0], minlength=rows)
         # A partner holds the needed share of a set, and so one of this many of its shared shingles.
-        blocks = np.maximum(shared + (-likeness.percent * sizes // 100) + 1, 0)
+        blocks = np.clip(shared + (-likeness.percent * sizes // 100) + 1, 0, shared)
         useful = (commonness > 0) & (blocks > 0)[owners]
         owners, tokens = owners[useful], hashes[members[useful]].view(np.int64)
         offsets = offsets_of(shared * (blocks > 0))
