@@ -10,6 +10,15 @@ import pyarrow.compute as pc
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+LARGEST_REUSED_BLOCK = 31 * 2**20
+
+
+def reuse_memory() -> None:
+    """Have the C library keep freed arrays for the next ones, instead of faulting in new pages.
+
+    It does so for blocks up to the size of the largest that it has got back, so it is given one.
+    """
+    np.empty(LARGEST_REUSED_BLOCK, np.uint8)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ class comes from its count in the corpus (Goodman, "Classes for fast maximum ent
 2001). That gives a proper distribution over the vocabulary at the cost of a small softmax.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,22 +16,21 @@ from offerscore.llm.kernels.adam import random_weights, unpack
 from offerscore.llm.kernels.arrays import offsets_of, owners_of, ranges
 
 WINDOW, OVERLAP = 16, 4
-EMBEDDINGS, WIDTH, HIDDEN, CLASSES = 2048, 16, 32, 32
+EMBEDDINGS, WIDTH, HIDDEN, CLASSES = 2048, 8, 16, 32
 SHAPES = {
     "tokens": (EMBEDDINGS, WIDTH),
     "query_key": (WIDTH, WIDTH),
     "positions": (WINDOW, WINDOW),
-    "own": (HIDDEN, WIDTH),
-    "attended": (HIDDEN, WIDTH),
+    "hidden": (HIDDEN, 2 * WIDTH),
     "classes": (CLASSES, HIDDEN),
-    "class_bias": (CLASSES, 1),
 }
-SCALES = {"tokens": 0.3, "query_key": 0.05, "own": 0.25, "attended": 0.1, "classes": 0.1}
+SCALES = {"tokens": 0.3, "query_key": 0.05, "hidden": 0.3, "classes": 0.15}
 FUTURE = np.triu(np.full((WINDOW, WINDOW), -np.inf, np.float32), 1)
-# Scores are kept within this distance of 0, so their exponentials need no shifting.
-MAX_SCORE = 30.0
+# A softmax whose sums stay in this range has no need to shift its scores first.
+SAFE_SUMS = 1e-20, 1e20
 SMOOTHING = 0.1
-WINDOWS_AT_ONCE = 128
+# Not a power of two, so that the rows of a matrix do not compete for the same cache lines.
+WINDOWS_AT_ONCE = 240
 
 
 class Lexicon(NamedTuple):
@@ -126,7 +125,7 @@ class AttentionModel(NamedTuple):
             inputs = step.inputs.ravel().astype(np.intp)
             to_inputs = np.concatenate([part.pop("inputs") for part in parts]).T
             slopes = {name: sum(part[name] for part in parts) for name in parts[0]}
-            slopes["tokens"] = np.stack([np.bincount(inputs, to, EMBEDDINGS) for to in to_inputs], 1)
+            slopes["tokens"] = np.array([np.bincount(inputs, to, EMBEDDINGS) for to in to_inputs]).T
             flat = [slopes[name].ravel() for name in SHAPES]
             yield np.concatenate(flat, dtype=self.vector.dtype) / (step_size * WINDOW)
 
@@ -135,47 +134,48 @@ class _Pass:
     """One forward pass over a batch of windows, with what the backward pass needs of it.
 
     From the hidden layer on, tokens lie along the columns, which makes the softmax's sums fast.
+    The last hidden unit is always 1 and so carries the classes' biases.
     """
 
     def __init__(self, weights: dict[str, np.ndarray], windows: Windows):
         self.weights, self.scored = weights, windows.scored
         self.embedded = weights["tokens"].take(windows.inputs, axis=0)
-        self.queries = (_flat(self.embedded) @ weights["query_key"]).reshape(self.embedded.shape)
+        self.queries = (weights["tokens"] @ weights["query_key"]).take(windows.inputs, axis=0)
         self.keys = np.ascontiguousarray(self.embedded.mT)
         scores = self.queries @ self.keys
-        scores.clip(-MAX_SCORE, MAX_SCORE, out=scores)
         scores += weights["positions"] + FUTURE
-        self.attention = np.exp(scores, out=scores)
-        self.attention /= _row_sums(self.attention)
-        self.attended = self.attention @ self.embedded
+        self.attention, sums = _exponentials(scores, -1, _row_sums)
+        self.attention /= sums
 
-        self.hidden = weights["own"] @ _flat(self.embedded).T
-        self.hidden += weights["attended"] @ _flat(self.attended).T
+        # A token's state is its own embedding followed by what it attends to.
+        self.states = np.tile(weights["tokens"], 2).take(windows.inputs, axis=0)
+        np.matmul(self.attention, self.embedded, out=self.states[..., WIDTH:])
+        self.hidden = weights["hidden"] @ _flat(self.states).T
         self.hidden.clip(0, np.inf, out=self.hidden)
-        logits = weights["classes"] @ self.hidden
-        logits += weights["class_bias"]
-        self.odds = np.exp(logits.clip(-MAX_SCORE, MAX_SCORE, out=logits), out=logits)
-        self.totals = self.odds.sum(axis=0)
-        self.answers = windows.targets.ravel() * np.intp(self.totals.size)
+        self.hidden[-1] = 1
+        self.logits = weights["classes"] @ self.hidden
+        self.odds, self.totals = _exponentials(self.logits, 0, lambda odds: odds.sum(axis=0))
+        self.answers = windows.targets.ravel().astype(np.intp) * self.totals.size
         self.answers += np.arange(self.totals.size)
 
     def log_likelihoods(self) -> np.ndarray:
         """For each window, the log probability of its scored classes."""
-        each = np.log(self.odds.take(self.answers) / self.totals).reshape(self.scored.shape)
-        return (each * self.scored) @ np.ones(WINDOW)
+        each = self.logits.take(self.answers) - np.log(self.totals)
+        return (each.reshape(self.scored.shape) * self.scored) @ np.ones(WINDOW, each.dtype)
 
     def backward(self) -> dict[str, np.ndarray]:
         weights, embedded, scored = self.weights, self.embedded, self.scored.ravel()
-        to_logits = self.odds * (scored / self.totals)
+        to_logits = np.multiply(self.odds, scored / self.totals, out=self.odds)
         to_logits.ravel()[self.answers] -= scored
         to_hidden = weights["classes"].T @ to_logits
         to_hidden *= self.hidden > 0
-        to_attended = (to_hidden.T @ weights["attended"]).reshape(embedded.shape)
+        to_hidden[-1] = 0
+        to_inputs = to_hidden.T @ weights["hidden"][:, :WIDTH]
+        to_attended = (to_hidden.T @ weights["hidden"][:, WIDTH:]).reshape(embedded.shape)
         to_scores = to_attended @ self.keys
         to_scores -= _row_sums(to_scores * self.attention)
         to_scores *= self.attention
         to_queries = _flat(to_scores @ embedded)
-        to_inputs = to_hidden.T @ weights["own"]
         to_inputs += to_queries @ weights["query_key"].T
         to_inputs += _flat(self.attention.mT @ to_attended)
         to_inputs += _flat(to_scores.mT @ self.queries)
@@ -183,13 +183,21 @@ class _Pass:
             "inputs": to_inputs,
             "query_key": _flat(embedded).T @ to_queries,
             "positions": to_scores.sum(axis=0),
-            "own": to_hidden @ _flat(embedded),
-            "attended": to_hidden @ _flat(self.attended),
+            "hidden": to_hidden @ _flat(self.states),
             "classes": to_logits @ self.hidden.T,
-            "class_bias": to_logits.sum(axis=1),
         }
 
 
+def _exponentials(scores: np.ndarray, axis: int, add_up: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of a softmax. Extreme ``scores`` are shifted in place."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = add_up(odds := np.exp(scores))
+    if not SAFE_SUMS[0] < sums.min() <= sums.max() < SAFE_SUMS[1]:
+        scores -= scores.max(axis=axis, keepdims=True)
+        sums = add_up(odds := np.exp(scores))
+    return odds, sums
+
+
 def _flat(windows: np.ndarray) -> np.ndarray:
     return windows.reshape(-1, windows.shape[-1])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerscore.llm.documents import row_key, text_bytes
 from offerscore.llm.kernels.adam import Adam
-from offerscore.llm.kernels.arrays import from_lists, offsets_of, owners_of, sums_of
+from offerscore.llm.kernels.arrays import from_lists, offsets_of, owners_of, reuse_memory, sums_of
 from offerscore.llm.kernels.attention import AttentionModel, Lexicon, Windows
 from offerscore.llm.kernels.merges import Merger
 from offerscore.llm.kernels.text import Texts
@@ -48,7 +48,7 @@ class Training:
     round_ends: tuple[float, ...] = (1 / 16, 1 / 4, 1)
     min_tokens: int = 2_000_000
     max_epochs: int = 3
-    step_windows: int = 512
+    step_windows: int = 480
     learning_rate: float = 0.02
     seed: int = 0
 
@@ -144,6 +144,7 @@ def _count_and_encode(rows: DataFrame, merger: Merger, end_id: int, id_type: np.
 
 def _distinct_words(shard: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The words in order of their hashes, those hashes, and the texts as numbers with offsets."""
+    reuse_memory()
     words, counts = [], []
     for texts in map(Texts.lowered, Texts.of(shard["text"]).portions(PORTION_BYTES)):
         spans = texts.words()
@@ -159,6 +160,7 @@ def _distinct_words(shard: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray,
 
 
 def _portions_of(subwords: pa.Array, id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    reuse_memory()
     for packed in Texts.of(subwords).portions(PORTION_BYTES):
         yield packed.data.view(id_type), packed.offsets // id_type.itemsize
 

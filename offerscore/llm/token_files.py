@@ -33,7 +33,7 @@ PORTION_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Layout:
-    """The size of a stripe, the rows to an index entry, and the Bloom filter's error rate."""
+    """The size of a stripe, the rows to an index entry (1,000 or more), the filter's error rate."""
 
     stripe_bytes: int = 8 * 2**20
     rows_per_index: int = 1000
