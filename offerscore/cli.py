@@ -17,7 +17,8 @@ from offerscore.session import build_session
 from offerscore.streaming.catalog import CatalogUpsert
 from offerscore.streaming.centroids import CentroidUpdates
 from offerscore.streaming.events import EventLanding, HourlyOfferCtr, ImpressionOutcomes
-from offerscore.streaming.users import UserOfferCtr, UserRescoring, UserTagCtr
+from offerscore.streaming.serving import ServingRefresh
+from offerscore.streaming.users import ChangedUserJob, UserOfferCtr, UserRescoring, UserTagCtr
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,7 @@ STREAMS = {
         UserTagCtr,
         UserRescoring,
         CentroidUpdates,
+        ServingRefresh,
     )
 }
 
@@ -57,17 +59,24 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         publish_time=options.publish_time,
         ttl=timedelta(seconds=options.ttl_seconds),
         catalog_tables=dict(options.table),
+        model_dir=options.model,
     )
-    runner.run(spark, options.name, options.date, settings, options.resume)
+    runner.run(spark, options.name, options.date or utc_today(), settings, options.resume)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = Settings(options.sources, options.warehouse, catalog_tables=dict(options.table))
+    stream = STREAMS[options.name]
+    if options.date is None and issubclass(stream, ChangedUserJob):
+        raise ConfigurationError(f"{options.name} keeps its state by run date and needs --date")
+    tables, run_date = dict(options.table), options.date or utc_today()
+    settings = Settings(
+        options.sources, options.warehouse, catalog_tables=tables, model_dir=options.model
+    )
     # A stream builds on the stored run of its date if there is one, else on the sources.
-    day = StoredDay(spark, options.date, settings)
-    if not day.warehouse.scores.has(options.date):
-        day = ScoringDay(spark, options.date, settings)
-    STREAMS[options.name](day).start(options.every).awaitTermination()
+    day = StoredDay(spark, run_date, settings)
+    if not day.warehouse.scores.has(run_date):
+        day = ScoringDay(spark, run_date, settings)
+    stream(day).start(options.every).awaitTermination()
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,10 +116,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (job, stream, query):
         command.add_argument("--sources", required=True, help="the folder of source tables")
-    today = utc_today()
     for command in (job, stream):
         command.add_argument("--warehouse", required=True, help="the folder of stored tables")
-        command.add_argument("--date", type=date.fromisoformat, default=today, help="the run date")
+        command.add_argument("--date", type=date.fromisoformat, help="the run date; usually today")
+        command.add_argument("--model", help="the model's folder, if not that in the warehouse")
         command.add_argument(
             "--table",
             nargs=2,

@@ -20,7 +20,11 @@ class UnreadableFeedError(OfferScoreError):
 
 
 class ClusterCountError(OfferScoreError):
-    """The number of clusters does not suit the users or the memory allowed for a model."""
+    """The number of clusters does not suit the users."""
+
+
+class SupersededRunError(OfferScoreError):
+    """A stream builds on a run date whose results a later run has replaced."""
 
 
 class UnknownJobError(OfferScoreError):

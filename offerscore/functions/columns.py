@@ -14,3 +14,13 @@ def all_present(*names: str) -> Column:
 def nested_literal(value: list, data_type: str) -> Column:
     """A constant array, handed to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def rounded_units(value: Column, decimals: int) -> Column:
+    """A number in units of its last decimal, rounded half up as its decimal text would be.
+
+    Decimal arithmetic is slow, so it only decides the values that lie next to a half.
+    """
+    scaled = value * 10**decimals
+    is_clear = F.abs(scaled - F.rint(scaled)) < 0.499
+    return F.rint(F.when(is_clear, scaled).otherwise(F.round(value, decimals) * 10**decimals))

@@ -32,8 +32,12 @@ def utc_moment(day: date, at: time = time.min) -> datetime:
     return datetime.combine(day, at, UTC)
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC)
+
+
 def utc_today() -> date:
-    return datetime.now(UTC).date()
+    return utc_now().date()
 
 
 def micros(span: timedelta) -> int:

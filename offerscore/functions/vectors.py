@@ -1,7 +1,7 @@
 """Matrix arithmetic on Arrow batches.
 
-Users times clusters times tags is a dense matrix product, which Spark SQL has no operator for.
-Spark partitions the rows; these kernels multiply one batch of them at a time.
+Users times clusters times tags is a matrix product, which Spark SQL has no operator for. Spark
+partitions the rows; these kernels multiply one batch of them at a time.
 """
 
 import sys
@@ -18,20 +18,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most numbers that one intermediate matrix holds.
 WORKING_CELLS = 2**20
+# A run of sparse lines is expected to fill no more columns than this, however many there are.
+FILLED_COLUMNS = 2**12
 # Differences below this share of the squared norms may be lost in the matrix product.
 PRODUCT_NOISE = 1e-7
-
-
-def to_matrix(profiles: pa.MapArray, tags: pa.Array) -> np.ndarray:
-    """One line per profile and one column per tag; other tags of the profiles are ignored."""
-    offsets = profiles.offsets.to_numpy()
-    entries = slice(offsets[0], offsets[-1])
-    lines = np.repeat(np.arange(len(profiles)), np.diff(offsets))
-    columns = pc.index_in(profiles.keys[entries], value_set=tags).fill_null(-1).to_numpy()
-    known = columns >= 0
-    matrix = np.zeros((len(profiles), len(tags)))
-    matrix[lines[known], columns[known]] = profiles.items[entries].to_numpy()[known]
-    return matrix
+# A squared distance below this share of the squared norm has lost too many of its digits.
+NEARLY_ZERO = 1e-4
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -43,25 +35,73 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def chunks(lines: int, width: int) -> Iterator[slice]:
     """Cut lines of the given width into runs that stay within the working size."""
     step = max(1, WORKING_CELLS // max(1, width))
-    return (slice(start, start + step) for start in range(0, lines, step))
-
-
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, points by centres.
-
-    One matrix product gives them all. Each point's smallest ones are then worked out from
-    the differences, so that a tie is a tie and a point on a centre is at exactly 0.
-    """
-    norms = np.square(points).sum(axis=1, keepdims=True)
-    result = points @ (-2 * centres.T)
-    result += np.square(centres).sum(axis=1)
-    result += norms
-    least = result.min(axis=1, keepdims=True)
-    lines, columns = np.nonzero(result <= least + PRODUCT_NOISE * (norms + least))
-    for part in chunks(len(lines), points.shape[1]):
-        gaps = points[lines[part]] - centres[columns[part]]
-        result[lines[part], columns[part]] = np.square(gaps).sum(axis=1)
-    return result
+    return (slice(start, min(start + step, lines)) for start in range(0, lines, step))
+
+
+class SparseLines:
+    """The filled cells of a matrix, in the order of their lines."""
+
+    def __init__(self, lines: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple):
+        self.lines, self.columns, self.values, self.shape = lines, columns, values, shape
+
+    @classmethod
+    def of(cls, profiles: pa.MapArray, tags: pa.Array) -> "SparseLines":
+        """One line per profile and one column per tag; other tags of the profiles are ignored."""
+        offsets = profiles.offsets.to_numpy()
+        entries = slice(offsets[0], offsets[-1])
+        lines = np.repeat(np.arange(len(profiles)), np.diff(offsets))
+        columns = pc.index_in(profiles.keys[entries], value_set=tags).fill_null(-1).to_numpy()
+        values, known = profiles.items[entries].to_numpy(), columns >= 0
+        return cls(lines[known], columns[known], values[known], (len(profiles), len(tags)))
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __getitem__(self, part: slice) -> "SparseLines":
+        cells = slice(*np.searchsorted(self.lines, [part.start, part.stop]))
+        lines, shape = self.lines[cells] - part.start, (part.stop - part.start, self.shape[1])
+        return SparseLines(lines, self.columns[cells], self.values[cells], shape)
+
+    def dense(self) -> np.ndarray:
+        matrix = np.zeros(self.shape)
+        matrix[self.lines, self.columns] = self.values
+        return matrix
+
+    def line_sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of one number per filled cell over each line."""
+        return np.bincount(self.lines, values, len(self)).astype(float)
+
+    def means(self, groups: np.ndarray, weights: np.ndarray) -> "SparseLines":
+        """The weighted mean of the lines of each group; groups are numbered from 0."""
+        mass, group = np.bincount(groups, weights), groups[self.lines]
+        cells, cell = np.unique(group * self.shape[1] + self.columns, return_inverse=True)
+        means = np.bincount(cell, self.values * (weights[self.lines] / mass[group]))
+        return SparseLines(*np.divmod(cells, self.shape[1]), means, (len(mass), self.shape[1]))
+
+    def distances(self, centres: np.ndarray, room: int = 0) -> Iterator[tuple[slice, np.ndarray]]:
+        """Squared Euclidean distances to the centres, for one run of lines at a time.
+
+        One product over the columns that the run fills gives them all. Where a line's least ones
+        are nearly equal or nearly 0 they are worked out from the differences, so that a tie is a
+        tie and a point on a centre is at exactly 0. Runs leave ``room`` for as many results a line.
+        """
+        centre_norms = np.square(centres).sum(axis=1)
+        for part in chunks(len(self), max(len(centres), room, min(self.shape[1], FILLED_COLUMNS))):
+            run = self[part]
+            filled, columns = np.unique(run.columns, return_inverse=True)
+            points = SparseLines(run.lines, columns, run.values, (len(run), len(filled))).dense()
+            norms = run.line_sums(np.square(run.values))[:, None]
+            result = points @ (-2 * centres[:, filled].T) + centre_norms + norms
+
+            least = result.min(axis=1, keepdims=True)
+            close = result <= least + PRODUCT_NOISE * (norms + least)
+            doubtful = (close.sum(axis=1, keepdims=True) > 1) | (least < NEARLY_ZERO * norms)
+            lines, rivals = np.nonzero(close & doubtful & (norms > 0))
+            for some in chunks(len(lines), self.shape[1]):
+                gaps = centres[rivals[some]]
+                gaps[:, filled] -= points[lines[some]]
+                result[lines[some], rivals[some]] = np.square(gaps).sum(axis=1)
+            yield part, result
 
 
 def inverse_distances(squared: np.ndarray) -> np.ndarray:
@@ -82,13 +122,12 @@ def nearest_profiles(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each probe's ``count`` closest others, as row numbers of both and the exact distance."""
     tags = pa.concat_arrays([probes.keys, others.keys]).unique()
-    targets = to_matrix(others, tags)
+    points, targets = SparseLines.of(probes, tags), SparseLines.of(others, tags).dense()
     columns = np.zeros((len(probes), min(count, len(others))), dtype=np.int64)
     gaps = np.zeros(columns.shape)
-    for part in chunks(len(probes) if len(others) else 0, max(len(others), count * len(tags))):
-        points = to_matrix(probes[part], tags)
-        columns[part] = smallest(squared_distances(points, targets), count)
-        gaps[part] = np.linalg.norm(points[:, None] - targets[columns[part]], axis=2)
+    for part, squared in points.distances(targets, count * len(tags)) if len(others) else ():
+        columns[part] = smallest(squared, count)
+        gaps[part] = np.linalg.norm(points[part].dense()[:, None] - targets[columns[part]], axis=2)
     return np.indices(columns.shape)[0].ravel(), columns.ravel(), gaps.ravel()
 
 
@@ -101,28 +140,42 @@ def set_cosines(sets: pa.ListArray, lines: slice, columns: np.ndarray) -> np.nda
     return has[lines] @ has[columns].T / np.sqrt(np.outer(sizes[lines], sizes[columns]))
 
 
+class Gaps(NamedTuple):
+    """Some ``users`` against some clusters: ``squared`` distances, and the clusters' ``values``."""
+
+    users: pa.RecordBatch
+    ids: np.ndarray
+    squared: np.ndarray
+    values: np.ndarray
+
+    def listed(self, columns: np.ndarray) -> pa.ListArray:
+        """For each user, the ``distance`` and ``cluster_id`` of the given columns."""
+        distances = np.sqrt(np.take_along_axis(self.squared, columns, axis=1))
+        fields = {"distance": distances.ravel(), "cluster_id": self.ids[columns].ravel()}
+        entries = pa.record_batch(fields).to_struct_array()
+        return pa.ListArray.from_arrays(to_lists(columns).offsets, entries)
+
+
 class Centroids(NamedTuple):
-    """A cluster model as a matrix: one line per id, ascending, and one column per tag."""
+    """Clusters as a matrix: one line per id, ascending, and one column per tag."""
 
     ids: np.ndarray
     tags: pa.Array
     points: np.ndarray
 
-    def distances(self, profiles: pa.MapArray) -> Iterator[tuple[slice, np.ndarray]]:
-        """The squared distances to all centroids, for one run of profiles at a time."""
-        for part in chunks(len(profiles), max(self.points.shape)):
-            yield part, squared_distances(to_matrix(profiles[part], self.tags), self.points)
-
-    def member_totals(self, profiles: pa.MapArray) -> np.ndarray:
-        """One line per centroid: the sum of the profiles nearest to it, then their number."""
-        totals = np.zeros((len(self.ids), len(self.tags) + 1))
-        for part in chunks(len(profiles), max(self.points.shape)):
-            points = to_matrix(profiles[part], self.tags)
-            nearest = squared_distances(points, self.points).argmin(axis=1)
-            lines, columns = np.nonzero(points)
-            np.add.at(totals, (nearest[lines], columns), points[lines, columns])
+    def gaps(self, users: pa.RecordBatch, values: np.ndarray) -> Iterator[Gaps]:
+        """The users' distances to all these centroids, one run of users at a time."""
+        profiles = SparseLines.of(users["profile"], self.tags)
+        for part, squared in profiles.distances(self.points, room=values.shape[1]):
+            yield Gaps(users[part], self.ids, squared, values)
+
+    def add_members(self, profiles: pa.MapArray, totals: np.ndarray) -> None:
+        """Add each profile to the line of its nearest centroid, and count it in the last column."""
+        points = SparseLines.of(profiles, self.tags)
+        for part, squared in points.distances(self.points):
+            run, nearest = points[part], squared.argmin(axis=1)
+            np.add.at(totals, (nearest[run.lines], run.columns), run.values)
             np.add.at(totals[:, -1], nearest, 1)
-        return totals
 
     def to_table(self) -> pa.Table:
         """One row per coordinate, with ``cluster_id``, ``tag`` and ``weight``."""

@@ -2,28 +2,27 @@
 
 The leading singular vectors are found by randomised subspace iteration (Halko, Martinsson and
 Tropp, SIAM Review 2011). Multiplying by the click matrix is a join and a grouped sum, so an
-offer that a third of the users clicked is summed in the map tasks, whereas alternating least
-squares would hold all its clicks in one block.
+offer or a user with a third of the clicks is summed in the map tasks, whereas alternating least
+squares would hold all those clicks in one block.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.columns import nested_literal
 from offerscore.functions.ids import OFFER, USER_OFFER
 from offerscore.functions.vectors import to_lists
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import Measured, checkpoint, checkpoint_with, measure, spread
+from offerscore.primitives.staging import Measured, checkpoint, checkpoint_with, measure
 
 # Directions that are tracked beyond those asked for; they speed up the leading ones.
 SPARE_DIRECTIONS = 8
 # The iteration stops once a pass lowers the squared error by less than this share.
 MIN_GAIN = 0.01
-MAX_PASSES = 30
 # A direction that is weaker than this share of the strongest is rounding noise.
 NOISE = 1e-12
 
@@ -50,14 +49,13 @@ def _offer_factors(ones: DataFrame, count: int, rank: int) -> Measured:
     start = _through_users(ones.withColumn("factors", F.array(*noise)), width)
     offers, _ = _orthonormalise(start, width)
     error = count
-    for _ in range(MAX_PASSES):
+    while True:
         image = _through_users(ones.join(offers.for_join(), OFFER), width)
         offers, strengths = _orthonormalise(image, width)
         # The leading strengths add up to the part of the ones that the factors explain.
         earlier, error = error, count - strengths[:rank].sum()
         if earlier - error <= MIN_GAIN * error + NOISE * count:
-            break
-    return offers
+            return offers
 
 
 def _orthonormalise(image: DataFrame, width: int) -> tuple[Measured, np.ndarray]:
@@ -71,11 +69,10 @@ def _orthonormalise(image: DataFrame, width: int) -> tuple[Measured, np.ndarray]
 
 def _through_users(placed: DataFrame, width: int) -> DataFrame:
     """Sum the ``factors`` of each user's offers, then sum the results over each offer's users."""
-    by_user = Window.partitionBy("user_id")
-    taste = F.array(*[total.over(by_user) for total in _sums("factors", width)])
+    tastes = placed.groupBy("user_id").agg(F.array(*_sums("factors", width)).alias("taste"))
     return (
-        spread(placed, "user_id")
-        .withColumn("taste", taste)
+        placed.select(*USER_OFFER)
+        .join(checkpoint(tastes), "user_id")
         .groupBy(*OFFER)
         .agg(F.array(*_sums("taste", width)).alias("factors"))
     )

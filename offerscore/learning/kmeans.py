@@ -1,31 +1,20 @@
-"""Fitting user clusters from scratch, with Spark ML's k-means."""
+"""Fitting clusters from scratch: seeds from a sample, then rounds of k-means over all profiles."""
 
 from collections.abc import Sequence
 from functools import reduce
 from math import sqrt
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.errors import ClusterCountError
-from offerscore.functions.vectors import Centroids
-from offerscore.learning.parameters import MAX_ROUNDS, SEED, TOLERANCE
-from offerscore.learning.refit import settle
+from offerscore.learning.refit import refine
+from offerscore.learning.seeding import first_centroids
 from offerscore.operators.clusters import assign
-from offerscore.operators.model import ClusterModel, matrix_fits
-from offerscore.operators.profiles import dense_rates
-from offerscore.primitives.staging import Measured, checkpoint
-from offerscore.session import MATRIX_LIMIT
+from offerscore.operators.model import ClusterModel
 from offerscore.sources.folders import empty_table
 from offerscore.threads import side_by_side
 
-# Beyond this many clusters, a round is faster as a matrix product than in Spark ML.
-MANY_CLUSTERS = 100
 # Up to this many users there is no default number of clusters.
 FEW_USERS = 5
 
@@ -44,37 +33,28 @@ def default_cluster_count(users: Column) -> Column:
     return F.when(users > FEW_USERS, F.round(F.sqrt(F.floor(users / 2))).cast("int"))
 
 
-def estimator(clusters: int, rounds: int = MAX_ROUNDS) -> KMeans:
-    """The seeded k-means. Only its row solver copes with fewer distinct points than clusters."""
-    return KMeans(k=clusters, seed=SEED, tol=TOLERANCE, maxIter=rounds, solver="row")
-
-
-def train(profiles: DataFrame, tags: Measured, clusters: int) -> ClusterModel:
-    """Fit centroids over the given tags, numbered from 0.
+def train(profiles: DataFrame, tags: DataFrame, clusters: int) -> ClusterModel:
+    """Fit centroids over the given tags, numbered from 0. Any number of either will do.
 
     There are fewer than asked for only if there are fewer distinct profiles.
     """
-    spark = profiles.sparkSession
-    if not tags.fits(MATRIX_LIMIT) or not matrix_fits(spark, clusters, tags.count):
-        raise ClusterCountError(
-            f"{clusters} clusters by {tags.count} tags exceed {MATRIX_LIMIT.setting}"
-        )
-    names = sorted(row.tag for row in tags.rows.collect())
-    only_seed = clusters > MANY_CLUSTERS
-    points = _fit_centres(profiles, names, clusters, 0 if only_seed else MAX_ROUNDS)
-    centroids = Centroids(np.arange(len(points)), pa.array(names), points)
-    if only_seed:
-        centroids, _, _ = settle(profiles, centroids)
-    return ClusterModel.from_centroids(spark, centroids)
+    spark, zero = profiles.sparkSession, F.lit(0.0)
+    seeds, count = first_centroids(profiles, clusters)
+    # Zeros make every tag a dimension, and keep a centroid at the origin in the model.
+    every_tag = tags.select(F.lit(0), "tag", zero)
+    every_cluster = tags.limit(1).select(F.explode(F.expr(f"sequence(0, {count - 1})")), "tag", zero)
+    cells = spark.createDataFrame(seeds).union(every_tag).union(every_cluster)
+    start = cells.groupBy("cluster_id", "tag").agg(F.sum("weight").alias("weight"))
+    return refine(profiles, ClusterModel.from_weights(start)).model
 
 
 def with_members(model: ClusterModel, profiles: DataFrame) -> DataFrame:
     """The model's weights, each with the number of ``members`` nearest to its centroid."""
     sizes = assign(profiles, model).groupBy("cluster_id").agg(F.count("*").alias("members"))
-    return model.weights.join(sizes, "cluster_id", "left").fillna(0, ["members"])
+    return model.all_weights().join(sizes, "cluster_id", "left").fillna(0, ["members"])
 
 
-def sweep(profiles: DataFrame, tags: Measured, counts: Sequence[int]) -> DataFrame:
+def sweep(profiles: DataFrame, tags: DataFrame, counts: Sequence[int]) -> DataFrame:
     """The centroids and ``cost`` of a fit for each ``k`` below the number of distinct profiles.
 
     The cost is the sum of the users' squared distances to their nearest centroid.
@@ -92,21 +72,5 @@ def sweep(profiles: DataFrame, tags: Measured, counts: Sequence[int]) -> DataFra
     return reduce(DataFrame.unionByName, fits, nothing)
 
 
-def _fit_centres(profiles: DataFrame, tags: list[str], clusters: int, rounds: int) -> np.ndarray:
-    dense = profiles.select(array_to_vector(dense_rates(tags)).alias("rates"))
-    # The assembler stores the mostly empty vectors sparsely.
-    assembler = VectorAssembler(inputCols=["rates"], outputCol="features", handleInvalid="keep")
-    sized = VectorSizeHint(inputCol="rates", size=len(tags), handleInvalid="optimistic")
-    vectors = checkpoint(assembler.transform(sized.transform(dense)).select("features"))
-
-    kmeans = estimator(clusters, rounds)
-    centres = kmeans.fit(vectors).clusterCenters()
-    possible = clusters if len(centres) == clusters else min(clusters, _count_distinct(profiles))
-    # Far outliers, such as robots, can draw all the samples of a short seeding to themselves.
-    while len(centres) < possible and kmeans.getInitSteps() <= clusters:
-        centres = kmeans.setInitSteps(2 * kmeans.getInitSteps()).fit(vectors).clusterCenters()
-    return np.array(centres)
-
-
 def _count_distinct(profiles: DataFrame) -> int:
     return profiles.select(F.map_entries("profile")).distinct().count()

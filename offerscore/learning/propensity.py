@@ -1,25 +1,30 @@
 """The chance that a user clicks an offer in the coming week, by logistic regression.
 
 An *example* is a user and an offer with an impression in the week after a cut-off day. Its
-features come from the month up to that day. The model learns from the cut-off one week before
-the run date, so nothing after the run date has any part in a probability.
+features come from the month up to that day. The model learns from the cut-offs that lie whole
+weeks before the run date, so nothing after the run date has any part in a probability.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.functions.clicks import is_click, is_click_or_impression, is_impression
-from offerscore.functions.dates import DaySpan, event_month, following_week
+from offerscore.functions.clicks import (
+    count_clicks_and_impressions,
+    is_click_or_impression,
+    is_complete,
+)
+from offerscore.functions.dates import ONE_DAY, event_month, following_week, since, until, utc_day
 from offerscore.functions.ids import OFFER, USER_OFFER
-from offerscore.functions.tags import collect_tag_set
-from offerscore.operators.events import usable_events
-from offerscore.primitives.staging import checkpoint, measure, spread
+from offerscore.functions.tags import standard_tag
+from offerscore.primitives.staging import checkpoint, measure
 
-TRAINING_LAG = timedelta(days=7)
+WEEK = 7
+# A day lies in the week after one cut-off, and in the month before the next five at most.
+CUT_OFFS_PER_DAY = 6
 # Shares that rest on few offers are drawn towards a prior, which weighs as much as this many.
 PRIOR_SHARE = 0.15
 PRIOR_WEIGHT = 4
@@ -27,31 +32,37 @@ REGULARISATION = 0.001
 FEATURES = ("user_lift", "offer_lift", "tag_lift", "repetition", "familiarity", "liked")
 
 
-def build_examples(events: DataFrame, snapshots: DataFrame, run_date: date) -> DataFrame:
-    """The examples of both cut-offs, with ``is_training``, ``clicked`` and ``features``."""
-    cut_offs = [run_date - TRAINING_LAG, run_date]
-    pairs = checkpoint(_pair_histories(events, cut_offs))
-    offer_key, by_user = ["cut_off", *OFFER], Window.partitionBy("user_id", "cut_off")
-    by_tag = Window.partitionBy("user_id", "cut_off", "tag")
+def build_examples(
+    events: DataFrame, snapshots: DataFrame, run_date: date, weeks: int | None = None
+) -> DataFrame:
+    """The examples of all cut-offs, with ``is_training``, ``clicked`` and ``features``.
+
+    Training examples come from every earlier week of the log, or from the last ``weeks`` of them.
+    """
+    pairs = checkpoint(_pair_histories(events, run_date, weeks))
+    offer_key, user_key = ["cut_off", *OFFER], ["cut_off", "user_id"]
+    seen, liked = F.sum("seen"), F.sum("liked")
+    share = _share(liked, seen, F.lit(PRIOR_SHARE))
+    known_by_then = F.filter("listings", lambda listing: listing["since"] <= F.col("cut_off"))
     offers = measure(
         pairs.groupBy(*offer_key)
-        .agg(_share(F.sum("liked"), F.sum("seen"), F.lit(PRIOR_SHARE)).alias("offer_share"))
-        .join(_known_tags(snapshots, cut_offs), offer_key, "left")
+        .agg(share.alias("offer_share"))
+        .join(_tag_listings(snapshots), OFFER, "left")
+        .select(*offer_key, "offer_share", known_by_then["tag"].alias("tags"))
     )
-
-    seen, liked = F.sum("seen").over(by_user), F.sum("liked").over(by_user)
-    tag_share = _share(F.sum("liked").over(by_tag), F.sum("seen").over(by_tag), F.col("user_share"))
+    repetition = F.log1p(F.sum("past_impressions")) - F.log1p(seen)
+    users = pairs.groupBy(*user_key).agg(share.alias("user_share"), repetition.alias("repetition"))
+    tagged = pairs.join(offers.for_join(), offer_key).withColumn("tag", F.explode_outer("tags"))
+    tastes = tagged.where("seen > 0").groupBy(*user_key, "tag")
+    tastes = tastes.agg(liked.alias("tag_liked"), seen.alias("tag_seen"))
+
+    # Sums per user are joined back, so adaptive execution can split a shared id over many tasks.
+    tag_share = _share(F.zeroifnull("tag_liked"), F.zeroifnull("tag_seen"), F.col("user_share"))
     examples = (
-        spread(pairs.join(offers.for_join(), offer_key), "user_id")
-        .withColumns(
-            {
-                "user_share": _share(liked, seen, F.lit(PRIOR_SHARE)),
-                "repetition": F.log1p(F.sum("past_impressions").over(by_user)) - F.log1p(seen),
-            }
-        )
-        .withColumn("tag", F.explode_outer("tags"))
+        tagged.where("shown")
+        .join(checkpoint(users), user_key)
+        .join(checkpoint(tastes), [*user_key, "tag"], "left")
         .withColumn("tag_lift", F.when(F.isnotnull("tag"), F.log(tag_share / F.col("user_share"))))
-        .where("shown")
         .groupBy("cut_off", *USER_OFFER, "clicked")
         .agg(
             F.log(F.max("user_share") / PRIOR_SHARE).alias("user_lift"),
@@ -86,41 +97,47 @@ def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     return model.transform(coming).select(*USER_OFFER, "clicked", chance)
 
 
-def _pair_histories(events: DataFrame, cut_offs: list[date]) -> DataFrame:
+def _pair_histories(events: DataFrame, run_date: date, weeks: int | None) -> DataFrame:
     """Per cut-off, user and offer: what happened in the month before and in the week after."""
-
-    def history(cut_off: date) -> Column:
-        before = event_month(cut_off).covers("created_at")
-        after = following_week(cut_off).covers("created_at")
-        impressions = F.count_if(before & is_impression())
-        return F.struct(
-            F.lit(cut_off).alias("cut_off"),
+    day, cut_off = F.col("day"), F.col("cut_off")
+    counted = is_complete() & until("created_at", following_week(run_date).last)
+    wanted = cut_off <= run_date
+    if weeks is not None:
+        earliest = run_date - ONE_DAY * WEEK * weeks
+        counted &= since("created_at", event_month(earliest).first)
+        wanted &= cut_off >= earliest
+
+    last_cut_off = F.date_sub(day, F.pmod(F.datediff(day, F.lit(run_date)) - 1, WEEK) + 1)
+    cut_offs = F.array(*[F.date_add(last_cut_off, WEEK * step) for step in range(CUT_OFFS_PER_DAY)])
+    before, after = day <= cut_off, day > cut_off
+    impressions = F.sum(F.when(before, F.col("impressions")).otherwise(0))
+    return (
+        events.where(counted & is_click_or_impression())
+        .groupBy(*USER_OFFER, utc_day("created_at").alias("day"))
+        .agg(*count_clicks_and_impressions())
+        .withColumn("cut_off", F.explode(cut_offs))
+        .where(wanted & (day > F.add_months(cut_off, -1)))
+        .groupBy(*USER_OFFER, "cut_off")
+        .agg(
             impressions.alias("past_impressions"),
             F.least(impressions, F.lit(1)).alias("seen"),
-            F.least(impressions, F.count_if(before & is_click()), F.lit(1)).alias("liked"),
-            F.bool_or(after & is_impression()).alias("shown"),
-            F.bool_or(after & is_click()).alias("clicked"),
+            F.least(impressions, F.count_if(before & (F.col("clicks") > 0)), F.lit(1)).alias("liked"),
+            F.bool_or(after & (F.col("impressions") > 0)).alias("shown"),
+            F.bool_or(after & (F.col("clicks") > 0)).alias("clicked"),
         )
-
-    span = DaySpan(event_month(min(cut_offs)).first, following_week(max(cut_offs)).last)
-    return (
-        usable_events(events, span)
-        .where(is_click_or_impression())
-        .groupBy(*USER_OFFER)
-        .agg(F.array(*map(history, cut_offs)).alias("histories"))
-        .select(*USER_OFFER, F.inline_outer("histories"))
         .where(F.col("shown") | (F.col("seen") > 0))
     )
 
 
-def _known_tags(snapshots: DataFrame, cut_offs: list[date]) -> DataFrame:
-    """Per cut-off and offer, the standard ``tags`` that the catalog had given it by then."""
+def _tag_listings(snapshots: DataFrame) -> DataFrame:
+    """Per offer, the ``listings`` of its standard tags, each with the day of its first snapshot."""
     return (
-        snapshots.withColumn("cut_off", F.explode(F.lit(cut_offs)))
-        .where(F.col("snapshot_date") <= F.col("cut_off"))
-        .select("cut_off", *OFFER, F.explode("offer_tags").alias("tag"))
-        .groupBy("cut_off", *OFFER)
-        .agg(collect_tag_set("tag").alias("tags"))
+        snapshots.select(*OFFER, "snapshot_date", F.explode("offer_tags").alias("tag"))
+        .where(F.isnotnull("tag"))
+        .groupBy(*OFFER, standard_tag("tag").alias("tag"))
+        .agg(F.min("snapshot_date").alias("since"))
+        .groupBy(*OFFER)
+        .agg(F.collect_list(F.struct("tag", "since")).alias("listings"))
     )
 
 

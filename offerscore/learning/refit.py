@@ -1,6 +1,7 @@
-"""Moving the centroids of an existing model, so that cluster ids keep their meaning.
+"""Moving the centroids of a model to their users, so that cluster ids keep their meaning.
 
-Spark ML's k-means cannot start from given centroids, so the rounds are run here.
+Spark ML's k-means can neither start from given centroids nor hold them in blocks, so the rounds
+are run here.
 """
 
 from collections.abc import Iterator
@@ -19,8 +20,9 @@ from offerscore.primitives.staging import checkpoint
 
 
 class Refit(NamedTuple):
-    """The final ``weights`` with the ``members`` of the last round, and the rounds done."""
+    """The final model, its ``weights`` with the ``members`` of the last round, and the rounds."""
 
+    model: ClusterModel
     weights: DataFrame
     rounds: int
 
@@ -32,37 +34,28 @@ def refine(profiles: DataFrame, model: ClusterModel) -> Refit:
     """
     if model.centroids is None:
         return _refine_table(profiles, model.all_weights())
-    centroids, members, rounds = settle(profiles, model.centroids)
-    table = centroids.to_table().append_column("members", [members.repeat(len(centroids.tags))])
-    return Refit(profiles.sparkSession.createDataFrame(table), rounds)
-
-
-def settle(profiles: DataFrame, centroids: Centroids) -> tuple[Centroids, np.ndarray, int]:
-    """The rounds of ``refine`` on a matrix. Returns it with its members and the rounds done."""
-    rounds, shift = 0, np.inf
+    spark, centroids, rounds, shift = profiles.sparkSession, model.centroids, 0, np.inf
     while shift > TOLERANCE and rounds < MAX_ROUNDS:
         totals = _member_totals(profiles, centroids)
-        sums, members = totals[:, :-1], totals[:, -1:]
+        sums, members = totals[:, :-1], totals[:, -1:].astype(np.int64)
         means = np.divide(sums, members, out=centroids.points.copy(), where=members > 0)
         shift = np.linalg.norm(means - centroids.points, axis=1).max()
         centroids, rounds = centroids._replace(points=means), rounds + 1
-    return centroids, members.ravel().astype(np.int64), rounds
+    table = centroids.to_table().append_column("members", [members.repeat(len(centroids.tags))])
+    weights = spark.createDataFrame(table)
+    return Refit(ClusterModel(weights.drop("members"), centroids), weights, rounds)
 
 
-def exchange_members(weights: DataFrame, joining: DataFrame, leaving: DataFrame) -> DataFrame:
-    """A model's ``weight`` and ``members`` after some users have joined clusters and some left.
+def follow(weights: DataFrame, assignments: DataFrame) -> DataFrame:
+    """One step of mini-batch k-means (Sculley, WWW 2010) for a model's ``weight`` and ``members``.
 
-    Each centroid is kept at the mean of its members and of its own starting point, so one that
-    loses all its members returns to where it began.
+    A centroid moves to the mean of the assigned profiles and of itself, counted as its ``members``
+    plus one. That count stays as it is, so old profiles fade as fast as new ones arrive.
     """
-    mass, moment = F.col("mass"), F.col("moment")
-    sums = weights.withColumn("mass", F.col("members") + 1)
-    sums = sums.select("cluster_id", "tag", mass, (F.col("weight") * mass).alias("moment"))
-    for users, sign in [(joining, 1), (leaving, -1)]:
-        moved = {"mass": mass + sign * F.col("members"), "moment": moment + sign * F.col("total")}
-        sums = ClusterSums.of(users).beside(sums).withColumns(moved).drop("members", "total")
-    mean, members = (moment / mass).alias("weight"), (mass - 1).alias("members")
-    return sums.select("cluster_id", "tag", mean, members)
+    mass = F.col("settled") + 1
+    moved = (F.col("weight") * mass + F.col("total")) / (mass + F.col("members"))
+    sums = ClusterSums.of(assignments).beside(weights.withColumnRenamed("members", "settled"))
+    return sums.select("cluster_id", "tag", moved.alias("weight"), F.col("settled").alias("members"))
 
 
 def _member_totals(profiles: DataFrame, centroids: Centroids) -> np.ndarray:
@@ -72,7 +65,7 @@ def _member_totals(profiles: DataFrame, centroids: Centroids) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(shape)
         for batch in batches:
-            partial += centroids.member_totals(batch["profile"])
+            centroids.add_members(batch["profile"], partial)
         cells = np.flatnonzero(partial)
         yield pa.record_batch({"cell": cells, "total": partial.flat[cells]})
 
@@ -94,4 +87,5 @@ def _refine_table(profiles: DataFrame, weights: DataFrame) -> Refit:
         )
         steps = weights.groupBy("cluster_id").agg(F.sqrt(F.sum(F.col("step") ** 2)).alias("step"))
         shift, rounds = steps.agg(F.max("step")).first()[0], rounds + 1
-    return Refit(weights.select("cluster_id", "tag", "weight", "members"), rounds)
+    weights = weights.select("cluster_id", "tag", "weight", "members")
+    return Refit(ClusterModel(weights.drop("members"), None), weights, rounds)

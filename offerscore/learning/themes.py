@@ -1,26 +1,22 @@
-"""Dividing contents into themes by k-means on their tag sets."""
+"""Dividing contents into themes by k-means on their tag sets, with one dimension for each tag."""
 
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.learning.kmeans import estimator
+from offerscore.learning.kmeans import train
+from offerscore.operators.clusters import assign
 from offerscore.primitives.staging import checkpoint, spread
 
-# Tags are hashed into this many dimensions, so the centroids do not grow with the vocabulary.
-# Themes are shaped by the few hundred commonest tags, and those rarely collide.
-DIMENSIONS = 2**13
-
 
 def find_themes(contents: DataFrame, count: int) -> DataFrame:
     """Each content's ``theme`` out of at most ``count``. Equal tag sets get the same theme."""
-    # A fixed layout makes the seeded fit repeatable.
-    contents = checkpoint(spread(contents, "content_id").sortWithinPartitions("content_id"))
-    if contents.isEmpty():
-        themed = contents.withColumn("theme", F.lit(0))
+    size = F.size("tags")
+    unit_vector = F.map_from_arrays("tags", F.array_repeat(1 / F.sqrt(size), size))
+    described = contents.select("content_id", size.cast("long").alias("tag_count"), unit_vector)
+    vectors = checkpoint(spread(described.toDF("content_id", "tag_count", "profile"), "content_id"))
+    if vectors.isEmpty():
+        themed = vectors.withColumn("cluster_id", F.lit(0))
     else:
-        hashed = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="tags", outputCol="ones")
-        unit_length = Normalizer(inputCol="ones", outputCol="features")
-        vectors = unit_length.transform(hashed.transform(contents))
-        themed = estimator(count).setPredictionCol("theme").fit(vectors).transform(vectors)
-    return themed.select("content_id", F.size("tags").cast("long").alias("tag_count"), "theme")
+        tags = vectors.select(F.explode(F.map_keys("profile")).alias("tag")).distinct()
+        themed = assign(vectors, train(vectors, tags, count))
+    return themed.select("content_id", "tag_count", F.col("cluster_id").cast("int").alias("theme"))

@@ -12,6 +12,7 @@ from offerscore.functions.ids import CONTENT, content_id
 from offerscore.operators.similarity import tag_cells
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import checkpoint, measure
+from offerscore.primitives.tiles import lookup_join
 
 
 def affinity_by_tags(targets: DataFrame, past: DataFrame, ratios: DataFrame) -> DataFrame:
@@ -90,8 +91,7 @@ def _through_tags(
         .agg(F.sum("part").alias("part"))
     )
     return (
-        tag_cells(targets)
-        .join(measure(per_tag).for_join(), "tag")
+        lookup_join(tag_cells(targets), measure(per_tag), ["tag"])
         .groupBy("content_id", *per)
         .agg(F.sum(F.col("part") / F.sqrt("size")).alias(name))
     )

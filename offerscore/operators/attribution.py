@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerscore.functions.clicks import is_click, is_complete, is_impression
 from offerscore.functions.dates import micros
 from offerscore.functions.ids import USER_OFFER
-from offerscore.primitives.staging import checkpoint, measure
+from offerscore.primitives.staging import checkpoint
 from offerscore.primitives.timeline import look_ahead, slot_start
 
 # A click belongs to an impression from the same instant up to this much earlier.
@@ -64,6 +64,6 @@ def possibly_clicked(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """
     slot = slot_start(F.unix_micros("created_at"), CLICK_REACH)
     reached = clicks.select(*USER_OFFER, F.explode(F.array(slot, slot - CLICK_REACH)).alias("slot"))
-    slots = measure(reached.distinct()).for_join()
+    slots = checkpoint(reached.distinct())
     near = impressions.withColumn("slot", slot).join(slots, [*USER_OFFER, "slot"], "left_semi")
     return near.select(*impressions.columns)

@@ -1,32 +1,20 @@
-"""Users against the centroids of a model: the nearest cluster, and the distance to each.
+"""Users against the centroids of a model: the nearest clusters, and the distance to each.
 
-Each operator has two ways to the same result. A model within the matrix limit travels to the
-tasks, which multiply batches of profiles by it. A larger model is joined to the profiles by tag.
-
-The operators take frames with ``user_id`` and ``profile``, and pass other columns through.
+The operators take frames with a ``profile``, and pass the other columns through.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.functions.columns import nested_literal
-from offerscore.functions.vectors import Centroids, to_lists
+from offerscore.functions.vectors import smallest
 from offerscore.operators.model import ClusterModel
-from offerscore.operators.profiles import unpack
-from offerscore.primitives.sparse import POSITION, SparseMatrix
-from offerscore.primitives.staging import checkpoint, measure
-from offerscore.primitives.tiles import tiled_join
+from offerscore.operators.products import RESULT, Product
+from offerscore.primitives.staging import checkpoint
 
-# The most results that a task returns per user at a time; it bounds the Arrow batches.
-BLOCK_WIDTH = 512
-# The columns that hold such a block of results, and a single one.
-BLOCK, VALUE = "_block", "_value"
+GAP_TYPE = "struct<distance: double, cluster_id: bigint>"
 
 
 def assign(profiles: DataFrame, model: ClusterModel) -> DataFrame:
@@ -34,13 +22,26 @@ def assign(profiles: DataFrame, model: ClusterModel) -> DataFrame:
 
     Ties go to the lowest id. Tags that the model does not know are ignored.
     """
-    if model.centroids is None:
-        closest = F.min(F.struct("distance", "cluster_id")).alias("_nearest")
-        found = _distances_by_joins(profiles, model).groupBy("user_id").agg(closest)
-        located = profiles.join(found, "user_id")
-    else:
-        located = profiles.withColumn("_nearest", _nearest(model.centroids))
-    return located.select(*profiles.columns, "_nearest.cluster_id", "_nearest.distance")
+    located = Product(model).apply(
+        profiles,
+        profiles.columns,
+        lambda gaps: gaps.listed(gaps.squared.argmin(axis=1, keepdims=True)).flatten(),
+        GAP_TYPE,
+        F.array_min,
+    )
+    return located.select(*profiles.columns, f"{RESULT}.cluster_id", f"{RESULT}.distance")
+
+
+def nearest_clusters(profiles: DataFrame, model: ClusterModel, count: int) -> DataFrame:
+    """Add the ``cluster_ids`` of the ``count`` nearest centroids, the nearest first."""
+    located = Product(model).apply(
+        profiles,
+        profiles.columns,
+        lambda gaps: gaps.listed(smallest(gaps.squared, count)),
+        f"array<{GAP_TYPE}>",
+        lambda lists: F.slice(F.sort_array(F.flatten(lists)), 1, count),
+    )
+    return located.select(*profiles.columns, F.col(RESULT)["cluster_id"].alias("cluster_ids"))
 
 
 def distances(profiles: DataFrame, model: ClusterModel) -> DataFrame:
@@ -48,17 +49,17 @@ def distances(profiles: DataFrame, model: ClusterModel) -> DataFrame:
 
     A user who sits exactly on a centroid gets weight 0 from it.
     """
-    centroids = model.centroids
-    if centroids is None:
-        found = profiles.drop("profile").join(_distances_by_joins(profiles, model), "user_id")
-    else:
-        ids = nested_literal(centroids.ids.tolist(), "array<bigint>")
-        blocks = distance_blocks(
-            profiles, centroids, len(centroids.ids), lambda squared, part: np.sqrt(squared[:, part])
-        )
-        named = {"cluster_id": ids[F.col(POSITION).cast("int")], "distance": F.col(VALUE)}
-        found = explode_blocks(blocks).withColumns(named).drop(POSITION, VALUE)
-    return found.withColumn("weight", F.coalesce(F.try_divide(F.lit(1.0), "distance"), F.lit(0.0)))
+    kept = [name for name in profiles.columns if name != "profile"]
+    lists = Product(model).apply(
+        profiles,
+        kept,
+        lambda gaps: gaps.listed(np.indices(gaps.squared.shape)[1]),
+        f"array<{GAP_TYPE}>",
+        combine=None,
+    )
+    weight = F.coalesce(F.try_divide(F.lit(1.0), "distance"), F.lit(0.0)).alias("weight")
+    found = lists.select(*kept, F.inline_outer(RESULT))
+    return found.select(*kept, "cluster_id", "distance", weight)
 
 
 @dataclass(frozen=True)
@@ -97,89 +98,3 @@ class ClusterSums:
             .join(self.cells.select("cluster_id", "tag", "total"), ["cluster_id", "tag"], "left")
             .fillna(0, ["members", "total"])
         )
-
-
-def distance_blocks(
-    profiles: DataFrame,
-    centroids: Centroids,
-    count: int,
-    compute: Callable[[np.ndarray, np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Replace each profile by ``count`` numbers derived from its distances, packed in arrays.
-
-    ``compute`` gets squared distances (users by centroids) and some positions below ``count``,
-    and returns one column per position. ``explode_blocks`` unpacks the result.
-    """
-    blocks = max(1, ceil(count / BLOCK_WIDTH))
-    width = max(1, ceil(count / blocks))
-
-    @F.arrow_udf("array<double>")
-    def centroid_products(batch: pa.Array, block_starts: pa.Array) -> pa.Array:
-        result, starts = np.zeros((len(batch), width)), block_starts.to_numpy()
-        for part, squared in centroids.distances(batch):
-            for start in np.unique(starts[part]):
-                lines = starts[part] == start
-                positions = np.arange(start, min(count, start + width))
-                result[part][lines, : len(positions)] = compute(squared[lines], positions)
-        return to_lists(result)
-
-    starts = nested_literal(list(range(0, count, width)), "array<int>")
-    values = F.slice(centroid_products("profile", "_start"), 1, count - F.col("_start"))
-    per_block = profiles.withColumn("_start", F.explode(starts))
-    return per_block.withColumn(BLOCK, values).drop("profile")
-
-
-def explode_blocks(blocks: DataFrame) -> DataFrame:
-    """One row per packed number, with its position."""
-    return (
-        blocks.select("*", F.posexplode_outer(BLOCK).alias(POSITION, VALUE))
-        .withColumn(POSITION, (F.col("_start") + F.col(POSITION)).cast("long"))
-        .drop("_start", BLOCK)
-    )
-
-
-def _nearest(centroids: Centroids) -> Column:
-    @F.arrow_udf("struct<distance: double, cluster_id: bigint>")
-    def nearest_centroid(batch: pa.Array) -> pa.Array:
-        least, lines = np.empty(len(batch)), np.empty(len(batch), dtype=np.int64)
-        for part, squared in centroids.distances(batch):
-            least[part], lines[part] = squared.min(axis=1), squared.argmin(axis=1)
-        fields = [np.sqrt(least), centroids.ids[lines]]
-        return pa.StructArray.from_arrays(fields, ["distance", "cluster_id"])
-
-    return nearest_centroid("profile")
-
-
-def _distances_by_joins(profiles: DataFrame, model: ClusterModel) -> DataFrame:
-    """Squared gaps on the tags that a user and a centroid share, plus what each has alone."""
-    ctr, weight = F.col("ctr"), F.col("weight")
-    dimensions = measure(model.weights.select("tag").distinct())
-    cells = checkpoint(unpack(profiles, "user_id").join(dimensions.for_join(), "tag"))
-    users = _norms(profiles.select("user_id").join(cells, "user_id", "left"), "user", ctr)
-    shared = (
-        tiled_join(cells, model.weights.where(weight != 0), ["tag"])
-        .groupBy("user_id", "cluster_id")
-        .agg(
-            F.count("*").alias("shared_tags"),
-            F.sum((ctr - weight) ** 2).alias("gap"),
-            F.sum(ctr**2).alias("user_shared"),
-            F.sum(weight**2).alias("cluster_shared"),
-        )
-    )
-    pairs = SparseMatrix(users, _norms(model.weights, "cluster", weight), shared).dense(
-        shared_tags=0, gap=0.0, user_shared=0.0, cluster_shared=0.0
-    )
-
-    def unshared(side: str) -> Column:
-        # Counting the tags tells a remainder of exactly 0 from rounding noise.
-        remainder = F.greatest(F.col(f"{side}_norm") - F.col(f"{side}_shared"), F.lit(0.0))
-        return F.when(F.col(f"{side}_tags") > F.col("shared_tags"), remainder).otherwise(0.0)
-
-    distance = F.sqrt(F.col("gap") + unshared("user") + unshared("cluster"))
-    return pairs.select("user_id", "cluster_id", distance.alias("distance"))
-
-
-def _norms(cells: DataFrame, side: str, value: Column) -> DataFrame:
-    return cells.groupBy(f"{side}_id").agg(
-        F.count_if(value != 0).alias(f"{side}_tags"), F.sum(value**2).alias(f"{side}_norm")
-    )

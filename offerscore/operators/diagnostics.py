@@ -1,10 +1,14 @@
 """What the clusters stand for, and whether the model still fits the users."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.operators.clusters import ClusterSums, distances
+from offerscore.functions.vectors import Gaps
+from offerscore.operators.clusters import ClusterSums
 from offerscore.operators.model import ClusterModel
+from offerscore.operators.products import RESULT, Product
 from offerscore.operators.profiles import unpack
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import measure
@@ -44,20 +48,29 @@ def silhouettes(assignments: DataFrame) -> DataFrame:
 
     # A cluster of empty profiles has no cell; a zero under any tag keeps it among the means.
     means = cells.fillna("", ["tag"]).withColumn("weight", mean)
-    users = assignments.select("user_id", "profile", F.col("cluster_id").alias("home"))
-    is_home, gap = F.col("cluster_id") == F.col("home"), F.col("distance") ** 2 + F.col("variance")
-    per_user = (
-        distances(users, ClusterModel.from_weights(means))
-        .join(clusters.for_join(), "cluster_id")
-        .groupBy("user_id", "home")
-        .agg(
-            F.min(F.when(is_home, F.try_divide(gap * members, members - 1))).alias("within"),
-            F.min(F.when(~is_home, gap)).alias("between"),
-        )
+    figures = F.posexplode(F.array("variance", members.cast("double")))
+    product = Product(ClusterModel.from_weights(means), clusters.rows.select("cluster_id", figures), 2)
+    sides = ["within", "between"]
+
+    def mean_gaps(gaps: Gaps) -> pa.Array:
+        """To the others in the user's cluster and to the nearest other cluster; null for none."""
+        variances, sizes = gaps.values.T
+        to_all, is_home = gaps.squared + variances, np.equal.outer(gaps.users["cluster_id"], gaps.ids)
+        within = np.where(is_home & (sizes > 1), to_all * sizes / np.maximum(sizes - 1, 1), np.inf)
+        least = within.min(axis=1), np.where(is_home, np.inf, to_all).min(axis=1)
+        return pa.StructArray.from_arrays([pa.array(one, mask=np.isinf(one)) for one in least], sides)
+
+    per_user = product.apply(
+        assignments.select("cluster_id", "profile"),
+        ["cluster_id"],
+        mean_gaps,
+        "struct<within: double, between: double>",
+        lambda parts: F.struct(*[F.array_min(parts[side]).alias(side) for side in sides]),
     )
-    value = F.try_divide(F.col("between") - F.col("within"), F.greatest("within", "between"))
-    return per_user.groupBy(F.col("home").alias("cluster_id")).agg(
-        F.count("*").alias("members"), F.avg(F.coalesce(value, F.lit(0.0))).alias("silhouette")
+    within, between = (F.col(RESULT)[side] for side in sides)
+    value = F.coalesce(F.try_divide(between - within, F.greatest(within, between)), F.lit(0.0))
+    return per_user.groupBy("cluster_id").agg(
+        F.count("*").alias("members"), F.avg(value).alias("silhouette")
     )
 
 

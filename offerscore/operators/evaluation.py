@@ -6,35 +6,71 @@ Each measure takes the run's scorer and profiles, and the tallies of the later e
 from itertools import accumulate
 from math import log2
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscore.functions.clicks import ctr, sum_clicks_and_impressions
-from offerscore.functions.ids import OFFER, USER_OFFER
+from offerscore.functions.clicks import (
+    count_clicks_and_impressions,
+    ctr,
+    sum_clicks_and_impressions,
+)
+from offerscore.functions.ids import OFFER, USER_OFFER, content_parts
 from offerscore.operators.scoring import Scorer, score_order
 from offerscore.primitives.ordering import number_rows, total_before
 from offerscore.primitives.staging import checkpoint, checkpoint_with
 
 # How far down a user's ranking a click counts as a hit.
 HIT_DEPTH = 10
+NDCG = f"ndcg_at_{HIT_DEPTH}"
 DECILES = 10
+CORRELATION_DECIMALS = 9
 
 
 def ranking_quality(scorer: Scorer, profiles: DataFrame, later: DataFrame) -> DataFrame:
     """For each user who clicked a ranked offer: how high those offers stood, and the NDCG."""
-    offers = _offer_scores(scorer, profiles, later.where(F.col("clicks") > 0))
-    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), *OFFER)
-    clicked = offers.withColumn("rank", F.row_number().over(by_score)).where(F.col("clicks") > 0)
+    clicked = _ranks_of_clicked(scorer, profiles, later)
+    return clicked.groupBy("user_id").agg(F.count("*").alias("relevant"), *_hit_measures("rank"))
 
-    rank, relevant = F.col("rank"), F.count("*")
-    gain = F.sum(F.when(rank <= HIT_DEPTH, 1 / F.log2(rank + 1)).otherwise(0.0))
-    ideal_gains = list(accumulate(1 / log2(place + 1) for place in range(1, HIT_DEPTH + 1)))
-    ideal = F.element_at(F.lit(ideal_gains), F.least(relevant, F.lit(HIT_DEPTH)).cast("int"))
-    return clicked.groupBy("user_id").agg(
-        relevant.alias("relevant"),
-        F.min(rank).cast("long").alias("first_hit_rank"),
-        F.count_if(rank <= HIT_DEPTH).alias(f"hits_at_{HIT_DEPTH}"),
-        (gain / ideal).alias(f"ndcg_at_{HIT_DEPTH}"),
+
+def against_popularity(
+    scorer: Scorer, profiles: DataFrame, later: DataFrame, events: DataFrame
+) -> DataFrame:
+    """``ranking_quality`` beside that of one ranking for all, by the plain rates in ``events``."""
+    rates = events.groupBy(*OFFER).agg(*count_clicks_and_impressions()).select(*OFFER, ctr())
+    offers = scorer.contents.rows.select(*OFFER).distinct().join(rates, OFFER, "left").fillna(0.0)
+    places = number_rows(offers, "place", [F.desc("ctr"), *OFFER])
+    baseline = places.select(*OFFER, (F.col("place") + 1).alias("baseline")).for_join()
+    measures = [*_hit_measures("baseline", "baseline_"), *_hit_measures("rank", "model_")]
+    clicked = _ranks_of_clicked(scorer, profiles, later).join(baseline, OFFER)
+    return clicked.groupBy("user_id").agg(F.count("*").alias("relevant"), *measures)
+
+
+def cold_start_correlation(
+    cold: DataFrame, affinity: DataFrame, assignments: DataFrame, later: DataFrame
+) -> DataFrame:
+    """Per cluster, Spearman's correlation of its affinities for cold offers with its later rates.
+
+    ``cold`` lists the offers that had no history. An offer's estimate is its best over its pages.
+    """
+    key = ["cluster_id", *OFFER]
+    by_page = affinity.select("cluster_id", "affinity", *content_parts("content_id"))
+    estimates = by_page.groupBy(*key).agg(F.max(score_order("affinity")).alias("estimate"))
+    cases = (
+        later.join(cold, OFFER, "left_semi")
+        .join(assignments.select("user_id", "cluster_id"), "user_id")
+        .groupBy(*key)
+        .agg(*sum_clicks_and_impressions())
+        .where(F.col("impressions") > 0)
+        .join(estimates, key, "left")
+        .withColumns({"estimate": F.zeroifnull("estimate"), "ctr": ctr()})
+    )
+    x, y = F.col("x"), F.col("y")
+    correlation = F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y)))
+    ranked = cases.withColumns({"x": _centred_rank("estimate"), "y": _centred_rank("ctr")})
+    return ranked.groupBy("cluster_id").agg(
+        F.count("*").alias("offers"),
+        *sum_clicks_and_impressions(),
+        F.round(correlation, CORRELATION_DECIMALS).alias("rank_correlation"),
     )
 
 
@@ -78,6 +114,32 @@ def auc_by_cluster(scorer: Scorer, assignments: DataFrame, later: DataFrame) ->
     )
 
 
+def _ranks_of_clicked(scorer: Scorer, profiles: DataFrame, later: DataFrame) -> DataFrame:
+    offers = _offer_scores(scorer, profiles, later.where(F.col("clicks") > 0))
+    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), *OFFER)
+    return offers.withColumn("rank", F.row_number().over(by_score)).where(F.col("clicks") > 0)
+
+
+def _hit_measures(ranks: str, prefix: str = "") -> list[Column]:
+    """Aggregates over the ranks of the offers that a user clicked."""
+    rank = F.col(ranks)
+    gain = F.sum(F.when(rank <= HIT_DEPTH, 1 / F.log2(rank + 1)).otherwise(0.0))
+    ideal_gains = list(accumulate(1 / log2(place + 1) for place in range(1, HIT_DEPTH + 1)))
+    ideal = F.element_at(F.lit(ideal_gains), F.least(F.count("*"), F.lit(HIT_DEPTH)).cast("int"))
+    return [
+        F.min(rank).cast("long").alias(f"{prefix}first_hit_rank"),
+        F.count_if(rank <= HIT_DEPTH).alias(f"{prefix}hits_at_{HIT_DEPTH}"),
+        (gain / ideal).alias(f"{prefix}{NDCG}"),
+    ]
+
+
+def _centred_rank(name: str) -> Column:
+    """A value's rank among its cluster's offers less the middle one; ties share their mean rank."""
+    cluster = Window.partitionBy("cluster_id")
+    first, last = F.rank().over(cluster.orderBy(name)), F.count("*").over(cluster.orderBy(name))
+    return (first + last - F.count("*").over(cluster) - 1) / 2
+
+
 def _offer_scores(scorer: Scorer, profiles: DataFrame, tallies: DataFrame) -> DataFrame:
     """For users with a tally: each offer's best rounded ``score`` over its pages, and its tally."""
     scores = scorer.score_with_tallies(profiles, tallies, "inner")

@@ -15,7 +15,7 @@ from offerscore.functions.columns import all_present
 from offerscore.functions.dates import utc_day
 from offerscore.functions.ids import CONTENT
 from offerscore.primitives.staging import spread_scan
-from offerscore.session import session_settings
+from offerscore.session import in_session, with_settings
 
 # The leaves are variants, so that a value of the wrong JSON type is noticed and not coerced.
 PAYLOAD_SCHEMA = """
@@ -28,6 +28,7 @@ PAYLOAD_SCHEMA = """
 SHOWABLE_STATUSES = ("LIVE", "PAUSED", "SCHEDULED")
 REQUIRED_OF_CAMPAIGN = ("page_id", "campaign_id", "valid_from", "valid_to")
 READABLE = "ok"
+LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # The parts of a response that can be rejected on their own.
 PARTS = ("payload", "campaign", "offer")
 
@@ -42,9 +43,9 @@ def parse_responses(feed: DataFrame) -> DataFrame:
     # number derived from it exposes any text left over.
     seal = F.xxhash64("payload")
     wrapped = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    payloads = spread_scan(feed, "response_id")
-    with session_settings(feed.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        documents = payloads.withColumn("document", F.try_parse_json(wrapped))
+    payloads = with_settings(spread_scan(feed, "response_id"), LAST_KEY_WINS)
+    parsed = payloads.withColumn("document", F.try_parse_json(wrapped))
+    documents = in_session(parsed, feed.sparkSession)
 
     well_formed = F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(seal)
     shaped = documents.withColumns(

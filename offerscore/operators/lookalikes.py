@@ -7,14 +7,13 @@ the work grows with the power 1.5 of their number instead of 2.
 
 from math import ceil, sqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.ids import fingerprint
-from offerscore.functions.vectors import nearest_profiles, smallest, to_lists
-from offerscore.operators.clusters import distances
+from offerscore.functions.vectors import nearest_profiles
+from offerscore.operators.clusters import nearest_clusters
 from offerscore.operators.model import ClusterModel
 from offerscore.operators.profiles import unpack
 from offerscore.primitives.ordering import top_rows
@@ -22,14 +21,17 @@ from offerscore.primitives.staging import checkpoint, checkpoint_with, measure,
 from offerscore.primitives.tiles import tile
 from offerscore.sources.folders import empty_table
 
-# How many cells are searched for each profile.
+# How many cells are searched for each profile, unless the caller says otherwise.
 SEARCHED_CELLS = 12
 # The profiles that each side brings to one matrix product, on average.
 TILE_PROFILES = 4_096
 
 
-def lookalikes(profiles: DataFrame, count: int) -> DataFrame:
-    """About the ``count`` closest other users of each user who clicked, with the exact distance."""
+def lookalikes(profiles: DataFrame, count: int, searched_cells: int = SEARCHED_CELLS) -> DataFrame:
+    """About the ``count`` closest other users of each user who clicked, with the exact distance.
+
+    More ``searched_cells`` find more of the true neighbours, at a proportional cost.
+    """
     engaged = profiles.where(F.size("profile") > 0).select(
         "user_id", "profile", fingerprint(F.map_entries("profile")).alias("taste")
     )
@@ -45,10 +47,11 @@ def lookalikes(profiles: DataFrame, count: int) -> DataFrame:
         return empty_table(profiles.sparkSession, schema)
 
     # No cell is empty, as it holds its own centre, so this many cells yield enough neighbours.
-    searched = max(SEARCHED_CELLS, wanted)
+    searched = max(searched_cells, wanted)
     centres = points.where(is_first).orderBy("taste").limit(ceil(sqrt(seen["tastes"])))
     weights = unpack(centres, "user_id").toDF("cluster_id", "tag", "weight")
-    placed = checkpoint(_with_nearest_cells(points, ClusterModel.from_weights(weights), searched))
+    placed = nearest_clusters(points, ClusterModel.from_weights(weights), searched)
+    placed = checkpoint(placed.withColumnRenamed("cluster_ids", "cells"))
     found = _search_cells(
         placed.where(is_first).select(F.explode("cells").alias("cell"), "taste", "profile"),
         placed.select(F.col("cells")[0].alias("cell"), "user_id", F.col("profile").alias("other")),
@@ -66,23 +69,6 @@ def lookalikes(profiles: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _with_nearest_cells(points: DataFrame, cells: ClusterModel, count: int) -> DataFrame:
-    """Add the list of the ``count`` nearest ``cells``, nearest first."""
-    centres = cells.centroids
-    if centres is None:
-        found = distances(points.select("user_id", "profile"), cells)
-        nearest = top_rows(found, ["user_id"], ["distance", "cluster_id"], count)
-        ids = F.sort_array(F.collect_list(F.struct("rank", "cluster_id")))["cluster_id"]
-        return points.join(nearest.groupBy("user_id").agg(ids.alias("cells")), "user_id")
-
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        lines = [smallest(squared, count) for _, squared in centres.distances(batch)]
-        return to_lists(centres.ids[np.concatenate(lines)])
-
-    return points.withColumn("cells", nearest_cells("profile"))
-
-
 def _search_cells(probes: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     """The ``count`` closest residents for every probe, in each tile of each cell."""
 

@@ -5,19 +5,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerscore.errors import EmptyInputError
 from offerscore.functions.vectors import Centroids
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import measure
+from offerscore.primitives.staging import checkpoint_with
 from offerscore.session import MATRIX_LIMIT
 
 BYTES_PER_NUMBER = 8
 
 
-def matrix_fits(spark: SparkSession, lines: int, columns: int) -> bool:
-    """Whether a task may hold a dense matrix of this shape."""
-    return lines * columns * BYTES_PER_NUMBER <= MATRIX_LIMIT.of(spark)
+def lines_that_fit(spark: SparkSession, columns: int) -> int:
+    """How many lines a dense matrix with so many columns may have, if a task is to hold it."""
+    return MATRIX_LIMIT.of(spark) // (BYTES_PER_NUMBER * max(columns, 1))
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class ClusterModel:
 
     ``weights`` has ``cluster_id``, ``tag`` and ``weight``. Its distinct tags are the model's
     dimensions, and a missing coordinate is 0. ``centroids`` is None for a model beyond the
-    matrix limit; the operators then work on ``weights`` with joins.
+    matrix limit; the operators then work on blocks of ``weights``.
     """
 
     weights: DataFrame
@@ -34,16 +35,13 @@ class ClusterModel:
 
     @classmethod
     def from_weights(cls, weights: DataFrame) -> "ClusterModel":
-        """Measure a table of weights, and load it as a matrix only if it is small enough."""
-        measured = measure(weights.select("cluster_id", "tag", "weight"))
-        if not measured.count:
+        """Count a table of weights, and load it as a matrix only if its shape is small enough."""
+        cells = weights.select("cluster_id", "tag", "weight")
+        rows, seen = checkpoint_with(cells, count=F.count("*"))
+        if not seen["count"]:
             raise EmptyInputError("the cluster model has no centroids")
-        return cls(measured.rows, _load(measured.rows) if measured.fits(MATRIX_LIMIT) else None)
-
-    @classmethod
-    def from_centroids(cls, spark: SparkSession, centroids: Centroids) -> "ClusterModel":
-        """The model of freshly fitted centroids."""
-        return cls(spark.createDataFrame(centroids.to_table()), centroids)
+        may_fit = seen["count"] <= lines_that_fit(rows.sparkSession, 1)
+        return cls(rows, _load(rows) if may_fit else None)
 
     def all_weights(self) -> DataFrame:
         """The weights with a row for every cluster and dimension, zeros included."""
@@ -57,7 +55,7 @@ def _load(weights: DataFrame) -> Centroids | None:
     table = weights.toArrow()
     ids, lines = np.unique(table["cluster_id"].to_numpy(), return_inverse=True)
     tags = table["tag"].unique().sort()
-    if not matrix_fits(weights.sparkSession, len(ids), len(tags)):
+    if len(ids) > lines_that_fit(weights.sparkSession, len(tags)):
         return None
     points = np.zeros((len(ids), len(tags)))
     points[lines, pc.index_in(table["tag"], value_set=tags).to_numpy()] = table["weight"].to_numpy()

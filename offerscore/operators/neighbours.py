@@ -1,30 +1,27 @@
 """The most similar contents of each content: exactly among the past ones, roughly among all."""
 
-from collections.abc import Iterator
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerscore.functions.columns import rounded_units
 from offerscore.functions.ids import fingerprint
 from offerscore.functions.tags import cosine, overlap
 from offerscore.functions.vectors import set_cosines, smallest
 from offerscore.operators.similarity import rarest_first, tag_cells
-from offerscore.primitives.ordering import top_rows
-from offerscore.primitives.staging import checkpoint, checkpoint_with, measure
+from offerscore.primitives.ordering import number_rows, top_rows
+from offerscore.primitives.staging import checkpoint, measure, spread
 from offerscore.primitives.tiles import tiled_join
-from offerscore.session import parallelism
 
 # Similarities that agree in this many decimals tie.
 SIM_DECIMALS = 9
-# How many rows on either side of its own a content is compared with, at least.
+# How many rows on either side of its own a content is compared with, unless the caller says.
 REACH = 48
 # How many rows are matched by one matrix product.
 BLOCK_ROWS = 96
-# Neighbours across a partition's edge are missed, so partitions are kept far longer than the reach.
-MIN_PARTITION_ROWS = 5_000
+# How many rows a task gets in one piece, besides those within reach of either end.
+SECTION_ROWS = 32 * BLOCK_ROWS
 
 
 def nearest_past_contents(contents: DataFrame, past: DataFrame, count: int) -> DataFrame:
@@ -71,33 +68,29 @@ def nearest_past_contents(contents: DataFrame, past: DataFrame, count: int) -> D
     )
 
 
-def approximate_neighbours(contents: DataFrame, count: int) -> DataFrame:
+def approximate_neighbours(contents: DataFrame, count: int, reach: int = REACH) -> DataFrame:
     """About the ``count`` most similar other contents of each content, with their exact cosine.
 
     A content is filed once per tag, under that tag followed by its commoner tags. Sorting the
-    file puts contents with several tags in common side by side, and each is compared with the
-    rows around it. The work is linear however common a tag is, and rare tags are searched whole.
+    file puts contents with several tags in common side by side, and each is compared with at least
+    ``reach`` rows on either side. The work is linear however common a tag is, a tag with no more
+    contents than that is searched whole, and the result does not depend on the partitioning.
     """
-    sets, seen = checkpoint_with(
-        rarest_first(checkpoint(contents), "content_id"), cells=F.sum(F.size("tags"))
-    )
-    long_enough = ceil((seen["cells"] or 1) / MIN_PARTITION_ROWS)
-    order = ["heading", F.size("tags"), "content_id"]
     filed = (
-        sets.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("tags"))))
+        checkpoint(rarest_first(checkpoint(contents), "content_id"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.size("tags"))))
         .withColumn("heading", F.array_join(F.slice("tags", "place", F.size("tags")), " "))
-        .repartitionByRange(min(parallelism(sets.sparkSession), long_enough), *order)
-        .sortWithinPartitions(*order)
     )
+    numbered = number_rows(filed, "row", ["heading", F.size("tags"), "content_id"]).rows
     return (
-        _best_matches(_match_nearby_rows(filed, count), "content_id", count)
+        _best_matches(_match_nearby_rows(numbered, count, reach), "content_id", count)
         .select("content_id", F.inline("matches"))
         .select("content_id", F.col("id").alias("neighbour_id"), "sim")
     )
 
 
-def _match_nearby_rows(filed: DataFrame, count: int) -> DataFrame:
-    """For each row, the ``id`` and ``sim`` of the most similar other contents within reach."""
+def _match_nearby_rows(filed: DataFrame, count: int, reach: int) -> DataFrame:
+    """For each ``row``, the ``id`` and ``sim`` of the most similar other contents within reach."""
 
     def match_block(rows: pa.RecordBatch, own: slice) -> pa.RecordBatch:
         ids = rows["content_id"]
@@ -110,20 +103,25 @@ def _match_nearby_rows(filed: DataFrame, count: int) -> DataFrame:
         matches = [ids[own].take(lines), ids.take(others[columns]), sims[lines, columns]]
         return pa.record_batch(matches, names=["content_id", "id", "sim"])
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                before = min(start, REACH)
-                around = batch[start - before : start + BLOCK_ROWS + REACH]
-                yield match_block(around, slice(before, before + BLOCK_ROWS))
-
+    def match_section(section: pa.Table) -> pa.Table:
+        (rows,) = section.sort_by("row").combine_chunks().to_batches()
+        first = rows["section"][0].as_py() * SECTION_ROWS - rows["row"][0].as_py()
+        found = [match_block(rows[:1], slice(0))]
+        for start in range(first, min(first + SECTION_ROWS, len(rows)), BLOCK_ROWS):
+            before = min(start, reach)
+            around = rows[start - before : start + BLOCK_ROWS + reach]
+            found.append(match_block(around, slice(before, before + BLOCK_ROWS)))
+        return pa.Table.from_batches(found)
+
+    ends = [F.expr(f"greatest(row + {step}, 0) div {SECTION_ROWS}") for step in (-reach, reach)]
+    copies = filed.select("row", "content_id", "tags", F.explode(F.sequence(*ends)).alias("section"))
     schema = "content_id string, id string, sim double"
-    return filed.select("content_id", "tags").mapInArrow(match, schema)
+    return spread(copies, "section").groupBy("section").applyInArrow(match_section, schema)
 
 
 def _best_matches(found: DataFrame, key: str, count: int) -> DataFrame:
     """Per key, a list of the ``count`` best distinct ``matches``; ties go to the lower ``id``."""
-    order = [F.rint(F.col("sim") * 10**SIM_DECIMALS).desc(), "id"]
+    order = [rounded_units(F.col("sim"), SIM_DECIMALS).desc(), "id"]
     best = top_rows(found, [key], order, count, keep_repeats=True)
     return best.groupBy(key).agg(
         F.sort_array(F.collect_set(F.struct("rank", "id", "sim"))).alias("matches")

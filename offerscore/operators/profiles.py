@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from offerscore.functions.columns import nested_literal
 from offerscore.functions.tags import standard_tag
-from offerscore.primitives.ordering import number_rows
-from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import Measured
-from offerscore.session import BROADCAST_LIMIT
 
 # Keeps a tag such as "user id" from clashing with the key of the wide table.
 TAG_COLUMN_PREFIX = "ctr_"
-# Spark and Parquet cope badly with tables that are much wider than this.
-MAX_TAG_COLUMNS = 2_000
 
 
 def standard_tags(tags: DataFrame) -> DataFrame:
@@ -57,14 +51,9 @@ def dense_rates(tags: list[str]) -> Column:
     )
 
 
-def to_wide(profiles: DataFrame, tags: Measured, max_columns: int = MAX_TAG_COLUMNS) -> DataFrame:
-    """One line per user and one zero-filled column per tag, in code point order.
-
-    With more tags than ``max_columns`` the profiles stay in their map column instead.
-    """
-    if tags.count > max_columns or not tags.fits(BROADCAST_LIMIT):
-        return profiles
-    names = sorted(row.tag for row in tags.rows.collect())
+def to_wide(profiles: DataFrame, tags: DataFrame) -> DataFrame:
+    """One line per user and one zero-filled column per tag, in code point order."""
+    names = sorted(row.tag for row in tags.collect())
     return (
         profiles.withColumn("rates", dense_rates(names))
         .selectExpr("user_id", *[f"rates[{index}]" for index in range(len(names))])
@@ -74,22 +63,14 @@ def to_wide(profiles: DataFrame, tags: Measured, max_columns: int = MAX_TAG_COLU
 
 def from_wide(wide: DataFrame) -> DataFrame:
     """The profiles in a table that ``to_wide`` made."""
-    if "profile" in wide.columns:
-        return wide
     filled = F.filter(F.arrays_zip("tags", "rates"), lambda entry: entry["rates"] != 0)
     return _as_arrays(wide).select("user_id", F.map_from_entries(filled).alias("profile"))
 
 
-def matrix_cells(wide: DataFrame, tags: Measured) -> DataFrame:
+def matrix_cells(wide: DataFrame) -> DataFrame:
     """A table that ``to_wide`` made, cell by cell, with each tag's number in code point order."""
-    if "profile" in wide.columns:
-        columns = number_rows(tags.rows, "tag_index", ["tag"]).rows
-        matrix = SparseMatrix(wide.select("user_id"), columns, unpack(wide, "user_id"))
-        cells = matrix.dense(ctr=0.0)
-    else:
-        rates = _as_arrays(wide).select("*", F.posexplode("rates").alias("tag_index", "ctr"))
-        cells = rates.withColumn("tag", F.get("tags", "tag_index"))
-    return cells.select("user_id", "tag", F.col("tag_index").cast("int"), "ctr")
+    rates = _as_arrays(wide).select("*", F.posexplode("rates").alias("tag_index", "ctr"))
+    return rates.select("user_id", F.get("tags", "tag_index").alias("tag"), "tag_index", "ctr")
 
 
 def _as_arrays(wide: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 Scores tie when they agree in the published decimals, and ties go to the lower id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.ids import CONTENT, OFFER
-from offerscore.functions.tags import set_cosine
 from offerscore.operators.scoring import Scorer, score_order
+from offerscore.operators.similarity import shared_tag_similarities
 from offerscore.primitives.ordering import top_rows
-from offerscore.primitives.staging import Measured
+from offerscore.primitives.sparse import POSITION
+from offerscore.primitives.staging import Measured, measure
 
 
 def best_offers(scorer: Scorer, profiles: DataFrame, count: int) -> DataFrame:
@@ -48,23 +49,28 @@ def main_reasons(
     A past content adds its similarity to the best one times the score that the user would give
     it on its own click ratios. These contributions sum to the best content's score.
     """
-    sets = tag_sets.select("content_id", "tags").for_join()
-    best = (
-        best_contents(scorer, profiles)
-        .join(sets, "content_id")
-        .select("user_id", "content_id", "tags")
-        .toDF("user_id", "new_content", "new_tags")
-    )
     own_ratios = ratios.select("content_id", "cluster_id", F.col("clicks_ratio").alias("affinity"))
-    reasons = (
-        Scorer(scorer.model, tag_sets.rows.where("is_old"), own_ratios)
-        .score_by_user(profiles.join(best, "user_id"))
-        .withColumnRenamed("content_id", "old_content")
-        .join(sets.toDF("old_content", "old_tags"), "old_content")
-        .where((F.col("score") > 0) & F.arrays_overlap("new_tags", "old_tags"))
-        .withColumn("contribution", set_cosine("new_tags", "old_tags") * F.col("score"))
+    past = Scorer(scorer.model, tag_sets.rows.where("is_old"), own_ratios)
+    places = past.contents.select(F.col("content_id").alias("old_content"), POSITION)
+    similar = (
+        shared_tag_similarities(tag_sets.rows)
+        .join(places.for_join(), "old_content")
+        .groupBy("new_content")
+        .agg(F.collect_list(F.struct("old_content", POSITION, "sim")).alias("similar"))
     )
-    order = [score_order("contribution").desc(), "old_content"]
-    return top_rows(reasons, ["user_id"], order, count, "reason_rank").select(
-        "user_id", "reason_rank", "new_content", "old_content", "contribution"
+
+    def weigh(old: Column) -> Column:
+        contribution = old["sim"] * F.col("scores")[old[POSITION].cast("int")]
+        order = (-score_order(contribution)).alias("order"), old["old_content"].alias("old_content")
+        return F.struct(*order, contribution.alias("contribution"))
+
+    # The reasons are picked while they are still an array, so only the best ones become rows.
+    reasons = F.filter(F.transform("similar", weigh), lambda reason: reason["contribution"] > 0)
+    best = best_contents(scorer, profiles).select("user_id", F.col("content_id").alias("new_content"))
+    return (
+        past.vectors(profiles.join(best, "user_id"))
+        .join(measure(similar).for_join(), "new_content")
+        .select("user_id", "new_content", F.posexplode(F.slice(F.sort_array(reasons), 1, count)))
+        .select("user_id", F.col("pos") + 1, "new_content", "col.old_content", "col.contribution")
+        .toDF("user_id", "reason_rank", "new_content", "old_content", "contribution")
     )

@@ -5,127 +5,110 @@
 A user thus borrows the taste of all clusters, and most of all of those nearby.
 """
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerscore.functions.columns import rounded_units
 from offerscore.functions.ids import CONTENT, OFFER, content_parts
-from offerscore.functions.vectors import inverse_distances
-from offerscore.operators.clusters import BLOCK, VALUE, distance_blocks, distances, explode_blocks
-from offerscore.operators.model import ClusterModel, matrix_fits
+from offerscore.functions.vectors import inverse_distances, to_lists
+from offerscore.operators.model import ClusterModel
+from offerscore.operators.products import RESULT, Product
 from offerscore.primitives.ordering import number_rows
-from offerscore.primitives.sparse import POSITION, SparseMatrix
-from offerscore.primitives.staging import checkpoint, measure, spread
-from offerscore.primitives.tiles import tiled_join
-from offerscore.session import MATRIX_LIMIT
+from offerscore.primitives.sparse import POSITION
+from offerscore.primitives.staging import spread
 
 # Scores are published, and therefore compared, with this many decimals.
 SCORE_DECIMALS = 6
 
 
-def score_order(name: str = "score") -> Column:
-    """A sort key on which scores tie if they agree in the published decimals."""
-    return F.rint(F.col(name) * 10**SCORE_DECIMALS)
+def score_order(score: Column | str = "score") -> Column:
+    """A sort key on which scores tie exactly if they are published alike."""
+    return rounded_units(F.col(score) if isinstance(score, str) else score, SCORE_DECIMALS)
 
 
 class Scorer:
     """A model and its clusters' affinities, prepared once to score any set of profiles.
 
     ``contents`` has a ``content_id`` column. ``affinity`` has ``content_id``, ``cluster_id`` and
-    ``affinity``, and may omit zeros. Within the matrix limit the affinities travel to the tasks
-    as a matrix; beyond it they are joined to the users' weights by cluster.
+    ``affinity``, and may omit zeros. Columns of the profiles other than ``profile`` pass through.
     """
 
     def __init__(self, model: ClusterModel, contents: DataFrame, affinity: DataFrame):
         self.model = model
         labels = contents.select("content_id", *content_parts("content_id"))
-        self._contents = number_rows(labels, POSITION)
-        placed = affinity.join(self._contents.for_join(), "content_id")
-        self._cells = measure(placed.select("cluster_id", POSITION, "affinity"))
-        self._matrix = self._load_matrix()
+        self.contents = number_rows(labels, POSITION)
+        placed = affinity.join(self.contents.for_join(), "content_id")
+        cells = placed.select("cluster_id", POSITION, "affinity")
+        self._product = Product(model, cells, self.contents.count)
+
+    def vectors(self, profiles: DataFrame) -> DataFrame:
+        """One row per user, with the array of ``scores`` in the order of the contents' positions."""
+        return self._product.apply(
+            profiles,
+            [name for name in profiles.columns if name != "profile"],
+            lambda gaps: to_lists(inverse_distances(gaps.squared) @ gaps.values),
+            "array<double>",
+            _add_up,
+        ).withColumnRenamed(RESULT, "scores")
 
     def score(self, profiles: DataFrame) -> DataFrame:
-        """One ``score`` per user and content, with the content's id as text and in parts.
-
-        Other columns of ``profiles`` are passed through.
-        """
-        return self._score(profiles, explode_blocks)
+        """One ``score`` per user and content, with the content's id as text and in parts."""
+        return self._label(_explode(self.vectors(profiles)))
 
     def score_by_user(self, profiles: DataFrame) -> DataFrame:
         """The same rows, partitioned by user, so that ranking or packing them needs no shuffle.
 
         They are shuffled while they are still arrays, at eight bytes per score.
         """
-        return self._score(profiles, lambda blocks: explode_blocks(spread(blocks, "user_id")))
+        return self._label(_explode(spread(self.vectors(profiles), "user_id")))
 
     def shortlist(self, profiles: DataFrame) -> DataFrame:
         """Some of the same rows, among them all that tie for a user's best score."""
-
-        def near_the_top(blocks: DataFrame) -> DataFrame:
-            barred = blocks.withColumn("_bar", F.array_max(BLOCK) - 2 * 10**-SCORE_DECIMALS)
-            return explode_blocks(barred).where(F.col(VALUE) >= F.col("_bar"))
-
-        return self._score(profiles, near_the_top)
+        bar = F.array_max("scores") - 2 * 10**-SCORE_DECIMALS
+        scores = _explode(self.vectors(profiles).withColumn("_bar", bar))
+        return self._label(scores.where(F.col("score") >= F.col("_bar")).drop("_bar"))
 
     def score_with_tallies(self, profiles: DataFrame, tallies: DataFrame, how: str) -> DataFrame:
         """The scores, each with the user's ``clicks`` and ``impressions`` on its offer, or nulls.
 
-        The tallies are joined to the profiles and not to the far more numerous scores. With
-        ``how`` 'inner' only users with a tally on a scored offer are scored; with 'left', all.
+        A user's tallies are laid out by position like the scores, so each is found in one step
+        and the far more numerous scores are never joined. With ``how`` 'inner' only users with a
+        tally on a scored offer are scored; with 'left', all.
         """
-        offer, counts = F.struct(*OFFER), F.struct("clicks", "impressions")
+        tally = F.struct(POSITION, "clicks", "impressions")
         per_user = (
-            tallies.join(self._contents.select(*OFFER).for_join(), OFFER, "left_semi")
+            tallies.join(self.contents.select(*OFFER, POSITION).for_join(), OFFER)
             .groupBy("user_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct(offer, counts))).alias("_tallies"))
+            .agg(F.sort_array(F.collect_list(tally)).alias("_tallies"))
         )
-        scores = self.score_by_user(profiles.join(per_user, "user_id", how))
-        found = scores.withColumn("_tally", F.col("_tallies")[offer])
-        return found.select("*", "_tally.*").drop("_tallies", "_tally")
-
-    def _score(self, profiles: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        matrix = self._matrix
-        if matrix is None:
-            scores = self._score_by_joins(profiles)
-        else:
-            blocks = distance_blocks(
-                profiles,
-                self.model.centroids,
-                self._contents.count,
-                lambda squared, positions: inverse_distances(squared) @ matrix[:, positions],
-            )
-            scores = unpack(blocks).withColumnRenamed(VALUE, "score")
-        kept = [name for name in profiles.columns if name != "profile"]
-        labelled = scores.join(self._contents.for_join(), POSITION)
-        return labelled.select(*kept, "content_id", *CONTENT, "score")
 
-    def _load_matrix(self) -> np.ndarray | None:
-        """The affinities, clusters by contents, unless they or the model are too large."""
-        centroids, width = self.model.centroids, self._contents.count
-        if centroids is None or not self._cells.fits(MATRIX_LIMIT):
-            return None
-        if not matrix_fits(self._cells.rows.sparkSession, len(centroids.ids), width):
-            return None
-        clusters, positions, values = (part.to_numpy() for part in self._cells.rows.toArrow())
-        known = np.isin(clusters, centroids.ids)
-        matrix = np.zeros((len(centroids.ids), width))
-        matrix[np.searchsorted(centroids.ids, clusters[known]), positions[known]] = values[known]
-        return matrix
-
-    def _score_by_joins(self, profiles: DataFrame) -> DataFrame:
-        weights = checkpoint(distances(profiles.select("user_id", "profile"), self.model))
-        content = F.col(POSITION).alias("_content")
-        filled = (
-            tiled_join(weights, self._cells.rows, ["cluster_id"])
-            .groupBy("user_id", content)
-            .agg(F.sum(F.col("weight") * F.col("affinity")).alias("score"))
-        )
-        scores = SparseMatrix(profiles.drop("profile"), self._contents.rows.select(content), filled)
-        return scores.dense(score=0.0).withColumnRenamed("_content", POSITION)
+        def after_its_blanks(one: Column, index: Column) -> Column:
+            last = F.coalesce(F.get("_tallies", index - 1)[POSITION], F.lit(-1))
+            blanks = F.array_repeat(F.lit(None), (one[POSITION] - last - 1).cast("int"))
+            return F.concat(blanks, F.array(one))
+
+        users = spread(self.vectors(profiles.join(per_user, "user_id", how)), "user_id")
+        aligned = users.withColumn("_tallies", F.flatten(F.transform("_tallies", after_its_blanks)))
+        found = _explode(aligned).withColumn("_tally", F.get("_tallies", POSITION))
+        return self._label(found.select("*", "_tally.clicks", "_tally.impressions"))
+
+    def _label(self, scores: DataFrame) -> DataFrame:
+        kept = [name for name in scores.columns if name != "score" and not name.startswith("_")]
+        labelled = scores.join(self.contents.for_join(), POSITION)
+        return labelled.select(*kept, "content_id", *CONTENT, "score")
 
 
 def score_table(scores: DataFrame) -> DataFrame:
     """The scores as they are stored for the ad server's sake, with all ids as text."""
     return scores.select(*[F.col(name).cast("string") for name in ["user_id", *CONTENT]], "score")
+
+
+def _explode(vectors: DataFrame) -> DataFrame:
+    return vectors.select("*", F.posexplode_outer("scores").alias(POSITION, "score")).drop("scores")
+
+
+def _add_up(vectors: Column) -> Column:
+    def add(total: Column, vector: Column) -> Column:
+        return F.zip_with(total, vector, lambda one, other: one + other)
+
+    return F.aggregate(F.slice(vectors, 2, F.size(vectors)), vectors[0], add)

@@ -61,11 +61,14 @@ def upsert_entries(store: DataFrame, entries: DataFrame, published_at: datetime)
     return both.withColumn("entry", F.coalesce("new", "old")).select("store_key", "entry.*")
 
 
+def sound_entries(store: DataFrame) -> DataFrame:
+    """The entries that follow the format, each with its ``user_id``."""
+    return store.where(_fault().isNull()).withColumn("user_id", F.col("store_key").try_cast("long"))
+
+
 def parse_entries(store: DataFrame) -> DataFrame:
     """One score per user and content of the sound entries; of repeated contents, the greatest."""
-    sound = store.where(_fault().isNull()).select(
-        F.col("store_key").try_cast("long").alias("user_id"), F.col("store_value").alias("text")
-    )
+    sound = sound_entries(store).select("user_id", F.col("store_value").alias("text"))
     pages = _members(spread(sound, "user_id"), PAGE_PATTERN, "page_id")
     campaigns = _members(pages, CAMPAIGN_PATTERN, "campaign_id")
     offers = _members(campaigns, OFFER_PATTERN, "offer_id")

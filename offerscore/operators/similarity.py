@@ -8,7 +8,7 @@ from offerscore.functions.tags import collect_tag_set, cosine
 from offerscore.primitives.ordering import number_rows
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import checkpoint, measure
-from offerscore.primitives.tiles import cooccurrence, tiled_join
+from offerscore.primitives.tiles import cooccurrence, lookup_join
 
 
 def run_tag_sets(old_tags: DataFrame, new_tags: DataFrame) -> DataFrame:
@@ -45,24 +45,25 @@ def rarest_first(sets: DataFrame, key: str) -> DataFrame:
     return cells.join(uses.for_join(), "tag").groupBy(key).agg(ordered.alias("tags"))
 
 
+def shared_tag_similarities(run_sets: DataFrame) -> DataFrame:
+    """The ``sim`` of each ``new_content`` to each ``old_content`` with which it shares a tag."""
+    new = tag_cells(run_sets.where("is_new")).toDF("new_content", "new_size", "tag")
+    old = tag_cells(run_sets.where("is_old")).toDF("old_content", "old_size", "tag")
+    met = lookup_join(new, measure(old), ["tag"])
+    return met.groupBy("new_content", "old_content").agg(
+        cosine(F.count("*"), F.max("new_size"), F.max("old_size")).alias("sim")
+    )
+
+
 def similarity_table(run_sets: DataFrame) -> DataFrame:
     """The ``sim`` of every new content to every old one.
 
     Only contents that share a tag ever meet; the other rows are filled with 0 at the end.
     """
-    new, old = run_sets.where("is_new"), run_sets.where("is_old")
-    met = tiled_join(
-        tag_cells(new).toDF("new_content", "new_size", "tag"),
-        tag_cells(old).toDF("old_content", "old_size", "tag"),
-        ["tag"],
-    )
-    cells = met.groupBy("new_content", "old_content").agg(
-        cosine(F.count("*"), F.max("new_size"), F.max("old_size")).alias("sim")
-    )
     return SparseMatrix(
-        new.select(F.col("content_id").alias("new_content")),
-        old.select(F.col("content_id").alias("old_content")),
-        cells,
+        run_sets.where("is_new").select(F.col("content_id").alias("new_content")),
+        run_sets.where("is_old").select(F.col("content_id").alias("old_content")),
+        shared_tag_similarities(run_sets),
     ).dense(sim=0.0)
 
 

@@ -1,13 +1,17 @@
-"""Checks on the serving store before a run publishes into it."""
+"""Checks on the serving store, and on what the ad server made of it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscore.functions.ids import CONTENT
+from offerscore.functions.clicks import is_click_or_impression, is_complete, is_impression
+from offerscore.functions.dates import micros
+from offerscore.functions.ids import CONTENT, USER_OFFER
+from offerscore.operators.attribution import CLICK_REACH, attribute_clicks
 from offerscore.operators.scoring import Scorer
-from offerscore.operators.serving import parse_entries, store_key
+from offerscore.operators.serving import parse_entries, sound_entries, store_key
+from offerscore.primitives.staging import checkpoint
 
 
 def coverage(events: DataFrame, store: DataFrame, now: datetime) -> DataFrame:
@@ -48,3 +52,34 @@ def drift(scorer: Scorer, profiles: DataFrame, store: DataFrame) -> DataFrame:
         F.max(change).alias("max_abs_change"),
     )
     return per_user.where(F.col("kept") + F.least("added", "dropped") > 0)
+
+
+def replay(events: DataFrame, store: DataFrame, ttl: timedelta) -> DataFrame:
+    """The impressions made while an entry was in force, with the offer's rank in it and the click.
+
+    Events name no page, so an offer counts with the page on which it ranks best.
+    """
+    until = F.unix_micros("expires_at").alias("until")
+    overdue = F.unix_micros("created_at") - F.col("until")
+    # A click may come after the expiry, and may then belong to an impression that does too.
+    nearby = checkpoint(
+        events.where(is_complete() & is_click_or_impression())
+        .join(sound_entries(store).select("user_id", until), "user_id")
+        .where(overdue.between(-micros(ttl), CLICK_REACH))
+        .select("event_id", *USER_OFFER, "event_type", "created_at", "until")
+        .distinct()
+    )
+    on_page = Window.partitionBy("user_id", "page_id").orderBy(F.desc("score"))
+    ranked = parse_entries(store).withColumn("offer_rank", F.rank().over(on_page))
+    best = F.min(F.struct("offer_rank", "page_id", "score")).alias("best")
+    clicked = attribute_clicks(nearby).select("impression_id", F.lit(True).alias("clicked"))
+    return (
+        nearby.where(is_impression() & (overdue < 0))
+        .withColumnRenamed("event_id", "impression_id")
+        .join(checkpoint(ranked.groupBy(*USER_OFFER).agg(best)), USER_OFFER, "left")
+        .join(clicked.distinct(), "impression_id", "left")
+        .select(
+            "impression_id", *USER_OFFER, "best.page_id", "best.offer_rank", "best.score", "clicked"
+        )
+        .fillna(False, "clicked")
+    )

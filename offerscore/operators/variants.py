@@ -28,12 +28,13 @@ from offerscore.primitives.tiles import tiled_join
 MIN_COSINE = Fraction(4, 5)
 # The most tags in a set that is matched by its subsets; a set of ten has 175 of them.
 SMALL_SET = 10
+BOTH = [True, False]
 
 
 def variant_pairs(contents: DataFrame) -> DataFrame:
     """Every two contents with close ``tags``, with the number they share and their cosine."""
     sets, members = _number_sets(contents)
-    keys = _subset_keys(sets.rows).unionByName(_prefix_keys(sets.rows))
+    keys = _subset_keys(sets.rows).unionByName(_prefix_keys(sets.rows).drop("place"))
     equal_sets = sets.rows.select(
         F.col("set_id").alias("a"),
         F.col("set_id").alias("b"),
@@ -57,8 +58,9 @@ def variant_pairs(contents: DataFrame) -> DataFrame:
 def variant_groups(contents: DataFrame) -> DataFrame:
     """Each content's family, linked by chains of close sets, with its smallest id and its size.
 
-    The sets under one subset key are all connected, so each is linked to just one of them and a
-    large family costs no more than its size.
+    The sets under one subset key are all connected, so each is linked to just one of them. Large
+    sets are tried against one set per key first, and then only across the families found so far.
+    Either way a large family costs no more than its size.
     """
     sets, members = _number_sets(contents)
     keys = checkpoint(_subset_keys(sets.rows))
@@ -71,9 +73,7 @@ def variant_groups(contents: DataFrame) -> DataFrame:
         .where("links")
     )
     stars = keys.join(measure(hubs.drop("links")).for_join(), "key").select("set_id", "hub")
-    links = _close_sets(_prefix_keys(sets.rows), sets).select("a", "b").union(stars)
-
-    labels = connected_components(links).for_join().toDF("set_id", "component")
+    labels = _join_large_sets(stars.toDF("a", "b"), sets).for_join().toDF("set_id", "component")
     families = members.join(labels, "set_id", "left").select(
         "content_id", F.coalesce("component", "set_id").alias("family")
     )
@@ -83,6 +83,35 @@ def variant_groups(contents: DataFrame) -> DataFrame:
     return families.join(measure(summary).for_join(), "family").drop("family")
 
 
+def _join_large_sets(links: DataFrame, sets: Measured) -> Measured:
+    """The components of ``links`` together with the close pairs that have a large set in them."""
+    keys = checkpoint(_prefix_keys(sets.rows))
+    # The set that reaches a key first has the fewest rarer tags, so it is closest to most others.
+    hubs = keys.groupBy("key").agg(F.min(F.struct("place", "set_id"))["set_id"].alias("b"))
+    spokes = keys.join(measure(hubs).for_join(), "key").select(F.col("set_id").alias("a"), "b")
+    links = checkpoint(_verify(spokes.distinct(), sets).select("a", "b").union(links))
+    components = connected_components(links)
+
+    labelled = keys.join(components.for_join().toDF("set_id", "family"), "set_id", "left")
+    labelled = labelled.withColumn("family", F.coalesce("family", "set_id"))
+    parties = labelled.groupBy("key", "family").count().groupBy("key")
+    largest = F.max(F.struct("count", "family"))["family"].alias("largest")
+    mixed = measure(parties.agg(largest, F.count("*").alias("parties")).where("parties > 1"))
+    if not mixed.count:
+        return components
+    # Under a key's largest family, each side meets only the strays of the other side.
+    is_stray, strays_ask = F.col("family") != F.col("largest"), F.col("strays_ask")
+    rest = labelled.join(mixed.for_join(), "key").withColumn("strays_ask", F.explode(F.lit(BOTH)))
+    meetings = rest.select(
+        fingerprint("key", strays_ask).alias("key"),
+        "set_id",
+        (F.col("as_smaller") & (is_stray == strays_ask)).alias("as_smaller"),
+        (F.col("as_larger") & (is_stray | strays_ask)).alias("as_larger"),
+    )
+    further = measure(_close_sets(meetings, sets).select("a", "b"))
+    return connected_components(links.union(further.rows)) if further.count else components
+
+
 def _number_sets(contents: DataFrame) -> tuple[Measured, DataFrame]:
     """The distinct ``tags`` with a ``set_id`` each, and the ``set_id`` of every ``content_id``."""
     contents = checkpoint(contents)
@@ -102,6 +131,11 @@ def _close_sets(keys: DataFrame, sets: Measured) -> DataFrame:
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .distinct()
     )
+    return _verify(pairs, sets)
+
+
+def _verify(pairs: DataFrame, sets: Measured) -> DataFrame:
+    """Those of the sets ``a`` and ``b`` that are close, with ``shared_tags`` and ``sim``."""
     tags_by_id = sets.select("set_id", "tags").for_join()
     for side in "ab":
         pairs = pairs.join(tags_by_id.toDF(side, f"tags_{side}"), side)
@@ -162,6 +196,7 @@ def _prefix_keys(sets: DataFrame) -> DataFrame:
         .select(
             fingerprint("tag").alias("key"),
             "set_id",
+            "place",
             may_be_first_shared(MIN_COSINE).alias("as_smaller"),
             (may_be_first_shared(MIN_COSINE**2) & (size > SMALL_SET)).alias("as_larger"),
         )

@@ -1,13 +1,14 @@
 """One run date, and everything that its jobs and reports work on."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscore.errors import require_rows
+from offerscore.errors import EmptyInputError, require_rows
+from offerscore.functions.clicks import COUNTS
 from offerscore.functions.dates import (
     DaySpan,
     catalog_history,
@@ -32,6 +33,9 @@ from offerscore.sources.inputs import SourceTables
 from offerscore.sources.warehouse import Warehouse
 from offerscore.threads import computed_once, side_by_side
 
+# The results of a day that do not depend on the cluster model.
+WITHOUT_MODEL = ("activity", "past_contents", "profile_tags", "profiles", "tag_sets")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -47,6 +51,8 @@ class Settings:
     ttl: timedelta = timedelta(seconds=104_400)
     # Sources that are read from tables of the Spark catalog instead of from the source folder.
     catalog_tables: Mapping[str, str] = field(default_factory=dict)
+    # Where the cluster model is saved and loaded; by default in the warehouse.
+    model_dir: str | None = None
 
 
 class ScoringDay:
@@ -61,12 +67,18 @@ class ScoringDay:
         self.date = run_date
         self.settings = settings
         self.sources = SourceTables(spark, settings.source_dir, settings.catalog_tables)
-        self.warehouse = Warehouse(spark, settings.warehouse_dir)
+        self.warehouse = Warehouse(spark, settings.warehouse_dir, settings.model_dir)
 
     def on(self, run_date: date) -> "ScoringDay":
         """Another run date with the same sources and warehouse."""
         return type(self)(self.spark, run_date, self.settings)
 
+    def with_model_at(self, model_dir: str) -> "ScoringDay":
+        """The same day with the model of another folder. What needs no model is not redone."""
+        other = ScoringDay(self.spark, self.date, replace(self.settings, model_dir=model_dir))
+        vars(other).update({name: getattr(self, name) for name in WITHOUT_MODEL})
+        return other
+
     def prepare(self, *names: str) -> None:
         """Work out several of the results below side by side, ahead of their use."""
         waiting = [name for name in names if name not in vars(self)]
@@ -185,6 +197,11 @@ class ScoringDay:
         self.prepare("model", "profiles")
         return assign(self.profiles, self.model)
 
+    @property
+    def assigned_profiles(self) -> DataFrame:
+        """The profiles of the users who have a cluster."""
+        return self.profiles
+
     @computed_once
     def tag_sets(self) -> Measured:
         """The tagged past and live contents with their standard tags."""
@@ -233,7 +250,7 @@ class StoredDay(ScoringDay):
 
     @property
     def facts(self) -> SparseMatrix:
-        table = self.warehouse.facts.read(self.date)
+        table = self.warehouse.facts.require(self.date).select("user_id", *CONTENT, *COUNTS)
         return SparseMatrix.of_dense(table, ["user_id"], CONTENT, F.col("clicks") > 0)
 
     @property
@@ -248,6 +265,10 @@ class StoredDay(ScoringDay):
     def assignments(self) -> DataFrame:
         return self.warehouse.assignments.read(self.date)
 
+    @property
+    def assigned_profiles(self) -> DataFrame:
+        return self.assignments.select("user_id", "profile")
+
     @computed_once
     def similarities(self) -> DataFrame:
         return self.warehouse.similarities.require(self.date)
@@ -267,7 +288,9 @@ class StoredDay(ScoringDay):
     @computed_once
     def scorer(self) -> Scorer:
         """Uses the model that made the assignments: a newer one may number its clusters anew."""
-        assignment = self.warehouse.assignments.require(self.date).select("model_version").first()
+        assignment = self.assignments.select("model_version").first()
+        if assignment is None:
+            raise EmptyInputError("found no rows in the cluster assignments")
         model = self.load_model(assignment.model_version)
         return Scorer(model, self.scored_contents, self.affinity)
 

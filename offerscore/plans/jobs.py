@@ -9,13 +9,14 @@ import logging
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from offerscore.errors import UnreadableFeedError, require_rows
+from offerscore.errors import EmptyInputError, UnreadableFeedError, require_rows
 from offerscore.functions.dates import single_day
 from offerscore.learning import kmeans
 from offerscore.operators import feed
 from offerscore.operators.catalog import content_tags
 from offerscore.operators.clusters import assign
 from offerscore.operators.facts import cluster_ctr_table, user_content_facts, user_tag_rates
+from offerscore.operators.model import ClusterModel
 from offerscore.operators.profiles import to_wide
 from offerscore.operators.scoring import score_table
 from offerscore.operators.serving import pack_entries, upsert_entries
@@ -76,16 +77,22 @@ def build_facts(day: ScoringDay) -> None:
 def build_matrix(day: ScoringDay) -> None:
     """Store the zero-filled matrix with one line per user and one column per standard tag."""
     profiles = require_rows(day.profiles_from(day.tag_rates), "the users' tag rates")
-    day.warehouse.matrix.write(to_wide(profiles, day.profile_tags), day.date)
+    day.warehouse.matrix.write(to_wide(profiles, day.profile_tags.rows), day.date)
 
 
-def train_clusters(day: ScoringDay) -> None:
-    """Fit k-means to the matrix and save the result as the model that later runs use."""
+def fit_model(day: ScoringDay) -> tuple[ClusterModel, int]:
+    """Fit k-means to the matrix and save it as the day's model. Returns it with the k asked for."""
     profiles = require_rows(day.profiles, "the user-by-tag matrix")
     clusters = kmeans.cluster_count(profiles.count(), day.settings.clusters)
-    model = kmeans.train(profiles, day.profile_tags, clusters)
+    model = kmeans.train(profiles, day.profile_tags.rows, clusters)
     day.warehouse.model.write(model.weights)
-    record = kmeans.with_members(model, profiles).withColumn("k", F.lit(clusters))
+    return model, clusters
+
+
+def train_clusters(day: ScoringDay) -> None:
+    """Train the model that later runs use, and keep a dated record of it with its members."""
+    model, clusters = fit_model(day)
+    record = kmeans.with_members(model, day.profiles).withColumn("k", F.lit(clusters))
     day.warehouse.trainings.write(record, day.date)
 
 
@@ -108,22 +115,20 @@ def compare_contents(day: ScoringDay) -> None:
 def total_cluster_ctr(day: ScoringDay) -> None:
     """Store every cluster's clicks, impressions and their ratio on every past content."""
     assignments = require_rows(day.assignments, "the cluster assignments")
-    facts = day.facts
-    for labels in (facts.rows, facts.columns):
-        require_rows(labels, "the monthly facts")
-    day.warehouse.cluster_ctr.write(cluster_ctr_table(assignments, facts), day.date)
+    day.warehouse.cluster_ctr.write(cluster_ctr_table(assignments, day.facts), day.date)
 
 
 def score_users(day: ScoringDay) -> None:
     """Store every user's score for every live content."""
     scorer = day.scorer
-    assignments = require_rows(day.assignments, "the cluster assignments")
-    require_rows(day.scored_contents, "the content similarities")
-    scores = scorer.score(assignments.select("user_id", "profile"))
+    if not scorer.contents.count:
+        raise EmptyInputError("found no rows in the content similarities")
+    scores = scorer.score(require_rows(day.assigned_profiles, "the cluster assignments"))
     day.warehouse.scores.write(score_table(scores), day.date)
 
 
 def publish_scores(day: ScoringDay) -> None:
     """Upsert one expiring entry per scored user into the serving store."""
     entries = pack_entries(day.require_scores(), day.published_at, day.settings.ttl)
-    day.warehouse.serving_store.write(upsert_entries(day.serving_store, entries, day.published_at))
+    store = upsert_entries(day.serving_store, entries, day.published_at)
+    day.warehouse.serving_store.replace(store)

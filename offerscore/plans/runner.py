@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from offerscore.errors import UnknownJobError
-from offerscore.plans import jobs, upkeep
+from offerscore.plans import jobs, promotion, upkeep
 from offerscore.plans.day import ScoringDay, Settings, StoredDay
 from offerscore.sources.warehouse import Warehouse
 
@@ -39,6 +39,7 @@ JOBS = {
     "backfill_tag_ctr": Job(upkeep.backfill_tag_ctr),
     "append_newcomers": Job(upkeep.append_newcomers),
     "refine_model": Job(upkeep.refine_model),
+    "promote_candidate": Job(promotion.promote_candidate),
     "merge_daily_counts": Job(upkeep.merge_daily_counts),
     "roll_ctr_window": Job(upkeep.roll_ctr_window),
     "merge_similarities": Job(upkeep.merge_similarities),

@@ -30,12 +30,12 @@ from offerscore.functions.ids import USER_OFFER
 from offerscore.learning.refit import refine
 from offerscore.operators import feed
 from offerscore.operators.catalog import past_contents_by_date
-from offerscore.operators.events import Activity, clicked_ctr, monthly_tallies
+from offerscore.operators.events import Activity, monthly_tallies
 from offerscore.operators.facts import tag_totals
 from offerscore.operators.scoring import score_table
 from offerscore.operators.similarity import similarity_table
 from offerscore.plans.day import ScoringDay
-from offerscore.primitives.changes import DELETE, UPDATE
+from offerscore.primitives.changes import DELETE, UPDATE, as_changes
 from offerscore.primitives.staging import checkpoint, measure
 from offerscore.sources.warehouse import Warehouse
 
@@ -95,7 +95,7 @@ def refine_model(day: ScoringDay) -> DataFrame:
     Returns the new weights with each cluster's ``members`` and the number of ``rounds``.
     """
     day.prepare("model", "profiles")
-    weights, rounds = refine(day.profiles, day.model)
+    _, weights, rounds = refine(day.profiles, day.model)
     day.warehouse.model.write(weights)
     return weights.withColumn("rounds", F.lit(rounds))
 
@@ -119,7 +119,7 @@ def merge_load(warehouse: Warehouse, events: DataFrame, load: int) -> None:
     if counted_days:
         # On a day that is new, or that an interrupted merge left unfinished, all keys are due.
         is_due = (F.col("load") == load) | ~F.col("event_date").isin(counted_days)
-        due = measure(recounted.where(is_due).select(*key).distinct()).for_join()
+        due = checkpoint(recounted.where(is_due).select(*key).distinct())
         recounted, kept = recounted.join(due, key, "left_semi"), kept.join(due, key, "left_anti")
     table.write_days(kept.unionByName(recounted.groupBy(*key).agg(*count_clicks_and_impressions())))
 
@@ -133,9 +133,25 @@ def roll_ctr_window(day: ScoringDay) -> DataFrame:
     """
     if day.date >= utc_today():
         raise MissingInputError(f"{day.date} has not ended, so the roll would miss events")
+    tallies, rates = day.warehouse.window_tallies, day.warehouse.window_ctr
+    # The rates are written first, so they are ahead only if a roll broke off between the two.
+    if rates.latest() != tallies.latest():
+        _roll(day, rates.latest())
+    return _roll(day, max(day.date.toordinal(), tallies.latest() or 0))
+
+
+def merge_similarities(day: ScoringDay) -> DataFrame:
+    """Bring the undated similarity table to the run date, and return what changed."""
+    return day.warehouse.current_similarities.bring_to(
+        similarity_table(day.tag_sets.rows),
+        lambda earlier, later: F.abs(earlier["sim"] - later["sim"]) > SIM_TOLERANCE,
+    )
+
+
+def _roll(day: ScoringDay, to: int) -> DataFrame:
+    """Apply the events that enter and leave on the way to a day, given by its ordinal."""
     tallies = day.warehouse.window_tallies
-    last_roll = tallies.latest()
-    now = _in_window(day.date)
+    last_roll, now = tallies.latest(), _in_window(date.fromordinal(to))
     before = F.lit(False) if last_roll is None else _in_window(date.fromordinal(last_roll))
     sign = F.when(now, 1).otherwise(-1)
     moves = (
@@ -147,20 +163,20 @@ def roll_ctr_window(day: ScoringDay) -> DataFrame:
             F.sum(sign * is_impression().cast("int")).alias("more_impressions"),
         )
     )
-    totals = moves.join(tallies.read(), USER_OFFER, "left").withColumns(
-        {name: F.zeroifnull(name) + F.col(f"more_{name}") for name in COUNTS}
-    )
+    moved = checkpoint(moves.join(tallies.read(), USER_OFFER, "left"))
+    totals = {name: F.zeroifnull(name) + F.col(f"more_{name}") for name in COUNTS}
+    changes = as_changes(moved, USER_OFFER, _rate(*map(F.col, COUNTS)), _rate(*totals.values()))
+    day.warehouse.window_ctr.apply(changes, to)
     action = F.when(F.greatest(*COUNTS) > 0, UPDATE).otherwise(DELETE)
-    tallies.apply(totals.withColumn("action", action), day.date.toordinal())
-    return day.warehouse.window_ctr.bring_to(clicked_ctr(tallies.read()))
+    tallies.apply(moved.withColumns(totals).withColumn("action", action), to)
+    return changes
 
 
-def merge_similarities(day: ScoringDay) -> DataFrame:
-    """Bring the undated similarity table to the run date, and return what changed."""
-    return day.warehouse.current_similarities.bring_to(
-        similarity_table(day.tag_sets.rows),
-        lambda earlier, later: F.abs(earlier["sim"] - later["sim"]) > SIM_TOLERANCE,
-    )
+def _rate(clicks: Column, impressions: Column) -> Column:
+    """A key's values in the table of rates; null if it has no row there."""
+    values = clicks.alias("clicks"), impressions.alias("impressions")
+    rate = F.try_divide(clicks, impressions).alias("ctr")
+    return F.when((clicks > 0) & (impressions > 0), F.struct(*values, rate))
 
 
 def _in_window(run_date: date) -> Column:

@@ -20,13 +20,20 @@ def changes_between(
 ) -> DataFrame:
     """One row per key that differs: the key, an ``action``, and the later values if any."""
     values = [name for name in later.columns if name not in key]
-    before, after = F.col("_before"), F.col("_after")
     both = earlier.select(*key, F.struct(*values).alias("_before")).join(
         later.select(*key, F.struct(*values).alias("_after")), key, "full"
     )
+    return as_changes(both, key, F.col("_before"), F.col("_after"), differ)
+
+
+def as_changes(
+    rows: DataFrame, key: list[str], before: Column, after: Column, differ: Differ = any_difference
+) -> DataFrame:
+    """The same for rows that hold a key's values ``before`` and ``after``, as structs or nulls."""
     action = (
-        F.when(before.isNull(), INSERT)
-        .when(after.isNull(), DELETE)
+        F.when(before.isNull() & after.isNotNull(), INSERT)
+        .when(before.isNotNull() & after.isNull(), DELETE)
         .when(differ(before, after), UPDATE)
     )
-    return both.where(action.isNotNull()).select(*key, action.alias("action"), "_after.*")
+    changes = rows.select(*key, action.alias("action"), after.alias("_after"))
+    return changes.where(F.isnotnull("action")).select(*key, "action", "_after.*")

@@ -20,7 +20,7 @@ def number_rows(frame: DataFrame, name: str, order: Sequence[Column | str] = ())
     """
     ordered = frame.orderBy(*order) if order else frame
     slotted = ordered.withColumn(name, F.monotonically_increasing_id())
-    rows, seen = checkpoint_with(slotted, last=F.max(name), **size_metrics())
+    rows, seen = checkpoint_with(slotted, last=F.max(name), **size_metrics(slotted))
     if seen["count"] and seen["last"] >= seen["count"]:
         partition = F.shiftright(name, ROW_BITS).cast("int")
         earlier = _total_of_earlier_partitions(rows, partition, F.lit(1))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.primitives.ordering import number_rows
-from offerscore.primitives.staging import spread
+from offerscore.primitives.staging import checkpoint, spread
 
 POSITION = "_position"
 
@@ -31,9 +31,18 @@ class SparseMatrix:
     def of_dense(
         cls, table: DataFrame, row_key: list[str], column_key: list[str], filled: Column
     ) -> "SparseMatrix":
-        """View a stored dense table sparsely. Each part scans only what it needs."""
-        rows, columns = table.select(*row_key), table.select(*column_key)
-        return cls(rows.distinct(), columns.distinct(), table.where(filled))
+        """Reduce a dense table, whose other columns are the values, to its parts in one scan."""
+        key = [*row_key, *column_key]
+        values = [name for name in table.columns if name not in key]
+        cell = F.when(filled, F.struct(*key, *values)).alias("_cell")
+        sets = table.select(*key, cell).groupingSets([row_key, column_key, ["_cell"]], *key, "_cell")
+        has = {"_row": F.grouping(row_key[0]) == 0, "_column": F.grouping(column_key[0]) == 0}
+        parts = checkpoint(sets.agg(*[flag.alias(name) for name, flag in has.items()]))
+        return cls(
+            parts.where("_row").select(*row_key),
+            parts.where("_column").select(*column_key),
+            parts.where(F.isnotnull("_cell")).select("_cell.*"),
+        )
 
     @property
     def row_key(self) -> list[str]:

@@ -12,6 +12,7 @@ from offerscore.session import BROADCAST_LIMIT, Limit, is_single_machine, parall
 from offerscore.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BYTES_PER_FIELD = 8
 # Once a table is written, the shuffle files behind it are of no further use.
 STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -67,12 +68,14 @@ def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
-def size_metrics() -> dict[str, Column]:
-    """Aggregates for the number of rows and for their bytes when written out as JSON."""
-    return {
-        "count": F.expr("count(*)"),
-        "size": F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)"),
-    }
+def size_metrics(frame: DataFrame) -> dict[str, Column]:
+    """Aggregates for the number of rows and their bytes; a nested value counts as its JSON."""
+    parts = [f"{BYTES_PER_FIELD * (len(frame.columns) + 1)}L"]
+    for name, data_type in frame.dtypes:
+        if data_type in ("string", "binary") or "<" in data_type:
+            text = f"to_json(`{name}`)" if "<" in data_type else f"`{name}`"
+            parts.append(f"coalesce(octet_length({text}), 0)")
+    return {"count": F.expr("count(*)"), "size": F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")}
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ class Measured:
 
 def measure(frame: DataFrame) -> Measured:
     """Checkpoint a frame and note its size."""
-    rows, metrics = checkpoint_with(frame, **size_metrics())
+    rows, metrics = checkpoint_with(frame, **size_metrics(frame))
     return Measured(rows, **metrics)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.tags import cosine
-from offerscore.primitives.staging import checkpoint, measure, spread
+from offerscore.primitives.staging import Measured, checkpoint, measure, spread
+from offerscore.session import BROADCAST_LIMIT
 
 # The rows that each side brings to a tile, on average.
 TILE_ROWS = 256
@@ -47,6 +48,33 @@ def tiled_join(
     return left.join(right.hint("merge"), tile_key).drop(*TILE)
 
 
+def lookup_join(left: DataFrame, right: Measured, key: list[str]) -> DataFrame:
+    """A many-to-many join in which no key meets in one task: by broadcast, or else in tiles.
+
+    The left rows are spread first, since each of them may turn into many.
+    """
+    if right.fits(BROADCAST_LIMIT):
+        return spread(left, *_hashable_columns(left)).join(right.for_join(), key)
+    return tiled_join(left, right.rows, key)
+
+
+def pairs_within(cells: DataFrame, item: str, group: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Every two items ``a`` < ``b`` of a group, from the tiles on and above the diagonal."""
+    bands = cells.groupBy(group).agg(F.ceil(F.count("*") / tile_rows).alias("_bands"))
+    crowded, count = measure(bands.where("_bands > 1")).for_join(), F.coalesce("_bands", F.lit(1))
+    banded = cells.join(crowded, group, "left").withColumn("_band", F.pmod(F.xxhash64(item), count))
+    later, earlier = F.sequence("_band", count - 1), F.sequence(F.lit(0), "_band")
+    left = banded.select(group, "_band", F.explode(later), item).toDF(group, *TILE, "one")
+    right = banded.select(group, F.explode(earlier), "_band", item).toDF(group, *TILE, "other")
+    key = [group, *TILE]
+    return (
+        spread(left, *key)
+        .join(spread(right, *key).hint("merge"), key)
+        .where((F.col(TILE[0]) < F.col(TILE[1])) | (F.col("one") < F.col("other")))
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    )
+
+
 def cooccurrence(memberships: DataFrame, item: str, group: str) -> DataFrame:
     """The cosine of every two items that share a group, from distinct (item, group) rows.
 
@@ -55,9 +83,7 @@ def cooccurrence(memberships: DataFrame, item: str, group: str) -> DataFrame:
     """
     cells = checkpoint(memberships.select(group, item))
     sizes = measure(cells.groupBy(item).count())
-    left, right = (cells.withColumnRenamed(item, side) for side in "ab")
-    met = tiled_join(left, right, [group]).where(F.col("a") < F.col("b"))
-    pairs = met.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    pairs = pairs_within(cells, item, group).groupBy("a", "b").agg(F.count("*").alias("shared"))
     for side in "ab":
         pairs = pairs.join(sizes.for_join().toDF(side, f"size_{side}"), side)
     sim = cosine(F.col("shared"), F.col("size_a"), F.col("size_b"))

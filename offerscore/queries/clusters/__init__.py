@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerscore.learning.kmeans import sweep
 from offerscore.operators import diagnostics
 from offerscore.operators.clusters import distances
-from offerscore.operators.lookalikes import lookalikes
+from offerscore.operators.evaluation import NDCG
+from offerscore.operators.lookalikes import SEARCHED_CELLS, lookalikes
+from offerscore.plans.promotion import promote_candidate
 from offerscore.plans.upkeep import refine_model
 from offerscore.queries.context import RUN_DATE, open_day
 from offerscore.threads import side_by_side
@@ -61,6 +64,21 @@ def refine_stored_centroids(
     return refine_model(open_day(spark, source_dir, run_date))
 
 
+def candidate_model_promotion(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, clusters: int = 0
+) -> DataFrame:
+    """A fresh model's centroids, both models' NDCG by user and in the mean, and which one won."""
+    trial = promote_candidate(open_day(spark, source_dir, run_date, clusters=clusters))
+    verdicts = [*[("mean", one) for one in trial], ("winner", trial.winner)]
+    report = spark.createDataFrame(
+        [(kind, None, one.name, one.mean) for kind, one in verdicts],
+        "kind string, owner_id bigint, item string, amount double",
+    )
+    for one in trial:
+        report = report.union(one.users.select(F.lit("user"), "user_id", F.lit(one.name), NDCG))
+    return report.union(trial.candidate.weights.select(F.lit("centroid"), "*"))
+
+
 def cluster_count_sweep(
     spark: SparkSession,
     source_dir: str,
@@ -69,11 +87,15 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """The centroids and cost of fits with several numbers of clusters, to help choose one."""
     day = open_day(spark, source_dir, run_date)
-    return sweep(day.profiles, day.profile_tags, counts)
+    return sweep(day.profiles, day.profile_tags.rows, counts)
 
 
 def approx_lookalike_users(
-    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, count: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    run_date: date = RUN_DATE,
+    count: int = 5,
+    searched_cells: int = SEARCHED_CELLS,
 ) -> DataFrame:
     """For every user who has clicked, about the closest other users by profile."""
-    return lookalikes(open_day(spark, source_dir, run_date).profiles, count)
+    return lookalikes(open_day(spark, source_dir, run_date).profiles, count, searched_cells)

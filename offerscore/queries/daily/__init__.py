@@ -34,7 +34,7 @@ def user_tag_matrix(spark: SparkSession, source_dir: str, run_date: date = RUN_D
     """The zero-filled matrix of users by standard tags that clustering works on, cell by cell."""
     day = open_day(spark, source_dir, run_date)
     jobs.build_matrix(day)
-    return matrix_cells(day.warehouse.matrix.read(run_date), day.profile_tags)
+    return matrix_cells(day.warehouse.matrix.read(run_date))
 
 
 def train_user_clusters(

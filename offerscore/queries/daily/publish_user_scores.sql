@@ -1,20 +1,4 @@
-WITH campaigns AS (
-    SELECT user_id, page_id, campaign_id,
-        string_agg(printf('{%s: %.6f}', offer_id, score), ',' ORDER BY offer_id) AS members
-    FROM $user_offer_scores
-    GROUP BY ALL
-), pages AS (
-    SELECT user_id, page_id,
-        string_agg(printf('%s: [ %s ]', campaign_id, members), ',' ORDER BY campaign_id) AS members
-    FROM campaigns
-    GROUP BY ALL
-), entries AS (
-    SELECT user_id AS store_key,
-        '[{ ' || string_agg(printf('%s: { %s }', page_id, members), ',' ORDER BY page_id) || ' } ]'
-            AS store_value
-    FROM pages
-    GROUP BY user_id
-)
+WITH scores AS $user_offer_scores, entries AS $entries_of_scores
 SELECT store_key, store_value, run_date + INTERVAL 6 HOUR + INTERVAL 104400 SECOND AS expires_at
 FROM entries, run
 UNION ALL

@@ -12,12 +12,15 @@ from offerscore.queries.context import RUN_DATE, month_of_events, open_day
 
 
 def click_propensity_model(
-    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, weeks: int | None = None
 ) -> DataFrame:
-    """For each offer shown to a user in the following week, the learned chance of a click."""
+    """For each offer shown to a user in the following week, the learned chance of a click.
+
+    The model learns from all earlier weeks, or from the last ``weeks`` of them.
+    """
     day = open_day(spark, source_dir, run_date)
     events, snapshots = day.sources.read("ad_events"), day.sources.read("offer_snapshots")
-    examples = checkpoint(propensity.build_examples(events, snapshots, run_date))
+    examples = checkpoint(propensity.build_examples(events, snapshots, run_date, weeks))
     saved = (day.warehouse.folder / "click_propensity_model").path
     propensity.fit(examples).save(saved)
     return propensity.predict(LogisticRegressionModel.load(saved), examples)

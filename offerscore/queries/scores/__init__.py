@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.functions.clicks import is_impression
+from offerscore.functions.ids import OFFER, content_parts
 from offerscore.operators import estimates, evaluation, ranking
-from offerscore.operators.affinity import affinity_table, blind_spots, forecast
+from offerscore.operators.affinity import affinity_by_tags, affinity_table, blind_spots, forecast
 from offerscore.operators.catalog import tag_sets
 from offerscore.operators.events import tally
+from offerscore.primitives.staging import checkpoint
 from offerscore.queries.context import RUN_DATE, feed_tag_sets, open_day
 
 
@@ -89,6 +91,28 @@ def ranking_backtest(spark: SparkSession, source_dir: str, run_date: date = RUN_
     return evaluation.ranking_quality(day.scorer, day.profiles, tally(day.later_events))
 
 
+def popularity_baseline_backtest(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The backtest beside that of ranking by plain click-through rate: what the clusters add."""
+    day = open_day(spark, source_dir, run_date)
+    later = tally(day.later_events)
+    return evaluation.against_popularity(day.scorer, day.profiles, later, day.events)
+
+
+def cold_start_validation(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Whether tags foretold how each cluster clicked on the offers that had no history."""
+    day = open_day(spark, source_dir, run_date)
+    past = day.past_contents.rows
+    booked = feed_tag_sets(spark, source_dir).select("*", *content_parts("content_id"))
+    cold = checkpoint(booked.join(past, OFFER, "left_anti"))
+    affinity = affinity_by_tags(cold, tag_sets(past), day.cluster_ratios)
+    later = tally(day.later_events)
+    return evaluation.cold_start_correlation(cold, affinity, day.assignments, later)
+
+
 def score_decile_lift(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whether higher scores brought more clicks in the following week, by tenths."""
     day = open_day(spark, source_dir, run_date)

@@ -30,3 +30,9 @@ def score_drift(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE)
     """How far each user's new scores are from those still in the store."""
     day = open_day(spark, source_dir, run_date)
     return store_audits.drift(day.scorer, day.profiles, day.serving_store)
+
+
+def serving_log_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged impressions against the entry then in force: which ranks were shown and clicked."""
+    day = open_day(spark, source_dir)
+    return store_audits.replay(day.sources.read("ad_events"), day.serving_store, day.settings.ttl)

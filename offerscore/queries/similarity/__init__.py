@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerscore.functions.clicks import is_click
 from offerscore.learning.themes import find_themes
 from offerscore.operators.catalog import tag_sets
-from offerscore.operators.neighbours import approximate_neighbours, nearest_past_contents
+from offerscore.operators.neighbours import REACH, approximate_neighbours, nearest_past_contents
 from offerscore.operators.similarity import coclick_cosines, content_cosines, tag_cosines
 from offerscore.operators.variants import variant_groups, variant_pairs
 from offerscore.queries.context import RUN_DATE, feed_tag_sets, month_of_events, open_day
@@ -50,9 +50,11 @@ def nearest_old_contents(
     return nearest_past_contents(feed_tag_sets(spark, source_dir), past, count)
 
 
-def approx_nearest_offers(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
+def approx_nearest_offers(
+    spark: SparkSession, source_dir: str, count: int = 5, reach: int = REACH
+) -> DataFrame:
     """For every feed content, about the most similar others in the feed."""
-    return approximate_neighbours(feed_tag_sets(spark, source_dir), count)
+    return approximate_neighbours(feed_tag_sets(spark, source_dir), count, reach)
 
 
 def content_theme_clusters(spark: SparkSession, source_dir: str, themes: int = 8) -> DataFrame:

@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerscore.functions.dates import ONE_DAY, following_week, utc_moment
+from offerscore.plans.jobs import publish_scores
 from offerscore.queries.context import RUN_DATE, open_day
 from offerscore.streaming.catalog import CatalogUpsert
 from offerscore.streaming.centroids import CentroidUpdates
 from offerscore.streaming.events import EventLanding, HourlyOfferCtr, ImpressionOutcomes
+from offerscore.streaming.serving import ServingRefresh
 from offerscore.streaming.users import UserOfferCtr, UserRescoring, UserTagCtr
 
 
@@ -55,3 +58,13 @@ def stream_centroid_updates(
 ) -> DataFrame:
     """The saved model's centroids and members after following the users' changing profiles."""
     return CentroidUpdates(open_day(spark, source_dir, run_date)).catch_up()
+
+
+def stream_serving_refresh(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The serving store after the run, with changed users republished as the next week ends."""
+    day = open_day(spark, source_dir, run_date)
+    publish_scores(day)
+    week_end = utc_moment(following_week(run_date).last + ONE_DAY)
+    return ServingRefresh(day, clock=lambda: week_end).catch_up()

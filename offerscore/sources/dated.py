@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from offerscore.errors import MissingInputError, require_rows
 from offerscore.sources.folders import Folder, empty_table
+from offerscore.sources.versioned import VersionedTable
 from offerscore.threads import side_by_side
 
 
@@ -40,7 +41,9 @@ class DatedTable:
         reader = self.folder.spark.read
         if self.schema:
             reader = reader.schema(self.schema)
-        return reader.parquet(self.day_folder(day).path)
+        appends = self._appends(day)
+        parts = [self.day_folder(day), *map(appends.version_folder, appends.versions())]
+        return reader.parquet(*[part.path for part in parts])
 
     def require(self, day: date) -> DataFrame:
         """Like ``read``, for a job that must not go on with an empty input."""
@@ -57,11 +60,14 @@ class DatedTable:
 
     def write(self, rows: DataFrame, day: date) -> None:
         """Replace one day and leave the others alone."""
-        self._save(rows, day, "overwrite")
+        if self.schema:
+            rows = rows.select(*self._columns())
+        rows.write.parquet(self.day_folder(day).path, "overwrite")
+        self.day_folder(day).mark_finished()
 
     def append(self, rows: DataFrame, day: date) -> None:
-        """Add files to a day without touching those it has."""
-        self._save(rows, day, "append")
+        """Add rows to a day, all or none: they get a folder and a finished marker of their own."""
+        self._appends(day).write(rows)
 
     def write_days(self, rows: DataFrame) -> list[date]:
         """Replace every day that occurs in ``rows``, in one Spark job, and return those days."""
@@ -70,11 +76,8 @@ class DatedTable:
         side_by_side(self.folder.spark, Folder.mark_finished, map(self.day_folder, days))
         return days
 
-    def _save(self, rows: DataFrame, day: date, mode: str) -> None:
-        if self.schema:
-            rows = rows.select(*self._columns())
-        rows.write.parquet(self.day_folder(day).path, mode)
-        self.day_folder(day).mark_finished()
+    def _appends(self, day: date) -> VersionedTable:
+        return VersionedTable(self.day_folder(day) / "_appends", self.schema)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

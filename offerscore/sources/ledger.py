@@ -1,13 +1,14 @@
 """A table of events that takes each event once, however far apart its copies arrive."""
 
-from collections.abc import Container
-from datetime import date
+from collections.abc import Container, Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.dates import SECONDS_PER_HOUR, utc_day, utc_hour
 from offerscore.functions.ids import USER_OFFER
+from offerscore.primitives.timeline import slot_start
 from offerscore.sources.folders import Folder, empty_table
 
 SCHEMA = (
@@ -43,15 +44,32 @@ class EventLedger:
 
     def read(self, days: Container[date] | None = None) -> DataFrame:
         """The events of the given days, or all."""
-        paths = [
-            (self.folder / f"event_date={day}").path
-            for day in self.folder.partition_values("event_date")
-            if days is None or date.fromisoformat(day) in days
-        ]
-        spark = self.folder.spark
-        if not paths:
-            return empty_table(spark, SCHEMA)
-        return spark.read.schema(SCHEMA).option("basePath", self.folder.path).parquet(*paths)
+        stored = map(date.fromisoformat, self.folder.partition_values("event_date"))
+        return self._read([self._day(day) for day in stored if days is None or day in days])
+
+    def read_load(self, days: Iterable[date], load: int) -> DataFrame:
+        """The events that a load brought, from the days that ``admit`` returned for it."""
+        return self._read([self._day(day) / f"load={load}" for day in days])
+
+    def read_around(self, events: DataFrame, reach: int) -> DataFrame:
+        """The events in the same slots of ``reach`` microseconds as the given ones, or the next."""
+        slot = slot_start(F.unix_micros("created_at"), reach)
+        own = events.agg(F.collect_set(slot)).first()[0]
+        slots = sorted({start + step for start in own for step in (-reach, 0, reach)})
+        if not slots:
+            return self._read([])
+        ends = [datetime.fromtimestamp(at / 1e6, UTC) for one in slots for at in (one, one + reach)]
+        in_range = F.col("created_at").between(ends[0], ends[-1])
+        return self.read({end.date() for end in ends}).where(in_range & slot.isin(slots))
+
+    def _day(self, day: date) -> Folder:
+        return self.folder / f"event_date={day}"
+
+    def _read(self, folders: list[Folder]) -> DataFrame:
+        if not folders:
+            return empty_table(self.folder.spark, SCHEMA)
+        reader = self.folder.spark.read.schema(SCHEMA).option("basePath", self.folder.path)
+        return reader.parquet(*[folder.path for folder in folders])
 
     def _possible_copies(self, events: DataFrame) -> DataFrame:
         hour = F.unix_seconds(utc_hour("received_at"))

@@ -4,7 +4,9 @@ Superseded versions stay where they are; how long is up to the storage's retenti
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from itertools import takewhile
+from operator import le
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,10 @@ from offerscore.primitives.changes import (
 from offerscore.primitives.staging import checkpoint_with
 from offerscore.sources.folders import Folder, empty_table
 
-# How many sets of changes a keyed table gathers before it is written out whole again.
-CHANGES_PER_REWRITE = 16
+# How many sets of changes a keyed table gathers in one tier before it merges them.
+SETS_PER_MERGE = 16
+# With three tiers, a table is written out whole once in 4,096 small batches.
+STREAM_TIERS = 3
 
 
 class VersionedTable:
@@ -80,7 +84,8 @@ class KeyedTable:
 
     It is a full copy plus the sets of changes since. Writers that may have to repeat a step,
     such as streams, number their changes; a number that is stored already is not applied again.
-    A table that mostly grows by inserts gains nothing from rewrites and can turn them off.
+    Sets are merged into larger ones tier by tier, and those of the last tier into a new copy, so
+    a reader opens few folders.
     """
 
     def __init__(
@@ -88,24 +93,27 @@ class KeyedTable:
         folder: Folder,
         schema: str,
         key: list[str],
-        changes_per_rewrite: int | None = CHANGES_PER_REWRITE,
+        tiers: int = 1,
+        sets_per_merge: int = SETS_PER_MERGE,
     ):
         self.key = key
-        self._changes_per_rewrite = changes_per_rewrite
+        self._sets_per_merge = sets_per_merge
         self._copies = VersionedTable(folder / "rows", schema)
-        self._changes = VersionedTable(folder / "changes", f"{schema}, action string")
+        names = ["changes", *[f"merged_changes_{tier}" for tier in range(1, tiers)]]
+        self._tiers = [VersionedTable(folder / name, f"{schema}, action string") for name in names]
 
     def latest(self) -> int | None:
         """The number of the last change, or None before the first."""
-        stored = [self._copies.latest(), self._changes.latest()]
+        stored = [table.latest() for table in (self._copies, *self._tiers)]
         return max((version for version in stored if version is not None), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a version; empty until it is written."""
-        copy, pending = self._copies.read(before), self._pending(before)
-        if not pending:
+        copy, pending = self._copies.read(before), self._pending(before).items()
+        sets = [tier.read_versions(versions) for tier, versions in pending if versions]
+        if not sets:
             return copy
-        changes = self._changes.read_versions(pending)
+        changes = reduce(DataFrame.unionByName, sets)
         written = changes.where(F.col("action") != DELETE).drop("action")
         rows = copy.withColumn("version", F.lit(-1)).unionByName(written).alias("row")
         later = changes.where(F.col("action") != INSERT).alias("later")
@@ -113,6 +121,10 @@ class KeyedTable:
         superseded = [*same_key, F.col("row.version") < F.col("later.version")]
         return rows.join(later, superseded, "left_anti").drop("version")
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._copies.write(rows, _following(self.latest()))
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert the rows, replacing those that have the same key."""
         self.apply(rows.withColumn("action", F.lit(UPDATE)), version)
@@ -124,9 +136,8 @@ class KeyedTable:
         if latest is None:
             self._copies.write(changes.where(F.col("action") != DELETE), version)
         elif version > latest:
-            self._changes.write(changes, version)
-            if self._changes_per_rewrite and len(self._pending()) >= self._changes_per_rewrite:
-                self._copies.write(self.read(), version)
+            self._tiers[0].write(changes, version)
+            self._merge_full_tiers(version)
 
     def bring_to(self, wanted: DataFrame, differ: Differ = any_difference) -> DataFrame:
         """Make the table equal to ``wanted`` by writing only what differs, and return that."""
@@ -136,10 +147,31 @@ class KeyedTable:
             self.apply(changes)
         return changes
 
-    def _pending(self, before: int | None = None) -> list[int]:
-        """The sets of changes that came after the last full copy."""
-        first = _following(self._copies.latest(before))
-        return list(takewhile(lambda version: version >= first, self._changes.versions(before)))
+    def _pending(self, before: int | None = None) -> dict[VersionedTable, list[int]]:
+        """For each tier, the sets that are not yet part of the copy or of a higher tier."""
+        first, pending = _following(self._copies.latest(before)), {}
+        for tier in reversed(self._tiers):
+            pending[tier] = list(takewhile(partial(le, first), tier.versions(before)))
+            first = max(pending[tier], default=first - 1) + 1
+        return pending
+
+    def _merge_full_tiers(self, version: int) -> None:
+        for tier, above in zip(self._tiers, [*self._tiers[1:], None], strict=True):
+            versions = self._pending()[tier]
+            if len(versions) < self._sets_per_merge:
+                return
+            if above is None:
+                self._copies.write(self.read(), version)
+            else:
+                above.write(self._last_changes(tier.read_versions(versions)), version)
+
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct("*"), "version").alias("last")
+        merged = changes.groupBy(*self.key).agg(last, F.count("*").alias("_changes"))
+        # An insert after a delete has to hide the row that the delete did.
+        returns = (F.col("action") == INSERT) & (F.col("_changes") > 1)
+        action = F.when(returns, UPDATE).otherwise(F.col("action"))
+        return merged.select("last.*", "_changes").withColumn("action", action)
 
 
 def _following(version: int | None) -> int:

@@ -1,13 +1,13 @@
 """Everything that the daily jobs store, under one folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.functions.ids import USER_OFFER
 from offerscore.sources.dated import DatedTable
 from offerscore.sources.folders import Folder
 from offerscore.sources.inputs import SCHEMAS
 from offerscore.sources.ledger import EventLedger
-from offerscore.sources.versioned import KeyedTable, VersionedTable
+from offerscore.sources.versioned import STREAM_TIERS, KeyedTable, VersionedTable
 
 CONTENT_SCHEMA = "page_id bigint, campaign_id bigint, offer_id bigint"
 USER_OFFER_SCHEMA = "user_id bigint, campaign_id bigint, offer_id bigint"
@@ -18,12 +18,32 @@ FEED_REJECT_SCHEMA = (
     "response_id bigint, fetched_at timestamp, part string, campaign_position int,"
     " offer_position int, reason string, text string"
 )
+# A training's version is a multiple of this. The versions in between are moves of its centroids.
+VERSIONS_PER_TRAINING = 10**9
+
+
+def training_of(version: int | None) -> int:
+    """The number of the training that a model descends from; 0 stands for the source's model."""
+    return (version or 0) // VERSIONS_PER_TRAINING
+
+
+class ModelTable(VersionedTable):
+    """The saved cluster models, numbered so that no move of an old one outranks a newer training."""
+
+    def write(self, rows: DataFrame, version: int | None = None) -> None:
+        """Save a newly trained model."""
+        following = (training_of(self.latest()) + 1) * VERSIONS_PER_TRAINING
+        super().write(rows, following if version is None else version)
+
+    def write_move(self, rows: DataFrame, moved_version: int | None) -> None:
+        """Save a model that was made by moving the centroids of another version."""
+        self.write(rows, (moved_version or 0) + 1)
 
 
 class Warehouse:
     """The stored tables. Nothing is created until a job writes."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, model_path: str | None = None):
         self.folder = root = Folder(spark, str(path))
         content_tags = f"{CONTENT_SCHEMA}, tag string, exec_date date"
 
@@ -66,8 +86,11 @@ class Warehouse:
             "user_id string, page_id string, campaign_id string, offer_id string, score double",
         )
 
-        self.model = VersionedTable(root / "cluster_model", SCHEMAS["cluster_model"])
-        self.serving_store = VersionedTable(root / "serving_store", SCHEMAS["serving_store"])
+        model_folder = Folder(spark, str(model_path)) if model_path else root / "cluster_model"
+        self.model = ModelTable(model_folder, SCHEMAS["cluster_model"])
+        self.serving_store = KeyedTable(
+            root / "serving_store", SCHEMAS["serving_store"], ["store_key"], STREAM_TIERS
+        )
 
         # Tables that are carried from one day to the next instead of being rebuilt.
         self.counted_events = EventLedger(root / "counted_events")

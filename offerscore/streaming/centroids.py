@@ -1,47 +1,56 @@
-"""Centroids that follow the users between trainings, by online k-means (MacQueen, 1967)."""
+"""Centroids that follow the users between trainings, by mini-batch k-means."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offerscore.learning.refit import exchange_members
+from offerscore.learning.kmeans import with_members
+from offerscore.learning.refit import follow
 from offerscore.operators.clusters import assign
 from offerscore.operators.events import Activity
 from offerscore.operators.model import ClusterModel
 from offerscore.plans.day import ScoringDay
-from offerscore.primitives.staging import checkpoint
 from offerscore.sources.inputs import SCHEMAS
-from offerscore.sources.versioned import KeyedTable, VersionedTable
+from offerscore.sources.versioned import VersionedTable
+from offerscore.sources.warehouse import training_of
 from offerscore.streaming.users import ChangedUserJob
 
 MODEL_SCHEMA = f"{SCHEMAS['cluster_model']}, members bigint"
-MEMBER_SCHEMA = "user_id bigint, profile map<string,double>, cluster_id bigint"
 
 
 class CentroidUpdates(ChangedUserJob):
     """Moves the saved model with every batch, and saves it for the daily runs to use.
 
-    A changed user leaves their cluster with the old profile and joins the nearest one with the
-    new, so the work of a batch depends on its own users only.
+    Each changed user draws the nearest centroid towards their new profile, so the work of a batch
+    depends on its own users only. The stream keeps a line of models for each training. When a newer
+    training appears it starts a new line from that, and never saves over it.
     """
 
     name = "centroid_updates"
 
     def __init__(self, day: ScoringDay):
         super().__init__(day)
-        self.initial = day.model.all_weights().withColumn("members", F.lit(0).cast("long"))
-        self.models = VersionedTable(self.folder / "model", MODEL_SCHEMA)
-        self.members = KeyedTable(self.folder / "members", MEMBER_SCHEMA, ["user_id"])
+        day.prepare("model")
+        self.saved = day.warehouse.model
 
     def refresh(self, changed: Activity, number: int) -> None:
-        current, profiles = self._weights(before=number), self.day.profiles_of(changed)
-        joining = checkpoint(assign(profiles, ClusterModel.from_weights(current)))
-        leaving = self.members.read(before=number).join(profiles, "user_id", "left_semi")
-        self.models.write(exchange_members(current, joining, leaving), number)
-        self.members.upsert(joining, number)
-        self.day.warehouse.model.write(self.read())
+        version = self.saved.latest()
+        # Step n of a line is the model before batch n, so a repeated batch starts from the same.
+        line = self.line(version)
+        if line.latest(before=number + 1) is None:
+            line.write(self._start(version), number)
+        current = line.read(before=number + 1)
+        joining = assign(self.day.profiles_of(changed), ClusterModel.from_weights(current))
+        line.write(follow(current, joining), number + 1)
+        self.saved.write_move(line.read(), version)
 
     def read(self) -> DataFrame:
-        return self._weights()
+        version = self.saved.latest()
+        line = self.line(version)
+        return self._start(version) if line.latest() is None else line.read()
 
-    def _weights(self, before: int | None = None) -> DataFrame:
-        return self.initial if self.models.latest(before) is None else self.models.read(before)
+    def line(self, version: int | None) -> VersionedTable:
+        """The stream's own models that descend from the same training as a saved version."""
+        return VersionedTable(self.folder / f"training={training_of(version)}", MODEL_SCHEMA)
+
+    def _start(self, version: int | None) -> DataFrame:
+        """A saved model, with each cluster's ``members`` among the users of the run date."""
+        return with_members(self.day.load_model(version), self.day.profiles)

@@ -13,14 +13,14 @@ from offerscore.functions.clicks import (
     is_late,
     sum_clicks_and_impressions,
 )
-from offerscore.functions.dates import ONE_DAY, utc_hour
+from offerscore.functions.dates import utc_hour
 from offerscore.functions.ids import OFFER, USER_OFFER
-from offerscore.operators.attribution import impression_outcomes, possibly_clicked
+from offerscore.operators.attribution import CLICK_REACH, impression_outcomes, possibly_clicked
 from offerscore.plans.day import ScoringDay
 from offerscore.primitives.changes import INSERT, UPDATE
-from offerscore.primitives.staging import measure
+from offerscore.primitives.staging import checkpoint
 from offerscore.sources.ledger import EventLedger
-from offerscore.sources.versioned import KeyedTable
+from offerscore.sources.versioned import STREAM_TIERS, KeyedTable
 from offerscore.sources.warehouse import COUNTS_SCHEMA, USER_OFFER_SCHEMA
 from offerscore.streaming.job import StreamingJob
 
@@ -73,8 +73,7 @@ class HourlyOfferCtr(TimelyEventJob):
     def store(self, batch: DataFrame, number: int) -> None:
         days = self.events.admit(batch, number)
         added = (
-            self.events.read(days)
-            .where(F.col("load") == number)
+            self.events.read_load(days, number)
             .groupBy(utc_hour("created_at").alias("hour_start"), *OFFER)
             .agg(*count_clicks_and_impressions())
         )
@@ -98,19 +97,20 @@ class ImpressionOutcomes(TimelyEventJob):
     def __init__(self, day: ScoringDay):
         super().__init__(day)
         self.outcomes = KeyedTable(
-            self.folder / "outcomes", OUTCOME_SCHEMA, ["impression_id"], changes_per_rewrite=None
+            self.folder / "outcomes", OUTCOME_SCHEMA, ["impression_id"], STREAM_TIERS
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
         days = self.events.admit(batch, number)
-        # A click and its impression may lie on either side of midnight.
-        nearby = self.events.read({day + ONE_DAY * step for day in days for step in (-1, 0, 1)})
+        nearby = self.events.read_load(days, number)
+        is_new, is_first = F.col("load") == number, self.outcomes.latest() is None
+        if not is_first:
+            pairs = checkpoint(nearby.select(*USER_OFFER).distinct())
+            around = self.events.read_around(nearby, CLICK_REACH)
+            nearby = checkpoint(around.join(pairs, USER_OFFER, "left_semi"))
         impressions, clicks = nearby.where(is_impression()), nearby.where(is_click())
-        is_new = F.col("load") == number
         affected = impressions.where(is_new)
-        if self.outcomes.latest() is not None:
-            pairs = measure(nearby.where(is_new).select(*USER_OFFER).distinct())
-            clicks = clicks.join(pairs.for_join(), USER_OFFER, "left_semi")
+        if not is_first:
             earlier = impressions.where(~is_new)
             affected = affected.union(possibly_clicked(earlier, clicks.where(is_new)))
         changes = affected.withColumn("action", F.when(is_new, INSERT).otherwise(UPDATE))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerscore.plans.day import ScoringDay
 from offerscore.primitives.staging import checkpoint
-from offerscore.session import PARTITIONS_SETTING, parallelism, session_settings
+from offerscore.session import PARTITIONS_SETTING, parallelism, with_settings
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,20 +50,20 @@ class StreamingJob(ABC):
         """Look for new files at an interval such as '1 minute', or else work off those at hand."""
         spark = self.day.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.transform(self.day.sources.stream(self.source, files_per_batch))
-            .writeStream.outputMode("update" if self.is_stateful else "append")
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self._store_batch)
-            .trigger(**trigger)
-        )
         # State grows with the users, so it is kept off the heap unless the session says otherwise.
         state = {
             STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB),
             PARTITIONS_SETTING: str(parallelism(spark)),
         }
-        with session_settings(spark, state):
-            return writer.start()
+        stream = with_settings(self.day.sources.stream(self.source, files_per_batch), state)
+        return (
+            self.transform(stream)
+            .writeStream.outputMode("update" if self.is_stateful else "append")
+            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .foreachBatch(self._store_batch)
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Process everything that has landed since the last stop, and return the result."""

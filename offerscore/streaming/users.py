@@ -13,19 +13,25 @@ from offerscore.functions.clicks import (
     is_click,
     is_click_or_impression,
     is_complete,
+    is_impression,
     seen_and_clicked,
 )
-from offerscore.functions.dates import event_month, since
-from offerscore.functions.ids import USER_OFFER
+from offerscore.functions.dates import ONE_DAY, event_month, since
+from offerscore.functions.ids import OFFER, USER_OFFER
 from offerscore.operators.clusters import assign
-from offerscore.operators.events import Activity, clicked_ctr, tally
+from offerscore.operators.events import Activity, clicked_ctr
 from offerscore.operators.facts import tag_totals
 from offerscore.operators.ranking import best_contents
 from offerscore.plans.day import ScoringDay
-from offerscore.sources.versioned import KeyedTable
+from offerscore.sources.versioned import STREAM_TIERS, KeyedTable
 from offerscore.sources.warehouse import COUNTS_SCHEMA, TALLY_SCHEMA
 from offerscore.streaming.job import StreamingJob
 
+# What is counted for a user: each kind of event, written as one line of text.
+KIND_SCHEMA = "campaign_id bigint, offer_id bigint, event_type string, is_later boolean"
+# Spark's summary of frequent items grows as needed, and is exact for up to this many kinds.
+MAX_KINDS = 1_000_000
+
 
 class UserOfferCtr(StreamingJob):
     """Keeps the all-time rate of every offer that a user has both seen and clicked."""
@@ -36,7 +42,7 @@ class UserOfferCtr(StreamingJob):
     def __init__(self, day: ScoringDay):
         super().__init__(day)
         schema = f"{TALLY_SCHEMA}, ctr double, last_click_at timestamp"
-        self.rates = KeyedTable(self.folder / "rates", schema, USER_OFFER)
+        self.rates = KeyedTable(self.folder / "rates", schema, USER_OFFER, STREAM_TIERS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         last_click = F.max(F.when(is_click(), F.col("created_at"))).alias("last_click_at")
@@ -57,7 +63,9 @@ class ChangedUserJob(StreamingJob):
     """A job that redoes its work for just the users with an event in the batch.
 
     Events count from the start of the run date's month on, without an end. Each run date
-    therefore has its own state and tables.
+    therefore has its own state and tables. All tallies of a user are one value in the state store,
+    so a batch comes with all that is known of its users and reads no table. Map tasks sum a shared
+    id before it is shuffled.
     """
 
     is_stateful = True
@@ -65,21 +73,45 @@ class ChangedUserJob(StreamingJob):
     def __init__(self, day: ScoringDay):
         super().__init__(day)
         self.folder = self.folder / f"run_date={day.date}"
-        self.clicked = KeyedTable(self.folder / "clicked", TALLY_SCHEMA, USER_OFFER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        first_day = event_month(self.day.date).first
-        return tally(stream.where(is_complete() & since("created_at", first_day)))
+        is_later = since("created_at", self.day.date + ONE_DAY)
+        kind = F.when(is_click_or_impression(), F.concat_ws(",", *OFFER, "event_type", is_later))
+        return (
+            stream.where(is_complete() & since("created_at", event_month(self.day.date).first))
+            .withColumn("kind", F.coalesce(kind, F.lit("")))
+            .groupBy("user_id")
+            .agg(
+                F.expr(f"approx_top_k(kind, {MAX_KINDS}, {MAX_KINDS})").alias("kinds"),
+                F.count("*").alias("events"),
+                F.bool_and(is_later).alias("only_later"),
+            )
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.clicked.upsert(batch.where(seen_and_clicked()), number)
-        users = batch.select("user_id").distinct()
-        clicked = self.clicked.read().join(users, "user_id", "left_semi")
-        self.refresh(Activity(users, clicked), number)
+        counted = F.aggregate("kinds.count", F.lit(0).cast("long"), lambda one, other: one + other)
+        is_exact = F.assert_true(counted == F.col("events"), "a user has too many kinds of events")
+        tallies = (
+            batch.where(is_exact.isNull())
+            .select("user_id", F.inline("kinds"))
+            .withColumn("kind", F.from_csv("item", KIND_SCHEMA))
+            .select("user_id", "count", "kind.*")
+            .groupBy(*USER_OFFER)
+            .agg(
+                F.sum(F.when(is_click(), F.col("count"))).alias("clicks"),
+                F.sum(F.when(is_impression(), F.col("count"))).alias("impressions"),
+                F.bool_or("is_later").alias("any_later"),
+            )
+        )
+        users = batch.select("user_id", "only_later")
+        self.refresh(Activity(users, tallies.where(seen_and_clicked())), number)
 
     @abstractmethod
     def refresh(self, changed: Activity, number: int) -> None:
-        """Store what follows from the changed users' whole activity so far."""
+        """Store what follows from the changed users' whole activity so far.
+
+        ``only_later`` of a user and ``any_later`` of a tally speak of events after the run date.
+        """
 
 
 class UserTagCtr(ChangedUserJob):
@@ -90,7 +122,7 @@ class UserTagCtr(ChangedUserJob):
     def __init__(self, day: ScoringDay):
         super().__init__(day)
         schema = f"user_id bigint, tag string, {COUNTS_SCHEMA}, ctr double"
-        self.rates = KeyedTable(self.folder / "rates", schema, ["user_id", "tag"])
+        self.rates = KeyedTable(self.folder / "rates", schema, ["user_id", "tag"], STREAM_TIERS)
 
     def refresh(self, changed: Activity, number: int) -> None:
         totals = tag_totals(changed.clicked, self.day.past_contents)
@@ -109,7 +141,7 @@ class UserRescoring(ChangedUserJob):
         super().__init__(day)
         self.scorer = day.scorer
         schema = "user_id bigint, cluster_id bigint, best_content string, score double"
-        self.users = KeyedTable(self.folder / "users", schema, ["user_id"])
+        self.users = KeyedTable(self.folder / "users", schema, ["user_id"], STREAM_TIERS)
 
     def refresh(self, changed: Activity, number: int) -> None:
         assignments = assign(self.day.profiles_of(changed), self.scorer.model).drop("distance")

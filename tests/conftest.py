@@ -1,6 +1,5 @@
 """The Spark session and the source tables that the tests share."""
 
-import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -9,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from offerscore.plans.day import Settings
-from offerscore.session import BROADCAST_LIMIT, MATRIX_LIMIT, build_session, session_settings
+from offerscore.session import BROADCAST_LIMIT, MATRIX_LIMIT, build_session
 from tests import example, odd_tables
-from tests.support import EventLog, Tables
+from tests.support import EventLog, Tables, sample_folder, session_settings
 
 # The tables are tiny, so starting quickly matters more than running fast.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -69,12 +68,12 @@ def all_at_once(request: pytest.FixtureRequest) -> Callable:
 
 @pytest.fixture(scope="session")
 def small_sample() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Tables(sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def sample() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Tables(sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")

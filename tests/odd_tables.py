@@ -103,6 +103,8 @@ def _responses(random: Random) -> list[tuple]:
             for fields in (fault, {})
         ]
         payloads.append(json.dumps(listed * random.randint(1, 2), indent=random.choice([None, 1])))
+    cold = [campaign(3, 99, {1: ["Cine", "Motor"]}), campaign(4, 8, {80: ["Fútbol"]})]
+    payloads.append(json.dumps(cold))
     times = ["2024-01-21", "2024-01-21 23:59:59.999999", "2024-01-22", "2024-01-24", "2024-01-25"]
     return [(number, utc(random.choice(times)), payload) for number, payload in enumerate(payloads)]
 

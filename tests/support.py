@@ -1,5 +1,9 @@
 """Helpers for writing small source tables, asking DuckDB about them and comparing results."""
 
+import json
+import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -7,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.queries import sql
 from offerscore.sources.inputs import SCHEMAS
@@ -22,6 +26,13 @@ ARROW_TYPES = {
 }
 
 
+def sample_folder(name: str) -> Path:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -81,6 +92,22 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
         assert one == other or one == tuple(map(_loosely, other)), f"{one} instead of {other}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside a block, then give the session back as it was."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_unfinished(rows: DataFrame, path: str) -> None:
     """Leave what a write leaves that dies while it commits: data files, but no marker."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
@@ -112,7 +139,20 @@ class EventLog:
             log.seek(since)
             return {word for line in log for word in words if word.encode() in line}
 
+    def events(self, kind: str, since: int) -> list[dict]:
+        """The events of one kind from a position on."""
+        with self._file().open("rb") as log:
+            log.seek(since)
+            start = f'{{"Event":"SparkListener{kind}"'.encode()
+            return [json.loads(line) for line in log if line.startswith(start)]
+
+    def rows_read(self, since: int) -> int:
+        """The rows that tasks have read from files."""
+        tasks = self.events("TaskEnd", since)
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+
     def _file(self) -> Path:
+        SparkSession.active().sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return next(self._folder.glob("local-*"))
 
 

@@ -6,6 +6,7 @@ from math import sqrt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerscore.cli import main
 from offerscore.errors import (
@@ -142,6 +143,17 @@ def test_clustered_users_without_facts_are_kept_under_a_null_content(spark, sett
     )
 
 
+def test_the_stored_facts_are_read_once(spark, settings, finished, event_log):
+    stored = Warehouse(spark, settings.warehouse_dir)
+    stored.assignments.write(finished.assignments.read(RUN_DATE), RUN_DATE)
+    users = F.expr("explode(sequence(0L, 4999L))")
+    one_user = finished.facts.read(RUN_DATE).where("user_id = 1")
+    stored.facts.write(one_user.withColumn("user_id", users), RUN_DATE)
+    start = event_log.position()
+    run(spark, "total_cluster_ctr", RUN_DATE, settings)
+    assert 10_000 <= event_log.rows_read(start) < 15_000
+
+
 def test_each_reason_why_a_live_offer_cannot_score(spark, settings):
     more = [
         (RUN_DATE - timedelta(days=1), 1, 10, 102, ["Golf"], None, None),
@@ -275,3 +287,8 @@ def test_the_command_line_writes_a_query_for_any_date(spark, settings, tmp_path)
     arguments = ["--sources", settings.source_dir, "--date", "2024-02-14", "--output", output]
     assert main(["query", "clicked_offer_ctr", *arguments]) == 0
     assert_rows(spark.read.parquet(output), [(1, 10, 100, 1, 2, 0.5), (2, 10, 101, 1, 1, 1.0)])
+
+
+def test_the_command_line_shows_a_query_without_an_output(spark, settings, capsys):
+    assert main(["query", "clicked_offer_ctr", "--sources", settings.source_dir]) == 0
+    assert "|1|10|100|1|2|0.5|" in capsys.readouterr().out.replace(" ", "")

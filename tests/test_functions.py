@@ -10,12 +10,13 @@ from hypothesis.extra.numpy import arrays
 
 from offerscore.functions.dates import DaySpan, event_month
 from offerscore.functions.tags import standard_tag
-from offerscore.functions.vectors import squared_distances
-from offerscore.operators.clusters import BLOCK_WIDTH
+from offerscore.functions.vectors import SparseLines
+from offerscore.operators.clusters import assign
 from offerscore.operators.model import ClusterModel
-from offerscore.operators.scoring import Scorer
+from offerscore.operators.scoring import Scorer, score_order
+from offerscore.session import MATRIX_LIMIT
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 
 
 def test_standard_tags(spark):
@@ -41,14 +42,15 @@ RATES = st.builds(lambda clicks, shown: clicks / shown, st.integers(0, 10**6), s
 @given(arrays(float, (6, 4), elements=RATES), arrays(float, (3, 4), elements=RATES))
 def test_the_matrix_product_keeps_ties_and_zeros_exact(points, others):
     centres = np.vstack([others, points[:2], others])
-    quick = squared_distances(points, centres)
+    sparse = SparseLines(*points.nonzero(), points[points != 0], points.shape)
+    ((_, quick),) = sparse.distances(centres)
     exact = brute_force.squared_distances(points, centres)
     assert quick == pytest.approx(exact, rel=1e-7, abs=0)
     assert list(quick.argmin(axis=1)) == list(exact.argmin(axis=1))
 
 
-def test_more_contents_than_fit_in_one_block_are_all_scored(spark):
-    count = 2 * BLOCK_WIDTH + 1
+def test_many_contents_are_all_scored_and_unknown_tags_ignored(spark):
+    count = 1_025
     weights = spark.sql("SELECT 3L AS cluster_id, 'a' AS tag, 2D AS weight")
     model = ClusterModel.from_weights(weights)
     affinity = spark.range(count).selectExpr(
@@ -61,3 +63,34 @@ def test_more_contents_than_fit_in_one_block_are_all_scored(spark):
         Scorer(model, affinity, affinity).score(profiles).select("user_id", "offer_id", "score"),
         [(user, offer, offer / (2 * user)) for user in (1, 2) for offer in range(count)],
     )
+
+
+@pytest.mark.parametrize("limit", [MATRIX_LIMIT.default, 8 * 2**20], ids=["whole", "in blocks"])
+def test_5000_clusters_score_1000_offers_without_a_row_for_each_pair(spark, event_log, limit):
+    users, clusters, offers = np.arange(1, 201) + 0.25, np.arange(5_000), 1_000
+    cells = spark.range(len(clusters)).selectExpr(
+        "id AS cluster_id",
+        "'a' AS tag",
+        "double(id) AS weight",
+        f"concat('1_1_', id % {offers}) AS content_id",
+        "1D AS affinity",
+    )
+    rows = [(user, {"a": float(rate)}) for user, rate in enumerate(users, 1)]
+    profiles = spark.createDataFrame(rows, "user_id bigint, profile map<string,double>")
+    start = event_log.position()
+    with session_settings(spark, {MATRIX_LIMIT.setting: str(limit)}):
+        model = ClusterModel.from_weights(cells)
+        scorer = Scorer(model, cells.select("content_id").distinct(), cells)
+        scores = brute_force.pivot(scorer.score(profiles).toArrow(), "user_id", "offer_id", "score")
+        assert assign(profiles, model).where("user_id = cluster_id").count() == len(users)
+    weights = 1 / np.abs(users[:, None] - clusters)
+    np.testing.assert_allclose(scores.values, weights.reshape(len(users), -1, offers).sum(axis=1))
+    tasks = [task["Task Metrics"] for task in event_log.events("TaskEnd", start)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 50_000
+
+
+def test_scores_tie_exactly_if_they_are_published_alike(spark):
+    scores = [0.0078125, 0.0078128, 0.0078124, 1.0000005, 2.0000005, 5e-7, 0.0, 123456.7890125]
+    frame = spark.createDataFrame([(score,) for score in scores], "score double")
+    published = frame.selectExpr("double(cast(score AS decimal(20, 6)) * 1000000)")
+    assert frame.select(score_order()).collect() == published.collect()

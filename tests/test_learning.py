@@ -1,17 +1,24 @@
 """The fitted models, against plain NumPy fits and against held-out clicks."""
 
+from dataclasses import replace
+from datetime import date
+
 import numpy as np
 import pyarrow.compute as pc
 import pytest
 
 from offerscore.errors import ClusterCountError
-from offerscore.learning import factors, kmeans
-from offerscore.primitives.staging import measure
+from offerscore.learning import factors, kmeans, propensity
+from offerscore.learning.themes import find_themes
+from offerscore.plans import promotion, upkeep
+from offerscore.plans.day import ScoringDay, Settings
+from offerscore.plans.runner import run
 from offerscore.queries import clusters, daily, predictors, similarity
 from offerscore.sources.warehouse import USER_OFFER_SCHEMA
-from tests import brute_force, odd_tables
+from tests import brute_force, example, odd_tables
 from tests.brute_force import pivot
-from tests.support import Tables, assert_rows, rows_of, utc
+from tests.example import RUN_DATE
+from tests.support import Tables, assert_rows, land, rows_of, utc
 
 
 @pytest.mark.parametrize(
@@ -56,15 +63,32 @@ def test_training_settles_on_good_centroids(spark, tables):
 def test_fewer_clusters_only_with_fewer_distinct_profiles(spark, rates, expected):
     rows = [(user, {"cine": rate} if rate else {}) for user, rate in enumerate(rates)]
     profiles = spark.createDataFrame(rows, "user_id bigint, profile map<string,double>")
-    tags = measure(spark.sql("SELECT 'cine' AS tag"))
+    tags = spark.sql("SELECT 'cine' AS tag")
     assert len(kmeans.train(profiles, tags, 8).centroids.ids) == expected
 
 
-def test_training_many_clusters(spark, sample):
-    result = daily.train_user_clusters(spark, sample.path, clusters=kmeans.MANY_CLUSTERS + 1)
+def assert_trains(spark, tables, count):
+    result = daily.train_user_clusters(spark, tables.path, clusters=count)
     centres = pivot(result.toArrow(), "cluster_id", "tag", "weight")
-    assert len(centres.lines) == kmeans.MANY_CLUSTERS + 1
-    assert_good_fit(brute_force.profiles(sample).values, centres.values, slack=1.25)
+    assert centres.lines == list(range(count))
+    assert_good_fit(brute_force.profiles(tables).values, centres.values, slack=1.25)
+
+
+@pytest.mark.parametrize("count", [50, 150])
+def test_training_many_clusters(spark, sample, count):
+    assert_trains(spark, sample, count)
+
+
+@pytest.mark.parametrize("count", [50, 150])
+@pytest.mark.usefixtures("nothing_fits")
+def test_training_a_model_beyond_the_matrix_limit(spark, sample, count):
+    assert_trains(spark, sample, count)
+
+
+def test_training_from_a_sample_of_few_of_the_profiles(spark, sample, monkeypatch):
+    monkeypatch.setattr("offerscore.learning.seeding.SAMPLE_BASE", 0)
+    monkeypatch.setattr("offerscore.learning.seeding.SAMPLE_PER_CLUSTER", 10)
+    assert_trains(spark, sample, 8)
 
 
 def test_sweep_reports_the_cost_of_each_fit(spark, tables):
@@ -113,6 +137,63 @@ def test_retraining_scores_with_the_new_model(spark, odd, tmp_path):
     assert_rows(expected, [row[1:] for row in result if row[0] == "score"])
 
 
+def test_a_retraining_day_fits_well_saves_at_the_model_path_and_publishes(spark, sample, tmp_path):
+    settings = Settings(sample.path, str(tmp_path / "stored"), model_dir=str(tmp_path / "model"))
+    day = ScoringDay(spark, date(2024, 1, 21), settings)
+    run(spark, "retrain", day.date, settings)
+    assert not (tmp_path / "stored" / "cluster_model").exists()
+    matrix = day.warehouse.matrix.read(day.date).toPandas()
+    assert_good_fit(matrix.to_numpy()[:, 1:], day.model.centroids.points, slack=1.25)
+    alive = "SELECT store_key FROM result WHERE coalesce(expires_at > '2024-01-21 06:00', true)"
+    keys = {*map(str, matrix["user_id"]), *sample.expected("utc_store", alive)[0].to_pylist()}
+    assert_rows(day.serving_store.select("store_key"), [(key,) for key in keys])
+    fresh = day.serving_store.where("expires_at = '2024-01-22 11:00:00Z'")
+    assert fresh.count() == len(matrix)
+
+
+def test_refining_saves_the_model_that_it_returns(spark, settings):
+    refined = upkeep.refine_model(ScoringDay(spark, RUN_DATE, settings))
+    saved = ScoringDay(spark, RUN_DATE, settings).model.weights
+    assert_rows(saved, refined.drop("members", "rounds"))
+    assert_rows(saved.where("tag = 'cine'"), [(0, "cine", 0.25), (2, "cine", 1.0), (7, "cine", 0.0)])
+
+
+def test_the_trial_reports_the_backtest_of_each_model(spark, odd, tmp_path):
+    report = rows_of(clusters.candidate_model_promotion(spark, odd.path))
+    centroids = [row[1:] for row in report if row[0] == "centroid"]
+    retrained = Tables.write(tmp_path, **{**odd_tables.build(), "cluster_model": centroids})
+    expected, means = [], {}
+    for name, tables in [("stored", odd), ("candidate", retrained)]:
+        users = rows_of(tables.expected("ranking_backtest").select(["user_id", "ndcg_at_10"]))
+        means[name] = float(np.mean([ndcg for _, ndcg in users]))
+        expected += [("user", user, name, ndcg) for user, ndcg in users]
+    winner = max(means, key=lambda name: round(means[name], 6))
+    expected += [("mean", None, *mean) for mean in means.items()]
+    verdicts = spark.createDataFrame([row for row in report if row[0] != "centroid"])
+    assert_rows(verdicts, [*expected, ("winner", None, winner, means[winner])])
+
+
+@pytest.mark.parametrize(("clicked", "is_promoted"), [(202, True), (200, False)])
+def test_only_a_better_candidate_replaces_the_model(spark, settings, clicked, is_promoted):
+    # One centroid that user 2 sits on scores all offers 0 for them, which puts offer 202 last.
+    land(settings.source_dir, "cluster_model", [(0, "cine", 1.0), (0, "futbol", 1.0)])
+    land(settings.source_dir, "offer_snapshots", [(RUN_DATE, 1, 20, 202, ["Cine"], "", "")], part=1)
+    later = example.events((2, 20, clicked, "click"), at="2024-01-22", first_id=100)
+    land(settings.source_dir, "ad_events", later, part=1)
+    day = ScoringDay(spark, RUN_DATE, replace(settings, clusters=2))
+    trial = promotion.promote_candidate(day)
+    assert_rows(day.warehouse.model.read(), trial.candidate.weights if is_promoted else [])
+    assert day.warehouse.trainings.days() == day.warehouse.scores.days() == []
+
+
+def test_every_tag_is_a_dimension_of_its_own_for_the_themes(spark):
+    halves = [[f"{half}{number}" for number in range(20_000)] for half in "ab"]
+    rows = [("a", halves[0]), ("b", halves[1]), ("c", halves[0]), ("d", halves[0][1:])]
+    themed = find_themes(spark.createDataFrame(rows, "content_id string, tags array<string>"), 8)
+    a, b, c, d = (theme for *_, theme in rows_of(themed))
+    assert a == c and sorted([a, b, d]) == [0, 1, 2]
+
+
 def test_themes_gain_about_as_much_as_exact_kmeans(spark, tables):
     contents = brute_force.unit_tag_vectors(tables)
     result = similarity.content_theme_clusters(spark, tables.path).toArrow().sort_by("content_id")
@@ -170,6 +251,16 @@ def test_propensity_predicts_the_held_out_week(spark, tables):
         assert chances.mean() == pytest.approx(clicked.mean(), abs=0.08)
 
 
+@pytest.mark.parametrize(("weeks", "examples"), [(None, 3), (2, 2), (1, 1)])
+def test_propensity_learns_from_every_earlier_week_unless_told(spark, settings, weeks, examples):
+    days = ["2023-06-01", "2024-01-13", "2024-01-14", "2024-01-20", "2024-01-21", "2024-01-28"]
+    shown = [example.events((1, 10, 100, "impression"), at=at)[0] for at in days]
+    land(settings.source_dir, "ad_events", shown)
+    read = ScoringDay(spark, RUN_DATE, settings).sources.read
+    built = propensity.build_examples(read("ad_events"), read("offer_snapshots"), RUN_DATE, weeks)
+    assert_rows(built.groupBy("is_training").count(), [(True, examples), (False, 1)])
+
+
 def test_propensity_ignores_what_happens_after_the_run_date(spark, odd, tmp_path):
     rows = odd_tables.build()
     rows["ad_events"] = [

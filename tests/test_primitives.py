@@ -1,7 +1,7 @@
 """The building blocks, on lopsided input that spans several partitions."""
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, combinations
 from random import Random
 from types import SimpleNamespace
 
@@ -13,10 +13,10 @@ from offerscore.primitives.components import connected_components
 from offerscore.primitives.ordering import number_rows, total_before
 from offerscore.primitives.sparse import SparseMatrix
 from offerscore.primitives.staging import CHECKPOINT_SETTING, measure, scratch_folder, shared_folder
-from offerscore.primitives.tiles import tiled_join
+from offerscore.primitives.tiles import lookup_join, pairs_within, tiled_join
 from offerscore.primitives.timeline import look_ahead
-from offerscore.session import BROADCAST_LIMIT, session_settings
-from tests.support import assert_rows, rows_of
+from offerscore.session import BROADCAST_LIMIT, with_settings
+from tests.support import assert_rows, rows_of, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -63,6 +63,27 @@ def test_a_crowded_key_is_joined_in_even_shares(spark):
     assert max(shares) < 0.4
 
 
+@pytest.mark.parametrize("limit", [-1, 1_000_000])
+def test_a_dominant_tag_is_looked_up_in_even_shares(spark, limit):
+    left, right = (spark.range(0, rows, 1, 1).withColumn("tag", F.lit("t")) for rows in (20_000, 9))
+    with session_settings(spark, {BROADCAST_LIMIT.setting: str(limit)}):
+        met = lookup_join(left, measure(right), ["tag"])
+        shares = [rows for _, rows in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 180_000 and max(shares) < 72_000
+
+
+def test_each_pair_of_a_crowded_group_is_made_once(spark):
+    cells = spark.range(64).select((F.col("id") < 60).alias("group"), "id")
+    expected = [*combinations(range(60), 2), *combinations(range(60, 64), 2)]
+    assert_rows(pairs_within(cells, "id", "group", tile_rows=7), expected)
+
+
+def test_settings_for_one_frame_leave_its_session_alone(spark):
+    frame = with_settings(spark.range(3), {BROADCAST_LIMIT.setting: "1"})
+    assert (frame.count(), BROADCAST_LIMIT.of(frame.sparkSession)) == (3, 1)
+    assert BROADCAST_LIMIT.of(spark) == BROADCAST_LIMIT.default
+
+
 @pytest.mark.usefixtures("nothing_fits")
 def test_a_hot_key_is_split_when_its_own_totals_are_joined_back(spark):
     rows = spark.range(0, 60_000, 1, 12).withColumn("key", F.col("id") * F.sign(F.col("id") % 2))

@@ -1,23 +1,45 @@
 """The streams, with their input shuffled, cut into batches and interrupted."""
 
-from itertools import product
+from datetime import date, timedelta
 from random import Random
-from statistics import fmean
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from offerscore.cli import STREAMS, main
 from offerscore.errors import MissingInputError
-from offerscore.operators.profiles import unpack
+from offerscore.plans import jobs, upkeep
 from offerscore.plans.day import ScoringDay, Settings
+from offerscore.streaming.catalog import CatalogUpsert
 from offerscore.streaming.centroids import CentroidUpdates
 from offerscore.streaming.events import EventLanding
 from offerscore.streaming.job import StreamingJob
+from offerscore.streaming.serving import ServingRefresh
 from offerscore.streaming.users import UserRescoring
-from tests import odd_tables
+from tests import example, odd_tables
 from tests.example import RUN_DATE
-from tests.support import Tables, assert_rows, land, rows_of
+from tests.support import Tables, assert_rows, land, utc
+
+REFRESHED_AT = utc("2024-01-28")
+
+
+def launch(spark, settings: Settings, kind: type[StreamingJob]) -> StreamingJob:
+    """The job as a new process would make it, with nothing remembered from an earlier launch."""
+    day = ScoringDay(spark, RUN_DATE, settings)
+    return kind(day, lambda: REFRESHED_AT) if issubclass(kind, ServingRefresh) else kind(day)
+
+
+def stop_after(spark, settings: Settings, kind: type[StreamingJob], last_batch: int) -> None:
+    """Run until a batch has done its writes, and fail before Spark notes that it is finished."""
+
+    class Failing(kind):
+        def store(self, batch, number):
+            super().store(batch, number)
+            if number == last_batch:
+                raise RuntimeError("stopped on purpose")
+
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        launch(spark, settings, Failing).catch_up(files_per_batch=1)
 
 
 def run_interrupted(spark, folder, kind: type[StreamingJob]) -> StreamingJob:
@@ -28,17 +50,11 @@ def run_interrupted(spark, folder, kind: type[StreamingJob]) -> StreamingJob:
     sources = Tables.write(folder / "sources", **tables, **{kind.source: rows[0::3]})
     for part in (1, 2):
         land(sources.path, kind.source, rows[part::3], part)
-    day = ScoringDay(spark, RUN_DATE, Settings(sources.path, str(folder / "stored")))
-
-    class Failing(kind):
-        def store(self, batch, number):
-            super().store(batch, number)
-            if number == 1:
-                raise RuntimeError("stopped on purpose")
-
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        Failing(day).catch_up(files_per_batch=1)
-    job = kind(day)
+    settings = Settings(sources.path, str(folder / "stored"))
+    if kind is ServingRefresh:
+        jobs.publish_scores(ScoringDay(spark, RUN_DATE, settings))
+    stop_after(spark, settings, kind, 1)
+    job = launch(spark, settings, kind)
     job.catch_up()
     return job
 
@@ -57,25 +73,77 @@ def test_the_result_does_not_depend_on_cuts_order_or_stops(odd, resumed_jobs, na
     assert_rows(resumed_jobs[name].result().read(), odd.expected(f"stream_{name}"))
 
 
-def test_centroids_stay_at_the_mean_of_their_start_and_their_members(spark, odd, tmp_path):
-    job = run_interrupted(spark, tmp_path, CentroidUpdates)
-    assert list(job.models.versions()) == [2, 1, 0]
-    final_rates = """
-        SELECT user_id, translate(lower(tag), 'áéíóú ', 'aeiou_'), max(ctr) FROM result GROUP BY ALL
-    """
-    profiles = odd.expected("stream_user_tag_ctr", final_rates)
-    assert_rows(unpack(job.members.read(), "user_id"), profiles)
-
-    members = rows_of(job.members.read())
-    start = {(cluster, tag): weight for cluster, tag, weight in odd_tables.build()["cluster_model"]}
-    expected = []
-    for cluster, tag in product(*map(set, zip(*start, strict=True))):
-        rates = [dict(profile).get(tag, 0.0) for _, profile, home in members if home == cluster]
-        expected.append((cluster, tag, fmean([start.get((cluster, tag), 0.0), *rates]), len(rates)))
-    assert_rows(job.read(), expected)
+def test_a_stop_in_the_first_batch_moves_the_centroids_only_once(spark, settings):
+    stop_after(spark, settings, CentroidUpdates, 0)
+    job = launch(spark, settings, CentroidUpdates)
+    # Cluster 0 counts as three users at 0.5, and is joined by 0.5 and 0. Cluster 2 counts as two.
+    moved = [(0, "cine", 0.4, 2), (2, "cine", 1.0, 1), (2, "futbol", 2 / 3, 1), (7, "golf", 9.0, 0)]
+    assert_rows(job.catch_up().where("weight > 0"), moved)
     assert_rows(job.day.warehouse.model.read(), job.read().drop("members"))
 
 
+def test_the_centroids_move_on_from_a_training_between_two_batches(spark, settings):
+    job = launch(spark, settings, CentroidUpdates)
+    saved = job.day.warehouse.model
+    outdated, outdated_version = job.catch_up(), saved.latest()
+    saved.write(spark.createDataFrame([(0, "cine", 0.0), (1, "cine", 0.8)], saved.schema))
+    saved.write_move(outdated, outdated_version)
+    land(settings.source_dir, "ad_events", example.events((1, 10, 100, "click"), first_id=99), 1)
+    job.catch_up()
+    assert_rows(saved.read(), [(0, "cine", 0.0), (1, "cine", (3 * 0.8 + 1) / 4)])
+
+
+def test_only_changed_users_are_republished(spark, settings):
+    later = [(1, 10, 100, "click"), (2, 10, 100, "impression"), (3, 10, 100, "close"), (4, 1, 1, "")]
+    land(settings.source_dir, "ad_events", example.events(*later, at="2024-01-21", first_id=99), 1)
+    with pytest.raises(MissingInputError, match="published"):
+        launch(spark, settings, ServingRefresh)
+    jobs.publish_scores(ScoringDay(spark, RUN_DATE, settings))
+    assert launch(spark, settings, ServingRefresh).catch_up().count() == 5
+    written = spark.read.parquet(f"{settings.warehouse_dir}/serving_store/changes")
+    value = "[{ 1: { 20: [ {200: %s} ] },2: { 20: [ {201: 0.000000} ] } } ]"
+    expiry = utc("2024-01-29 05:00")
+    expected = [("1", value % "2.414214", expiry), ("4", value % "1.632456", expiry)]
+    assert_rows(written.drop("action", "version"), expected)
+
+
+@pytest.mark.parametrize("name", ["impression_outcomes", "user_tag_ctr"])
+def test_a_batch_reads_no_more_as_the_history_grows(spark, settings, event_log, name):
+    for batch in range(20):
+        users = range(10 * batch, 10 * batch + 20)
+        kinds = [(user, 10, 100, kind) for user in users for kind in ("impression", "click")]
+        at = f"{date(2024, 1, 1) + timedelta(days=batch // 2)} {6 + batch % 2 * 12:02}:00"
+        land(settings.source_dir, "ad_events", example.events(*kinds, at=at, first_id=99 * batch), batch)
+    costs = []
+
+    class Counting(STREAMS[name]):
+        def store(self, batch, number):
+            start = event_log.position()
+            super().store(batch, number)
+            costs.append((event_log.rows_read(start), len(event_log.events("TaskEnd", start))))
+
+    launch(spark, settings, Counting).start(files_per_batch=1).awaitTermination()
+    for rows_or_tasks in zip(*costs, strict=True):
+        assert len(rows_or_tasks) == 20 and max(rows_or_tasks[5:]) <= 1.2 * max(rows_or_tasks[1:5])
+
+
+def test_the_catalog_stream_and_the_backfill_quarantine_the_same_parts(spark, odd, tmp_path):
+    job = launch(spark, Settings(odd.path, str(tmp_path)), CatalogUpsert)
+    job.catch_up()
+    upkeep.backfill_catalog(job.day)
+    expected = odd.expected("feed_rejects")
+    for set_aside in (
+        spark.read.parquet(job.quarantine.path),
+        job.day.warehouse.feed_quarantine.read_days(),
+    ):
+        assert_rows(set_aside.select(expected.column_names), expected)
+
+
+def test_a_stream_with_state_by_run_date_needs_the_date(spark, settings):
+    folders = ["--sources", settings.source_dir, "--warehouse", settings.warehouse_dir]
+    assert main(["stream", "user_tag_ctr", *folders]) == 1
+
+
 def test_landing_sets_incomplete_rows_aside(spark, odd, tmp_path):
     folders = ["--sources", odd.path, "--warehouse", str(tmp_path)]
     assert main(["stream", "event_landing", *folders]) == 0

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from offerscore.operators.profiles import from_wide, matrix_cells, to_wide
-from offerscore.primitives.staging import measure
 from offerscore.sources.dated import DatedTable
 from offerscore.sources.folders import Folder
 from offerscore.sources.versioned import KeyedTable, VersionedTable
@@ -37,9 +36,9 @@ def test_readers_do_not_see_an_unfinished_version(spark, folder):
     assert_rows(table.read(), [(7,)])
 
 
-@pytest.mark.parametrize("changes_per_rewrite", [3, None])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, folder, changes_per_rewrite):
-    table, state = KeyedTable(folder, "key int, value int", ["key"], changes_per_rewrite), {}
+@pytest.mark.parametrize(("tiers", "sets_per_merge"), [(1, 3), (1, 99), (2, 2), (3, 2)])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, folder, tiers, sets_per_merge):
+    table, state = KeyedTable(folder, "key int, value int", ["key"], tiers, sets_per_merge), {}
     steps = [{1: 1, 2: 2, 3: 3}, {1: 4, 2: None}, {2: 5, 1: None}, {4: 6}, {4: 7, 9: None}]
     for number, step in enumerate(steps):
         rows = [
@@ -53,17 +52,19 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, folder, changes_per_rewr
     assert_rows(table.read(), list(state.items()))
 
 
-@pytest.mark.parametrize("max_columns", [100, 2])
-def test_the_wide_matrix_survives_awkward_tags_and_a_large_vocabulary(spark, folder, max_columns):
+@pytest.mark.parametrize("more_tags", [0, 2_492])
+def test_the_wide_matrix_survives_awkward_tags_and_a_large_vocabulary(spark, folder, more_tags):
     names = ["", "a.b", "a`b", "s", "user_id", "x,(y)\t", "ſ", "🎬"]
     rows = [(1, {name: float(index + 1) for index, name in enumerate(names[:-1])}), (2, {})]
     profiles = spark.createDataFrame(rows, "user_id bigint, profile map<string,double>")
-    tags = measure(spark.createDataFrame([(name,) for name in reversed(names)], "tag string"))
+    names += [f"🎬{number:04}" for number in range(more_tags)]
+    tags = spark.createDataFrame([(name,) for name in reversed(names)], "tag string")
     table = DatedTable(folder, None)
-    table.write(to_wide(profiles, tags, max_columns), DAYS[0])
+    table.write(to_wide(profiles, tags), DAYS[0])
+    assert len(table.read(DAYS[0]).columns) == 9 + more_tags
     assert sorted(map(tuple, from_wide(table.read(DAYS[0])).collect())) == rows
     assert_rows(
-        matrix_cells(table.read(DAYS[0]), tags),
+        matrix_cells(table.read(DAYS[0])),
         [
             (user, name, index, profile.get(name, 0.0))
             for user, profile in rows

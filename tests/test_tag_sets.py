@@ -7,9 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from offerscore.operators.neighbours import approximate_neighbours, nearest_past_contents
+from offerscore.operators.neighbours import (
+    BLOCK_ROWS,
+    approximate_neighbours,
+    nearest_past_contents,
+)
 from offerscore.operators.variants import variant_groups, variant_pairs
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of, session_settings
 
 
 def families(seed: int) -> dict[str, set[str]]:
@@ -67,6 +71,21 @@ def test_a_huge_family_is_grouped_without_pairing_its_members(crowd):
     assert_rows(groups, [("0", 30_000, 30_000)])
 
 
+def test_a_huge_family_of_long_sets_is_grouped_without_pairing_its_members(crowd):
+    longer = crowd.withColumn("tags", F.concat("tags", F.lit(list("abcdefghijklmno"))))
+    groups = variant_groups(longer).groupBy("group_id", "group_size").count()
+    assert_rows(groups, [("0", 30_000, 30_000)])
+
+
+def test_neighbours_do_not_depend_on_batches_partitions_or_sections(spark, monkeypatch):
+    contents = frame(spark, families(5))
+    expected = rows_of(approximate_neighbours(contents, 5, reach=10))
+    monkeypatch.setattr("offerscore.operators.neighbours.SECTION_ROWS", BLOCK_ROWS)
+    cuts = {"spark.sql.execution.arrow.maxRecordsPerBatch": "13", "spark.sql.shuffle.partitions": "7"}
+    with session_settings(spark, cuts):
+        assert_rows(approximate_neighbours(contents, 5, reach=10), expected)
+
+
 def test_everybody_in_a_huge_family_gets_neighbours(crowd):
     found = approximate_neighbours(crowd, 5).where("content_id != neighbour_id")
     assert_rows(found.agg(F.count("*"), F.min("sim")), [(150_000, 0.8)])

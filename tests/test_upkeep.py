@@ -9,9 +9,10 @@ from offerscore.errors import MissingInputError
 from offerscore.operators.similarity import similarity_table
 from offerscore.plans import jobs, upkeep
 from offerscore.plans.day import ScoringDay, Settings
+from offerscore.sources.versioned import VersionedTable
 from tests import example
 from tests.example import RUN_DATE
-from tests.support import assert_rows, files_in, land, rows_of
+from tests.support import assert_rows, files_in, land, rows_of, write_unfinished
 
 CLICK, IMPRESSION = (1, 10, 100, "click"), (1, 10, 100, "impression")
 
@@ -59,6 +60,23 @@ def test_newcomers_are_appended_once(day):
     assert files_in(day.settings.warehouse_dir) == extended
 
 
+def test_a_half_committed_append_is_unseen_and_made_good(day, monkeypatch):
+    later = example.events((4, 10, 100, "close"), at="2024-01-22", first_id=100)
+    land(day.settings.source_dir, "ad_events", later, part=1)
+    jobs.score_users(day)
+
+    def die_halfway(table, rows):
+        write_unfinished(rows.limit(1), table.version_folder(0).path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTable, "write", die_halfway)
+        upkeep.append_newcomers(day)
+    assert day.warehouse.scores.read(RUN_DATE).where("user_id = 4").isEmpty()
+    upkeep.append_newcomers(day)
+    stored = day.warehouse.scores.read(RUN_DATE).where("user_id = 4")
+    assert_rows(stored.select("offer_id"), [("200",), ("201",)])
+
+
 def test_loads_may_repeat_grow_come_out_of_order_and_break_off(day):
     table, first, second = day.warehouse.daily_counts, date(2024, 1, 1), date(2024, 1, 2)
     schema = day.sources.read("ad_events").schema
@@ -99,6 +117,15 @@ def test_rolling_the_window_ends_in_the_same_state_as_counting_afresh(spark, odd
     assert files_in(tmp_path) == stored
 
 
+def test_a_roll_that_broke_off_between_its_two_tables_is_finished_first(day, monkeypatch):
+    upkeep.roll_ctr_window(day.on(date(2024, 1, 1)))
+    monkeypatch.setattr(day.warehouse.window_tallies, "apply", lambda *_: None)
+    assert upkeep.roll_ctr_window(day).count() == 2
+    changes = upkeep.roll_ctr_window(day.on(date(2024, 3, 1)))
+    assert_rows(changes.select("user_id", "action"), [(1, "delete"), (2, "delete")])
+    assert day.warehouse.window_ctr.read().isEmpty()
+
+
 def test_the_window_is_not_rolled_to_a_day_that_is_still_running(day):
     with pytest.raises(MissingInputError, match="has not ended"):
         upkeep.roll_ctr_window(day.on(date.today() + timedelta(days=1)))
