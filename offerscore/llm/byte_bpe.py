@@ -13,14 +13,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerscore.llm.kernels.arrays import from_lists, offsets_of
+from offerscore.llm.kernels.arrays import from_lists, offsets_of, reuse_memory
 from offerscore.llm.kernels.merges import Merger
+from offerscore.llm.kernels.splitting import SPLIT_PATTERN, safe_cuts
 from offerscore.llm.kernels.text import Texts
 
-# The pattern that cuts a text into the pieces that are merged, as in GPT-2.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 2**21
+PORTION_BYTES = 6 * 2**20
 
 
 def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
@@ -33,18 +32,26 @@ def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_
     merger = Merger(ranks)
 
     def encode_portion(texts: Texts) -> pa.Array:
-        split = regex.compile(pattern).findall
-        matches = [split(one.decode(errors="replace")) for one in texts.to_arrow().to_pylist()]
-        pieces = pa.array([*chain.from_iterable(matches)], pa.string()).dictionary_encode()
-        ids, offsets = from_lists(merger.encode(Texts.of(pieces.dictionary)).take(pieces.indices))
-        ends = offsets[offsets_of(np.array([len(found) for found in matches]))]
-        return Texts(ids.astype(ID_TYPE).view(np.uint8), ends * ID_TYPE.itemsize).to_arrow()
+        """Each distinct part, as a rule one word, is split and merged only once."""
+        cuts = safe_cuts(texts) if pattern == SPLIT_PATTERN else texts.offsets
+        parts = Texts(texts.data, cuts).to_arrow().dictionary_encode()
+        split, distinct = regex.compile(pattern).findall, parts.dictionary.to_numpy(False)
+        matches = [split(part.decode(errors="replace")) for part in distinct]
+        pieces = Texts.of(pa.array([*chain.from_iterable(matches)], pa.large_string()))
+        ids, offsets = from_lists(merger.encode(pieces))
+        ends = offsets[offsets_of(np.fromiter(map(len, matches), np.int64))] * ID_TYPE.itemsize
+        by_part = Texts(ids.astype(ID_TYPE).view(np.uint8), ends).to_arrow()
+        packed = Texts.of(by_part.take(parts.indices))
+        return Texts(packed.data, packed.offsets[np.searchsorted(cuts, texts.offsets)]).to_arrow()
 
     @F.arrow_udf("binary")
     def bpe_encode(texts: pa.Array) -> pa.Array:
+        reuse_memory()
         return pa.concat_arrays(map(encode_portion, Texts.of(texts).portions(PORTION_BYTES)))
 
-    return bpe_encode((F.col(text) if isinstance(text, str) else text).cast("string"))
+    # Unless told that the ids might differ, the optimizer encodes a text again for each use of them.
+    once = bpe_encode.asNondeterministic()
+    return once((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def decode(token_ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
