@@ -188,7 +188,7 @@ def _describe_sets(docs: DataFrame, likeness: Likeness) -> DataFrame:
         return pa.table(
             {
                 "row_key": shard["row_key"],
-                "node": shard["shard"].to_numpy().astype(np.int64) << 32 | np.arange(rows),
+                "node": shard["number"],
                 "n_shingles": sizes,
                 "n_private": sizes - shared,
                 "blocks": to_lists(rarest_first[ranges(offsets[:-1], blocks)], offsets_of(blocks)),

@@ -42,7 +42,7 @@ def consult_corpus(
     * ``settle(questions)`` gets all rows of one bucket, in order of shard, and answers each.
     * ``finish(shard, answers)`` gets the answers in the order in which the shard asked.
 
-    A shard's rows come in the same order both times. ``bytes_per_key`` only sizes the buckets.
+    A shard is sorted by a unique row ``number``. ``bytes_per_key`` only sizes the buckets.
     """
     identity = [column for column in rows.columns if column != "text"]
     size = rows.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
@@ -51,14 +51,8 @@ def consult_corpus(
     buckets = max(cores, ceil(size / bytes_per_key / BUCKET_KEYS))
     result = to_arrow_schema(StructType.fromDDL(finish.schema))
 
-    def in_order(shard: pa.Table) -> pa.Table:
-        keys = shard.select(identity).flatten().columns
-        names = [str(number) for number in range(len(keys))]
-        order = [(name, "ascending") for name in names]
-        return shard.take(pc.sort_indices(pa.table(keys, names=names), order))
-
     def send(shard: pa.Table) -> pa.Table:
-        asked = ask.function(in_order(shard))
+        asked = ask.function(shard.sort_by("number"))
         bucket = ((asked["hash"].to_numpy() >> 32) * buckets >> 32).astype(np.int32)
         starts = np.flatnonzero(changes(bucket))
         address = pa.table([pa.repeat(shard["shard"][0], len(starts)), bucket[starts]], ADDRESS)
@@ -70,10 +64,14 @@ def consult_corpus(
         return _pack(parcels.select(ADDRESS), settle.function(_unpack(parcels)), offsets)
 
     def receive(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        return finish.function(in_order(shard), _unpack(parcels.sort_by("bucket"))).cast(result)
-
-    shard = F.pmod(F.xxhash64(*identity), F.lit(shards)).cast("int")
-    by_shard = deal(rows.withColumn("shard", shard), "shard", shards)
+        answers = _unpack(parcels.sort_by("bucket"))
+        return finish.function(shard.sort_by("number"), answers).cast(result)
+
+    # Numbers spread even repeated rows. Sorting first makes a retried task give the same ones.
+    number = F.monotonically_increasing_id()
+    numbered = rows.sortWithinPartitions(identity).withColumn("number", number)
+    shard = F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int")
+    by_shard = deal(numbered.withColumn("shard", shard), "shard", shards)
     questions = by_shard.applyInArrow(send, _parcel_schema(ask.schema))
     answers = deal(questions, "bucket", buckets).applyInArrow(reply, _parcel_schema(settle.schema))
     return by_shard.cogroup(deal(answers, "shard", shards)).applyInArrow(receive, finish.schema)

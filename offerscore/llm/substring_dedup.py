@@ -112,13 +112,14 @@ def _route(pieces: DataFrame, length: int, anchor: int) -> DataFrame:
         turns = changes(routes, anchors.owners)
         first, last = turns & (routes != NO_ROUTE), np.roll(turns, -1) & (routes != NO_ROUTE)
         passages = _passages(shard, anchors.starts[first], anchors.ends[last] + length - 1)
-        return passages.append_column("route", pa.array(routes[first]))
+        numbered = passages.append_column("number", shard["number"].take(anchors.owners[first]))
+        return numbered.append_column("route", pa.array(routes[first]))
 
     return consult_corpus(
         pieces.withColumn("piece", F.shiftrightunsigned(F.xxhash64("row_key", "start"), 1)),
         Step(ask, "key int, piece bigint, repeated boolean"),
         Step(settle, "route bigint"),
-        Step(finish, f"{PIECE_SCHEMA}, end bigint, route bigint"),
+        Step(finish, f"{PIECE_SCHEMA}, end bigint, number bigint, route bigint"),
         LOOKUP_SHARD_BYTES,
         bytes_per_key=(length - anchor) / 2 + 1,
     )
@@ -155,7 +156,7 @@ def _search(passages: DataFrame, length: int) -> tuple[DataFrame, DataFrame | No
     crowded = measure(routes.where("parts > 1").drop("size"))
     cores = passages.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, ceil((total["size"] or 0) / SUFFIX_SHARD_BYTES))
-    part = F.pmod(F.xxhash64("row_key", "start"), F.col("parts"))
+    part = F.pmod(F.xxhash64("number", "start"), F.col("parts"))
     placed = passages.join(crowded.for_join(), "route", "left").select(
         "row_key",
         "start",

@@ -60,7 +60,7 @@ def write_token_files(
 
     ``tokenizer`` is a JSON file of the ``tokenizers`` library. A null or empty text is the end id
     alone, and a text that spells a special token is ordinary text. Every row is written: those
-    without an id first, those with the same id in the order of their texts. Further columns are
+    without an id first, those with the same id by the hashes of their texts. Further columns are
     ignored, and no rows give a table without rows.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
@@ -78,11 +78,12 @@ def write_token_files(
                 yield pa.record_batch([batch["doc_id"][rows], *columns], names=names)
                 written += len(ids)
 
-    folder = Folder(docs.sparkSession, path)
+    # The input partition is the last splitter, so even one row that is repeated often is spread.
+    folder, order = Folder(docs.sparkSession, path), ["doc_id", F.xxhash64("text")]
     (
         docs.select(doc_id(), valid_text())
-        .repartitionByRange(parallelism(docs.sparkSession), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange(parallelism(docs.sparkSession), *order, F.spark_partition_id())
+        .sortWithinPartitions(*order)
         .mapInArrow(encode_shard, ENCODED_SCHEMA)
         .withColumn("shard", F.spark_partition_id())
         .write.options(**layout.options())
