@@ -24,11 +24,6 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
-def valid_text() -> Column:
-    """The text for a tokenizer: never null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(text_bytes().cast("string")).alias("text")
-
-
 def row_key() -> Column:
     """Equal for repeated rows only. Being a struct, it also matches where the id is null."""
     return F.struct(doc_id(), F.xxhash64(text_bytes()).alias("text_hash")).alias("row_key")

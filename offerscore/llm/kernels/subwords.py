@@ -1,31 +1,42 @@
 """Encoding with the ``tokenizers`` library, which is asked only once about a frequent word."""
 
+import codecs
 import json
 import os
+from array import array
+from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from offerscore.llm.kernels.arrays import from_lists, offsets_of, to_lists
-from offerscore.llm.kernels.text import SPACE, Texts
+from offerscore.llm.kernels.splitting import safe_cuts
+from offerscore.llm.kernels.text import Texts
 
-# The UTF-8 of white space beyond ASCII begins with one of these bytes.
-WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-IS_NEVER_SPACE = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), WIDE_SPACE_LEADS)
-# The library is fastest on texts of about this many bytes.
-CALL_BYTES = 1024
-MEMO_BYTES = 32 * 2**20
-ID_LISTS = pa.list_(pa.int32())
+MEMO_PARTS, MEMO_PART_BYTES = 600_000, 64
+ID_TYPE = np.dtype(np.int32)
+
+
+class _Memo(dict):
+    """Keeps the results for the keys that it meets first, which include the frequent ones."""
+
+    def __init__(self, compute: Callable[[bytes], bytes]):
+        self.compute = compute
+
+    def __missing__(self, key: bytes) -> bytes:
+        value = self.compute(key)
+        if len(self) < MEMO_PARTS and len(key) <= MEMO_PART_BYTES:
+            self[key] = value
+        return value
 
 
 class SubwordEncoder:
     """Gives the ids that the library gives for whole texts, without special tokens.
 
-    A plain byte-level tokenizer never joins anything across the space in front of a word. Texts
-    are cut there, and only the cuts that the task has not met before go to the library. Any other
-    kind of tokenizer gets the texts whole.
+    A plain byte-level tokenizer never joins anything across the start or the end of a word. Texts
+    are cut there, and only the parts that have not been met before go to the library. Any other
+    kind of tokenizer gets the texts whole. Bytes that are not UTF-8 count as U+FFFD.
     """
 
     def __init__(self, definition: str):
@@ -36,21 +47,17 @@ class SubwordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.may_cut = self._is_plain_byte_level()
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.known, self.known_ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        self.merge, self.letters = self.tokenizer.model.tokenize, _byte_letters()
+        self.memo = _Memo(self._encode_part)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
-        if not self.may_cut:
-            return from_lists(self._encode_each(texts.to_arrow()))
-        cut = np.append(_starts_word(texts), False)
-        cut[texts.offsets] = True
-        cuts = np.flatnonzero(cut)
+        cuts = safe_cuts(texts) if self.may_cut else texts.offsets
         parts = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        ids, offsets = from_lists(self._recall(parts.dictionary).take(parts.indices))
-        return ids, offsets[np.searchsorted(cuts, texts.offsets)]
+        known = list(map(self.memo.__getitem__, parts.dictionary.to_numpy(zero_copy_only=False)))
+        packed = Texts.of(pa.array(known, pa.large_binary()).take(parts.indices))
+        ends = packed.offsets[np.searchsorted(cuts, texts.offsets)]
+        return packed.data.view(ID_TYPE), ends // ID_TYPE.itemsize
 
     def _is_plain_byte_level(self) -> bool:
         splitter = self.tokenizer.pre_tokenizer
@@ -61,39 +68,19 @@ class SubwordEncoder:
         options = json.loads(splitter.__getstate__())
         return plain.items() <= options.items() and all(token.special for token in added)
 
-    def _recall(self, parts: pa.Array) -> pa.ListArray:
-        """The ids of distinct parts. The memo keeps its oldest entries, the most frequent ones."""
-        while self.known.nbytes + self.known_ids.nbytes > MEMO_BYTES:
-            half = len(self.known) // 2
-            self.known, self.known_ids = self.known[:half], self.known_ids[:half]
-        places = pc.index_in(parts, self.known).fill_null(-1).to_numpy().copy()
-        texts = Texts.of(parts)
-        is_word = _starts_word(texts)[texts.offsets[:-1]]
-        for kind, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
-            new = np.flatnonzero(kind & (places < 0))
-            places[new] = len(self.known) + np.arange(len(new))
-            self.known = pa.concat_arrays([self.known, parts.take(new)])
-            self.known_ids = pa.concat_arrays([self.known_ids, encode(parts.take(new))])
-        return self.known_ids.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words in one call, and find their ends by the bytes that the ids spell."""
-        texts, found = Texts.of(words), []
-        for some in texts.portions(CALL_BYTES):
-            found += self._ids(some.data.tobytes())
-        ids = np.array(found, np.int32)
-        return to_lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), texts.offsets))
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self._ids(text) for text in texts.to_pylist()], ID_LISTS)
-
-    def _ids(self, text: bytes) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
-
-
-def _starts_word(texts: Texts) -> np.ndarray:
-    """Which bytes are a space that, in its own text, surely has no white space after it."""
-    starts = texts.data == SPACE
-    starts[:-1] &= IS_NEVER_SPACE[texts.data[1:]]
-    starts[texts.offsets[texts.offsets > 0] - 1] = False
-    return starts
+    def _encode_part(self, part: bytes) -> bytes:
+        text = part.decode(errors="replace")
+        if self.may_cut and text.removeprefix(" ").isalpha():
+            # A plain word needs no splitting, which would take longer than merging it.
+            spelt, _ = codecs.charmap_decode(part, "strict", self.letters)
+            ids = [token.id for token in self.merge(spelt)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("i", ids).tobytes()
+
+
+def _byte_letters() -> str:
+    """How a byte-level vocabulary spells each byte: if visible as itself, else from U+0100 on."""
+    spare = map(chr, count(256))
+    plain = map(chr, range(256))
+    return "".join(one if one.isprintable() and one != " " else next(spare) for one in plain)

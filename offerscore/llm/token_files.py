@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.errors import MissingInputError
-from offerscore.llm.documents import doc_id, valid_text
-from offerscore.llm.kernels.arrays import portions, to_lists
+from offerscore.llm.documents import doc_id, text_bytes
+from offerscore.llm.kernels.arrays import portions, reuse_memory, to_lists
 from offerscore.llm.kernels.subwords import SubwordEncoder
 from offerscore.llm.kernels.text import Texts
 from offerscore.primitives.ordering import total_before
@@ -28,7 +28,7 @@ from offerscore.sources.folders import Folder
 ENCODED_SCHEMA = "doc_id bigint, offset bigint, n_tokens bigint, token_ids array<int>"
 SHARD_SCHEMA = f"{ENCODED_SCHEMA}, shard int"
 MANIFEST_SCHEMA = "shard int, n_documents bigint, n_tokens bigint, shard_start bigint"
-PORTION_BYTES = 4 * 2**20
+PORTION_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,15 @@ def write_token_files(
     without an id first, those with the same id by the hashes of their texts. Further columns are
     ignored, and no rows give a table without rows.
     """
+    # A worker keeps a broadcast value from task to task, and with it the encoder's memo.
     definition = Path(tokenizer).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = SubwordEncoder(definition), 0
+        if "encoder" not in shared.value:
+            reuse_memory()
+            shared.value["encoder"] = SubwordEncoder(shared.value["definition"])
+        encoder, written = shared.value["encoder"], 0
         for batch in batches:
             texts = Texts.of(batch["text"])
             for rows in portions(texts.sizes, PORTION_BYTES):
@@ -81,7 +86,7 @@ def write_token_files(
     # The input partition is the last splitter, so even one row that is repeated often is spread.
     folder, order = Folder(docs.sparkSession, path), ["doc_id", F.xxhash64("text")]
     (
-        docs.select(doc_id(), valid_text())
+        docs.select(doc_id(), text_bytes())
         .repartitionByRange(parallelism(docs.sparkSession), *order, F.spark_partition_id())
         .sortWithinPartitions(*order)
         .mapInArrow(encode_shard, ENCODED_SCHEMA)
