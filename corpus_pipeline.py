@@ -5,6 +5,7 @@ Its result is written as Parquet and read again, so a lost executor costs part o
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerscore.llm import byte_bpe
 from offerscore.llm.curriculum import in_training_order
@@ -41,16 +42,14 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no ids. Repeated rows are encoded each, and further columns are dropped.
     """
-    ranks = vocabulary_ranks()
-    numbered = number_as_stored(docs.select("doc_id", "source", "text"), "sequence")
-    encoded = numbered.withColumn("token_ids", byte_bpe.encode("text", ranks))
-    return encoded.select(
+    numbered = number_as_stored(docs.select("doc_id", "source", text_bytes()), "sequence")
+    return byte_bpe.round_trip(numbered, vocabulary_ranks(), keep=numbered.columns).select(
         "doc_id",
         "source",
         "sequence",
         byte_bpe.token_count("token_ids").alias("n_tokens"),
         "token_ids",
-        (byte_bpe.decode("token_ids", ranks) == text_bytes()).alias("round_trip"),
+        (F.col("decoded") == F.col("text")).alias("round_trip"),
     )
 
 

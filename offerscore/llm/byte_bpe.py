@@ -4,22 +4,23 @@ Ids travel as one binary value per text, four little-endian bytes to an id, whic
 a training loader maps into memory. Both directions work row by row and shuffle nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.llm.kernels.arrays import from_lists, offsets_of, reuse_memory
+from offerscore.llm.documents import text_bytes
+from offerscore.llm.kernels.arrays import from_lists, offsets_of, portions, reuse_memory
 from offerscore.llm.kernels.merges import Merger
 from offerscore.llm.kernels.splitting import SPLIT_PATTERN, safe_cuts
 from offerscore.llm.kernels.text import Texts
 
 ID_TYPE = np.dtype("<u4")
-PORTION_BYTES = 6 * 2**20
+PORTION_BYTES = 3 * 2**20
 
 
 def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
@@ -27,12 +28,48 @@ def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_
 
     There are no special tokens, so a text that spells one is ordinary text. A null or empty text
     has no ids, and bytes that are not UTF-8 count as U+FFFD. Of pairs with the same rank, the
-    leftmost is merged first. Being a column, the result is the same for any other columns and rows.
+    leftmost is merged first.
     """
+    return _as_column(_encoder(ranks, pattern), text)
+
+
+def decode(token_ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
+    """The bytes that ids stand for; none for a null. An id beyond the vocabulary is an error."""
+    return _as_column(_decoder(ranks), token_ids)
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of every row, with its text's ``token_ids`` and those ``decoded``.
+
+    This is ``encode`` and ``decode`` in one pass, which takes half the memory. Null ids and
+    repeated rows are passed on, other columns are ignored, and no rows give no rows.
+    """
+    to_ids, to_bytes, names = _encoder(ranks, SPLIT_PATTERN), _decoder(ranks), ["ids", "decoded"]
+    rows = docs.select(F.struct(*keep).alias("kept"), text_bytes())
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = Texts.of(batch["text"])
+            for some in portions(texts.sizes, PORTION_BYTES):
+                ids = to_ids(texts[some])
+                columns = [batch["kept"][some], ids.to_arrow(), to_bytes(ids).to_arrow()]
+                yield pa.record_batch(columns, ["kept", *names])
+
+    schema = rows.select("kept").withColumns(dict.fromkeys(names, F.lit(b""))).schema
+    coded = rows.mapInArrow(there_and_back, schema)
+    return coded.select("kept.*", F.col("ids").alias("token_ids"), "decoded")
+
+
+def token_count(token_ids: Column | str) -> Column:
+    return (F.octet_length(token_ids) / ID_TYPE.itemsize).cast("bigint")
+
+
+def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[Texts], Texts]:
     merger = Merger(ranks)
 
-    def encode_portion(texts: Texts) -> pa.Array:
+    def to_ids(texts: Texts) -> Texts:
         """Each distinct part, as a rule one word, is split and merged only once."""
+        reuse_memory()
         cuts = safe_cuts(texts) if pattern == SPLIT_PATTERN else texts.offsets
         parts = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         split, distinct = regex.compile(pattern).findall, parts.dictionary.to_numpy(False)
@@ -42,33 +79,27 @@ def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_
         ends = offsets[offsets_of(np.fromiter(map(len, matches), np.int64))] * ID_TYPE.itemsize
         by_part = Texts(ids.astype(ID_TYPE).view(np.uint8), ends).to_arrow()
         packed = Texts.of(by_part.take(parts.indices))
-        return Texts(packed.data, packed.offsets[np.searchsorted(cuts, texts.offsets)]).to_arrow()
-
-    @F.arrow_udf("binary")
-    def bpe_encode(texts: pa.Array) -> pa.Array:
-        reuse_memory()
-        return pa.concat_arrays(map(encode_portion, Texts.of(texts).portions(PORTION_BYTES)))
+        return Texts(packed.data, packed.offsets[np.searchsorted(cuts, texts.offsets)])
 
-    # Unless told that the ids might differ, the optimizer encodes a text again for each use of them.
-    once = bpe_encode.asNondeterministic()
-    return once((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return to_ids
 
 
-def decode(token_ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that ids stand for; none for a null. An id beyond the vocabulary is an error."""
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[Texts], Texts]:
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 1)], pa.large_binary())
 
-    def decode_portion(packed: Texts) -> pa.Array:
+    def to_bytes(packed: Texts) -> Texts:
         spelt = Texts.of(tokens.take(packed.data.view(ID_TYPE)))
-        return Texts(spelt.data, spelt.offsets[packed.offsets // ID_TYPE.itemsize]).to_arrow()
+        return Texts(spelt.data, spelt.offsets[packed.offsets // ID_TYPE.itemsize])
 
-    @F.arrow_udf("binary")
-    def bpe_decode(packed: pa.Array) -> pa.Array:
-        return pa.concat_arrays(map(decode_portion, Texts.of(packed).portions(PORTION_BYTES)))
+    return to_bytes
 
-    return bpe_decode(token_ids)
 
+def _as_column(convert: Callable[[Texts], Texts], column: Column | str) -> Column:
+    @F.arrow_udf("binary")
+    def byte_bpe(values: pa.Array) -> pa.Array:
+        converted = map(convert, Texts.of(values).portions(PORTION_BYTES))
+        return pa.concat_arrays([some.to_arrow() for some in converted])
 
-def token_count(token_ids: Column | str) -> Column:
-    return (F.octet_length(token_ids) / ID_TYPE.itemsize).cast("bigint")
+    # Unless told that results might differ, the optimizer converts again for each use of them.
+    return byte_bpe.asNondeterministic()(column)

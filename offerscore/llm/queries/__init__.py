@@ -67,12 +67,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each text and decode the ids again; return the digests of both."""
     ranks = vocabulary_ranks(tokenizer_dir)
-    encoded = _texts(spark, source_dir).withColumn("ids", byte_bpe.encode("text", ranks))
-    return encoded.select(
+    return byte_bpe.round_trip(_texts(spark, source_dir), ranks, keep=["doc_id"]).select(
         "doc_id",
-        byte_bpe.token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        byte_bpe.token_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
