@@ -46,8 +46,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, safe from lost executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    kept = frame.checkpoint()
+    # A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop
+    # that number would soon have millions of digits, so an absurd one is forgotten.
+    plan = kept._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() < 2**63:
+        return kept
+    plain = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(plain, spark)
 
 
 def stage(frame: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ from offerscore.errors import ConfigurationError
 from offerscore.primitives.components import connected_components
 from offerscore.primitives.ordering import number_rows, total_before
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import CHECKPOINT_SETTING, measure, scratch_folder, shared_folder
+from offerscore.primitives.staging import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    measure,
+    scratch_folder,
+    shared_folder,
+)
 from offerscore.primitives.tiles import lookup_join, pairs_within, tiled_join
 from offerscore.primitives.timeline import look_ahead
 from offerscore.session import BROADCAST_LIMIT, with_settings
@@ -127,6 +133,13 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark, limit):
     assert_rows(found.drop("component"), [(0, 999, 1_000), (-499, -1, 499), (5_000, 5_001, 2)])
 
 
+def test_size_estimates_do_not_grow_from_checkpoint_to_checkpoint(spark):
+    rows = spark.range(1_000)
+    for _ in range(6):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert rows._jdf.logicalPlan().stats().sizeInBytes() < 2**63 and rows.count() == 1_000
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING) + "/")
 
