@@ -9,7 +9,7 @@ from offerscore.llm.kernels.text import Texts
 
 
 class ShingleSets(NamedTuple):
-    """Text ``owners[i]`` has the shingle ``hashes[members[i]]``. All of it is sorted and distinct."""
+    """Text ``owners[i]`` has the shingle ``hashes[members[i]]``, sorted and without repeats."""
 
     hashes: np.ndarray
     owners: np.ndarray

@@ -64,8 +64,8 @@ class TextModel(NamedTuple):
     def log_likelihoods(self, texts: Texts) -> np.ndarray:
         """One line per text. Each byte is in three trigrams, so their sum is divided by three."""
         trigrams, owners = _trigrams(texts)
-        sums = [np.bincount(owners, one.take(trigrams), len(texts)) for one in self.log_probabilities]
-        return np.stack(sums, axis=1) / 3
+        each = (language.take(trigrams) for language in self.log_probabilities)
+        return np.stack([np.bincount(owners, logs, len(texts)) for logs in each], axis=1) / 3
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,7 @@ def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _read_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """``likelihoods`` add up to 1. A page's ``votes`` are the same, or 0 if its text says nothing."""
+    """``likelihoods`` add up to 1. ``votes`` are the same, or 0 if the text says nothing."""
 
     @F.arrow_udf("array<double>")
     def text_likelihoods(prose: pa.Array) -> pa.Array:

@@ -3,9 +3,14 @@ WITH texts AS (
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), grams AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS place,
-           unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS gram
-    FROM texts, (VALUES (3), (5), (7), (10)) AS lengths(n)
+    SELECT doc_id, n, place, following[:n] AS gram
+    FROM (
+        SELECT doc_id, place,
+            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
+                AS following
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    ), (VALUES (3), (5), (7), (10)) AS lengths(n)
+    WHERE len(following) >= n
 ), covered AS (
     SELECT DISTINCT doc_id, n, unnest(range(place, place + n)) AS place, length(unnest(gram)) AS chars
     FROM (FROM grams QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1)

@@ -7,7 +7,7 @@ from offerscore.llm.vocabularies import read_ranks, tokenizer_file
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Mean weights of 5, 2 and 1: the main sources lead at first, and the minor ones gain towards the end.
+# Mean weights of 5, 2 and 1: the main sources lead at first, and the minor ones gain later.
 SCHEDULES = ([6.0, 5.0, 4.0], [2.0], [0.5, 0.75, 2.0])
 BUDGET = 1.5
 MAX_EPOCHS = 2
