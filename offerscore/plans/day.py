@@ -84,6 +84,10 @@ class ScoringDay:
         waiting = [name for name in names if name not in vars(self)]
         side_by_side(self.spark, lambda name: getattr(self, name), waiting)
 
+    def require(self, name: str) -> DataFrame:
+        """One of the tables below, or an error if it has no rows."""
+        return require_rows(getattr(self, name), f"the {name.replace('_', ' ')} of {self.date}")
+
     @property
     def published_at(self) -> datetime:
         """When the scores of the run date count as published."""
@@ -230,23 +234,31 @@ class ScoringDay:
         self.prepare("cluster_ratios", "tag_sets")
         return Scorer(self.model, self.scored_contents, self.affinity)
 
-    def require_scores(self) -> DataFrame:
+    def fresh_scores(self) -> DataFrame:
         """The scores, or an error if there are none. Checking the inputs spares computing any."""
-        scorer = self.scorer
-        require_rows(self.scored_contents, "the tagged live contents")
-        return scorer.score(require_rows(self.profiles, "the user-by-tag matrix"))
+        if not self.scorer.contents.count:
+            raise EmptyInputError(f"found no tagged live contents on {self.date}")
+        return self.scorer.score(self.require("assigned_profiles"))
+
+    def require_scores(self) -> DataFrame:
+        """The scores to publish."""
+        return self.fresh_scores()
 
 
 class StoredDay(ScoringDay):
     """Reads each step's result from the dated folder that its job has left in the warehouse."""
 
-    @property
+    def require(self, name: str) -> DataFrame:
+        """Reading a stored table already stops if it is empty."""
+        return getattr(self, name) if name in vars(StoredDay) else super().require(name)
+
+    @computed_once
     def old_tags(self) -> DataFrame:
-        return self.warehouse.old_content_tags.read(self.date)
+        return self.warehouse.old_content_tags.require(self.date)
 
-    @property
+    @computed_once
     def new_tags(self) -> DataFrame:
-        return self.warehouse.new_content_tags.read(self.date)
+        return self.warehouse.new_content_tags.require(self.date)
 
     @property
     def facts(self) -> SparseMatrix:
@@ -255,15 +267,15 @@ class StoredDay(ScoringDay):
 
     @property
     def tag_rates(self) -> DataFrame:
-        return self.warehouse.tag_ctr.read(self.date)
+        return self.warehouse.tag_ctr.require(self.date)
 
     @computed_once
     def profiles(self) -> DataFrame:
-        return checkpoint(spread(from_wide(self.warehouse.matrix.read(self.date)), "user_id"))
+        return checkpoint(spread(from_wide(self.warehouse.matrix.require(self.date)), "user_id"))
 
-    @property
+    @computed_once
     def assignments(self) -> DataFrame:
-        return self.warehouse.assignments.read(self.date)
+        return self.warehouse.assignments.require(self.date)
 
     @property
     def assigned_profiles(self) -> DataFrame:
@@ -289,8 +301,6 @@ class StoredDay(ScoringDay):
     def scorer(self) -> Scorer:
         """Uses the model that made the assignments: a newer one may number its clusters anew."""
         assignment = self.assignments.select("model_version").first()
-        if assignment is None:
-            raise EmptyInputError("found no rows in the cluster assignments")
         model = self.load_model(assignment.model_version)
         return Scorer(model, self.scored_contents, self.affinity)
 

@@ -55,8 +55,9 @@ def build_facts(day: ScoringDay) -> None:
     If any of the four tables would be empty, none is written.
     """
     day.prepare("activity", "past_contents")
-    past = require_rows(day.past_contents.rows, f"the snapshots before {day.date}")
-    live = require_rows(day.live_snapshot, f"the snapshot of {day.date}")
+    if not day.past_contents.count:
+        raise EmptyInputError(f"found no rows in the snapshots before {day.date}")
+    past, live = day.past_contents.rows, day.require("live_snapshot")
     require_rows(day.activity.users, f"the events of the month up to {day.date}")
 
     facts = user_content_facts(day.activity, day.past_contents)
@@ -82,7 +83,7 @@ def build_matrix(day: ScoringDay) -> None:
 
 def fit_model(day: ScoringDay) -> tuple[ClusterModel, int]:
     """Fit k-means to the matrix and save it as the day's model. Returns it with the k asked for."""
-    profiles = require_rows(day.profiles, "the user-by-tag matrix")
+    profiles = day.require("profiles")
     clusters = kmeans.cluster_count(profiles.count(), day.settings.clusters)
     model = kmeans.train(profiles, day.profile_tags.rows, clusters)
     day.warehouse.model.write(model.weights)
@@ -99,7 +100,7 @@ def train_clusters(day: ScoringDay) -> None:
 def assign_clusters(day: ScoringDay) -> None:
     """Store every user's profile with the nearest centroid of the saved model."""
     day.prepare("model", "profiles")
-    profiles = require_rows(day.profiles, "the user-by-tag matrix")
+    profiles = day.require("profiles")
     version = F.lit(day.model_version).cast("long")
     assignments = assign(profiles, day.model).withColumn("model_version", version)
     day.warehouse.assignments.write(assignments, day.date)
@@ -107,24 +108,20 @@ def assign_clusters(day: ScoringDay) -> None:
 
 def compare_contents(day: ScoringDay) -> None:
     """Store the similarity of every live content to every past one."""
-    require_rows(day.old_tags, "the past contents")
-    require_rows(day.new_tags, "the live contents")
+    day.require("old_tags")
+    day.require("new_tags")
     day.warehouse.similarities.write(similarity_table(day.tag_sets.rows), day.date)
 
 
 def total_cluster_ctr(day: ScoringDay) -> None:
     """Store every cluster's clicks, impressions and their ratio on every past content."""
-    assignments = require_rows(day.assignments, "the cluster assignments")
+    assignments = day.require("assignments")
     day.warehouse.cluster_ctr.write(cluster_ctr_table(assignments, day.facts), day.date)
 
 
 def score_users(day: ScoringDay) -> None:
     """Store every user's score for every live content."""
-    scorer = day.scorer
-    if not scorer.contents.count:
-        raise EmptyInputError("found no rows in the content similarities")
-    scores = scorer.score(require_rows(day.assigned_profiles, "the cluster assignments"))
-    day.warehouse.scores.write(score_table(scores), day.date)
+    day.warehouse.scores.write(score_table(day.fresh_scores()), day.date)
 
 
 def publish_scores(day: ScoringDay) -> None:

@@ -47,7 +47,8 @@ class DatedTable:
 
     def require(self, day: date) -> DataFrame:
         """Like ``read``, for a job that must not go on with an empty input."""
-        return require_rows(self.read(day), self.day_folder(day).path)
+        rows = self.read(day)
+        return rows if self.day_folder(day).has_rows() else require_rows(rows, self.folder.path)
 
     def read_days(self, days: Container[date] | None = None) -> DataFrame:
         """Those of the given days that exist (or all) as one table, with the date first."""

@@ -1,5 +1,6 @@
 """Questions about paths, answered by the file system that Spark uses for them."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,18 @@ class Folder:
         names = [status.getPath().getName() for status in self._ask("listStatus")]
         return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
+    def has_rows(self) -> bool:
+        """Whether a Parquet file directly inside has a row. Its footer tells, so no job is run."""
+        java, options = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        files = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+        for status in self._ask("listStatus"):
+            if status.getPath().getName().endswith(".parquet"):
+                with closing(readers.open(files.fromStatus(status, options))) as reader:
+                    if reader.getRecordCount():
+                        return True
+        return False
+
     def replace_partitions(self, rows: DataFrame, *columns: str) -> list:
         """Replace the partitions that occur in ``rows``; return the first column's values.
 

@@ -28,7 +28,7 @@ def training_of(version: int | None) -> int:
 
 
 class ModelTable(VersionedTable):
-    """The saved cluster models, numbered so that no move of an old one outranks a newer training."""
+    """The saved models, numbered so that no move of an old one outranks a newer training."""
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Save a newly trained model."""
