@@ -42,7 +42,7 @@ def train(profiles: DataFrame, tags: DataFrame, clusters: int) -> ClusterModel:
     seeds, count = first_centroids(profiles, clusters)
     # Zeros make every tag a dimension, and keep a centroid at the origin in the model.
     every_tag = tags.select(F.lit(0), "tag", zero)
-    every_cluster = tags.limit(1).select(F.explode(F.expr(f"sequence(0, {count - 1})")), "tag", zero)
+    every_cluster = tags.limit(1).select(F.expr(f"explode(sequence(0, {count - 1}))"), "tag", zero)
     cells = spark.createDataFrame(seeds).union(every_tag).union(every_cluster)
     start = cells.groupBy("cluster_id", "tag").agg(F.sum("weight").alias("weight"))
     return refine(profiles, ClusterModel.from_weights(start)).model

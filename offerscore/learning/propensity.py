@@ -109,7 +109,7 @@ def _pair_histories(events: DataFrame, run_date: date, weeks: int | None) -> Dat
 
     last_cut_off = F.date_sub(day, F.pmod(F.datediff(day, F.lit(run_date)) - 1, WEEK) + 1)
     cut_offs = F.array(*[F.date_add(last_cut_off, WEEK * step) for step in range(CUT_OFFS_PER_DAY)])
-    before, after = day <= cut_off, day > cut_off
+    before, after, has_click = day <= cut_off, day > cut_off, F.col("clicks") > 0
     impressions = F.sum(F.when(before, F.col("impressions")).otherwise(0))
     return (
         events.where(counted & is_click_or_impression())
@@ -121,9 +121,9 @@ def _pair_histories(events: DataFrame, run_date: date, weeks: int | None) -> Dat
         .agg(
             impressions.alias("past_impressions"),
             F.least(impressions, F.lit(1)).alias("seen"),
-            F.least(impressions, F.count_if(before & (F.col("clicks") > 0)), F.lit(1)).alias("liked"),
+            F.least(impressions, F.count_if(before & has_click), F.lit(1)).alias("liked"),
             F.bool_or(after & (F.col("impressions") > 0)).alias("shown"),
-            F.bool_or(after & (F.col("clicks") > 0)).alias("clicked"),
+            F.bool_or(after & has_click).alias("clicked"),
         )
         .where(F.col("shown") | (F.col("seen") > 0))
     )

@@ -55,7 +55,8 @@ def follow(weights: DataFrame, assignments: DataFrame) -> DataFrame:
     mass = F.col("settled") + 1
     moved = (F.col("weight") * mass + F.col("total")) / (mass + F.col("members"))
     sums = ClusterSums.of(assignments).beside(weights.withColumnRenamed("members", "settled"))
-    return sums.select("cluster_id", "tag", moved.alias("weight"), F.col("settled").alias("members"))
+    members = F.col("settled").alias("members")
+    return sums.select("cluster_id", "tag", moved.alias("weight"), members)
 
 
 def _member_totals(profiles: DataFrame, centroids: Centroids) -> np.ndarray:

@@ -48,17 +48,19 @@ def silhouettes(assignments: DataFrame) -> DataFrame:
 
     # A cluster of empty profiles has no cell; a zero under any tag keeps it among the means.
     means = cells.fillna("", ["tag"]).withColumn("weight", mean)
-    figures = F.posexplode(F.array("variance", members.cast("double")))
-    product = Product(ClusterModel.from_weights(means), clusters.rows.select("cluster_id", figures), 2)
+    figures = clusters.rows.select("cluster_id", F.posexplode(F.array("variance", "members")))
+    product = Product(ClusterModel.from_weights(means), figures, width=2)
     sides = ["within", "between"]
 
     def mean_gaps(gaps: Gaps) -> pa.Array:
         """To the others in the user's cluster and to the nearest other cluster; null for none."""
         variances, sizes = gaps.values.T
-        to_all, is_home = gaps.squared + variances, np.equal.outer(gaps.users["cluster_id"], gaps.ids)
+        to_all = gaps.squared + variances
+        is_home = np.equal.outer(gaps.users["cluster_id"], gaps.ids)
         within = np.where(is_home & (sizes > 1), to_all * sizes / np.maximum(sizes - 1, 1), np.inf)
         least = within.min(axis=1), np.where(is_home, np.inf, to_all).min(axis=1)
-        return pa.StructArray.from_arrays([pa.array(one, mask=np.isinf(one)) for one in least], sides)
+        fields = [pa.array(side, mask=np.isinf(side)) for side in least]
+        return pa.StructArray.from_arrays(fields, sides)
 
     per_user = product.apply(
         assignments.select("cluster_id", "profile"),

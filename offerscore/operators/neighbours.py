@@ -114,7 +114,8 @@ def _match_nearby_rows(filed: DataFrame, count: int, reach: int) -> DataFrame:
         return pa.Table.from_batches(found)
 
     ends = [F.expr(f"greatest(row + {step}, 0) div {SECTION_ROWS}") for step in (-reach, reach)]
-    copies = filed.select("row", "content_id", "tags", F.explode(F.sequence(*ends)).alias("section"))
+    sections = F.explode(F.sequence(*ends)).alias("section")
+    copies = filed.select("row", "content_id", "tags", sections)
     schema = "content_id string, id string, sim double"
     return spread(copies, "section").groupBy("section").applyInArrow(match_section, schema)
 

@@ -66,9 +66,9 @@ def main_reasons(
 
     # The reasons are picked while they are still an array, so only the best ones become rows.
     reasons = F.filter(F.transform("similar", weigh), lambda reason: reason["contribution"] > 0)
-    best = best_contents(scorer, profiles).select("user_id", F.col("content_id").alias("new_content"))
+    best = best_contents(scorer, profiles).select("user_id", "content_id")
     return (
-        past.vectors(profiles.join(best, "user_id"))
+        past.vectors(profiles.join(best.toDF("user_id", "new_content"), "user_id"))
         .join(measure(similar).for_join(), "new_content")
         .select("user_id", "new_content", F.posexplode(F.slice(F.sort_array(reasons), 1, count)))
         .select("user_id", F.col("pos") + 1, "new_content", "col.old_content", "col.contribution")

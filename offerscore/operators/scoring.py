@@ -42,7 +42,7 @@ class Scorer:
         self._product = Product(model, cells, self.contents.count)
 
     def vectors(self, profiles: DataFrame) -> DataFrame:
-        """One row per user, with the array of ``scores`` in the order of the contents' positions."""
+        """One row per user, with an array of ``scores`` by the contents' positions."""
         return self._product.apply(
             profiles,
             [name for name in profiles.columns if name != "profile"],

@@ -35,7 +35,8 @@ class SparseMatrix:
         key = [*row_key, *column_key]
         values = [name for name in table.columns if name not in key]
         cell = F.when(filled, F.struct(*key, *values)).alias("_cell")
-        sets = table.select(*key, cell).groupingSets([row_key, column_key, ["_cell"]], *key, "_cell")
+        grains = [row_key, column_key, ["_cell"]]
+        sets = table.select(*key, cell).groupingSets(grains, *key, "_cell")
         has = {"_row": F.grouping(row_key[0]) == 0, "_column": F.grouping(column_key[0]) == 0}
         parts = checkpoint(sets.agg(*[flag.alias(name) for name, flag in has.items()]))
         return cls(

@@ -155,7 +155,7 @@ def test_refining_saves_the_model_that_it_returns(spark, settings):
     refined = upkeep.refine_model(ScoringDay(spark, RUN_DATE, settings))
     saved = ScoringDay(spark, RUN_DATE, settings).model.weights
     assert_rows(saved, refined.drop("members", "rounds"))
-    assert_rows(saved.where("tag = 'cine'"), [(0, "cine", 0.25), (2, "cine", 1.0), (7, "cine", 0.0)])
+    assert_rows(saved.where("tag = 'cine'").drop("tag"), [(0, 0.25), (2, 1.0), (7, 0.0)])
 
 
 def test_the_trial_reports_the_backtest_of_each_model(spark, odd, tmp_path):

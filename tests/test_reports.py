@@ -28,9 +28,10 @@ LATER = example.events(
 # User 3 has seen and clicked offer 201 this month, which makes it the popular one.
 POPULAR = example.events((3, 20, 201, "impression"), (3, 20, 201, "click"), first_id=50)
 BOOKED = json.dumps([campaign(1, 30, {300: ["Golf"]}, status="DRAFT")])
+ON_TWO_PAGES = "[{ 1: { 10: [ {100: 0.9},{101: 0.7} ] },2: { 10: [ {101: 0.1} ] } } ]"
 STORE = [
     ("1", "[{ 1: { 10: [ {100: 0.5},{101: 0.7} ],20: [ {200: 0.25} ] } } ]", utc("2024-01-22")),
-    ("2", "[{ 1: { 10: [ {100: 0.9},{101: 0.7} ] },2: { 10: [ {101: 0.1} ] } } ]", utc("2024-01-16")),
+    ("2", ON_TWO_PAGES, utc("2024-01-16")),
     ("3", "[{ 1: { 10: [ {100: 0.5} ] } } ]", utc("2024-01-16 17:00")),
 ]
 EXPECTED = {
@@ -60,7 +61,10 @@ EXPECTED = {
     # Cluster 0 ranks offers 200, 201 and 300 at 3, 1.5 and 1.5, and its rates at 3, 2 and 1.
     "cold_start_validation": [(0, 3, 3, 5, round(sqrt(0.75), 9)), (2, 1, 0, 1, None)],
     # The entry of user 1 lapses just as their later events come, and that of user 3 has just begun.
-    "serving_log_replay": [(9, 2, 10, 101, 2, 1, 0.1, True), (50, 3, 20, 201, None, None, None, True)],
+    "serving_log_replay": [
+        (9, 2, 10, 101, 2, 1, 0.1, True),
+        (50, 3, 20, 201, None, None, None, True),
+    ],
     "catalog_version_history": [
         (1, 10, 100, 1, date(2024, 1, 10), date(2024, 1, 10), ["cine"], False),
         (1, 10, 100, 2, date(2024, 1, 11), date(2024, 1, 11), ["retagged"], False),

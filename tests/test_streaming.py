@@ -94,7 +94,7 @@ def test_the_centroids_move_on_from_a_training_between_two_batches(spark, settin
 
 
 def test_only_changed_users_are_republished(spark, settings):
-    later = [(1, 10, 100, "click"), (2, 10, 100, "impression"), (3, 10, 100, "close"), (4, 1, 1, "")]
+    later = [(1, 10, 100, "click"), (2, 10, 100, "impression"), (3, 10, 100, ""), (4, 1, 1, "")]
     land(settings.source_dir, "ad_events", example.events(*later, at="2024-01-21", first_id=99), 1)
     with pytest.raises(MissingInputError, match="published"):
         launch(spark, settings, ServingRefresh)
@@ -113,7 +113,8 @@ def test_a_batch_reads_no_more_as_the_history_grows(spark, settings, event_log,
         users = range(10 * batch, 10 * batch + 20)
         kinds = [(user, 10, 100, kind) for user in users for kind in ("impression", "click")]
         at = f"{date(2024, 1, 1) + timedelta(days=batch // 2)} {6 + batch % 2 * 12:02}:00"
-        land(settings.source_dir, "ad_events", example.events(*kinds, at=at, first_id=99 * batch), batch)
+        events = example.events(*kinds, at=at, first_id=99 * batch)
+        land(settings.source_dir, "ad_events", events, batch)
     costs = []
 
     class Counting(STREAMS[name]):

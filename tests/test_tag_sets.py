@@ -13,6 +13,7 @@ from offerscore.operators.neighbours import (
     nearest_past_contents,
 )
 from offerscore.operators.variants import variant_groups, variant_pairs
+from offerscore.session import PARTITIONS_SETTING
 from tests.support import assert_rows, rows_of, session_settings
 
 
@@ -81,7 +82,7 @@ def test_neighbours_do_not_depend_on_batches_partitions_or_sections(spark, monke
     contents = frame(spark, families(5))
     expected = rows_of(approximate_neighbours(contents, 5, reach=10))
     monkeypatch.setattr("offerscore.operators.neighbours.SECTION_ROWS", BLOCK_ROWS)
-    cuts = {"spark.sql.execution.arrow.maxRecordsPerBatch": "13", "spark.sql.shuffle.partitions": "7"}
+    cuts = {"spark.sql.execution.arrow.maxRecordsPerBatch": "13", PARTITIONS_SETTING: "7"}
     with session_settings(spark, cuts):
         assert_rows(approximate_neighbours(contents, 5, reach=10), expected)
 
