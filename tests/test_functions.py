@@ -89,6 +89,19 @@ def test_5000_clusters_score_1000_offers_without_a_row_for_each_pair(spark, even
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 50_000
 
 
+def test_a_shared_id_with_a_tally_on_most_offers_finds_each(spark):
+    cells = spark.range(90_000).selectExpr(
+        "concat('1_1_', id) AS content_id", "0L AS cluster_id", "1D AS affinity", "id"
+    )
+    tallies = cells.where("id % 3 > 0").selectExpr(
+        "7L AS user_id", "1L AS campaign_id", "id AS offer_id", "id AS clicks", "1L AS impressions"
+    )
+    model = ClusterModel.from_weights(spark.sql("SELECT 0L cluster_id, 'a' tag, 1D weight"))
+    profiles = spark.sql("SELECT 7L AS user_id, map('a', 2D) AS profile")
+    found = Scorer(model, cells, cells).score_with_tallies(profiles, tallies, "left")
+    assert found.where("clicks <=> if(offer_id % 3 > 0, offer_id, NULL)").count() == 90_000
+
+
 def test_scores_tie_exactly_if_they_are_published_alike(spark):
     scores = [0.0078125, 0.0078128, 0.0078124, 1.0000005, 2.0000005, 5e-7, 0.0, 123456.7890125]
     frame = spark.createDataFrame([(score,) for score in scores], "score double")

@@ -14,11 +14,12 @@ from offerscore.plans import promotion, upkeep
 from offerscore.plans.day import ScoringDay, Settings
 from offerscore.plans.runner import run
 from offerscore.queries import clusters, daily, predictors, similarity
+from offerscore.sources.inputs import SCHEMAS
 from offerscore.sources.warehouse import USER_OFFER_SCHEMA
 from tests import brute_force, example, odd_tables
 from tests.brute_force import pivot
 from tests.example import RUN_DATE
-from tests.support import Tables, assert_rows, land, rows_of, utc
+from tests.support import Tables, assert_rows, land, rows_of, session_settings, utc
 
 
 @pytest.mark.parametrize(
@@ -237,6 +238,30 @@ def test_factors_reproduce_a_matrix_of_low_rank(spark):
     assert_near_best_rank(factors.preferences(clicks, 8), 8)
 
 
+@pytest.mark.usefixtures("nothing_fits")
+def test_a_shared_id_is_spread_over_tasks_in_both_predictors(spark, event_log):
+    events = spark.range(0, 40_000, 1, 16).selectExpr(
+        "id * (id % 2) AS user_id",
+        "1L AS campaign_id",
+        "id AS offer_id",
+        "'impression' AS event_type",
+        "timestamp '2024-01-22' AS created_at",
+        "array(1D) AS factors",
+    )
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    no_tags, start = spark.createDataFrame([], SCHEMAS["offer_snapshots"]), event_log.position()
+    with session_settings(spark, small_partitions):
+        assert len(propensity.build_examples(events, no_tags, RUN_DATE).collect()) == 40_000
+        assert factors._through_users(events, 1).where("factors[0] = 20000").count() == 20_000
+    tasks = [task["Task Metrics"] for task in event_log.events("TaskEnd", start)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 10_000
+
+
 def test_propensity_predicts_the_held_out_week(spark, tables):
     result = predictors.click_propensity_model(spark, tables.path).toArrow()
     shown = """

@@ -10,6 +10,7 @@ from offerscore.cli import STREAMS, main
 from offerscore.errors import MissingInputError
 from offerscore.plans import jobs, upkeep
 from offerscore.plans.day import ScoringDay, Settings
+from offerscore.sources.versioned import SETS_PER_MERGE
 from offerscore.streaming.catalog import CatalogUpsert
 from offerscore.streaming.centroids import CentroidUpdates
 from offerscore.streaming.events import EventLanding
@@ -106,6 +107,13 @@ def test_only_changed_users_are_republished(spark, settings):
     expected = [("1", value % "2.414214", expiry), ("4", value % "1.632456", expiry)]
     assert_rows(written.drop("action", "version"), expected)
 
+    job = launch(spark, settings, ServingRefresh)
+    scores = job.day.warehouse.scores
+    scores.write(spark.createDataFrame([], scores.schema), date(2024, 1, 21))
+    land(settings.source_dir, "ad_events", example.events(*later, at="2024-01-22"), 2)
+    with pytest.raises(StreamingQueryException, match="have been replaced"):
+        job.catch_up()
+
 
 @pytest.mark.parametrize("name", ["impression_outcomes", "user_tag_ctr"])
 def test_a_batch_reads_no_more_as_the_history_grows(spark, settings, event_log, name):
@@ -124,8 +132,11 @@ def test_a_batch_reads_no_more_as_the_history_grows(spark, settings, event_log,
             costs.append((event_log.rows_read(start), len(event_log.events("TaskEnd", start))))
 
     launch(spark, settings, Counting).start(files_per_batch=1).awaitTermination()
-    for rows_or_tasks in zip(*costs, strict=True):
-        assert len(rows_or_tasks) == 20 and max(rows_or_tasks[5:]) <= 1.2 * max(rows_or_tasks[1:5])
+    rows, tasks = map(list, zip(*costs, strict=True))
+    # One batch also merges the sets of changes so far, of 20 rows each, and reads only those.
+    rows[SETS_PER_MERGE] -= 20 * SETS_PER_MERGE
+    del tasks[SETS_PER_MERGE]
+    assert rows[1:] == [rows[1]] * 19 and max(tasks[5:]) <= 1.2 * max(tasks[1:5])
 
 
 def test_the_catalog_stream_and_the_backfill_quarantine_the_same_parts(spark, odd, tmp_path):
