@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 
 from offerscore.llm.documents import row_key, text_bytes
 from offerscore.llm.kernels.adam import Adam
-from offerscore.llm.kernels.arrays import from_lists, offsets_of, owners_of, reuse_memory, sums_of
+from offerscore.llm.kernels.arrays import (
+    from_lists,
+    offsets_of,
+    one_array,
+    owners_of,
+    reuse_memory,
+    sums_of,
+)
 from offerscore.llm.kernels.attention import AttentionModel, Lexicon, Windows
 from offerscore.llm.kernels.merges import Merger
 from offerscore.llm.kernels.text import Texts
-from offerscore.llm.shards import Step, consult_corpus, key_numbers
+from offerscore.llm.shards import Step, consult_corpus
 from offerscore.llm.vector_sums import sum_over_tasks
 from offerscore.primitives.staging import stage
 
@@ -105,20 +112,23 @@ def _count_and_encode(rows: DataFrame, merger: Merger, end_id: int, id_type: np.
         return pa.table({"hash": hashes, "word": words, "count": counts})
 
     def settle(questions: pa.Table) -> pa.Table:
-        numbers = key_numbers(questions["word"])
+        """Each word of the corpus is in one bucket, so it is spelt in subwords only once."""
+        coded = one_array(questions["word"]).dictionary_encode()
+        numbers = coded.indices.to_numpy()
         totals = np.bincount(numbers, questions["count"].to_numpy()).astype(np.int64)[numbers]
         is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-        return pa.table({"total": totals, "is_new": is_first & (totals > 0)})
+        spaced = pc.binary_join_element_wise(b"", coded.dictionary, b" ")
+        ids, offsets = from_lists(merger.encode(Texts.of(spaced)))
+        spelt = _pack(ids.astype(id_type), offsets).take(numbers)
+        return pa.table({"total": totals, "is_new": is_first & (totals > 0), "subwords": spelt})
 
     def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
         words, _, numbers, offsets = _distinct_words(shard)
         totals, new_words = answers["total"].to_numpy(), np.zeros(len(shard), np.int64)
         new_words[0] = answers["is_new"].to_numpy().sum()
         logs = np.log10(totals + PSEUDO_COUNT)[numbers]
-        spellings = merger.encode(Texts.of(pc.binary_join_element_wise(b"", words, b" ")))
-        ids, word_offsets = from_lists(spellings.take(numbers))
-        ids = np.insert(ids.astype(id_type), word_offsets[offsets[1:]], end_id)
-        ends = (word_offsets[offsets] + np.arange(len(offsets))) * id_type.itemsize
+        ids, word_offsets = _unpack(Texts.of(answers["subwords"].take(numbers)), id_type)
+        ids = np.insert(ids, word_offsets[offsets[1:]], end_id)
         return pa.table(
             {
                 "doc_id": pc.struct_field(shard["row_key"], "doc_id"),
@@ -128,14 +138,14 @@ def _count_and_encode(rows: DataFrame, merger: Merger, end_id: int, id_type: np.
                 "n_known": sums_of((totals > 0)[numbers], offsets),
                 "log_counts": np.bincount(owners_of(offsets), logs, len(shard)).astype(float),
                 "new_words": new_words,
-                "subwords": Texts(ids.view(np.uint8), ends).to_arrow(),
+                "subwords": _pack(ids, word_offsets[offsets] + np.arange(len(offsets))),
             }
         )
 
     return consult_corpus(
         rows,
         Step(ask, "word binary, count int"),
-        Step(settle, "total bigint, is_new boolean"),
+        Step(settle, "total bigint, is_new boolean, subwords binary"),
         Step(finish, ENCODED_SCHEMA),
         SHARD_BYTES,
         bytes_per_key=32,
@@ -159,10 +169,17 @@ def _distinct_words(shard: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray,
     return coded.dictionary.take(order), hashes[order], numbers, offsets_of(np.concatenate(counts))
 
 
+def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return Texts(ids.view(np.uint8), offsets * ids.itemsize).to_arrow()
+
+
+def _unpack(packed: Texts, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    return packed.data.view(id_type), packed.offsets // id_type.itemsize
+
+
 def _portions_of(subwords: pa.Array, id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     reuse_memory()
-    for packed in Texts.of(subwords).portions(PORTION_BYTES):
-        yield packed.data.view(id_type), packed.offsets // id_type.itemsize
+    return (_unpack(some, id_type) for some in Texts.of(subwords).portions(PORTION_BYTES))
 
 
 def _lexicon(training: DataFrame, ranks: Mapping[bytes, int], id_type: np.dtype) -> Lexicon:
