@@ -7,7 +7,8 @@ WITH RECURSIVE texts AS (
                                     FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), links AS (
     SELECT a, b
     FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared

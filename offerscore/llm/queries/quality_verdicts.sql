@@ -2,17 +2,16 @@ WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), places AS (
+    SELECT doc_id, place, list(word) OVER ahead AS following
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
 ), grams AS (
     SELECT doc_id, n, place, following[:n] AS gram
-    FROM (
-        SELECT doc_id, place,
-            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
-                AS following
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    ), (VALUES (3), (5), (7), (10)) AS lengths(n)
+    FROM places, (VALUES (3), (5), (7), (10)) AS lengths(n)
     WHERE len(following) >= n
 ), covered AS (
-    SELECT DISTINCT doc_id, n, unnest(range(place, place + n)) AS place, length(unnest(gram)) AS chars
+    SELECT DISTINCT doc_id, n, unnest(range(place, place + n)), length(unnest(gram)) AS chars
     FROM (FROM grams QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1)
 ), dup_lines AS (
     SELECT doc_id, count(*) - 1 AS repeats,
