@@ -4,19 +4,23 @@ A suffix is *smaller* if it sorts before the suffix that follows it, and *leftmo
 one before it is not. Once those are in order, two scans induce the order of all the others.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 
-from offerscore.llm.kernels.arrays import changes, offsets_of, ranges
-from offerscore.llm.kernels.text import eight_byte_view
+from offerscore.llm.kernels.arrays import changes, offsets_of
+from offerscore.llm.kernels.text import FIRST_BYTES, eight_byte_view
 
 EMPTY = -1
+LOW_HALF = 0xFFFFFFFF
 MIN_REACH = 256
 COMPARISONS_AT_ONCE = 2**18
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of some bytes, in ascending order."""
-    return _sort_suffixes(np.append(data.astype(np.int32) + 1, np.int32(0)))[1:]
+    return _sort_suffixes(np.append(data.astype(np.int16) + 1, np.int16(0)))[1:]
 
 
 def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -52,58 +56,75 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     run_starts = np.flatnonzero(changes(symbols))
     rises = np.append(np.diff(symbols[run_starts]) > 0, True)
     smaller = np.repeat(rises, np.diff(run_starts, append=len(symbols)))
-    is_leftmost = smaller & ~np.roll(smaller, 1)
-    leftmost = np.flatnonzero(is_leftmost)
+    leftmost = np.flatnonzero(smaller & ~np.roll(smaller, 1))
 
-    rough = _induce(symbols, smaller, leftmost[np.argsort(symbols[leftmost])])
-    order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[rough[is_leftmost[rough]]]
+    induce = _inducer(symbols, smaller, leftmost)
+    numbers = np.full(len(symbols), EMPTY, np.int32)
+    numbers[leftmost] = np.arange(len(leftmost))
+    order = numbers.take(induce(np.sort(symbols[leftmost].astype(int) << 32 | leftmost) & LOW_HALF))
+    order = order.compress(order != EMPTY)
     names = _name_substrings(symbols, leftmost, order)
     if names[order[-1]] + 1 < len(leftmost):
         order = _sort_suffixes(names)
-    return _induce(symbols, smaller, leftmost[order])
+    return induce(leftmost[order])
 
 
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Rank the sorted substrings that reach from one leftmost smaller suffix into the next."""
     starts, sizes = leftmost[order], np.diff(leftmost, append=leftmost[-1])[order] + 1
-    is_new = changes(sizes, symbols[starts])
-    if len(open_cases := np.flatnonzero(~is_new)):
-        counts = sizes[open_cases]
-        these = ranges(starts[open_cases], counts)
-        earlier = these + np.repeat(starts[open_cases - 1] - starts[open_cases], counts)
-        mismatches = np.flatnonzero(symbols[these] != symbols[earlier])
-        is_new[open_cases[np.searchsorted(offsets_of(counts), mismatches, "right") - 1]] = True
+    starts, sizes = starts * symbols.itemsize, sizes * symbols.itemsize
+    eights, is_new, compared = eight_byte_view(symbols.view(np.uint8)), changes(sizes), 0
+    # Substrings of one size drop out together, so neighbours that may be equal stay neighbours.
+    longer = np.arange(len(order))
+    while len(longer):
+        left = np.minimum(sizes[longer] - compared, 8)
+        is_new[longer] |= changes(eights[starts[longer] + compared] & FIRST_BYTES[left])
+        compared += 8
+        longer = longer[sizes[longer] > compared]
     names = np.empty(len(leftmost), np.int32)
     names[order] = np.cumsum(is_new) - 1
     return names
 
 
-def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Place the larger suffixes from the ordered ``seeds``, then the smaller ones from those."""
+def _inducer(symbols: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> Callable:
+    """A function that places the larger suffixes from ordered seeds, and then the smaller."""
     alphabet = int(symbols.max()) + 1
     kinds = np.bincount(2 * symbols + smaller, minlength=2 * alphabet)
     n_larger, n_smaller = kinds.reshape(alphabet, 2).T
-    n_seeds = np.bincount(symbols[seeds], minlength=alphabet)
-    slots, is_given = _scan(seeds, n_seeds, n_larger, np.where(smaller, EMPTY, symbols))
+    n_seeds = np.bincount(symbols[leftmost], minlength=alphabet)
+    forwards = _Buckets.of(n_larger, n_seeds, (symbols + 1) * ~smaller - 1)
     # The second scan is the mirror image of the first. Nothing induces the final 0, so it is given.
-    is_given[0], n_larger[0], n_smaller[0] = False, 1, 0
-    mirrored = np.where(smaller, alphabet - 1 - symbols, EMPTY)
-    return _scan(slots[~is_given][::-1], n_larger[::-1], n_smaller[::-1], mirrored)[0][::-1]
+    n_larger[0], n_smaller[0] = 1, 0
+    backwards = _Buckets.of(n_smaller[::-1], n_larger[::-1], (alphabet - symbols) * smaller - 1)
+    is_larger = ~forwards.is_given
+    is_larger[0] = True
+    return lambda seeds: _scan(_scan(seeds, forwards)[is_larger][::-1], backwards)[::-1]
+
+
+class _Buckets(NamedTuple):
+    """Buckets of open slots and then given ones, and the bucket of the suffix ``before`` each."""
+
+    heads: np.ndarray
+    is_given: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, n_open: np.ndarray, n_given: np.ndarray, buckets: np.ndarray) -> "_Buckets":
+        counts, before = np.stack([n_open, n_given], axis=1).ravel(), np.roll(buckets, 1)
+        before[0] = EMPTY
+        is_given = np.tile([False, True], len(n_open)).repeat(counts)
+        return cls(offsets_of(counts)[:-1:2], is_given, before)
 
 
-def _scan(
-    given: np.ndarray, n_given: np.ndarray, n_open: np.ndarray, buckets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One scan from left to right, over buckets that have open slots followed by given suffixes.
+def _scan(given: np.ndarray, buckets: _Buckets) -> np.ndarray:
+    """One scan from left to right.
 
     Each suffix puts the one before it, if that has a bucket, in the bucket's next open slot. The
     scan takes all the suffixes up to the next slot that is still open in one step.
     """
-    heads = offsets_of(n_open + n_given)[:-1]
-    is_given = np.repeat(np.tile([False, True], len(heads)), np.stack([n_open, n_given], 1).ravel())
+    heads, is_given, bucket_before = buckets.heads.copy(), buckets.is_given, buckets.before
     slots = np.full(len(is_given) + 1, EMPTY, np.int32)
     slots[:-1][is_given] = given
-    bucket_before = np.append(np.int32(EMPTY), buckets[:-1])
     counter, at, reach = np.arange(len(slots)), 0, MIN_REACH
     while at < len(is_given):
         ready = slots[at : at + reach]
@@ -117,6 +138,6 @@ def _scan(
         bucket, ranks = queue >> 32, counter[: len(queue)]
         # Heads less ranks fall within a bucket and never from one bucket's first entry to the next.
         places = np.maximum.accumulate(heads.take(bucket) - ranks) + ranks
-        slots[places] = ready.take(queue & 0xFFFFFFFF) - 1
+        slots[places] = ready.take(queue & LOW_HALF) - 1
         heads[bucket] = places + 1
-    return slots[:-1], is_given
+    return slots[:-1]

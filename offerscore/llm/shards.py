@@ -22,6 +22,7 @@ from offerscore.llm.kernels.arrays import changes, offsets_of, one_array, to_lis
 from offerscore.session import parallelism
 
 BUCKET_KEYS = 2**20
+ROW_BYTES = 32
 MAX_GROUPS_PER_TASK = 64
 ADDRESS = ["shard", "bucket"]
 
@@ -34,7 +35,13 @@ class Step(NamedTuple):
 
 
 def consult_corpus(
-    rows: DataFrame, ask: Step, settle: Step, finish: Step, shard_bytes: int, bytes_per_key: float
+    rows: DataFrame,
+    ask: Step,
+    settle: Step,
+    finish: Step,
+    shard_bytes: int,
+    bytes_per_key: float,
+    size: int | None = None,
 ) -> DataFrame:
     """Run a lookup for ``rows``, which have a ``text`` and are told apart by their other columns.
 
@@ -42,10 +49,11 @@ def consult_corpus(
     * ``settle(questions)`` gets all rows of one bucket, in order of shard, and answers each.
     * ``finish(shard, answers)`` gets the answers in the order in which the shard asked.
 
-    A shard is sorted by a unique row ``number``. ``bytes_per_key`` only sizes the buckets.
+    A shard is sorted by a unique row ``number``. ``bytes_per_key`` only sizes the buckets, and
+    a rough ``size`` of the texts spares the pass that measures them.
     """
     identity = [column for column in rows.columns if column != "text"]
-    size = rows.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
+    size = size_of(rows) if size is None else size
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, ceil(size / shard_bytes))
     buckets = max(cores, ceil(size / bytes_per_key / BUCKET_KEYS))
@@ -77,6 +85,11 @@ def consult_corpus(
     return by_shard.cogroup(deal(answers, "shard", shards)).applyInArrow(receive, finish.schema)
 
 
+def size_of(rows: DataFrame) -> int:
+    """The bytes of all texts, with an allowance for each row."""
+    return rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+
+
 def deal(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group rows by a column of numbers below ``count``, with equally many groups to each task."""
     tasks = max(min(count, parallelism(rows.sparkSession)), ceil(count / MAX_GROUPS_PER_TASK))

@@ -28,13 +28,14 @@ from offerscore.llm.kernels.arrays import (
     owners_of,
     portions,
     ranges,
+    reuse_memory,
     runs_of,
     sums_of,
     to_lists,
 )
 from offerscore.llm.kernels.suffixes import permuted_common_prefixes, suffix_array
 from offerscore.llm.kernels.text import Texts
-from offerscore.llm.shards import Step, consult_corpus, deal, key_numbers
+from offerscore.llm.shards import Step, consult_corpus, deal, key_numbers, size_of
 from offerscore.primitives.staging import checkpoint_with, measure, stage
 
 ANCHOR_BYTES = 32
@@ -52,7 +53,7 @@ RESULT_SCHEMA = (
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` spans, what is ``kept``.
+    """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``removed`` spans and ``kept`` bytes.
 
     A byte goes if a window covers it that also starts earlier: under a smaller id, or sooner in
     the same text. Windows may overlap, and are judged on the input. Spans are maximal and count
@@ -66,15 +67,15 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         raise ConfigurationError("a window needs two bytes or more")
     texts = docs.select(row_key(), text_bytes())
     pieces = texts.mapInArrow(lambda batches: _cut_into_pieces(batches, length), PIECE_SCHEMA)
-    repeats, anchor = None, min(ANCHOR_BYTES, length)
+    repeats, pieces = _search(_route(pieces, length, ANCHOR_BYTES, size_of(texts)), length)
     while pieces is not None:
-        found, pieces = _search(stage(_route(pieces, length, anchor)), length)
-        repeats = found if repeats is None else repeats.union(found)
         # What is left may share its anchors and nothing else, so windows now go their own ways.
-        anchor = length
+        further, pieces = _search(_route(pieces, length, anchor=length), length)
+        repeats = repeats.union(further)
 
     spans = repeats.groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "row_key", "left").mapInArrow(_cut_out, RESULT_SCHEMA)
+    marked = texts.join(measure(spans).for_join(), "row_key", "left")
+    return marked.mapInArrow(_cut_out, RESULT_SCHEMA)
 
 
 def _cut_into_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -90,8 +91,9 @@ def _cut_into_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         yield pa.record_batch(columns, names=["row_key", "start", "text"])
 
 
-def _route(pieces: DataFrame, length: int, anchor: int) -> DataFrame:
+def _route(pieces: DataFrame, length: int, anchor: int, size: int | None = None) -> DataFrame:
     """The passages whose anchors occur twice or more, each with the piece that it follows."""
+    anchor = min(anchor, length)
 
     def ask(shard: pa.Table) -> pa.Table:
         anchors = find_anchors(Texts.of(shard["text"]), length, anchor)
@@ -115,14 +117,16 @@ def _route(pieces: DataFrame, length: int, anchor: int) -> DataFrame:
         numbered = passages.append_column("number", shard["number"].take(anchors.owners[first]))
         return numbered.append_column("route", pa.array(routes[first]))
 
-    return consult_corpus(
+    passages = consult_corpus(
         pieces.withColumn("piece", F.shiftrightunsigned(F.xxhash64("row_key", "start"), 1)),
         Step(ask, "key int, piece bigint, repeated boolean"),
         Step(settle, "route bigint"),
         Step(finish, f"{PIECE_SCHEMA}, end bigint, number bigint, route bigint"),
         LOOKUP_SHARD_BYTES,
         bytes_per_key=(length - anchor) / 2 + 1,
+        size=size,
     )
+    return stage(passages)
 
 
 def _elect(
@@ -176,6 +180,7 @@ def _search(passages: DataFrame, length: int) -> tuple[DataFrame, DataFrame | No
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     """Repeated spans without their text, and with it the first windows of split routes."""
+    reuse_memory()
     shard = _in_corpus_order(shard)
     texts = Texts.of(shard["text"])
     suffixes = suffix_array(texts.data)
