@@ -51,10 +51,11 @@ def keep_rows(docs: DataFrame, winners: DataFrame) -> DataFrame:
 
     Of rows that differ in other columns only, the same one stays in every run.
     """
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    rest = F.to_json(F.col("row").dropFields("text"))
-    single = top_rows(keyed, ["row_key"], [rest], 1)
-    return single.join(winners.select("row_key"), "row_key", "left_semi").select("row.*")
+    # Structs would be cast for the join, which could then not reuse the window's shuffle.
+    keyed = docs.select(row_key().cast("string").alias("key"), F.struct("*").alias("row"))
+    single = top_rows(keyed, ["key"], [F.to_json(F.col("row").dropFields("text"))], 1)
+    wanted = winners.select(F.col("row_key").cast("string").alias("key"))
+    return single.join(wanted, "key", "left_semi").select("row.*")
 
 
 def number_as_stored(scan: DataFrame, name: str) -> DataFrame:
