@@ -98,6 +98,8 @@ def test_a_shared_id_with_a_tally_on_most_offers_finds_each(spark):
     )
     model = ClusterModel.from_weights(spark.sql("SELECT 0L cluster_id, 'a' tag, 1D weight"))
     profiles = spark.sql("SELECT 7L AS user_id, map('a', 2D) AS profile")
+    # Without the checkpoints, Spark would fold the constant id out of the join.
+    profiles, tallies = profiles.localCheckpoint(), tallies.localCheckpoint()
     found = Scorer(model, cells, cells).score_with_tallies(profiles, tallies, "left")
     assert found.where("clicks <=> if(offer_id % 3 > 0, offer_id, NULL)").count() == 90_000
 

@@ -73,7 +73,8 @@ def test_a_crowded_key_is_joined_in_even_shares(spark):
 def test_a_dominant_tag_is_looked_up_in_even_shares(spark, limit):
     left, right = (spark.range(0, rows, 1, 1).withColumn("tag", F.lit("t")) for rows in (20_000, 9))
     with session_settings(spark, {BROADCAST_LIMIT.setting: str(limit)}):
-        met = lookup_join(left, measure(right), ["tag"])
+        # Without the checkpoint, Spark would fold the constant tag out of the join.
+        met = lookup_join(left.localCheckpoint(), measure(right), ["tag"])
         shares = [rows for _, rows in met.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 180_000 and max(shares) < 72_000
 
