@@ -5,7 +5,8 @@ partitions the rows; these kernels multiply one batch of them at a time.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ FILLED_COLUMNS = 2**12
 PRODUCT_NOISE = 1e-7
 # A squared distance below this share of the squared norm has lost too many of its digits.
 NEARLY_ZERO = 1e-4
+# The profiles in a neighbourhood. Fewer lie closer together, and so rule out more centroids.
+NEIGHBOURS = 2**8
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -156,6 +159,32 @@ class Gaps(NamedTuple):
         return pa.ListArray.from_arrays(to_lists(columns).offsets, entries)
 
 
+class Neighbourhood(NamedTuple):
+    """Profiles near the centroid of line ``anchor``, and the number of ``users`` who have each."""
+
+    anchor: int
+    users: np.ndarray
+    profiles: SparseLines
+
+    SCHEMA = "anchor bigint, users binary, lines binary, columns binary, values binary"
+
+    @classmethod
+    def from_row(cls, row: dict, width: int) -> "Neighbourhood":
+        users, values = np.frombuffer(row["users"], "<i8"), np.frombuffer(row["values"], "<f8")
+        lines, columns = (np.frombuffer(row[name], "<i4") for name in ("lines", "columns"))
+        return cls(row["anchor"], users, SparseLines(lines, columns, values, (len(users), width)))
+
+    def to_row(self) -> dict:
+        """The arrays as bytes, which Spark hands on without looking at every number."""
+        return {
+            "anchor": self.anchor,
+            "users": self.users.astype("<i8").tobytes(),
+            "lines": self.profiles.lines.astype("<i4").tobytes(),
+            "columns": self.profiles.columns.astype("<i4").tobytes(),
+            "values": self.profiles.values.astype("<f8").tobytes(),
+        }
+
+
 class Centroids(NamedTuple):
     """Clusters as a matrix: one line per id, ascending, and one column per tag."""
 
@@ -169,13 +198,38 @@ class Centroids(NamedTuple):
         for part, squared in profiles.distances(self.points, room=values.shape[1]):
             yield Gaps(users[part], self.ids, squared, values)
 
-    def add_members(self, profiles: pa.MapArray, totals: np.ndarray) -> None:
-        """Add each profile to the line of its nearest centroid, and count it in the last column."""
-        points = SparseLines.of(profiles, self.tags)
-        for part, squared in points.distances(self.points):
-            run, nearest = points[part], squared.argmin(axis=1)
-            np.add.at(totals, (nearest[run.lines], run.columns), run.values)
-            np.add.at(totals[:, -1], nearest, 1)
+    def neighbourhoods(self, rows: pa.RecordBatch) -> Iterator[Neighbourhood]:
+        """Cut rows of ``profile`` and ``users`` into runs that have the same ``cluster_id``."""
+        profiles, users = SparseLines.of(rows["profile"], self.tags), rows["users"].to_numpy()
+        anchors = np.searchsorted(self.ids, rows["cluster_id"].to_numpy())
+        # Every run takes a pass over the whole model, so a wide model needs longer ones.
+        step = max(NEIGHBOURS, len(self.tags))
+        for first, last in pairwise([*np.flatnonzero(np.diff(anchors, prepend=-1)), len(rows)]):
+            for start in range(first, last, step):
+                part = slice(start, min(start + step, last))
+                yield Neighbourhood(int(anchors[first]), users[part], profiles[part])
+
+    def member_totals(self, neighbourhoods: Iterable[Neighbourhood]) -> np.ndarray:
+        """One line per centroid: the sum of its members' profiles, followed by their number.
+
+        A centroid that is more than twice as far from the anchor as a profile is cannot be that
+        profile's nearest (Elkan, ICML 2003), so only the others are measured. This holds for any
+        anchor, however far it has moved.
+        """
+        totals = np.zeros((len(self.ids), len(self.tags) + 1))
+        norms = np.square(self.points).sum(axis=1)
+        for anchor, users, profiles in neighbourhoods:
+            centre, values = self.points[anchor], profiles.values
+            excess = profiles.line_sums(values * (values - 2 * centre[profiles.columns]))
+            reach = 4 * (norms[anchor] + excess.max())
+            apart = norms + norms[anchor] - 2 * (self.points @ centre)
+            too_far = apart > reach + PRODUCT_NOISE * (norms + norms[anchor] + reach)
+            rivals = np.flatnonzero(~too_far)
+            for part, squared in profiles.distances(self.points[rivals]):
+                run, counts, nearest = profiles[part], users[part], rivals[squared.argmin(axis=1)]
+                np.add.at(totals, (nearest[run.lines], run.columns), run.values * counts[run.lines])
+                np.add.at(totals[:, -1], nearest, counts.astype(float))
+        return totals
 
     def to_table(self) -> pa.Table:
         """One row per coordinate, with ``cluster_id``, ``tag`` and ``weight``."""

@@ -5,6 +5,7 @@ are run here.
 """
 
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.functions.vectors import Centroids
+from offerscore.functions.vectors import Centroids, Neighbourhood
 from offerscore.learning.parameters import MAX_ROUNDS, TOLERANCE
 from offerscore.operators.clusters import ClusterSums, assign
 from offerscore.operators.model import ClusterModel
-from offerscore.primitives.staging import checkpoint
+from offerscore.primitives.staging import checkpoint, checkpoint_with
+
+# Fewer distinct profiles than this are not worth starting another task for in every round.
+TASK_PROFILES = 2**13
 
 
 class Refit(NamedTuple):
@@ -35,8 +39,9 @@ def refine(profiles: DataFrame, model: ClusterModel) -> Refit:
     if model.centroids is None:
         return _refine_table(profiles, model.all_weights())
     spark, centroids, rounds, shift = profiles.sparkSession, model.centroids, 0, np.inf
+    neighbourhoods = _neighbourhoods(profiles, model)
     while shift > TOLERANCE and rounds < MAX_ROUNDS:
-        totals = _member_totals(profiles, centroids)
+        totals = _member_totals(neighbourhoods, centroids)
         sums, members = totals[:, :-1], totals[:, -1:].astype(np.int64)
         means = np.divide(sums, members, out=centroids.points.copy(), where=members > 0)
         shift = np.linalg.norm(means - centroids.points, axis=1).max()
@@ -59,18 +64,37 @@ def follow(weights: DataFrame, assignments: DataFrame) -> DataFrame:
     return sums.select("cluster_id", "tag", moved.alias("weight"), members)
 
 
-def _member_totals(profiles: DataFrame, centroids: Centroids) -> np.ndarray:
+def _neighbourhoods(profiles: DataFrame, model: ClusterModel) -> DataFrame:
+    """The distinct profiles with their numbers of users, packed by nearest centroid and distance.
+
+    Rounds are many and short, so there is at most one partition for each core.
+    """
+    centroids, cores = model.centroids, profiles.sparkSession.sparkContext.defaultParallelism
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = [neighbourhood.to_row() for neighbourhood in centroids.neighbourhoods(batch)]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    counted = profiles.groupBy(F.map_entries("profile").alias("entries")).count()
+    distinct = counted.select(F.map_from_entries("entries"), "count").toDF("profile", "users")
+    located, seen = checkpoint_with(assign(distinct, model), count=F.count("*"))
+    tasks, order = min(cores, ceil(seen["count"] / TASK_PROFILES)), ["cluster_id", "distance"]
+    ranged = located.repartitionByRange(max(tasks, 1), *order, F.hash(F.map_entries("profile")))
+    return checkpoint(ranged.sortWithinPartitions(*order).mapInArrow(pack, Neighbourhood.SCHEMA))
+
+
+def _member_totals(neighbourhoods: DataFrame, centroids: Centroids) -> np.ndarray:
     """One line per centroid: the sum of its members' profiles, followed by their number."""
     shape = len(centroids.ids), len(centroids.tags) + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = np.zeros(shape)
-        for batch in batches:
-            centroids.add_members(batch["profile"], partial)
+        rows, width = (row for batch in batches for row in batch.to_pylist()), len(centroids.tags)
+        partial = centroids.member_totals(Neighbourhood.from_row(row, width) for row in rows)
         cells = np.flatnonzero(partial)
         yield pa.record_batch({"cell": cells, "total": partial.flat[cells]})
 
-    partials = profiles.select("profile").mapInArrow(add_up, "cell bigint, total double")
+    partials = neighbourhoods.mapInArrow(add_up, "cell bigint, total double")
     cells, sums = (column.to_numpy() for column in partials.groupBy("cell").sum("total").toArrow())
     totals = np.zeros(shape)
     totals.flat[cells] = sums

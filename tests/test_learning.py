@@ -4,12 +4,16 @@ from dataclasses import replace
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
 from offerscore.errors import ClusterCountError
+from offerscore.functions.vectors import Centroids, SparseLines
 from offerscore.learning import factors, kmeans, propensity
+from offerscore.learning.refit import refine
 from offerscore.learning.themes import find_themes
+from offerscore.operators.model import ClusterModel
 from offerscore.plans import promotion, upkeep
 from offerscore.plans.day import ScoringDay, Settings
 from offerscore.plans.runner import run
@@ -130,6 +134,52 @@ def test_refining_a_model_beyond_the_matrix_limit(spark, odd):
     assert_refines_like_numpy(spark, odd)
 
 
+def test_refining_reads_the_users_once_however_many_rounds_it_takes(spark, event_log, monkeypatch):
+    monkeypatch.setattr("offerscore.learning.refit.TASK_PROFILES", 100)
+    users = np.arange(20_000)
+    points = np.column_stack([users**2 % 97, users % 13]) / 4
+    profiles = spark.range(len(users)).selectExpr(
+        "id AS user_id", "map('cine', id * id % 97 / 4, 'golf', id % 13 / 4) AS profile"
+    )
+    seeds = Centroids(np.array([2, 5, 9]), pa.array(["cine", "golf"]), points[[0, 2, 4]])
+    model = ClusterModel.from_weights(spark.createDataFrame(seeds.to_table()))
+    start = event_log.position()
+    fit = refine(profiles, model)
+    assert event_log.rows_read(start) == len(users)
+    centres, nearest, rounds = brute_force.lloyd(points, seeds.points, tolerance=0.01)
+    assert fit.rounds == rounds > 5
+    assert fit.model.centroids.points == pytest.approx(centres, rel=1e-12)
+    members = zip(seeds.ids.tolist(), np.bincount(nearest).tolist(), strict=True)
+    assert_rows(fit.weights.select("cluster_id", "members").distinct(), list(members))
+
+
+@pytest.mark.parametrize(("drift", "measured_share"), [(0, 0.1), (40, 1.0)])
+def test_a_round_skips_only_centroids_that_cannot_be_nearest(monkeypatch, drift, measured_share):
+    random, tags = np.random.default_rng(0), ["cine", "golf"]
+    # On a grid, many profiles are equally near to two or four centroids.
+    points = np.indices((48, 48), float).reshape(2, -1).T
+    seeds = points[(points % 4 == 0).all(axis=1)]
+    anchors = brute_force.squared_distances(points, seeds).argmin(axis=1)
+    users = random.integers(1, 9, len(points))
+    entries = [[entry for entry in zip(tags, point, strict=True) if entry[1]] for point in points]
+    profiles = pa.array(entries, pa.map_(pa.string(), pa.float64()))
+    rows = pa.record_batch({"profile": profiles, "users": users, "cluster_id": anchors})
+    centroids = Centroids(np.arange(len(seeds)), pa.array(tags), seeds)
+    moved = centroids._replace(points=seeds + random.integers(-drift, drift + 1, seeds.shape))
+    pairs, measure = [], SparseLines.distances
+
+    def count_pairs(lines, centres):
+        pairs.append(len(lines) * len(centres))
+        return measure(lines, centres)
+
+    monkeypatch.setattr(SparseLines, "distances", count_pairs)
+    totals = moved.member_totals(centroids.neighbourhoods(rows.sort_by("cluster_id")))
+    nearest = brute_force.squared_distances(points, moved.points).argmin(axis=1)
+    shares = np.equal.outer(moved.ids, nearest) * users
+    assert totals.tolist() == np.column_stack([shares @ points, shares.sum(axis=1)]).tolist()
+    assert sum(pairs) <= measured_share * shares.size
+
+
 def test_retraining_scores_with_the_new_model(spark, odd, tmp_path):
     result = rows_of(daily.retrain_and_score_run(spark, odd.path))
     centroids = [row[1:] for row in result if row[0] == "centroid"]
