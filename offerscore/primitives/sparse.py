@@ -38,7 +38,9 @@ class SparseMatrix:
         grains = [row_key, column_key, ["_cell"]]
         sets = table.select(*key, cell).groupingSets(grains, *key, "_cell")
         has = {"_row": F.grouping(row_key[0]) == 0, "_column": F.grouping(column_key[0]) == 0}
-        parts = checkpoint(sets.agg(*[flag.alias(name) for name, flag in has.items()]))
+        groups = sets.agg(*[flag.alias(name) for name, flag in has.items()])
+        # Spark filters before it groups, so a blank is looked up for its two labels only.
+        parts = checkpoint(groups.where(F.col("_row") | F.col("_column") | F.isnotnull("_cell")))
         return cls(
             parts.where("_row").select(*row_key),
             parts.where("_column").select(*column_key),

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -151,6 +152,15 @@ class EventLog:
         tasks = self.events("TaskEnd", since)
         return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
 
+    def rows_made(self, since: int) -> list[int]:
+        """The rows that each operator has put out."""
+        made = Counter()
+        for task in self.events("TaskEnd", since):
+            for metric in task["Task Info"]["Accumulables"]:
+                if metric["Name"] == "number of output rows":
+                    made[metric["ID"]] += int(metric["Update"])
+        return list(made.values())
+
     def _file(self) -> Path:
         SparkSession.active().sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return next(self._folder.glob("local-*"))

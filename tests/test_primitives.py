@@ -60,6 +60,25 @@ def test_a_sparse_matrix_is_filled_with_its_blanks(spark):
     )
 
 
+def test_a_dense_table_with_nulls_repeats_and_gaps_keeps_all_its_parts(spark):
+    filled = [(1, "a", 5), (1, None, 6), (None, "a", 7), (None, None, 8)]
+    rows = [*filled, *filled, (2, "a", 0), (3, "b", None)]
+    table = spark.createDataFrame(rows, "line int, label string, value int")
+    matrix = SparseMatrix.of_dense(table, ["line"], ["label"], F.col("value") > 0)
+    assert_rows(matrix.rows, [(1,), (2,), (3,), (None,)])
+    assert_rows(matrix.columns, [("a",), ("b",), (None,)])
+    assert_rows(matrix.cells, filled)
+    empty = SparseMatrix.of_dense(table.limit(0), ["line"], ["label"], F.col("value") > 0)
+    assert empty.rows.isEmpty() and empty.columns.isEmpty() and empty.cells.isEmpty()
+
+
+def test_the_blanks_of_a_dense_table_are_grouped_by_their_labels_only(spark, event_log):
+    table = spark.range(1_000).selectExpr("id div 10 AS line", "id % 10 AS label", "id AS value")
+    start = event_log.position()
+    SparseMatrix.of_dense(table, ["line"], ["label"], F.col("value") < 7)
+    assert 2 * 1_000 + 7 in event_log.rows_made(start)
+
+
 def test_a_crowded_key_is_joined_in_even_shares(spark):
     key = F.greatest(F.col("id"), F.lit(399)).alias("key")
     left, right = (spark.range(410).select(key, F.col("id").alias(side)) for side in "ab")
