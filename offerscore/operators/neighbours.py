@@ -77,7 +77,7 @@ def approximate_neighbours(contents: DataFrame, count: int, reach: int = REACH)
     contents than that is searched whole, and the result does not depend on the partitioning.
     """
     filed = (
-        checkpoint(rarest_first(checkpoint(contents), "content_id"))
+        checkpoint(rarest_first(checkpoint(contents), "content_id").drop("uses"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.size("tags"))))
         .withColumn("heading", F.array_join(F.slice("tags", "place", F.size("tags")), " "))
     )

Shrink the search keys that similar_offer_pairs shuffles

Symptom: similar_offer_pairs wrote and read 102 MB of shuffle for an 8 MB feed.
Evidence: 48 MB of it were a million search keys for 41,290 tag sets, shuffled once to be counted and once to be joined; most stood for subsets with a tag that hardly any other set has.
Fix: small sets now meet under their rare tags, so only subsets of their common tags are spread and announced, and keys are 64 bits since every meeting is verified anyway; the pairs are exactly the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 567 s, shuffle 1.33 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 1532 -> 1010 s, shuffle 6.59 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 602 -> 530 s, shuffle 1.33 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -38,11 +38,12 @@ def tag_cells(sets: DataFrame) -> DataFrame:
 
 
 def rarest_first(sets: DataFrame, key: str) -> DataFrame:
-    """The same ``key`` and ``tags``, each list ordered from its rarest tag to its commonest."""
+    """The same ``key`` and ``tags``, each list from its rarest tag on, and the ``uses`` of each."""
     cells = sets.select(key, F.explode("tags").alias("tag"))
     uses = measure(cells.groupBy("tag").agg(F.count("*").alias("uses")))
-    ordered = F.sort_array(F.collect_list(F.struct("uses", "tag")))["tag"]
-    return cells.join(uses.for_join(), "tag").groupBy(key).agg(ordered.alias("tags"))
+    ordered = F.sort_array(F.collect_list(F.struct("uses", "tag")))
+    lists = [ordered["tag"].alias("tags"), ordered["uses"].alias("uses")]
+    return cells.join(uses.for_join(), "tag").groupBy(key).agg(*lists)
 
 
 def shared_tag_similarities(run_sets: DataFrame) -> DataFrame:

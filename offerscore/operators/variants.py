@@ -8,6 +8,9 @@ only sets with a common key ever meet:
   then a result, however common the tags are.
 * Large sets have too many subsets. They use their rarest tags, enough of them that two close
   sets must have one in common (prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008).
+
+When pairs are listed, small sets use their rare tags in that way too, since few sets meet under
+such a tag. That leaves only the subsets of their common tags to announce.
 """
 
 from fractions import Fraction
@@ -28,20 +31,23 @@ from offerscore.primitives.tiles import tiled_join
 MIN_COSINE = Fraction(4, 5)
 # The most tags in a set that is matched by its subsets; a set of ten has 175 of them.
 SMALL_SET = 10
+# The fewest tags in a set that may be close to a large one.
+NEARLY_LARGE = ceil(MIN_COSINE**2 * (SMALL_SET + 1))
+# The most sets that have a rare tag. Meeting that many costs a set about as much as its subsets.
+RARE_USES = 8
 BOTH = [True, False]
 
 
 def variant_pairs(contents: DataFrame) -> DataFrame:
     """Every two contents with close ``tags``, with the number they share and their cosine."""
     sets, members = _number_sets(contents)
-    keys = _subset_keys(sets.rows).unionByName(_prefix_keys(sets.rows).drop("place"))
     equal_sets = sets.rows.select(
         F.col("set_id").alias("a"),
         F.col("set_id").alias("b"),
         F.size("tags").alias("shared_tags"),
         F.lit(1.0).alias("sim"),
     )
-    set_pairs = _close_sets(keys, sets).unionByName(equal_sets)
+    set_pairs = _close_sets(_pair_keys(sets.rows), sets).unionByName(equal_sets)
     halves = checkpoint(set_pairs.join(members.toDF("a", "one"), "a"))
     return (
         tiled_join(halves, members.toDF("b", "other"), ["b"])
@@ -63,7 +69,7 @@ def variant_groups(contents: DataFrame) -> DataFrame:
     Either way a large family costs no more than its size.
     """
     sets, members = _number_sets(contents)
-    keys = checkpoint(_subset_keys(sets.rows))
+    keys = checkpoint(_subset_keys(sets.rows, first_place=F.lit(0)))
     hubs = (
         keys.groupBy("key")
         .agg(
@@ -85,7 +91,8 @@ def variant_groups(contents: DataFrame) -> DataFrame:
 
 def _join_large_sets(links: DataFrame, sets: Measured) -> Measured:
     """The components of ``links`` together with the close pairs that have a large set in them."""
-    keys = checkpoint(_prefix_keys(sets.rows))
+    ranked = rarest_first(sets.rows.where(F.size("tags") >= NEARLY_LARGE), "set_id")
+    keys = checkpoint(_prefix_keys(ranked, rare_uses=0))
     # The set that reaches a key first has the fewest rarer tags, so it is closest to most others.
     hubs = keys.groupBy("key").agg(F.min(F.struct("place", "set_id"))["set_id"].alias("b"))
     spokes = keys.join(measure(hubs).for_join(), "key").select(F.col("set_id").alias("a"), "b")
@@ -115,14 +122,15 @@ def _join_large_sets(links: DataFrame, sets: Measured) -> Measured:
 def _number_sets(contents: DataFrame) -> tuple[Measured, DataFrame]:
     """The distinct ``tags`` with a ``set_id`` each, and the ``set_id`` of every ``content_id``."""
     contents = checkpoint(contents)
-    distinct = spread(contents.select("tags").distinct())
+    distinct = contents.select("tags").distinct()
     sets = measure(distinct.withColumn("set_id", F.monotonically_increasing_id()))
     return sets, checkpoint(contents.join(sets.for_join(), "tags").select("set_id", "content_id"))
 
 
 def _close_sets(keys: DataFrame, sets: Measured) -> DataFrame:
     """The sets ``a`` < ``b`` that meet under a key and prove to be close."""
-    keys = checkpoint(keys)
+    # Every meeting is verified, so a shorter key will do.
+    keys = checkpoint(keys.withColumn("key", F.xxhash64("key")))
     smaller = keys.where("as_smaller").select("key", F.col("set_id").alias("one"))
     larger = keys.where("as_larger").select("key", F.col("set_id").alias("other"))
     pairs = (
@@ -146,15 +154,36 @@ def _verify(pairs: DataFrame, sets: Measured) -> DataFrame:
     )
 
 
-def _subset_keys(sets: DataFrame) -> DataFrame:
-    """A key is a subset together with the size of the larger set that is to contain it."""
+def _pair_keys(sets: DataFrame) -> DataFrame:
+    """Keys under which every two close sets meet, and few others.
+
+    Two small sets meet under the rarest tag that they share, if that is rare. Otherwise they share
+    common tags only, and meet under a subset of those.
+    """
+    # Tags travel as hashes. A collision can add meetings, but loses none.
+    hashed = sets.withColumn("tags", F.transform("tags", lambda tag: F.xxhash64(tag)))
+    ranked = checkpoint(rarest_first(hashed, "set_id"))
+    rare_tags = F.size(F.filter("uses", lambda uses: uses <= RARE_USES))
+    subsets = _subset_keys(ranked, first_place=rare_tags)
+    return subsets.unionByName(_prefix_keys(ranked, RARE_USES).drop("place"))
+
+
+def _subset_keys(sets: DataFrame, first_place: Column) -> DataFrame:
+    """A key is a subset together with the size of the larger set that is to contain it.
+
+    The tags before ``first_place`` are in no subset.
+    """
     plans = nested_literal(
         [_subset_plan(size) for size in range(SMALL_SET + 1)],
         "array<array<struct<places: array<int>, size: int, as_smaller: boolean>>>",
     )
     size = F.size("tags")
     subset = F.transform("places", lambda place: F.col("tags")[place])
-    return sets.select("set_id", "tags", F.inline(F.get(plans, size))).select(
+    # No set shares less than this part of its tags with a close one.
+    sets = sets.where((size <= SMALL_SET) & _leaves_share(first_place, MIN_COSINE**2))
+    starts = spread(sets.select("set_id", "tags", first_place.alias("first_place")))
+    subsets = starts.select("*", F.inline(F.get(plans, size)))
+    return subsets.where(F.col("places")[0] >= F.col("first_place")).select(
         fingerprint("size", subset).alias("key"),
         "set_id",
         "as_smaller",
@@ -181,24 +210,30 @@ def _needed(one: int, other: int) -> int:
     return isqrt(square - 1) + 1 if square else 0
 
 
-def _prefix_keys(sets: DataFrame) -> DataFrame:
-    """A key is one of the rarest tags of a set that is large, or may be close to a large one."""
-    size = F.size("tags")
-
-    def may_be_first_shared(share: Fraction) -> Column:
-        """Whether the tags from this place on are at least that share of the set."""
-        return (size - F.col("place")) * share.denominator >= size * share.numerator
+def _prefix_keys(ranked: DataFrame, rare_uses: int) -> DataFrame:
+    """A key is one of the rarest tags of a set, unless no other set has it.
 
-    eligible = sets.where(size >= ceil(MIN_COSINE**2 * (SMALL_SET + 1)))
-    keys = (
-        rarest_first(eligible, "set_id")
-        .select("*", F.posexplode("tags").alias("place", "tag"))
+    Two small sets meet only under a tag that has at most ``rare_uses``.
+    """
+    size, place = F.size("tags"), F.col("place")
+    uses = F.col("uses")[place]
+    is_rare = uses <= rare_uses
+    as_smaller = _leaves_share(place, MIN_COSINE) & (is_rare | (size >= NEARLY_LARGE))
+    as_larger = _leaves_share(place, MIN_COSINE**2) & (is_rare | (size > SMALL_SET))
+    return (
+        ranked.select("*", F.posexplode("tags").alias("place", "tag"))
+        .where((uses > 1) & (as_smaller | as_larger))
         .select(
             fingerprint("tag").alias("key"),
             "set_id",
             "place",
-            may_be_first_shared(MIN_COSINE).alias("as_smaller"),
-            (may_be_first_shared(MIN_COSINE**2) & (size > SMALL_SET)).alias("as_larger"),
+            as_smaller.alias("as_smaller"),
+            as_larger.alias("as_larger"),
         )
     )
-    return keys.where(F.col("as_smaller") | F.col("as_larger"))
+
+
+def _leaves_share(place: Column, share: Fraction) -> Column:
+    """Whether the ``tags`` from this place on are at least that share of the set."""
+    size = F.size("tags")
+    return (size - place) * share.denominator >= size * share.numerator

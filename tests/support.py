@@ -152,6 +152,11 @@ class EventLog:
         tasks = self.events("TaskEnd", since)
         return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
 
+    def rows_shuffled(self, since: int) -> int:
+        """The rows that tasks have written to shuffles."""
+        metrics = [task["Task Metrics"] for task in self.events("TaskEnd", since)]
+        return sum(one["Shuffle Write Metrics"]["Shuffle Records Written"] for one in metrics)
+
     def rows_made(self, since: int) -> list[int]:
         """The rows that each operator has put out."""
         made = Counter()

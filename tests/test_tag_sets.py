@@ -12,8 +12,8 @@ from offerscore.operators.neighbours import (
     approximate_neighbours,
     nearest_past_contents,
 )
-from offerscore.operators.variants import variant_groups, variant_pairs
-from offerscore.session import PARTITIONS_SETTING
+from offerscore.operators.variants import RARE_USES, variant_groups, variant_pairs
+from offerscore.session import BROADCAST_LIMIT, PARTITIONS_SETTING
 from tests.support import assert_rows, rows_of, session_settings
 
 
@@ -50,6 +50,44 @@ def test_no_close_pair_is_missed_at_any_size(spark):
     assert_rows(variant_pairs(frame(spark, sets)), close_pairs(sets))
 
 
+@pytest.mark.parametrize("limit", [-1, 1_000_000])
+def test_no_close_pair_is_missed_among_rare_and_common_tags(spark, limit):
+    random, sets = Random(6), {}
+    for family in range(90):
+        size = family % 15 + 1
+        own = [f"f{family}t{number}" for number in range(random.randint(0, size + 2))]
+        tags = own + [f"t{number}" for number in random.sample(range(20), size + 2 - len(own))]
+        first = set(random.sample(tags, size))
+        for member in range(random.randint(2, 2 * RARE_USES)):
+            edits = set(random.sample(tags, random.randint(0, 3)))
+            sets[f"c{family}m{member}"] = first ^ edits or first
+    with session_settings(spark, {BROADCAST_LIMIT.setting: str(limit)}):
+        assert_rows(variant_pairs(frame(spark, sets)), close_pairs(sets))
+
+
+def test_subsets_of_rare_tags_are_not_shuffled(spark, event_log):
+    sets = {f"c{first}": {f"t{first + step}" for step in range(8)} for first in range(500)}
+    start = event_log.position()
+    assert_rows(variant_pairs(frame(spark, sets)), close_pairs(sets))
+    assert event_log.rows_shuffled(start) < 30 * len(sets)
+
+
+def test_pairs_among_nulls_empty_sets_and_repeated_ids(spark):
+    rows = [
+        ("a", [None, "w", "x", "y", "z"]),
+        ("b", [None, "v", "w", "x", "y"]),
+        *[(content, [""]) for content in ("c", "c", "d", None)],
+        *[(content, None) for content in "ef"],
+        *[(content, []) for content in "gh"],
+    ]
+    contents = spark.createDataFrame(rows, "content_id string, tags array<string>")
+    assert_rows(
+        variant_pairs(contents),
+        [("a", "b", 4, 0.8), ("c", "d", 1, 1.0), ("c", "d", 1, 1.0), ("g", "h", 0, 1.0)],
+    )
+    assert variant_pairs(frame(spark, {})).isEmpty()
+
+
 def test_groups_follow_chains_of_close_pairs(spark):
     sets = families(2)
     groups = {content: {content} for content in sets}
