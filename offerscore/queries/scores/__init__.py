Estimate only offers that were shown in cold_start_validation

Symptom: cold_start_validation wrote and read 106 MB of shuffle for 0.07 GB of input.
Evidence: 38 MB went on every cluster's affinity for 45,385 cold contents, though only 11,393 of them had a later impression and so a rate to compare with.
Fix: semi-join the cold offers with those that were shown before working out affinities, without a broadcast hint; the later tallies are kept, so that week is still scanned once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 530 -> 524 s, shuffle 1.32 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 143 MB; at 6 GB of input CPU 1273 -> 1154 s, shuffle 6.70 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 575 -> 235 MB; with hot keys, at 1 GB of input CPU 581 -> 494 s, shuffle 1.33 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 144 MB.

@@ -107,9 +107,11 @@ def cold_start_validation(
     day = open_day(spark, source_dir, run_date)
     past = day.past_contents.rows
     booked = feed_tag_sets(spark, source_dir).select("*", *content_parts("content_id"))
-    cold = checkpoint(booked.join(past, OFFER, "left_anti"))
+    later = checkpoint(tally(day.later_events))
+    # An offer that was never shown has no rate to hold its estimate against.
+    shown = later.where("impressions > 0").select(*OFFER).distinct()
+    cold = checkpoint(booked.join(past, OFFER, "left_anti").join(shown, OFFER, "left_semi"))
     affinity = affinity_by_tags(cold, tag_sets(past), day.cluster_ratios)
-    later = tally(day.later_events)
     return evaluation.cold_start_correlation(cold, affinity, day.assignments, later)
 
 

@@ -10,9 +10,10 @@ from math import log2, sqrt
 import pytest
 
 from offerscore import queries
+from offerscore.queries.scores import cold_start_validation
 from tests import example
 from tests.example import RUN_DATE, campaign
-from tests.support import Tables, assert_rows, utc
+from tests.support import Tables, assert_rows, land, utc
 
 SECOND_PLACE = 1 / log2(3)
 LATER = example.events(
@@ -89,3 +90,39 @@ def reports(spark, tmp_path_factory, all_at_once):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_by_hand(reports, name):
     assert_rows(reports[name].result(), EXPECTED[name])
+
+
+def test_cold_offers_that_were_never_shown_are_not_estimated(spark, settings, event_log):
+    unshown = {offer: ["cine"] for offer in range(1_000, 1_300)}
+    booked = json.dumps([campaign(1, 40, unshown)])
+    land(settings.source_dir, "campaign_feed", [(3, utc("2024-01-21"), booked)], part=1)
+    land(settings.source_dir, "ad_events", LATER, part=1)
+    start = event_log.position()
+    assert_rows(
+        cold_start_validation(spark, settings.source_dir), [(0, 2, 3, 4, 1.0), (2, 1, 0, 1, None)]
+    )
+    # Two clusters have clicked on the tag, so estimates would be two rows for each offer.
+    assert max(event_log.rows_made(start)) < 2 * len(unshown)
+
+
+def test_cold_start_validation_with_missing_incomplete_and_repeated_events(spark, settings):
+    assert cold_start_validation(spark, settings.source_dir).isEmpty()
+
+    pages = [campaign(1, 30, {300: ["Golf"], 301: [None]}), campaign(2, 30, {300: ["Cine", None]})]
+    later = example.events(
+        # One member of the cluster saw offer 300, and another one clicked it.
+        (1, 30, 300, "impression"),
+        (3, 30, 300, "click"),
+        (1, 20, 201, "impression"),
+        # None of these makes a case.
+        (1, 20, 200, "click"),
+        (1, 20, 200, None),
+        (None, 20, 200, "impression"),
+        (2, 20, None, "impression"),
+        (2, 30, 301, "impression"),
+        at="2024-01-22",
+        first_id=100,
+    )
+    land(settings.source_dir, "campaign_feed", [(3, utc("2024-01-21"), json.dumps(pages))], part=1)
+    land(settings.source_dir, "ad_events", later * 2, part=1)
+    assert_rows(cold_start_validation(spark, settings.source_dir), [(0, 2, 2, 4, 1.0)])
