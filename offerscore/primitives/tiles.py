Sum a content's tags in one task before shuffling its affinities

Symptom: cold_start_validation still wrote and read 82 MB of shuffle, 10.5 MB of it for the affinities.
Evidence: lookup_join scattered the tags of one content over all tasks, so 273,825 partial sums were shuffled for 123,296 affinities.
Fix: lookup_join spreads its rows by the columns other than the join key, so a content's tags are summed in one task, while a common tag is still shared among all tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 530 -> 524 s, shuffle 1.32 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 143 MB; at 6 GB of input CPU 1273 -> 1154 s, shuffle 6.70 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 575 -> 235 MB; with hot keys, at 1 GB of input CPU 581 -> 494 s, shuffle 1.33 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 144 MB.

@@ -51,10 +51,11 @@ def tiled_join(
 def lookup_join(left: DataFrame, right: Measured, key: list[str]) -> DataFrame:
     """A many-to-many join in which no key meets in one task: by broadcast, or else in tiles.
 
-    The left rows are spread first, since each of them may turn into many.
+    The left rows are spread first, since each of them may turn into many. For a broadcast, rows
+    that differ only in their key stay together, so that their task can sum up their matches.
     """
     if right.fits(BROADCAST_LIMIT):
-        return spread(left, *_hashable_columns(left)).join(right.for_join(), key)
+        return spread(left, *_hashable_columns(left.drop(*key))).join(right.for_join(), key)
     return tiled_join(left, right.rows, key)
 
 

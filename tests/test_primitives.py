@@ -98,6 +98,24 @@ def test_a_dominant_tag_is_looked_up_in_even_shares(spark, limit):
     assert sum(shares) == 180_000 and max(shares) < 72_000
 
 
+def test_the_matches_of_an_item_are_summed_before_they_are_shuffled(spark, event_log):
+    cells = spark.range(800).selectExpr("id div 8 AS item", "id % 8 AS tag")
+    weights = measure(spark.range(40).selectExpr("id div 8 AS cluster", "id % 8 AS tag"))
+    start = event_log.position()
+    sums = lookup_join(cells, weights, ["tag"]).groupBy("item", "cluster").count()
+    assert_rows(sums, [(item, cluster, 8) for item in range(100) for cluster in range(5)])
+    assert event_log.rows_shuffled(start) <= 800 + 100 * 5
+
+
+def test_a_lookup_keeps_repeats_and_null_items_but_no_null_keys(spark):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "b")]
+    cells = spark.createDataFrame(rows, "item int, tag string")
+    weights = measure(spark.createDataFrame([("a", 5), (None, 6)], "tag string, weight int"))
+    assert_rows(lookup_join(cells, weights, ["tag"]), [("a", 1, 5), ("a", 1, 5), ("a", None, 5)])
+    assert_rows(lookup_join(cells.select("tag"), weights, ["tag"]), [("a", 5)] * 3)
+    assert lookup_join(cells.limit(0), weights, ["tag"]).isEmpty()
+
+
 def test_each_pair_of_a_crowded_group_is_made_once(spark):
     cells = spark.range(64).select((F.col("id") < 60).alias("group"), "id")
     expected = [*combinations(range(60), 2), *combinations(range(60, 64), 2)]
