Stop broadcasting the tag vocabulary in similar_offer_pairs

Symptom: on a much larger feed, the largest task of similar_offer_pairs needed more memory once all sets were ranked by their rare tags.
Evidence: that task held the broadcast counts of every tag, a table that grows with the catalog.
Fix: the pair search joins the counts by shuffle, and the sets are spread right after that join instead of later; the notes record the costs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 567 s, shuffle 1.33 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 1532 -> 1010 s, shuffle 6.59 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 602 -> 530 s, shuffle 1.33 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -7,7 +7,7 @@ from offerscore.functions.ids import CONTENT, content_id
 from offerscore.functions.tags import collect_tag_set, cosine
 from offerscore.primitives.ordering import number_rows
 from offerscore.primitives.sparse import SparseMatrix
-from offerscore.primitives.staging import checkpoint, measure
+from offerscore.primitives.staging import checkpoint, measure, spread
 from offerscore.primitives.tiles import cooccurrence, lookup_join
 
 
@@ -37,13 +37,14 @@ def tag_cells(sets: DataFrame) -> DataFrame:
     return sets.select("content_id", F.size("tags").alias("size"), F.explode("tags").alias("tag"))
 
 
-def rarest_first(sets: DataFrame, key: str) -> DataFrame:
+def rarest_first(sets: DataFrame, key: str, may_broadcast: bool = True) -> DataFrame:
     """The same ``key`` and ``tags``, each list from its rarest tag on, and the ``uses`` of each."""
     cells = sets.select(key, F.explode("tags").alias("tag"))
     uses = measure(cells.groupBy("tag").agg(F.count("*").alias("uses")))
     ordered = F.sort_array(F.collect_list(F.struct("uses", "tag")))
     lists = [ordered["tag"].alias("tags"), ordered["uses"].alias("uses")]
-    return cells.join(uses.for_join(), "tag").groupBy(key).agg(*lists)
+    counts = uses.for_join() if may_broadcast else uses.rows.hint("merge")
+    return spread(cells.join(counts, "tag"), key).groupBy(key).agg(*lists)
 
 
 def shared_tag_similarities(run_sets: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def variant_groups(contents: DataFrame) -> DataFrame:
     Either way a large family costs no more than its size.
     """
     sets, members = _number_sets(contents)
-    keys = checkpoint(_subset_keys(sets.rows, first_place=F.lit(0)))
+    keys = checkpoint(_subset_keys(spread(sets.rows), first_place=F.lit(0)))
     hubs = (
         keys.groupBy("key")
         .agg(
@@ -162,7 +162,8 @@ def _pair_keys(sets: DataFrame) -> DataFrame:
     """
     # Tags travel as hashes. A collision can add meetings, but loses none.
     hashed = sets.withColumn("tags", F.transform("tags", lambda tag: F.xxhash64(tag)))
-    ranked = checkpoint(rarest_first(hashed, "set_id"))
+    # The vocabulary grows with the catalog, so it is not copied to the executors.
+    ranked = checkpoint(rarest_first(hashed, "set_id", may_broadcast=False))
     rare_tags = F.size(F.filter("uses", lambda uses: uses <= RARE_USES))
     subsets = _subset_keys(ranked, first_place=rare_tags)
     return subsets.unionByName(_prefix_keys(ranked, RARE_USES).drop("place"))
@@ -181,7 +182,7 @@ def _subset_keys(sets: DataFrame, first_place: Column) -> DataFrame:
     subset = F.transform("places", lambda place: F.col("tags")[place])
     # No set shares less than this part of its tags with a close one.
     sets = sets.where((size <= SMALL_SET) & _leaves_share(first_place, MIN_COSINE**2))
-    starts = spread(sets.select("set_id", "tags", first_place.alias("first_place")))
+    starts = sets.select("set_id", "tags", first_place.alias("first_place"))
     subsets = starts.select("*", F.inline(F.get(plans, size)))
     return subsets.where(F.col("places")[0] >= F.col("first_place")).select(
         fingerprint("size", subset).alias("key"),

@@ -12,6 +12,7 @@ from offerscore.operators.neighbours import (
     approximate_neighbours,
     nearest_past_contents,
 )
+from offerscore.operators.similarity import rarest_first
 from offerscore.operators.variants import RARE_USES, variant_groups, variant_pairs
 from offerscore.session import BROADCAST_LIMIT, PARTITIONS_SETTING
 from tests.support import assert_rows, rows_of, session_settings
@@ -69,7 +70,15 @@ def test_subsets_of_rare_tags_are_not_shuffled(spark, event_log):
     sets = {f"c{first}": {f"t{first + step}" for step in range(8)} for first in range(500)}
     start = event_log.position()
     assert_rows(variant_pairs(frame(spark, sets)), close_pairs(sets))
-    assert event_log.rows_shuffled(start) < 30 * len(sets)
+    # Ranking moves each tag of a set twice: to its count, and back to its set.
+    ranking = 2 * sum(map(len, sets.values()))
+    assert event_log.rows_shuffled(start) - ranking < 25 * len(sets)
+
+
+def test_tags_are_ranked_in_all_partitions(spark):
+    ranked = rarest_first(frame(spark, families(1)).coalesce(1), "content_id")
+    partitions = {row[-1] for row in rows_of(ranked.select("*", F.spark_partition_id()))}
+    assert len(partitions) == int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def test_pairs_among_nulls_empty_sets_and_repeated_ids(spark):
